@@ -1,0 +1,163 @@
+"""Raw to curated: two dimensions with one row per id, and three fact tables."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.layout import (
+    COUNT,
+    DIMENSIONS,
+    FACTS,
+    LOAD_DIMENSIONS,
+    LOAD_FACTS,
+    ORDERS,
+    Source,
+)
+from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.frames import no_rows, require_columns, with_types
+from tillhouse.operators.merge import unseen_rows, upsert
+from tillhouse.plans.lineage import EDIT_ORDER, Stamp, business_columns, source_order
+from tillhouse.plans.run import LoadRun, StepRun
+from tillhouse.sources.csv_exports import FILE_POSITION
+from tillhouse.sources.tables import Feeds
+from tillhouse.sources.warehouse import Table, Warehouse
+
+ORDERS_WITHOUT_ID = "orders_without_id"
+
+
+def _open(run: LoadRun, sources: Sequence[Source], raw: Feeds | None) -> dict[Source, DataFrame]:
+    """Open every input before writing anything, so that a missing one changes no table."""
+    feeds = raw or {source.name: run.warehouse.raw[source.name].read for source in sources}
+    return {source: feeds[source.name]() for source in sources}
+
+
+def dimension_rows(export: DataFrame, source: Source) -> DataFrame:
+    """The first whole row of each id in source order. All null ids count as one id."""
+    export = require_columns(export, [source.key])
+    return first_per_key(export, [source.key], source_order(export)).drop(FILE_POSITION)
+
+
+def fact_rows(raw: DataFrame, source: Source, time_format: str | None = None) -> DataFrame:
+    """Every raw row in the declared types. An unreadable value fails the job."""
+    return with_types(raw, source.columns, strict=True, time_format=time_format)
+
+
+def load_dimensions(run: LoadRun, raw: Feeds | None = None) -> None:
+    """Rebuild both dimensions from the raw zone, or from the feeds that stand in for it."""
+
+    def load(source: Source, export: DataFrame) -> int:
+        rows = with_types(dimension_rows(export, source), source.columns)
+        return run.warehouse.curated[source.curated].replace(step.stamp.curated(rows, source))
+
+    with run.step(LOAD_DIMENSIONS) as step:
+        step.store(partial(load, *opened) for opened in _open(run, DIMENSIONS, raw).items())
+
+
+def load_facts(run: LoadRun, raw: Feeds | None = None, time_format: str | None = None) -> None:
+    """Rebuild the three fact tables, dropping no row. Dates are ISO unless a format is given."""
+
+    def load(source: Source, rows: DataFrame) -> int:
+        facts = step.stamp.curated(fact_rows(rows, source, time_format))
+        return run.warehouse.curated[source.curated].replace(facts)
+
+    with run.step(LOAD_FACTS) as step:
+        step.store(partial(load, *opened) for opened in _open(run, FACTS, raw).items())
+
+
+def start_dimension(warehouse: Warehouse, source: Source, export: DataFrame, stamp: Stamp) -> int:
+    """Store a dimension that edits will be merged into: the first row of each non-null id."""
+    rows = dimension_rows(export.where(F.col(source.key).isNotNull()), source)
+    rows = stamp.curated(with_types(rows, source.columns), source)
+    return warehouse.curated[source.curated].replace(rows)
+
+
+def _merge(table: Table, incoming: DataFrame, key: str, version: Sequence[str]) -> int:
+    stored = table.read() if table.exists() else incoming.limit(0)
+    compared = {*business_columns(stored), *business_columns(incoming)} - {key}
+    return table.replace(upsert(stored, incoming, key, version, sorted(compared)))
+
+
+def merge_edits(warehouse: Warehouse, source: Source, edits: DataFrame, stamp: Stamp) -> int:
+    """Overwrite dimension rows with their latest edit, by ``modified_at`` and then position.
+
+    Any edit beats an exported row, but never a newer edit that was merged before it.
+    """
+    edits = edits.withColumnRenamed("row_no", "update_row_no")
+    if "file_id" not in edits.columns:
+        edits = edits.withColumn("file_id", F.lit(None).cast(COUNT))
+    table = warehouse.curated[source.curated]
+    return _merge(table, stamp.curated(edits, source), source.key, EDIT_ORDER)
+
+
+def quarantine_orders_without_id(warehouse: Warehouse, orders: DataFrame, part: str) -> int:
+    """Set aside the orders that cannot be matched with any other. Reusing ``part`` replaces them."""
+    table = warehouse.quarantine[ORDERS_WITHOUT_ID]
+    return table.append(orders.where(F.col(ORDERS.key).isNull()), part)
+
+
+def append_new_orders(
+    warehouse: Warehouse, orders: DataFrame, stamp: Stamp, order_by: Sequence[str] = ("row_no",)
+) -> int:
+    """Add the first row of each order id that is not stored yet. Stored rows are not rewritten."""
+    table = warehouse.curated[ORDERS.curated]
+    stored = table.read() if table.exists() else None
+    return table.append(stamp.curated(unseen_rows(orders, stored, ORDERS.key, order_by)))
+
+
+def merge_order_corrections(warehouse: Warehouse, orders: DataFrame, stamp: Stamp) -> int:
+    """Let the row of each order id that arrived last replace the stored one, or add it."""
+    table = warehouse.curated[ORDERS.curated]
+    return _merge(table, stamp.curated(orders), ORDERS.key, ["arrived_at", "row_no"])
+
+
+def _new_raw_rows(run: LoadRun, step: StepRun, name: str) -> DataFrame | None:
+    table = run.warehouse.raw[name]
+    if not table.exists():
+        return None
+    rows = step.unprocessed(table.read(), "ingestion_timestamp")
+    return None if rows.isEmpty() else rows
+
+
+def _create_empty(run: LoadRun, step: StepRun, source: Source) -> None:
+    """A source that has delivered nothing yet still gets its table, so that gold can be built."""
+    table = run.warehouse.curated[source.curated]
+    if not table.exists():
+        table.create(step.stamp.curated(no_rows(run.warehouse.spark, source.columns), source).schema)
+
+
+def merge_dimensions(run: LoadRun) -> None:
+    """Bring both dimensions up to date with the edits in raw; the first run takes the exports."""
+    warehouse = run.warehouse
+
+    def merge(source: Source) -> int:
+        written = 0
+        export = warehouse.raw[source.name]
+        if not warehouse.curated[source.curated].parts and export.exists():
+            written = start_dimension(warehouse, source, export.read(), step.stamp)
+        _create_empty(run, step, source)
+        edits = _new_raw_rows(run, step, source.edits)
+        return written if edits is None else merge_edits(warehouse, source, edits, step.stamp)
+
+    with run.step(LOAD_DIMENSIONS) as step:
+        step.store(partial(merge, source) for source in DIMENSIONS)
+
+
+def append_facts(run: LoadRun) -> None:
+    """Add what is new in raw to the facts: orders under unseen ids, and all lines and payments."""
+    warehouse = run.warehouse
+
+    def append(source: Source) -> int:
+        _create_empty(run, step, source)
+        raw = _new_raw_rows(run, step, source.name)
+        if raw is None:
+            return 0
+        rows = fact_rows(raw, source)
+        if source is not ORDERS:
+            return warehouse.curated[source.curated].append(step.stamp.curated(rows), step.part)
+        quarantine_orders_without_id(warehouse, rows, step.part)
+        return append_new_orders(warehouse, rows, step.stamp, source_order(rows))
+
+    with run.step(LOAD_FACTS) as step:
+        step.store(partial(append, source) for source in FACTS)

@@ -1,0 +1,104 @@
+"""The source system's Parquet tables: one ``<name>.parquet`` each, in one folder."""
+
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import time_literal
+from tillhouse.layout import (
+    COUNT,
+    CUSTOMERS,
+    DIMENSIONS,
+    ORDER_LINES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    SOURCES,
+    TEXT,
+    TIME,
+)
+from tillhouse.operators.frames import stack
+
+# Inputs of a load by raw table name. Each is opened inside the step, so that a failure is logged.
+Feeds = Mapping[str, Callable[[], DataFrame]]
+
+_POSITION = {"row_no": COUNT}
+_ARRIVAL = {"arrived_at": TIME}
+_EDIT = {"modified_at": TIME} | _ARRIVAL
+_STEP = {"batch_id": TEXT, "process_name": TEXT, "layer": TEXT, "status": TEXT}
+_OUTCOME = {"rows_processed": COUNT, "error_message": TEXT}
+
+_COLUMNS = {
+    "src_customers": _POSITION | CUSTOMERS.columns,
+    "src_products": _POSITION | PRODUCTS.columns,
+    "src_orders": _POSITION | ORDERS.columns | _ARRIVAL,
+    "src_order_lines": ORDER_LINES.columns | _ARRIVAL,
+    "src_payments": PAYMENTS.columns | _ARRIVAL,
+    "customer_updates": _POSITION | CUSTOMERS.columns | _EDIT,
+    "product_updates": _POSITION | PRODUCTS.columns | _EDIT,
+    "landing_files": {"file_id": COUNT, "file_name": TEXT, **_ARRIVAL, "header_line": TEXT},
+    "landing_lines": _POSITION | {"file_id": COUNT, "line_text": TEXT},
+    "execution_log": {
+        "execution_id": TEXT,
+        **_STEP,
+        "start_time": TIME,
+        "end_time": TIME,
+        **_OUTCOME,
+    },
+    "log_calls": {
+        "call_no": COUNT,
+        "execution_id": TEXT,
+        "call_type": TEXT,
+        "called_at": TIME,
+        **_STEP,
+        **_OUTCOME,
+    },
+    "watermark_writes": {
+        "write_no": COUNT,
+        "process_name": TEXT,
+        "last_processed_timestamp": TIME,
+        "last_batch_id": TEXT,
+    },
+}
+
+
+def schema_of(name: str) -> str:
+    """The declared schema of a source table, for batch and stream readers alike."""
+    return ", ".join(f"{column} {data_type}" for column, data_type in _COLUMNS[name].items())
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(schema_of(name)).parquet(f"{folder}/{name}.parquet")
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in names]
+
+
+def source_feeds(spark: SparkSession, folder: str, *raw_tables: str) -> Feeds:
+    """The source tables that feed the named raw tables, or all seven if none is named."""
+    everything = [source.name for source in SOURCES] + [source.edits for source in DIMENSIONS]
+    return {
+        name: partial(read_table, spark, folder, name if name in _COLUMNS else f"src_{name}")
+        for name in raw_tables or everything
+    }
+
+
+def last_arrival(feeds: Feeds) -> datetime | None:
+    """The latest ``arrived_at`` in any of the feeds."""
+    tables = (read() for read in feeds.values())
+    times = stack(rows.select("arrived_at") for rows in tables if "arrived_at" in rows.columns)
+    return times.agg(F.max("arrived_at")).first()[0]
+
+
+def arrived_by(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that had reached the warehouse at ``moment``."""
+    return rows.where(F.col("arrived_at") <= time_literal(moment))
+
+
+def arrived_after(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that reached the warehouse strictly after ``moment``."""
+    return rows.where(F.col("arrived_at") > time_literal(moment))

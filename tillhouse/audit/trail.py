@@ -5,18 +5,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import count_or_zero
 from tillhouse.functions.times import time_literal
 from tillhouse.layout import STARTED, STEPS, SUCCESS, Step
 from tillhouse.operators.dedup import first_per_key, last_per_key
-from tillhouse.operators.frames import stack
-from tillhouse.sources.tables import schema_of
+from tillhouse.operators.frames import listed, no_rows, stack
+from tillhouse.sources.feeds import schema_of
 from tillhouse.sources.warehouse import Warehouse
 
 BEGINNING = datetime(1900, 1, 1)
 
-_WATERMARK_SCHEMA = "process_name string, last_processed_timestamp timestamp_ntz, last_batch_id string"
+_STEP_NAMES = [step.name for step in STEPS]
+_WATERMARK_COLUMNS = ("process_name", "last_processed_timestamp", "last_batch_id")
 _RUNS_BETWEEN_COMPACTIONS = 30
 
 
@@ -52,20 +54,13 @@ def with_calls_applied(log: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def current_watermarks(writes: DataFrame) -> DataFrame:
-    """Each process's last write, whatever time it holds, and its ``write_count``.
+    """Each process's last write, whatever time it holds.
 
     The four steps of a load are listed even if they never wrote one.
     """
-    names = F.explode(F.lit([step.name for step in STEPS])).alias("process_name")
-    return (
-        stack([writes, writes.sparkSession.range(1, numPartitions=1).select(names)])
-        .groupBy("process_name")
-        .agg(
-            F.max_by("last_processed_timestamp", "write_no").alias("last_processed_timestamp"),
-            F.max_by("last_batch_id", "write_no").alias("last_batch_id"),
-            F.count("write_no").alias("write_count"),
-        )
-    )
+    steps = listed(writes.sparkSession, "process_name", _STEP_NAMES)
+    latest = last_per_key(stack([writes, steps]), ["process_name"], ["write_no"])
+    return latest.select(*_WATERMARK_COLUMNS)
 
 
 def with_resume_time(watermarks: DataFrame) -> DataFrame:
@@ -74,6 +69,11 @@ def with_resume_time(watermarks: DataFrame) -> DataFrame:
     return watermarks.withColumn("resume_from", resume)
 
 
+def _watermark_schema() -> StructType:
+    writes = schema_of("watermark_writes")
+    return StructType([writes[name] for name in _WATERMARK_COLUMNS])
+
+
 class AuditTrail:
     """The audit zone of a warehouse. Reading tolerates missing tables and creates nothing."""
 
@@ -85,18 +85,30 @@ class AuditTrail:
     def prepare(self) -> None:
         """Create both tables if they are absent, and keep the log in few files."""
         self._log.create(schema_of("execution_log"))
-        self._watermarks.create(_WATERMARK_SCHEMA)
+        self._watermarks.create(_watermark_schema())
         if len(self._log.parts) > _RUNS_BETWEEN_COMPACTIONS:
             self._log.compact()
 
     def log(self) -> DataFrame:
         if not self._log.exists():
-            return self._spark.createDataFrame([], schema_of("execution_log"))
+            return no_rows(self._spark, schema_of("execution_log"))
         return self._log.read()
 
+    def record_run(self, batch_id: str, entries: Sequence[Mapping]) -> None:
+        """Store a run's log entries as they stand, in place of their earlier state."""
+        self._log.put_records(entries, label=batch_id)
+
+    def import_entries(self, entries: DataFrame) -> None:
+        """Add entries logged elsewhere, apart from those that the log has already."""
+        self._log.append(entries.join(self.log(), "execution_id", "left_anti"))
+
+    def apply_calls(self, calls: DataFrame) -> None:
+        """Bring the log up to date with logging calls collected elsewhere."""
+        self._log.replace(with_calls_applied(self.log(), calls))
+
     def watermarks(self) -> DataFrame:
         if not self._watermarks.exists():
-            return self._spark.createDataFrame([], _WATERMARK_SCHEMA)
+            return no_rows(self._spark, _watermark_schema())
         return self._watermarks.read()
 
     def has_watermarks(self) -> bool:
@@ -104,33 +116,21 @@ class AuditTrail:
 
     def watermark(self, step: Step) -> datetime:
         """Where a step resumes; the beginning of time without the table, a row or a value."""
-        if step.name not in self._watermarks.parts:
-            return BEGINNING
-        return self._watermarks.read([step.name]).first().last_processed_timestamp or BEGINNING
+        saved = self.watermarks().where(F.col("process_name") == step.name).collect()
+        return (saved and saved[0].last_processed_timestamp) or BEGINNING
 
-    def set_watermark(self, step: Step, moment: datetime | None, batch_id: str | None = None) -> None:
+    def set_watermark(
+        self, step: Step, moment: datetime | None, batch_id: str | None = None
+    ) -> None:
         """Overwrite a step's watermark. Moving it back makes the step load those rows again."""
-        record = {
-            "process_name": step.name,
-            "last_processed_timestamp": moment,
-            "last_batch_id": batch_id,
-        }
-        self._watermarks.put_records(step.name, [record])
-
-    def record_run(self, batch_id: str, entries: Sequence[Mapping]) -> None:
-        """Store a run's log entries as they stand, in place of their earlier state."""
-        self._log.put_records(batch_id, entries)
-
-    def import_entries(self, entries: DataFrame) -> None:
-        """Add entries logged elsewhere, apart from those that the log has already."""
-        self._log.append(entries.join(self._log.read(), "execution_id", "left_anti"))
-
-    def apply_calls(self, calls: DataFrame) -> None:
-        """Bring the log up to date with logging calls collected elsewhere."""
-        self._log.replace(with_calls_applied(self._log.read(), calls))
+        record = dict(zip(_WATERMARK_COLUMNS, (step.name, moment, batch_id)))
+        self._watermarks.put_records([record], label=step.name)
 
     def import_watermarks(self, writes: DataFrame) -> None:
         """Replace all watermarks by the outcome of a history of writes."""
-        process = F.col("process_name")
-        part = F.when(process.isin([step.name for step in STEPS]), process).otherwise("others")
-        self._watermarks.replace(current_watermarks(writes), split_by=part)
+        is_step = F.col("process_name").isin(_STEP_NAMES)
+        current = current_watermarks(writes)
+        self._watermarks.replace(current.where(~is_step))
+        # Each of the four steps has a file of its own, which its next success replaces.
+        for saved in current.where(is_step).collect():
+            self._watermarks.put_records([saved.asDict()], label=saved.process_name)

@@ -1,6 +1,6 @@
 """Calendar arithmetic on zoneless times. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from tillhouse.layout import TIME
 _EPOCH = datetime(1970, 1, 1)
 
 
+def utc_now() -> datetime:
+    """The zoneless time in UTC, which unlike local time never runs backwards in autumn."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_literal(moment: datetime) -> Column:
     """A zoneless literal. ``F.lit(datetime)`` would shift with the process's time zone."""
     return F.lit(moment.isoformat()).cast(TIME)
@@ -26,15 +31,24 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """A number that rises by one with every calendar month."""
+    return F.year(time) * 12 + F.month(time)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in seconds, exact to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(20,6)")
 
 
+def unix_seconds(time: ColumnOrName) -> Column:
+    """The exact seconds from 1970 to a time."""
+    return seconds_between(time_literal(_EPOCH), time)
+
+
 def as_instant(time: ColumnOrName) -> Column:
     """A zoneless time read as UTC, for event-time watermarks, which need an instant."""
-    seconds = seconds_between(time_literal(_EPOCH), time)
-    return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
+    return F.timestamp_seconds(unix_seconds(time))
 
 
 def from_instant(instant: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ TIME = "timestamp_ntz"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
-ZONES = ("raw", "curated", "gold", "audit", "quarantine")
+ZONES = ("raw", "curated", "gold", "audit", "quarantine", "state")
 
 DAILY_SALES = "sales_summary_daily"
 SALES_WIDE = "reporting_sales_wide"
@@ -22,7 +22,11 @@ GOLD_AMOUNTS = {DAILY_SALES: "total_sales", SALES_WIDE: "line_total", CUSTOMER_S
 
 @dataclass(frozen=True, eq=False)
 class Source:
-    """One kind of business record, from its delivered file to its curated table."""
+    """One kind of business record, from its delivered file to its curated table.
+
+    ``amount`` is the money column that its control total adds up. ``edits`` is the raw table in
+    which changes to a dimension arrive.
+    """
 
     name: str
     curated: str
@@ -36,6 +40,11 @@ class Source:
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
+    @property
+    def table(self) -> str:
+        """Its table in the source system."""
+        return f"src_{self.name}"
+
     @property
     def attributes(self) -> list[str]:
         return [column for column in self.columns if column != self.key]
@@ -109,6 +118,10 @@ PAYMENTS = Source(
 DIMENSIONS = (CUSTOMERS, PRODUCTS)
 FACTS = (ORDERS, ORDER_LINES, PAYMENTS)
 SOURCES = DIMENSIONS + FACTS
+SOURCE_FILES = tuple(source.file_name for source in SOURCES)
+
+# The sources in which an id should come only once. Lines and payments merely point at an order.
+KEYED = (CUSTOMERS, PRODUCTS, ORDERS)
 
 # Header names that senders are known to use, and the column each one stands for.
 HEADER_RENAMES = {"client_id": "customer_id"}

@@ -29,10 +29,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
-def first_rows(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """One row per non-null id of an export: the given columns of its lowest ``row_no``."""
-    identified = rows.where(F.col(key).isNotNull())
-    return identified.groupBy(key).agg(*(F.min_by(name, "row_no").alias(name) for name in columns))
+def first_rows(
+    rows: DataFrame, key: str, *columns: str, order_by: Sequence[str] = ("row_no",)
+) -> DataFrame:
+    """The given columns of the first row of each non-null id, in an order without ties.
+
+    Each column is chosen on its own, so that Spark reads only those that the query goes on to use.
+    """
+    position = F.struct(*order_by) if len(order_by) > 1 else order_by[0]
+    chosen = (F.min_by(name, position).alias(name) for name in columns)
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*chosen)
 
 
 def distinct_ids(rows: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import as_column
 from tillhouse.functions.parsing import or_fail, read_as
@@ -16,12 +16,21 @@ class MissingColumnsError(ValueError):
     """A table lacks columns without which it cannot be loaded."""
 
 
-def no_rows(spark: SparkSession, types: Mapping[str, DataType | str]) -> DataFrame:
+def as_schema(types: Mapping[str, str]) -> StructType:
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in types.items())
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).limit(0)
 
 
+def listed(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """A frame with one column that holds a few constants."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,22 +1,32 @@
-"""Merging incoming rows into a stored table. Applying the same rows again changes no value."""
+"""Merging incoming rows into a stored table. Applying the same rows again changes no value.
+
+The stored side is only ever matched against the incoming keys. When those are few enough for Spark
+to broadcast, as in most stream batches, the stored table is scanned but not shuffled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_column, first_label
-from tillhouse.operators.dedup import distinct_ids, first_per_key, last_per_key
+from tillhouse.operators.dedup import distinct_ids, first_per_key
+from tillhouse.operators.frames import stack
 
 CHANGE_TYPE = "change_type"
 
 
 def unseen_rows(
-    incoming: DataFrame, stored: DataFrame | None, key: str, order_by: Sequence[str]
+    incoming: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str]
 ) -> DataFrame:
     """The first incoming row of each non-null key that is not stored yet."""
+    seen = distinct_ids(stored, key).join(distinct_ids(incoming, key), key, "left_semi")
     first = first_per_key(incoming.where(F.col(key).isNotNull()), [key], order_by)
-    return first if stored is None else first.join(distinct_ids(stored, key), key, "left_anti")
+    return first.join(seen, key, "left_anti").select(*map(as_column, incoming.columns))
+
+
+def _fields(row: Column, names: Sequence[str]) -> Column:
+    return F.struct(*(row[name].alias(name) for name in names))
 
 
 def upsert(
@@ -28,40 +38,35 @@ def upsert(
 ) -> DataFrame:
     """A type 1 merge: each key's latest incoming row replaces the stored one or is added.
 
-    ``version`` orders rows, null being oldest, and an incoming row older than the stored one is
-    ignored, as are those with a null key. ``change_type`` is ``inserted``, ``updated`` if any
-    ``compared`` column differs, or ``unchanged``. An unchanged row only takes the newer version,
-    and so keeps its lineage. A column that one side lacks is null there.
+    ``version`` orders rows, null being oldest. An incoming row older than the stored one is
+    ignored, as are those with a null key. One that equals it in all ``compared`` columns only
+    passes on its version, so the stored row keeps its lineage. ``change_type`` says how a row last
+    changed: ``inserted`` or ``updated``. A column that one side lacks is null there.
     """
-    stored = stored.drop(CHANGE_TYPE)
-    types = {field.name: field.dataType for field in (*stored.schema, *incoming.schema)}
-    others = [name for name in types if name != key]
-
-    def packed(rows: DataFrame, alias: str) -> DataFrame:
-        present = set(rows.columns)
-        values = (
-            (as_column(name) if name in present else F.lit(None).cast(types[name])).alias(name)
-            for name in others
-        )
-        return rows.select(key, F.struct(*values).alias(alias))
-
-    def fields(alias: str, names: Sequence[str]):
-        return F.struct(*(F.col(alias)[name].alias(name) for name in names))
+    ids = distinct_ids(incoming, key)
+    contenders = stack(
+        [
+            stored.join(ids, key, "left_semi").withColumn("_stored", F.lit(True)),
+            incoming.where(F.col(key).isNotNull()).withColumns(
+                {"_stored": F.lit(False), CHANGE_TYPE: F.lit("inserted")}
+            ),
+        ]
+    )
+    names = [name for name in contenders.columns if name not in (key, "_stored")]
+    row, age = F.struct(*map(as_column, names)), F.struct(*version)
+    paired = contenders.groupBy(key).agg(
+        F.max_by(row, F.when(F.col("_stored"), age)).alias("_old"),
+        F.max_by(row, F.when(~F.col("_stored"), age)).alias("_new"),
+    )
 
-    latest = last_per_key(incoming.where(F.col(key).isNotNull()), [key], version)
     old, new = F.col("_old"), F.col("_new")
-    newer = new.isNotNull() & (fields("_new", version) >= fields("_old", version))
-    differs = fields("_new", compared) != fields("_old", compared)
-    change = first_label({"inserted": old.isNull(), "updated": newer & differs}, "unchanged")
-    paired = (
-        packed(stored, "_old")
-        .join(packed(latest, "_new"), key, "full")
-        .withColumns({"_newer": newer, CHANGE_TYPE: change})
+    newer = _fields(new, version) >= _fields(old, version)
+    differs = _fields(new, compared) != _fields(old, compared)
+    change = first_label({"inserted": old.isNull(), "updated": newer & differs})
+    judged = paired.select(
+        key,
+        F.when(newer, new).otherwise(old).alias("_latest"),
+        F.when(change.isNull(), old).otherwise(new.withField(CHANGE_TYPE, change)).alias("_kept"),
     )
-    changed = F.col(CHANGE_TYPE) != "unchanged"
-    merged = {
-        name: F.when(F.col("_newer") if name in version else changed, new[name]).otherwise(old[name])
-        for name in others
-    }
-    columns = (merged[name].alias(name) if name != key else key for name in types)
-    return paired.select(*columns, CHANGE_TYPE)
+    merged = (F.col("_latest" if name in version else "_kept")[name].alias(name) for name in names)
+    return stack([stored.join(ids, key, "left_anti"), judged.select(key, *merged)])

@@ -16,6 +16,8 @@ from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize
 
+_EXACT_NUMBER = "decimal(38,6)"
+
 
 class Span(Enum):
     """The rows that a running figure covers, seen from the current one."""
@@ -113,6 +115,29 @@ def with_running(
     )
 
 
+def with_quantile_scores(rows: DataFrame, grades: int, **numbers: Column) -> DataFrame:
+    """Add an exact score from 1 to ``grades`` for each of the non-null ``numbers``.
+
+    With k of the n rows strictly below it, a value scores ``1 + floor(grades * k / n)``. Only the
+    distinct values are ordered, and the rows are then compared with the few at which a score ends.
+    """
+    rows = materialize(rows)
+    values = {name: number.cast(_EXACT_NUMBER) for name, number in numbers.items()}
+    counts = rows.withColumns(values).unpivot([], list(values), "score", "value")
+    ordered = with_running(
+        counts.groupBy("score", "value").count(), ["score"], ["value"], upto=running_sum("count")
+    )
+    reached = F.col("upto") * grades
+    size = rows.count()
+    ends = (F.min(F.when(reached >= grade * size, F.col("value"))) for grade in range(1, grades))
+    limits = dict(ordered.groupBy("score").agg(F.array(*ends)).collect())
+
+    def score(name: str) -> Column:
+        return sum(((values[name] > limit).cast("int") for limit in limits.get(name, ())), F.lit(1))
+
+    return rows.withColumns({name: score(name) for name in values})
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str, name: str
 ) -> DataFrame:

@@ -1,47 +1,30 @@
-"""Sources to raw: from CSV exports, from a landing folder, or from tables that keep growing."""
+"""Sources to raw: from whole CSV exports, or from tables that keep growing."""
 
-import logging
-from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.audit.trail import BEGINNING
-from tillhouse.deliveries.headers import header_verdicts
-from tillhouse.functions.columns import first_label
-from tillhouse.functions.parsing import read_time
-from tillhouse.layout import COUNT, EXTRACT, ORDERS, SOURCES, TEXT, TIME, Source, Step
+from tillhouse.layout import COUNT, EXTRACT, KEYED, SOURCES, TEXT, TIME, Source, Step
 from tillhouse.operators.frames import with_types
-from tillhouse.plans.lineage import BOOKKEEPING, Stamp
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.csv_exports import FILE_POSITION, read_csv
-from tillhouse.sources.landing import Deliveries, field, landed_file_ids
+from tillhouse.sources.feeds import Feeds, arrived_after, arrived_by
 from tillhouse.sources.location import Location
-from tillhouse.sources.tables import Feeds, arrived_after, arrived_by
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.table import Table
 
-logger = logging.getLogger(__name__)
 
-DELIVERED_FILES = "delivered_files"
-DELIVERED_LINES = "delivered_lines"
-
-_SOURCE_FILES = tuple(source.file_name for source in SOURCES)
-
-Write = Callable[[Table, DataFrame], int]
-
-
-def _raw_types(source: Source) -> dict[str, str]:
+def raw_types(source: Source) -> dict[str, str]:
     """Raw keeps business dates as text, so that a bad one fails the fact step and can be seen."""
     declared = {name: TEXT if kind == TIME else kind for name, kind in source.columns.items()}
     return declared | {"row_no": COUNT, "arrived_at": TIME}
 
 
-def append_raw(table: Table, rows: DataFrame, part: str) -> int:
+def append_raw(table: Table, rows: DataFrame, label: str) -> int:
     """Append in the column types that the table has, whichever kind of load began it."""
     stored_types = {column.name: column.dataType.simpleString() for column in table.schema}
-    return table.append(with_types(rows, stored_types), part)
+    return table.append(with_types(rows, stored_types), label)
 
 
 def extract_exports(run: LoadRun, folder: str, coerce: bool = False) -> None:
@@ -57,9 +40,9 @@ def extract_exports(run: LoadRun, folder: str, coerce: bool = False) -> None:
         if not path.exists():
             run.skip(source.file_name)
             return 0
-        rows = read_csv(warehouse.spark, path.uri, _raw_types(source), coerce)
-        if not source.edits or "row_no" in rows.columns:
-            rows = rows.drop(FILE_POSITION)
+        rows = read_csv(warehouse.spark, path.uri, raw_types(source), coerce)
+        needs_position = source in KEYED and "row_no" not in rows.columns
+        rows = rows if needs_position else rows.drop(FILE_POSITION)
         return warehouse.raw[source.name].replace(step.stamp.raw(rows, source.file_name))
 
     with run.step(EXTRACT) as step:
@@ -83,112 +66,8 @@ def extract_arrivals(
             rows = arrived_by(arrived_after(rows, step.since), step.watermark)
         elif step.since > BEGINNING:
             return 0
-        return append_raw(run.warehouse.raw[name], step.stamp.raw(rows, f"{name}.csv"), step.part)
+        return append_raw(run.warehouse.raw[name], step.stamp.raw(rows, f"{name}.csv"), step.label)
 
     with run.step(logged_as) as step:
         step.watermark = max(step.since, until or step.stamp.at)
         step.store(partial(extract, name) for name in feeds)
-
-
-def _raw_records(lines: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
-    """One source's records as text columns. One named like a bookkeeping column gets ``_src``."""
-    values = (field(name).alias(f"{name}_src" if name in BOOKKEEPING else name) for name in columns)
-    records = lines.where((F.col("file_name") == source.file_name) & F.col("reason").isNull())
-    return records.select(*values, F.col("arrived_at").alias("delivered_at"), "file_id", "row_no")
-
-
-def typed_records(lines: DataFrame, source: Source, columns: Sequence[str] = ()) -> DataFrame:
-    """One source's records with its usual columns and any others; bad numbers become null.
-
-    A delivered customer or product counts as an edit made when its file arrived.
-    """
-    records = _raw_records(lines, source, list(dict.fromkeys([*source.columns, *columns])))
-    records = with_types(records, _raw_types(source))
-    return records.withColumn("modified_at", F.col("delivered_at")) if source.edits else records
-
-
-def _unloadable_reason() -> Column:
-    """Why a well-formed record cannot be loaded, if so."""
-    name = F.col("file_name")
-    key = F.coalesce(*(F.when(name == source.file_name, source.key) for source in SOURCES))
-    date = field("order_date")
-    bad_date = (name == ORDERS.file_name) & date.isNotNull() & read_time(date).isNull()
-    return first_label({"missing_id": field(key).isNull(), "unreadable_order_date": bad_date})
-
-
-def validated_lines(deliveries: Deliveries) -> DataFrame:
-    """Checked lines whose ``reason`` also covers records without an id or with a bad date."""
-    return deliveries.checked_lines().withColumn("reason", F.coalesce("reason", _unloadable_reason()))
-
-
-def quarantine_lines(warehouse: Warehouse, lines: DataFrame, stamp: Stamp, write: Write) -> int:
-    """Keep the lines that have a ``reason`` for repair. None counts as a processed row."""
-    refused = lines.where(F.col("reason").isNotNull()).select(
-        "file_id", "file_name", "row_no", "reason", "line_text", F.lit(stamp.batch_id).alias("batch_id")
-    )
-    count = write(warehouse.quarantine[DELIVERED_LINES], refused)
-    logger.info("quarantined %d delivered lines", count)
-    return 0
-
-
-def verbatim_writes(
-    run: LoadRun, deliveries: Deliveries, stamp: Stamp, write: Write
-) -> list[Callable[[], int]]:
-    """The writes that put every record into raw as text, and every broken line into quarantine."""
-    deliveries = deliveries.named(*_SOURCE_FILES)
-    columns, lines = deliveries.columns_by_name(), deliveries.checked_lines()
-
-    def extract(source: Source) -> int:
-        if source.file_name not in columns:
-            run.skip(source.file_name)
-            return 0
-        rows = _raw_records(lines, source, columns[source.file_name])
-        return write(run.warehouse.raw[source.name], stamp.raw(rows, source.file_name))
-
-    quarantine = partial(quarantine_lines, run.warehouse, lines, stamp, write)
-    return [*(partial(extract, source) for source in SOURCES), quarantine]
-
-
-def extract_landing_folder(run: LoadRun, folder: str) -> None:
-    """Replace each raw table by all records delivered under its name, with all their columns."""
-    with run.step(EXTRACT) as step:
-        deliveries = Deliveries.from_folder(run.warehouse.spark, folder)
-        step.store(verbatim_writes(run, deliveries, step.stamp, Table.replace))
-
-
-def extract_new_deliveries(run: LoadRun, folder: str) -> None:
-    """Validate the files that no earlier run took, and append their good records to raw.
-
-    Every file goes into the audit table ``delivered_files`` with its verdict and absent columns.
-    """
-    warehouse = run.warehouse
-    ledger = warehouse.audit[DELIVERED_FILES]
-    raw = {source: warehouse.raw[source.edits or source.name] for source in SOURCES}
-
-    with run.step(EXTRACT) as step:
-        for table in (ledger, warehouse.quarantine[DELIVERED_LINES], *raw.values()):
-            table.discard(step.part)
-        landed = landed_file_ids(warehouse.spark, folder)
-        if ledger.exists():
-            landed = landed.join(ledger.read(), "file_id", "left_anti")
-        new_ids = [row.file_id for row in landed.collect()]
-        if not new_ids:
-            return
-
-        deliveries = Deliveries.from_folder(warehouse.spark, folder, new_ids)
-        verdicts = header_verdicts(deliveries)
-        accepted = Deliveries(verdicts.where(F.col("verdict") == "accepted"), deliveries.lines)
-        columns, lines = accepted.columns_by_name(), validated_lines(accepted)
-        append = partial(append_raw, part=step.part)
-
-        def extract(source: Source) -> int:
-            records = typed_records(lines, source, columns[source.file_name])
-            return append(raw[source], step.stamp.raw(records, source.file_name))
-
-        def enter_in_ledger() -> int:
-            ledger.append(verdicts.withColumn("batch_id", F.lit(run.batch_id)), step.part)
-            return 0
-
-        writes = [partial(extract, source) for source in SOURCES if source.file_name in columns]
-        quarantine = partial(quarantine_lines, warehouse, lines, step.stamp, append)
-        step.store([*writes, quarantine, enter_in_ledger])

@@ -7,11 +7,19 @@ a full rebuild and can be repeated, while untouched rows keep the stamp of the r
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of, month_of
-from tillhouse.layout import AGGREGATE_GOLD, CUSTOMER_STATS, DAILY_SALES, GOLD_AMOUNTS, SALES_WIDE
+from tillhouse.functions.times import day_of
+from tillhouse.layout import (
+    AGGREGATE_GOLD,
+    CUSTOMER_STATS,
+    DAILY_SALES,
+    GOLD_AMOUNTS,
+    ORDERS,
+    SALES_WIDE,
+    SOURCES,
+)
 from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
@@ -22,11 +30,6 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _order_month() -> Column:
-    """The wide table is stored by order month, so that a refresh rewrites only some months."""
-    return F.coalesce(month_of("order_date").cast("string"), F.lit("undated"))
-
-
 def ids_in(key: str, *frames: DataFrame) -> DataFrame:
     """Each non-null value of ``key`` that any of the frames holds."""
     return distinct_ids(stack(rows.select(key) for rows in frames), key)
@@ -39,22 +42,15 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return table.read().select(*rows.columns)
 
 
-def rebuild_sales_wide(warehouse: Warehouse, star: Star, stamp: Stamp) -> int:
-    return warehouse.gold[SALES_WIDE].replace(stamp.gold(sales_wide(star)), _order_month())
-
-
 def refresh_daily_summary(
     warehouse: Warehouse, orders: DataFrame, new_orders: DataFrame, stamp: Stamp
 ) -> int:
     """Recalculate, from all ``orders``, the days on which any of ``new_orders`` was placed."""
     table = warehouse.gold[DAILY_SALES]
     # The calendar bounds the number of days.
-    days = F.broadcast(new_orders.select(day_of("order_date").alias("day")).distinct())
-    is_touched = day_of("order_date") == F.col("day")
-    first_day = new_orders.agg(F.min(day_of("order_date")).cast("timestamp_ntz")).scalar()
-    recent = orders.where(F.col("order_date") >= first_day)
-    rebuilt = stamp.gold(daily_summary(recent.join(days, is_touched, "left_semi")))
-    return table.replace(stack([table.read().join(days, is_touched, "left_anti"), rebuilt]))
+    days = F.broadcast(new_orders.select(day_of("order_date").alias("order_date")).distinct())
+    rebuilt = stamp.gold(daily_summary(orders).join(days, "order_date", "left_semi"))
+    return table.replace(stack([table.read().join(days, "order_date", "left_anti"), rebuilt]))
 
 
 def refresh_customer_stats(
@@ -62,9 +58,9 @@ def refresh_customer_stats(
 ) -> int:
     """Recalculate the statistics of the ``touched`` customer ids from all their orders."""
     table = warehouse.gold[CUSTOMER_STATS]
-    their_orders = lookup(orders, touched, "customer_id", "left_semi")
-    rebuilt = stamp.gold(customer_stats(their_orders, customers))
-    return table.replace(stack([table.read().join(touched, "customer_id", "left_anti"), rebuilt]))
+    rebuilt = customer_stats(orders, customers).join(touched, "customer_id", "left_semi")
+    kept = table.read().join(touched, "customer_id", "left_anti")
+    return table.replace(stack([kept, stamp.gold(rebuilt)]))
 
 
 def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, stamp: Stamp) -> int:
@@ -78,24 +74,25 @@ def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, sta
     affected = star._replace(
         orders=theirs(star.orders), lines=theirs(star.lines), payments=theirs(star.payments)
     )
-    months = {row[0] for row in affected.orders.select(_order_month()).distinct().collect()}
-    if not months:
-        return 0
-    stored = table.read(months)
-    rows = stack([lookup(stored, touched, "order_id", "left_anti"), stamp.gold(sales_wide(affected))])
-    return table.replace_parts(rows, _order_month(), months)
+    months = table.partitions_of(affected.orders)
+    kept = lookup(table.read_partitions(months), touched, "order_id", "left_anti")
+    return table.replace_partitions(months, stack([kept, stamp.gold(sales_wide(affected))]))
 
 
 def _rebuilds(warehouse: Warehouse, star: Star, stamp: Stamp) -> list[Callable[[], int]]:
-    gold = warehouse.gold
+    def replace(name: str, build: Callable[..., DataFrame], *inputs) -> int:
+        return warehouse.gold[name].replace(stamp.gold(build(*inputs)))
+
     return [
-        partial(rebuild_sales_wide, warehouse, star, stamp),
-        lambda: gold[DAILY_SALES].replace(stamp.gold(daily_summary(star.orders))),
-        lambda: gold[CUSTOMER_STATS].replace(stamp.gold(customer_stats(star.orders, star.customers))),
+        partial(replace, SALES_WIDE, sales_wide, star),
+        partial(replace, DAILY_SALES, daily_summary, star.orders),
+        partial(replace, CUSTOMER_STATS, customer_stats, star.orders, star.customers),
     ]
 
 
-def _refreshes(warehouse: Warehouse, star: Star, new: Star, stamp: Stamp) -> list[Callable[[], int]]:
+def _refreshes(
+    warehouse: Warehouse, star: Star, new: Star, stamp: Stamp
+) -> list[Callable[[], int]]:
     """An edited or late customer or product also touches the old orders that name it."""
     orders = ids_in(
         "order_id",
@@ -106,9 +103,11 @@ def _refreshes(warehouse: Warehouse, star: Star, new: Star, stamp: Stamp) -> lis
         lookup(star.lines, new.products.select("product_id"), "product_id", "left_semi"),
     )
     customers = ids_in("customer_id", new.orders, new.customers)
+    facts = warehouse.curated[ORDERS.curated]
+    same_months = facts.read_partitions(facts.partitions_of(new.orders))
     return [
         partial(refresh_sales_wide, warehouse, star, orders, stamp),
-        partial(refresh_daily_summary, warehouse, star.orders, new.orders, stamp),
+        partial(refresh_daily_summary, warehouse, same_months, new.orders, stamp),
         partial(refresh_customer_stats, warehouse, star.orders, star.customers, customers, stamp),
     ]
 
@@ -127,6 +126,7 @@ def refresh_gold(run: LoadRun) -> None:
         if not all(warehouse.gold[name].exists() for name in GOLD_AMOUNTS):
             step.store(_rebuilds(warehouse, star, step.stamp))
             return
-        new = Star(*(step.unprocessed(rows, "transformation_timestamp") for rows in star))
-        if not stack(rows.select("batch_id") for rows in new).isEmpty():
+        tables = (warehouse.curated[source.curated] for source in SOURCES)
+        new = Star(*(step.unprocessed(table, "transformation_timestamp") for table in tables))
+        if any(rows.inputFiles() for rows in new):
             step.store(_refreshes(warehouse, star, new, step.stamp))

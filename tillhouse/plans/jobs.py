@@ -1,44 +1,45 @@
 """Load jobs over a folder of source tables. Each returns what it stored, read back.
 
-``warehouse_root`` is where a job stores its tables; without one it works in a scratch warehouse.
+``root`` is the warehouse in which a job stores its tables; without one it uses a scratch warehouse.
 Jobs with a ``cut`` backfill in two stages: they store the state as of that time, and then apply
 what arrived later in the way that a recurring load does.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.columns import first_label
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.times import day_of, time_literal
 from tillhouse.layout import (
+    AGGREGATE_GOLD,
     CUSTOMER_STATS,
     CUSTOMERS,
     DAILY_SALES,
     DIMENSIONS,
     FACTS,
-    GOLD_AMOUNTS,
     LOAD_FACTS,
     ORDERS,
     PRODUCTS,
     SALES_WIDE,
-    SOURCES,
 )
 from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import CHANGE_TYPE
-from tillhouse.plans import curate, extract, gold, marts
+from tillhouse.periods import LAST_HALF_YEAR, LAST_MONTH, LAST_QUARTER
+from tillhouse.plans import dimensions, facts, gold, intake, marts
+from tillhouse.plans.extract import extract_arrivals
 from tillhouse.plans.history import version_history
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_incremental_load
 from tillhouse.plans.marts import WIDE_COLUMNS, Star
 from tillhouse.plans.run import LoadRun
-from tillhouse.quality.verification import control_total, control_totals
+from tillhouse.quality.totals import control_total, control_totals
 from tillhouse.session import concurrently
-from tillhouse.sources.landing import Deliveries
-from tillhouse.sources.tables import (
+from tillhouse.sources.feeds import (
     arrived_after,
     arrived_by,
     last_arrival,
@@ -46,11 +47,9 @@ from tillhouse.sources.tables import (
     read_tables,
     source_feeds,
 )
-from tillhouse.sources.warehouse import Table, Warehouse
-
-MID_YEAR = datetime(2024, 7, 1)
-LAST_QUARTER = datetime(2024, 10, 1)
-LAST_MONTH = datetime(2024, 12, 1)
+from tillhouse.sources.landing import Deliveries
+from tillhouse.sources.table import Table
+from tillhouse.sources.warehouse import Warehouse
 
 # A column list for tracing wide rows back to their sources; it need not exist in full.
 TRACING_COLUMNS = (
@@ -74,10 +73,14 @@ def _written_by(stamp: Stamp) -> Column:
     return F.col("batch_id") == stamp.batch_id
 
 
-def load_dimensions(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+def _change_by(stamp: Stamp) -> Column:
+    return F.when(_written_by(stamp), F.col(CHANGE_TYPE)).otherwise("unchanged").alias(CHANGE_TYPE)
+
+
+def load_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Reduce customers and products to one row per id, and store both dimensions."""
-    warehouse = Warehouse.open(spark, warehouse_root)
-    curate.load_dimensions(LoadRun(warehouse), source_feeds(spark, folder, "customers", "products"))
+    warehouse = Warehouse.open(spark, root)
+    dimensions.load_dimensions(LoadRun(warehouse), source_feeds(spark, folder))
     members = stack(
         warehouse.curated[source.curated]
         .read()
@@ -88,56 +91,46 @@ def load_dimensions(spark: SparkSession, folder: str, warehouse_root: str | None
     return members.select("table_name", "member_id", "row_no", *attributes, "process_name")
 
 
-def aggregate_to_gold(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None
-) -> DataFrame:
+def aggregate_to_gold(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Curate the sources, rebuild gold from them, and report each gold table's size and period."""
-    warehouse = Warehouse.open(spark, warehouse_root)
-    run = LoadRun(warehouse)
-    raw = source_feeds(spark, folder, *(source.name for source in SOURCES))
-    curate.load_dimensions(run, raw)
-    curate.load_facts(run, raw)
+    warehouse = Warehouse.open(spark, root)
+    run, raw = LoadRun(warehouse), source_feeds(spark, folder)
+    dimensions.load_dimensions(run, raw)
+    facts.load_facts(run, raw)
     gold.aggregate_to_gold(run)
 
     def summary(name: str, first: str, last: str) -> DataFrame:
-        period = F.min(first).cast("date").alias("first_day"), F.max(last).cast("date").alias("last_day")
-        return control_total(warehouse.gold[name].read(), name, GOLD_AMOUNTS[name], *period)
-
-    tables = stack(
-        [
-            summary(DAILY_SALES, "order_date", "order_date"),
-            summary(SALES_WIDE, "order_date", "order_date"),
-            summary(CUSTOMER_STATS, "first_order", "last_order"),
-        ]
-    )
-    logged = F.lit(run.entries[-1]["rows_processed"]).cast("bigint")
-    return tables.withColumn("rows_processed", logged)
+        period = day_of(F.min(first)).alias("first_day"), day_of(F.max(last)).alias("last_day")
+        return control_total(warehouse.gold, name, *period)
 
+    tables = [
+        summary(DAILY_SALES, "order_date", "order_date"),
+        summary(SALES_WIDE, "order_date", "order_date"),
+        summary(CUSTOMER_STATS, "first_order", "last_order"),
+    ]
+    entry = run.log().where(F.col("process_name") == AGGREGATE_GOLD.name)
+    return stack(tables).withColumn("rows_processed", entry.select("rows_processed").scalar())
 
-def sales_summary_daily(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None
-) -> DataFrame:
+
+def sales_summary_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the gold table for dashboards: sales and orders per day."""
     summary = marts.daily_summary(read_table(spark, folder, "src_orders"))
-    return gold.publish(Warehouse.open(spark, warehouse_root), DAILY_SALES, summary)
+    return gold.publish(Warehouse.open(spark, root), DAILY_SALES, summary)
 
 
-def reporting_sales_wide(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None
-) -> DataFrame:
+def reporting_sales_wide(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the gold table for self-service analysis: all five sources in one wide table."""
-    warehouse = Warehouse.open(spark, warehouse_root)
-    gold.rebuild_sales_wide(warehouse, Star.from_tables(spark, folder), Stamp())
-    return warehouse.gold[SALES_WIDE].read().select(*WIDE_COLUMNS)
+    wide = marts.sales_wide(Star.from_tables(spark, folder))
+    return gold.publish(Warehouse.open(spark, root), SALES_WIDE, wide)
 
 
 def reporting_customer_stats(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None
+    spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Store the gold table for marketing: each customer's first and last order, spend and orders."""
+    """Store the gold table for marketing: each customer's first and last order, spend and count."""
     star = Star.from_tables(spark, folder)
     stats = marts.customer_stats(star.orders, star.customers)
-    return gold.publish(Warehouse.open(spark, warehouse_root), CUSTOMER_STATS, stats)
+    return gold.publish(Warehouse.open(spark, root), CUSTOMER_STATS, stats)
 
 
 def sales_wide_chosen_columns(
@@ -150,23 +143,24 @@ def sales_wide_chosen_columns(
 def incremental_load(
     spark: SparkSession,
     folder: str,
-    warehouse_root: str | None = None,
-    cuts: Sequence[datetime] = (MID_YEAR, LAST_QUARTER),
+    root: str | None = None,
+    cuts: Sequence[datetime] = (LAST_HALF_YEAR, LAST_QUARTER),
 ) -> DataFrame:
-    """Load up to each cut and then to the last arrival; report the control totals after each run."""
-    warehouse = Warehouse.open(spark, warehouse_root)
+    """Load up to each cut and then to the last arrival, with the control totals after each run."""
+    warehouse = Warehouse.open(spark, root)
     feeds = source_feeds(spark, folder)
-    totals = []
+    after_runs = []
     for run_no, until in enumerate([*cuts, last_arrival(feeds)], start=1):
         run_incremental_load(warehouse, feeds, until)
-        totals.append(control_totals(warehouse, "curated", "gold").withColumn("run_no", F.lit(run_no)))
+        totals = control_totals(warehouse, "curated", "gold")
+        after_runs.append(totals.withColumn("run_no", F.lit(run_no)))
     traded = F.when(F.col("table_name") != PRODUCTS.curated, F.col("amount"))
-    return stack(totals).select("run_no", "table_name", "row_count", traded.alias("amount"))
+    return stack(after_runs).select("run_no", "table_name", "row_count", traded.alias("amount"))
 
 
-def delta_extract(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+def delta_extract(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append to raw only the facts that arrived after the watermark recorded for the fact step."""
-    warehouse = Warehouse.open(spark, warehouse_root)
+    warehouse = Warehouse.open(spark, root)
     audit = AuditTrail(warehouse)
     if not audit.has_watermarks():
         audit.import_watermarks(read_table(spark, folder, "watermark_writes"))
@@ -174,7 +168,7 @@ def delta_extract(spark: SparkSession, folder: str, warehouse_root: str | None =
 
     run = LoadRun(warehouse)
     feeds = source_feeds(spark, folder, *(source.name for source in FACTS))
-    extract.extract_arrivals(run, feeds, last_arrival(feeds), logged_as=LOAD_FACTS)
+    extract_arrivals(run, feeds, last_arrival(feeds), logged_as=LOAD_FACTS)
     return stack(
         warehouse.raw[source.name]
         .read()
@@ -191,107 +185,99 @@ def delta_extract(spark: SparkSession, folder: str, warehouse_root: str | None =
 
 
 def append_new_orders(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None, cut: datetime = MID_YEAR
+    spark: SparkSession, folder: str, root: str | None = None, cut: datetime = LAST_HALF_YEAR
 ) -> DataFrame:
     """Add only new orders to the stored facts, and confirm that replaying the batch adds none."""
-    warehouse = Warehouse.open(spark, warehouse_root)
+    warehouse = Warehouse.open(spark, root)
     orders = read_table(spark, folder, "src_orders")
     table = warehouse.curated[ORDERS.curated]
     table.replace(Stamp().curated(arrived_by(orders, cut)))
 
     batch, stamp = arrived_after(orders, cut), Stamp()
-    curate.append_new_orders(warehouse, batch, stamp)
-    if repeated := curate.append_new_orders(warehouse, batch, stamp):
+    facts.append_new_orders(warehouse, batch, stamp)
+    if repeated := facts.append_new_orders(warehouse, batch, stamp):
         raise RuntimeError(f"replaying the batch added {repeated} orders")
     return table.read().select("row_no", *ORDERS.columns, _written_by(stamp).alias("added"))
 
 
 def upsert_fact_orders(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None, cut: datetime = MID_YEAR
+    spark: SparkSession, folder: str, root: str | None = None, cut: datetime = LAST_HALF_YEAR
 ) -> DataFrame:
-    """Merge orders so that corrections replace the stored row; those without an id are set aside."""
-    warehouse = Warehouse.open(spark, warehouse_root)
+    """Merge orders so that corrections replace the stored row, setting aside those without ids."""
+    warehouse, stamp = Warehouse.open(spark, root), Stamp()
     orders = read_table(spark, folder, "src_orders")
+    facts.quarantine_orders_without_id(warehouse, orders, label="backfill")
+    facts.merge_order_corrections(warehouse, arrived_by(orders, cut), Stamp())
+    facts.merge_order_corrections(warehouse, arrived_after(orders, cut), stamp)
+    return warehouse.curated[ORDERS.curated].read().select(*ORDERS.columns, _change_by(stamp))
 
-    def merge() -> None:
-        for batch in (arrived_by(orders, cut), arrived_after(orders, cut)):
-            curate.merge_order_corrections(warehouse, batch, Stamp())
-
-    concurrently(spark, [merge, lambda: curate.quarantine_orders_without_id(warehouse, orders, "all")])
-    return warehouse.curated[ORDERS.curated].read().select(*ORDERS.columns, CHANGE_TYPE)
 
-
-def upsert_dim_customers(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None
-) -> DataFrame:
+def upsert_dim_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the customer dimension current: the latest edit overwrites, new customers are added."""
-    warehouse = Warehouse.open(spark, warehouse_root)
+    warehouse = Warehouse.open(spark, root)
     export, edits = read_tables(spark, folder, "src_customers", "customer_updates")
-    curate.start_dimension(warehouse, CUSTOMERS, export, Stamp())
-    curate.merge_edits(warehouse, CUSTOMERS, edits, Stamp())
-    return warehouse.curated[CUSTOMERS.curated].read().select(*CUSTOMERS.columns, CHANGE_TYPE)
+    dimensions.start_dimension(warehouse, CUSTOMERS, export, Stamp())
+    stamp = Stamp()
+    dimensions.merge_edits(warehouse, CUSTOMERS, edits, stamp)
+    return warehouse.curated[CUSTOMERS.curated].read().select(*CUSTOMERS.columns, _change_by(stamp))
 
 
 def merge_delivered_products(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None
+    spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
     """Merge delivered product files into the product dimension; the newest delivery wins."""
-    warehouse, stamp = Warehouse.open(spark, warehouse_root), Stamp()
-    lines = extract.validated_lines(Deliveries.from_tables(spark, folder).named(PRODUCTS.file_name))
-
-    def merge() -> None:
-        export = read_table(spark, folder, "src_products")
-        curate.start_dimension(warehouse, PRODUCTS, export, Stamp())
-        curate.merge_edits(warehouse, PRODUCTS, extract.typed_records(lines, PRODUCTS), stamp)
-
-    concurrently(spark, [merge, lambda: extract.quarantine_lines(warehouse, lines, stamp, Table.replace)])
+    warehouse = Warehouse.open(spark, root)
+    export = read_table(spark, folder, "src_products")
+    dimensions.start_dimension(warehouse, PRODUCTS, export, Stamp())
+
+    lines = intake.validated_lines(Deliveries.from_tables(spark, folder).named(PRODUCTS.file_name))
+    edits, stamp = intake.typed_records(lines, PRODUCTS), Stamp()
+    merge = partial(dimensions.merge_edits, warehouse, PRODUCTS, edits, stamp)
+    quarantine = partial(intake.quarantine_lines, warehouse, lines, stamp, Table.replace)
+    concurrently(spark, [merge, quarantine])
     return warehouse.curated[PRODUCTS.curated].read().select(*PRODUCTS.columns, "file_id")
 
 
-def customer_history(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+def customer_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store every version of each customer with the period in which it was valid."""
     export, edits = read_tables(spark, folder, "src_customers", "customer_updates")
     history = version_history(export, edits, CUSTOMERS)
-    table = Warehouse.open(spark, warehouse_root).curated["customer_history"]
+    table = Warehouse.open(spark, root).curated["customer_history"]
     table.replace(Stamp().curated(history))
     return table.read().select(*history.columns)
 
 
 def refresh_daily_period(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None, cut: datetime = LAST_MONTH
+    spark: SparkSession, folder: str, root: str | None = None, cut: datetime = LAST_MONTH
 ) -> DataFrame:
     """Recalculate the stored daily summary only for the days that later orders touch."""
-    warehouse, stamp = Warehouse.open(spark, warehouse_root), Stamp()
+    warehouse = Warehouse.open(spark, root)
     orders = read_table(spark, folder, "src_orders")
     gold.publish(warehouse, DAILY_SALES, marts.daily_summary(arrived_by(orders, cut)))
+
+    stamp = Stamp()
     gold.refresh_daily_summary(warehouse, orders, arrived_after(orders, cut), stamp)
-    summary = warehouse.gold[DAILY_SALES].read()
-    return summary.select(
-        "order_date", "total_sales", "total_orders", _written_by(stamp).alias("refreshed")
-    )
+    summary = warehouse.gold[DAILY_SALES].read().withColumn("refreshed", _written_by(stamp))
+    return summary.select("order_date", "total_sales", "total_orders", "refreshed")
 
 
 def refresh_customer_stats(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None, cut: datetime = LAST_QUARTER
+    spark: SparkSession, folder: str, root: str | None = None, cut: datetime = LAST_QUARTER
 ) -> DataFrame:
     """Merge later orders and all customer edits into the stored customer statistics."""
-    warehouse, stamp = Warehouse.open(spark, warehouse_root), Stamp()
-    orders, export, edits = read_tables(
-        spark, folder, "src_orders", "src_customers", "customer_updates"
-    )
+    warehouse = Warehouse.open(spark, root)
+    orders = read_table(spark, folder, "src_orders")
+    export, edits = read_tables(spark, folder, "src_customers", "customer_updates")
     customers = warehouse.curated[CUSTOMERS.curated]
-    curate.start_dimension(warehouse, CUSTOMERS, export, Stamp())
+    dimensions.start_dimension(warehouse, CUSTOMERS, export, Stamp())
     stats = marts.customer_stats(arrived_by(orders, cut), customers.read())
-    before, _ = concurrently(
-        spark,
-        [
-            lambda: gold.publish(warehouse, CUSTOMER_STATS, stats),
-            lambda: curate.merge_edits(warehouse, CUSTOMERS, edits, stamp),
-        ],
-    )
+    before = gold.publish(warehouse, CUSTOMER_STATS, stats)
 
+    stamp = Stamp()
+    dimensions.merge_edits(warehouse, CUSTOMERS, edits, stamp)
     touched = gold.ids_in("customer_id", arrived_after(orders, cut), edits)
     gold.refresh_customer_stats(warehouse, orders, customers.read(), touched, stamp)
+
     known = before.select("customer_id", F.lit(True).alias("known"))
     change = first_label({"inserted": F.isnull("known"), "refreshed": _written_by(stamp)}, "kept")
     after = warehouse.gold[CUSTOMER_STATS].read().join(known, "customer_id", "left")
@@ -299,16 +285,17 @@ def refresh_customer_stats(
 
 
 def refresh_sales_wide(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None, cut: datetime = LAST_MONTH
+    spark: SparkSession, folder: str, root: str | None = None, cut: datetime = LAST_MONTH
 ) -> DataFrame:
     """Bring the stored wide table up to date, rebuilding only the orders that later rows touch."""
-    warehouse, stamp = Warehouse.open(spark, warehouse_root), Stamp()
+    warehouse = Warehouse.open(spark, root)
     star = Star.from_tables(spark, folder)
-    facts = star.orders, star.lines, star.payments
-    earlier = Star(star.customers, star.products, *(arrived_by(rows, cut) for rows in facts))
-    gold.rebuild_sales_wide(warehouse, earlier, Stamp())
+    growing = star.orders, star.lines, star.payments
+    earlier = Star(star.customers, star.products, *(arrived_by(rows, cut) for rows in growing))
+    gold.publish(warehouse, SALES_WIDE, marts.sales_wide(earlier))
 
-    touched = gold.ids_in("order_id", *(arrived_after(rows, cut) for rows in facts))
+    stamp = Stamp()
+    touched = gold.ids_in("order_id", *(arrived_after(rows, cut) for rows in growing))
     gold.refresh_sales_wide(warehouse, star, touched, stamp)
     wide = warehouse.gold[SALES_WIDE].read()
     return wide.select(*WIDE_COLUMNS, _written_by(stamp).alias("refreshed"))

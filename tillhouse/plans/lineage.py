@@ -1,13 +1,13 @@
 """The columns that say where a stored row came from, and which run wrote it."""
 
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layout import CUSTOMERS, LOAD_DIMENSIONS, Source
 from tillhouse.operators.merge import CHANGE_TYPE
 from tillhouse.sources.csv_exports import FILE_POSITION
@@ -21,15 +21,8 @@ _SOURCE_ORDER = ("ingestion_timestamp", "delivered_at", "file_id", "row_no", FIL
 # These order the edits of a dimension row, and stay on the row so that a late edit can be told.
 EDIT_ORDER = ("modified_at", "file_id", "update_row_no")
 
-BOOKKEEPING = frozenset(
-    (*RAW_LINEAGE, *_SOURCE_ORDER, *EDIT_ORDER)
-    + ("arrived_at", "process_name", "transformation_timestamp", "aggregation_timestamp", CHANGE_TYPE)
-)
-
-
-def utc_now() -> datetime:
-    """The zoneless time in UTC, which unlike local time never runs backwards in autumn."""
-    return datetime.now(UTC).replace(tzinfo=None)
+_LATER_LINEAGE = ("process_name", "transformation_timestamp", "aggregation_timestamp", CHANGE_TYPE)
+BOOKKEEPING = frozenset(("arrived_at", *RAW_LINEAGE, *_LATER_LINEAGE, *_SOURCE_ORDER, *EDIT_ORDER))
 
 
 def new_id() -> str:
@@ -52,7 +45,7 @@ class Stamp:
     at: datetime = field(default_factory=utc_now)
 
     def raw(self, rows: DataFrame, file_name: str) -> DataFrame:
-        values = (time_literal(self.at), F.lit(self.batch_id), F.lit(SOURCE_SYSTEM), F.lit(file_name))
+        values = (time_literal(self.at), *map(F.lit, (self.batch_id, SOURCE_SYSTEM, file_name)))
         return rows.withColumns(dict(zip(RAW_LINEAGE, values)))
 
     def curated(self, rows: DataFrame, source: Source | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
-from tillhouse.plans.curate import append_facts, load_dimensions, load_facts, merge_dimensions
-from tillhouse.plans.extract import extract_arrivals, extract_exports, extract_new_deliveries
+from tillhouse.plans.dimensions import load_dimensions, merge_dimensions
+from tillhouse.plans.extract import extract_arrivals, extract_exports
+from tillhouse.plans.facts import append_facts, load_facts
 from tillhouse.plans.gold import aggregate_to_gold, refresh_gold
+from tillhouse.plans.intake import extract_new_deliveries
 from tillhouse.plans.run import LoadRun
-from tillhouse.sources.tables import Feeds
+from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -26,7 +28,9 @@ def run_full_load(
     return run
 
 
-def run_incremental_load(warehouse: Warehouse, feeds: Feeds, until: datetime | None = None) -> LoadRun:
+def run_incremental_load(
+    warehouse: Warehouse, feeds: Feeds, until: datetime | None = None
+) -> LoadRun:
     """Load the rows that have arrived in ``feeds`` since the last run; at first, all history."""
     run = LoadRun(warehouse)
     extract_arrivals(run, feeds, until)

@@ -14,7 +14,8 @@ from tillhouse.layout import DIMENSIONS, FACTS, SOURCES
 from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.frames import require_columns, select_existing
 from tillhouse.operators.joins import join_many, lookup, suffix_clashes
-from tillhouse.sources.tables import read_table
+from tillhouse.plans.lineage import source_order
+from tillhouse.sources.feeds import read_source
 from tillhouse.sources.warehouse import Warehouse
 
 # The columns of the wide table, from the order, the product, the line, the customer and the payment.
@@ -57,7 +58,7 @@ class Star(NamedTuple):
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Star:
         """The star that a full load of the source tables would store."""
-        tables = {source: read_table(spark, folder, f"src_{source.name}") for source in SOURCES}
+        tables = {source: read_source(spark, folder, source) for source in SOURCES}
         dimensions = (
             first_rows(tables[source], source.key, "row_no", *source.attributes)
             for source in DIMENSIONS
@@ -65,6 +66,11 @@ class Star(NamedTuple):
         return cls(*dimensions, *(tables[source] for source in FACTS))
 
 
+def order_headers(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order id: the given columns as they first came in."""
+    return first_rows(orders, "order_id", *columns, order_by=source_order(orders))
+
+
 def sales_per_day(orders: DataFrame, *figures: Column) -> DataFrame:
     """Sales, orders and any further aggregates for each day that has orders."""
     return (
@@ -78,9 +84,9 @@ def sales_per_day(orders: DataFrame, *figures: Column) -> DataFrame:
     )
 
 
-def daily_summary(orders: DataFrame) -> DataFrame:
+def daily_summary(orders: DataFrame, *figures: Column) -> DataFrame:
     """The dashboard table: :func:`sales_per_day`, with the day repeated as ``date``."""
-    return sales_per_day(orders).withColumn("date", F.col("order_date"))
+    return sales_per_day(orders, *figures).withColumn("date", F.col("order_date"))
 
 
 def spend_per_customer(orders: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """One audited run of a load."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -10,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.audit.trail import AuditTrail
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layout import FAILED, STARTED, SUCCESS, Step
-from tillhouse.plans.lineage import Stamp, new_id, utc_now
+from tillhouse.plans.lineage import Stamp, new_id
 from tillhouse.session import concurrently
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,10 +25,10 @@ logger = logging.getLogger(__name__)
 class StepRun:
     """A step under way. On success, ``rows`` is logged and ``watermark`` is saved."""
 
-    def __init__(self, run: "LoadRun", step: Step):
+    def __init__(self, run: LoadRun, step: Step):
         self._run = run
         self._step = step
-        self.stamp = Stamp(run.batch_id, run.clock())
+        self.stamp = Stamp(run.batch_id)
         self.watermark = self.stamp.at
         self.rows = 0
 
@@ -35,34 +38,41 @@ class StepRun:
         return self._run.audit.watermark(self._step)
 
     @property
-    def part(self) -> str:
-        """The name to append under.
+    def label(self) -> str:
+        """The label to append with.
 
-        A retry starts from the same watermark and so gets the same name. Its rows then replace
+        A retry starts from the same watermark and so gets the same label. Its rows then replace
         whatever the stopped attempt stored, and tables without a key are never doubled.
         """
         return f"after-{self.since.isoformat()}"
 
-    def unprocessed(self, rows: DataFrame, stamped: str) -> DataFrame:
-        """The rows that the step before stamped after this one last succeeded."""
-        return rows.where(F.col(stamped) > time_literal(self.since))
+    def unprocessed(self, table: Table, stamped: str) -> DataFrame:
+        """The rows whose time in ``stamped`` is after this step's last success."""
+        return table.read_since(self.since).where(F.col(stamped) > time_literal(self.since))
 
-    def store(self, writes: Iterable[Callable[[], int]]) -> None:
-        """Run independent table writes side by side, and count their rows."""
-        self.rows += sum(concurrently(self._run.warehouse.spark, writes))
+    def store(
+        self, writes: Iterable[Callable[[], int]], uncounted: Iterable[Callable[[], int]] = ()
+    ) -> None:
+        """Run independent table writes side by side, and count the rows of ``writes``."""
+        writes = list(writes)
+        counts = concurrently(self._run.warehouse.spark, [*writes, *uncounted])
+        self.rows += sum(counts[: len(writes)])
 
 
 class LoadRun:
     """The steps that run under one batch id, and the source files that they had to skip."""
 
-    def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime] = utc_now):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.clock = clock
         self.batch_id = new_id()
-        self.entries: list[dict] = []
         self.skipped_files: list[str] = []
         self.audit = AuditTrail(warehouse)
         self.audit.prepare()
+        self._entries: list[dict] = []
+
+    def log(self) -> DataFrame:
+        """This run's entries in the stored log."""
+        return self.audit.log().where(F.col("batch_id") == self.batch_id)
 
     def skip(self, file_name: str) -> None:
         logger.warning("skipping %s: no such file", file_name)
@@ -77,7 +87,7 @@ class LoadRun:
         """
         progress = StepRun(self, step)
         entry = {"execution_id": new_id(), "batch_id": self.batch_id, "process_name": step.name}
-        self.entries.append(entry)
+        self._entries.append(entry)
         self._record(entry, layer=step.layer, status=STARTED, start_time=progress.stamp.at)
         try:
             yield progress
@@ -85,12 +95,12 @@ class LoadRun:
         except Exception as error:
             message = str(error).strip() or type(error).__name__
             self._record(
-                entry, status=FAILED, end_time=self.clock(), rows_processed=0, error_message=message
+                entry, status=FAILED, end_time=utc_now(), rows_processed=0, error_message=message
             )
             raise
-        self._record(entry, status=SUCCESS, end_time=self.clock(), rows_processed=progress.rows)
+        self._record(entry, status=SUCCESS, end_time=utc_now(), rows_processed=progress.rows)
 
     def _record(self, entry: dict, **changes) -> None:
         entry.update(changes)
-        self.audit.record_run(self.batch_id, self.entries)
+        self.audit.record_run(self.batch_id, self._entries)
         logger.info("%s %s in batch %s", entry["process_name"], entry["status"], self.batch_id)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import time_literal
 from tillhouse.layout import (
@@ -19,8 +20,9 @@ from tillhouse.layout import (
     SOURCES,
     TEXT,
     TIME,
+    Source,
 )
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import as_schema, stack
 
 # Inputs of a load by raw table name. Each is opened inside the step, so that a failure is logged.
 Feeds = Mapping[str, Callable[[], DataFrame]]
@@ -65,9 +67,10 @@ _COLUMNS = {
 }
 
 
-def schema_of(name: str) -> str:
+@cache
+def schema_of(name: str) -> StructType:
     """The declared schema of a source table, for batch and stream readers alike."""
-    return ", ".join(f"{column} {data_type}" for column, data_type in _COLUMNS[name].items())
+    return as_schema(_COLUMNS[name])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,13 +81,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    return read_table(spark, folder, source.table)
+
+
 def source_feeds(spark: SparkSession, folder: str, *raw_tables: str) -> Feeds:
     """The source tables that feed the named raw tables, or all seven if none is named."""
-    everything = [source.name for source in SOURCES] + [source.edits for source in DIMENSIONS]
-    return {
-        name: partial(read_table, spark, folder, name if name in _COLUMNS else f"src_{name}")
-        for name in raw_tables or everything
-    }
+    tables = {source.name: source.table for source in SOURCES}
+    tables |= {source.edits: source.edits for source in DIMENSIONS}
+    return {name: partial(read_table, spark, folder, tables[name]) for name in raw_tables or tables}
 
 
 def last_arrival(feeds: Feeds) -> datetime | None:

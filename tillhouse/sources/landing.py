@@ -3,7 +3,7 @@
 A landing folder may be nested in any way. A file's name, arrival time and id are its own name, its
 modification time and a hash of its path, unless folders named ``file_name=``, ``arrived_at=`` or
 ``file_id=`` above it say otherwise. Files that share an id are the parts of one large delivery, in
-the order of their paths, and each begins with the header.
+the order of their paths. Each part begins with the header, and all must appear together.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.csv_fields import (
@@ -22,26 +23,29 @@ from tillhouse.functions.csv_fields import (
     split_fields,
     unquoted,
 )
+from tillhouse.functions.money import count_or_zero
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import from_instant
 from tillhouse.layout import COUNT, TIME
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.feeds import read_tables
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import read_tables
 
 
 def _folder_value(path: Column, name: str) -> Column:
     """The value of a ``name=value`` folder in a path."""
-    return empty_to_null(F.substring_index(F.split_part(path, F.lit(f"/{name}="), F.lit(2)), "/", 1))
+    rest = F.split_part(path, F.lit(f"/{name}="), F.lit(2))
+    return empty_to_null(F.substring_index(rest, "/", 1))
 
 
 def _file_id(path: Column) -> Column:
     return F.coalesce(_folder_value(path, "file_id").try_cast(COUNT), F.xxhash64(path))
 
 
-def _stated_arrival(path: Column) -> Column:
+def _arrival(path: Column, modified: Column) -> Column:
     """Colons are escaped once in the folder's name, and once more in its URI."""
-    return F.try_url_decode(F.try_url_decode(_folder_value(path, "arrived_at"))).try_cast(TIME)
+    stated = F.try_url_decode(F.try_url_decode(_folder_value(path, "arrived_at")))
+    return F.coalesce(stated.try_cast(TIME), from_instant(modified))
 
 
 def landed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +54,13 @@ def landed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_file_id(F.col("_metadata.file_path")).alias("file_id")).distinct()
 
 
-def landed_text(reader, folder: str) -> DataFrame:
-    """All lines under a folder with their file's metadata, from a batch or a stream reader."""
+def landed_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """All lines under a folder, with their file's metadata."""
+    path = F.col("_metadata.file_path")
     return reader.text(folder, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("path"),
-        "_metadata.file_name",
+        path.alias("path"),
+        F.coalesce(_folder_value(path, "file_name"), "_metadata.file_name").alias("file_name"),
         "_metadata.file_modification_time",
         "_metadata.file_block_start",
     )
@@ -102,6 +107,7 @@ class Deliveries:
         """Number the lines of :func:`landed_text` within their files and take off the headers.
 
         Large files are read in blocks, side by side. Only one summary row per block is ordered.
+        The lines keep their ``file_name``, so that a reader of one source skips the others.
         """
         staged = materialize(text.withColumn("_line", F.monotonically_increasing_id()))
         block = ["path", "file_block_start"]
@@ -116,9 +122,9 @@ class Deliveries:
                 F.min_by("line_text", "_line").alias("header_line"),
             )
             .withColumn("file_id", _file_id(F.col("path")))
-            .withColumn("_before", F.coalesce(F.sum("_count").over(earlier_blocks), F.lit(0)))
+            .withColumn("_before", count_or_zero(F.sum("_count").over(earlier_blocks)))
         )
-        arrival = F.coalesce(_stated_arrival(F.col("path")), from_instant("file_modification_time"))
+        arrival = _arrival(F.col("path"), F.col("file_modification_time"))
         files = blocks.where(F.col("_before") == 0).select(
             "file_id", "file_name", arrival.alias("arrived_at"), "header_line", "path"
         )
@@ -126,9 +132,9 @@ class Deliveries:
         lines = (
             staged.join(blocks.select(*block, "file_id", "_first", "_before"), block)
             .where((F.col("file_block_start") > 0) | (place > 0))
-            .select((F.col("_before") + place + 1).alias("row_no"), "file_id", "file_name", "line_text")
+            .withColumn("row_no", F.col("_before") + place + 1)
         )
-        return cls(files, lines)
+        return cls(files, lines.select("row_no", "file_id", "file_name", "line_text"))
 
     def named(self, *file_names: str) -> Deliveries:
         return Deliveries(self.files.where(F.col("file_name").isin(*file_names)), self.lines)
@@ -140,15 +146,19 @@ class Deliveries:
 
     def columns_by_name(self) -> dict[str, list[str]]:
         """For each file name, every column that a header under that name has, in header order."""
-        columns = self.headers().select("file_name", F.posexplode_outer("columns").alias("at", "name"))
+        places = (
+            self.headers()
+            .select("file_name", F.posexplode_outer("columns").alias("place", "name"))
+            .groupBy("file_name", "name")
+            .agg(count_or_zero(F.min("place")).alias("place"))
+        )
         found: dict[str, list[str]] = {}
-        places = columns.groupBy("file_name", "name").agg(F.min("at").alias("at")).collect()
-        for row in sorted(places, key=lambda row: (row.at or 0, row.name or "")):
+        for row in sorted(places.collect(), key=lambda row: (row.place, row.name or "")):
             found.setdefault(row.file_name, []).extend([] if row.name is None else [row.name])
         return found
 
     def checked_lines(self) -> DataFrame:
-        """The non-empty lines with their file, their ``fields`` and, if broken, the ``reason``."""
+        """The lines with their file, their ``fields`` and, if they are broken, the ``reason``."""
         keys = [name for name in ("file_id", "file_name") if name in self.lines.columns]
         line = F.col("line_text")
         reason = first_label(
@@ -159,11 +169,16 @@ class Deliveries:
             }
         )
         return (
-            lookup(self.lines.where(line != ""), self.headers(), keys, profile=self.lines)
+            lookup(self.lines, self.headers(), keys)
             .withColumn("fields", split_fields(line))
-            .withColumn("reason", reason)
+            .withColumn("reason", F.when(line != "", reason))
         )
 
     def records(self) -> DataFrame:
         """The lines that are records. Read their values with :func:`field`."""
-        return self.checked_lines().where(F.col("reason").isNull())
+        return records_among(self.checked_lines())
+
+
+def records_among(checked_lines: DataFrame) -> DataFrame:
+    """The checked lines that are neither empty nor refused."""
+    return checked_lines.where((F.col("line_text") != "") & F.col("reason").isNull())

@@ -1,186 +1,24 @@
-"""The warehouse: zones of Parquet tables under one root folder.
-
-Spark cannot overwrite a Parquet folder that it is reading, and an interrupted overwrite loses the
-old rows. So every write goes to a new folder, and only then a small version file names the folders
-that now make up the table::
-
-    <root>/<zone>/<table>/_versions/0000000007.json
-    <root>/<zone>/<table>/rows-<id>/part-*.parquet
-
-Each listed folder is a *part* with a name. Writing under a name that exists replaces that part,
-which is what makes retried loads and replayed stream batches harmless. A table has one writer at a
-time, and nothing is ever deleted.
-"""
+"""The warehouse: zones of Parquet tables, stored as ``<root>/<zone>/<table>``."""
 
 from __future__ import annotations
 
-import io
-import json
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.functions.times import month_of
+from tillhouse.layout import ORDERS, SALES_WIDE
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.table import Table
 
-_PART_COLUMN = "table_part"
-
-
-class MissingTableError(LookupError):
-    """A table was read that no load has written."""
-
-
-class _Version(NamedTuple):
-    number: int
-    schema: StructType
-    parts: dict[str, str]
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column never changes its type."""
-    types = {field.name: field.dataType for field in stored}
-    for field in incoming:
-        if types.setdefault(field.name, field.dataType) != field.dataType:
-            raise TypeError(
-                f"column {field.name} is stored as {types[field.name].simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+# Corrections and late rows concern recent orders, so jobs on these tables skip most months.
+_STORED_BY_ORDER_MONTH = (ORDERS.curated, SALES_WIDE)
 
 
-class Table:
-    """A stored table. Every write is all or nothing, and returns the number of rows written."""
-
-    def __init__(self, location: Location):
-        self.location = location
-        self._versions = location / "_versions"
-
-    def exists(self) -> bool:
-        return self._versions.last_name("*.json") is not None
-
-    @property
-    def schema(self) -> StructType:
-        return self._current().schema
-
-    @property
-    def parts(self) -> list[str]:
-        return list(self._current().parts)
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the named parts. Later writes don't change the result."""
-        number, schema, folders = self._current()
-        if not number:
-            raise MissingTableError(f"no such table: {self.location.uri}")
-        wanted = [folder for name, folder in folders.items() if parts is None or name in parts]
-        spark = self.location.spark
-        if not wanted:
-            return no_rows(spark, {field.name: field.dataType for field in schema})
-        return spark.read.schema(schema).parquet(*((self.location / name).uri for name in wanted))
-
-    def create(self, schema: StructType | str) -> None:
-        """Create the table without rows, unless it exists."""
-        base = self._current()
-        if not base.number:
-            self._publish(base, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
-
-    def replace(self, rows: DataFrame, split_by: Column | None = None) -> int:
-        """Replace all rows and columns. ``split_by`` names the part that each row goes to."""
-        base = self._current()
-        count, parts = self._write(rows, split_by=split_by)
-        self._publish(base, rows.schema, parts)
-        return count
-
-    def append(self, rows: DataFrame, part: str | None = None) -> int:
-        """Add rows, and any new columns, creating the table if need be.
-
-        A second append under the same ``part`` name takes the place of the first.
-        """
-        base = self._current()
-        schema = _widened(base.schema, rows.schema)
-        count, parts = self._write(rows, part=part)
-        kept = {name: folder for name, folder in base.parts.items() if name != part}
-        self._publish(base, schema, kept | parts)
-        return count
-
-    def replace_parts(self, rows: DataFrame, split_by: Column, parts: Collection[str]) -> int:
-        """Replace the named parts by ``rows``, without reading or rewriting the others."""
-        base = self._current()
-        schema = _widened(base.schema, rows.schema)
-        count, written = self._write(rows, split_by=split_by)
-        kept = {name: folder for name, folder in base.parts.items() if name not in parts}
-        self._publish(base, schema, kept | written)
-        return count
-
-    def discard(self, part: str) -> None:
-        """Take a part out of the table, if it is there."""
-        base = self._current()
-        if part in base.parts:
-            kept = {name: folder for name, folder in base.parts.items() if name != part}
-            self._publish(base, base.schema, kept)
-
-    def put_records(self, part: str, records: Sequence[Mapping]) -> None:
-        """Write a few bookkeeping records as one part of an existing table.
-
-        No Spark job runs, so a failure can be logged even when no executor is left.
-        """
-        base = self._current()
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(base.schema)), content)
-        folder = f"rows-{uuid4().hex}"
-        (self.location / folder).add_file("records.parquet", content.getvalue())
-        self._publish(base, base.schema, base.parts | {part: folder})
-
-    def compact(self) -> None:
-        """Merge the appended parts into one, but for the newest, which a retry may yet replace."""
-        base = self._current()
-        *settled, _ = [name for name, folder in base.parts.items() if "/" not in folder] or [None]
-        if len(settled) > 1:
-            _, merged = self._write(self.read(settled).hint("rebalance"))
-            kept = {name: folder for name, folder in base.parts.items() if name not in settled}
-            self._publish(base, base.schema, merged | kept)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to expire."""
-        in_use = {folder.partition("/")[0] for folder in self._current().parts.values()}
-        unused = set(self.location.names()) - in_use - {"_versions"}
-        return [(self.location / name).uri for name in sorted(unused)]
-
-    def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return _Version(0, StructType(), {})
-        content = json.loads((self._versions / name).read_bytes())
-        number = int(name.removesuffix(".json"))
-        return _Version(number, StructType.fromJson(content["schema"]), content["parts"])
-
-    def _publish(self, base: _Version, schema: StructType, parts: Mapping[str, str]) -> None:
-        content = json.dumps({"schema": schema.jsonValue(), "parts": parts})
-        self._versions.add_file(f"{base.number + 1:010d}.json", content.encode())
-
-    def _write(
-        self, rows: DataFrame, part: str | None = None, split_by: Column | None = None
-    ) -> tuple[int, dict[str, str]]:
-        """Write a new folder. Returns its row count and the parts in it that have rows."""
-        folder = f"rows-{uuid4().hex}"
-        target = self.location / folder
-        split = [] if split_by is None else [_PART_COLUMN]
-        if split:
-            rows = rows.withColumn(_PART_COLUMN, split_by).hint("rebalance", _PART_COLUMN)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(target.uri, partitionBy=split)
-        count = written.get["rows"]
-        if not split:
-            return count, {part or folder: folder} if count else {}
-        children = (name for name in target.names() if name.startswith(_PART_COLUMN))
-        return count, {name.partition("=")[2]: f"{folder}/{name}" for name in children}
+def _order_month() -> Column:
+    return F.coalesce(month_of("order_date").cast("string"), F.lit("undated"))
 
 
 class Zone:
@@ -190,7 +28,7 @@ class Zone:
         self.location = location
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.location / name)
+        return Table(self.location / name, _order_month if name in _STORED_BY_ORDER_MONTH else None)
 
     def exists(self) -> bool:
         return self.location.exists()
@@ -209,7 +47,8 @@ class Zone:
         names = self.table_names()
         try:
             for name in names:
-                self[name].read().createOrReplaceTempView(name)
+                # Spark would let INSERT write through a view that is a bare file scan.
+                self[name].read().select("*").createOrReplaceTempView(name)
             return spark.sql(statement, args=parameters)
         finally:
             for name in names:
@@ -227,6 +66,7 @@ class Warehouse:
         self.gold = self.zone("gold")
         self.audit = self.zone("audit")
         self.quarantine = self.zone("quarantine")
+        self.state = self.zone("state")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:

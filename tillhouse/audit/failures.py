@@ -170,7 +170,8 @@ def diagnoses(log: DataFrame, writes: DataFrame) -> DataFrame:
 
     message, by_message = F.col("error_message"), F.col("by_message")
     lost_watermark = F.col("watermark_state").isin("never_saved", "reset")
-    reloaded = F.when((by_message["fault"] == "duplicate_key") & lost_watermark, _literal(_RELOADED))
+    is_duplicate = by_message["fault"] == "duplicate_key"
+    reloaded = F.when(is_duplicate & lost_watermark, _literal(_RELOADED))
     return (
         lookup(history.where(failed()), fates, ["process_name", "last_success"], "left")
         .withColumn("watermark_state", first_label(states, otherwise="saved"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audit import failures, overlaps, runs, watermarks
-from tillhouse.audit.trail import AuditTrail, with_resume_time
+from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.money import count_or_zero
 from tillhouse.sources.feeds import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def watermark_state(spark: SparkSession, folder: str, root: str | None = None) -
     writes = read_table(spark, folder, "watermark_writes")
     audit.import_watermarks(writes)
     return (
-        with_resume_time(audit.watermarks())
+        audit.resume_points()
         .join(writes.groupBy("process_name").count(), "process_name", "left")
         .withColumn("write_count", count_or_zero("count"))
         .drop("count")

@@ -18,10 +18,14 @@ def _timeline(log: DataFrame) -> DataFrame:
     """An entry that has no end, or does not end after its start, only takes a reading."""
 
     def event(kind: int, at: str, change: int) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(at).alias("at"), F.lit(change).alias("change"))
+        return F.struct(
+            F.lit(kind).alias("kind"), F.col(at).alias("at"), F.lit(change).alias("change")
+        )
 
     events = F.array(
-        event(_END, "end_time", -1), event(_START, "start_time", 1), event(_READING, "start_time", 0)
+        event(_END, "end_time", -1),
+        event(_START, "start_time", 1),
+        event(_READING, "start_time", 0),
     )
     runs = F.col("end_time") > F.col("start_time")
     return (

@@ -35,7 +35,8 @@ def outcomes(log: DataFrame) -> DataFrame:
     }
     failure_order = F.when(failed(), F.struct("start_time", "execution_id"))
     resume_step = first_label(outstanding)
-    outcome = first_label({SUCCESS: resume_step.isNull(), FAILED: F.bool_or(failed())}, "UNFINISHED")
+    endings = {SUCCESS: resume_step.isNull(), FAILED: F.bool_or(failed())}
+    outcome = first_label(endings, otherwise="UNFINISHED")
     return log.groupBy("batch_id").agg(
         F.min("start_time").alias("started_at"),
         F.max("end_time").alias("ended_at"),

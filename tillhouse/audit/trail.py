@@ -54,19 +54,8 @@ def with_calls_applied(log: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def current_watermarks(writes: DataFrame) -> DataFrame:
-    """Each process's last write, whatever time it holds.
-
-    The four steps of a load are listed even if they never wrote one.
-    """
-    steps = listed(writes.sparkSession, "process_name", _STEP_NAMES)
-    latest = last_per_key(stack([writes, steps]), ["process_name"], ["write_no"])
-    return latest.select(*_WATERMARK_COLUMNS)
-
-
-def with_resume_time(watermarks: DataFrame) -> DataFrame:
-    """Add ``resume_from``: the watermark, or the beginning of time for a full load."""
-    resume = F.coalesce("last_processed_timestamp", time_literal(BEGINNING))
-    return watermarks.withColumn("resume_from", resume)
+    """Each process's last write, whatever time it holds."""
+    return last_per_key(writes, ["process_name"], ["write_no"]).select(*_WATERMARK_COLUMNS)
 
 
 def _watermark_schema() -> StructType:
@@ -111,6 +100,13 @@ class AuditTrail:
             return no_rows(self._spark, _watermark_schema())
         return self._watermarks.read()
 
+    def resume_points(self) -> DataFrame:
+        """The watermarks with ``resume_from``, and a row for each step that has none yet."""
+        steps = listed(self._spark, "process_name", _STEP_NAMES)
+        resume = F.coalesce("last_processed_timestamp", time_literal(BEGINNING))
+        processes = self.watermarks().join(steps, "process_name", "full")
+        return processes.withColumn("resume_from", resume)
+
     def has_watermarks(self) -> bool:
         return bool(self._watermarks.parts)
 

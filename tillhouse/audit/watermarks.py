@@ -16,12 +16,13 @@ _RUN_OF_STEP = ["process_name", "batch_id"]
 def missed_updates(log: DataFrame, writes: DataFrame) -> DataFrame:
     """The successes that saved no watermark, with the older one that the next run fell back to."""
     saved = writes.where(F.col(_SAVED).isNotNull()).withColumnRenamed("last_batch_id", "batch_id")
-    successes = log.where(succeeded()).select("execution_id", "batch_id", "process_name", "start_time")
+    own_columns = ("execution_id", "batch_id", "process_name", "start_time")
+    successes = log.where(succeeded()).select(*own_columns)
     missed = lookup(successes, saved.select(*_RUN_OF_STEP).distinct(), _RUN_OF_STEP, "left_anti")
     times = saved.select("process_name", _SAVED).distinct()
     fallback = F.coalesce(F.col("older")[_SAVED], time_literal(BEGINNING))
     return as_of_join(missed, times, ["process_name"], "start_time", _SAVED, "older").select(
-        *successes.columns, fallback.alias("fallback_timestamp")
+        *own_columns, fallback.alias("fallback_timestamp")
     )
 
 

@@ -13,7 +13,8 @@ findings AS (
     SELECT *,
            list_sort([n FOR n IN required IF NOT list_contains(names, n)]) AS lacks_required,
            list_sort([n FOR n IN optional IF NOT list_contains(names, n)]) AS lacks_optional,
-           list_sort(list_distinct([n FOR n IN names IF NOT list_contains(required || optional, n)]))
+           list_sort(
+               list_distinct([n FOR n IN names IF NOT list_contains(required || optional, n)]))
                AS unexpected
     FROM headers LEFT JOIN sources USING (file_name)
 )

@@ -81,5 +81,5 @@ def parsed_order_dates(deliveries: Deliveries) -> DataFrame:
     )
     passes = F.bool_and(F.col("outcome") != "unreadable").alias("file_passes")
     files = materialize(dates.groupBy("file_id").agg(passes))
-    judged = lookup(dates, files, "file_id", profile=deliveries.lines)
-    return judged.select(*dates.columns, "file_passes")
+    flagged = lookup(dates, files, "file_id", profile=deliveries.lines)
+    return flagged.select(*dates.columns, "file_passes")

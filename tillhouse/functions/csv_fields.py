@@ -5,6 +5,8 @@ need neither, so their lines are checked and split with regular expressions. The
 possessive, which keeps matching linear and free of recursion on fields of any length.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,13 +51,18 @@ def split_fields(line: Column) -> Column:
 
 def unquoted(field: Column) -> Column:
     """A field's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
 
 
 def missing_to_null(text: Column) -> Column:
     """Null for a missing marker; any other text as written."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~text.isin(_marker_literals()), text)
 
 
 def header_names(header_line: Column) -> Column:

@@ -36,6 +36,11 @@ def train_clusters(habits: DataFrame, count: int = 5) -> PipelineModel:
     Logarithms keep a few very large accounts from taking clusters of their own.
     """
     logarithms = {f"log_{name}": f"log1p(greatest({name}, 0))" for name in _HABITS}
+    point = F.array(*map(F.expr, logarithms.values()))
+    if not habits.agg(F.min(point) != F.max(point)).first()[0]:
+        # K-means needs two different points.
+        return PipelineModel([SQLTransformer(statement="SELECT *, 1 AS cluster_no FROM __THIS__")])
+
     selected = ", ".join(f"{formula} AS {name}" for name, formula in logarithms.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),

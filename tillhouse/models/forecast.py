@@ -26,10 +26,12 @@ def _calendar_features(cutoff: date) -> Column:
     half_month = F.month(day) * 2 - (F.dayofmonth(day) <= 15).cast("int")
 
     def indicators(value: Column, count: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda n: (value == n).cast("double"))
+        numbers = F.sequence(F.lit(1), F.lit(count))
+        return F.transform(numbers, lambda number: (value == number).cast("double"))
 
     trend = F.array(age, age * age)
-    return array_to_vector(F.concat(trend, indicators(F.dayofweek(day), 7), indicators(half_month, 24)))
+    weekday, season = indicators(F.dayofweek(day), 7), indicators(half_month, 24)
+    return array_to_vector(F.concat(trend, weekday, season))
 
 
 def _with_pattern(days: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:

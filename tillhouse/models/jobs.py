@@ -7,7 +7,6 @@ say really happened, if they reach that far.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.layout import ORDERS
@@ -27,8 +26,6 @@ from tillhouse.sources.warehouse import Warehouse
 def customer_clusters(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Learn and store five groups of similar customers, and put every customer into one."""
     habits = materialize(buying_habits(read_source(spark, folder, ORDERS)))
-    if habits.isEmpty():
-        return habits.withColumn("cluster_no", F.lit(1))
     model = train_clusters(habits)
     save_model(Warehouse.open(spark, root), "customer_clusters", model)
     return assign_clusters(model, habits)

@@ -8,8 +8,9 @@ free places of the customer's shelves, and customers are never scored against al
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import count_or_zero, ratio
@@ -24,6 +25,7 @@ from tillhouse.sources.scratch import materialize
 _SHOP_WEIGHT = 4
 _SHOP_SHELF = 0
 _PAGE_SIZE = 64
+_OWNER = ["customer_id", "shelf"]
 
 
 def past_purchases(lines: DataFrame, headers: DataFrame, cutoff: datetime) -> DataFrame:
@@ -60,48 +62,73 @@ def _shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _free_places(owned: DataFrame, count: int) -> DataFrame:
+def _page() -> Column:
+    return F.floor(F.col("place") / _PAGE_SIZE)
+
+
+def _bit(slot: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.cast("int"))
+
+
+def _tastes(owned: DataFrame) -> DataFrame:
+    """The shelves that draw each customer, with their ``pull`` and what is ``taken`` on page 0."""
+    is_shop = F.col("shelf") == _SHOP_SHELF
+    pull = F.when(is_shop, 0).otherwise((F.count("*") - 1) / F.max("shelf_purchases"))
+    taken = F.bit_or(F.when(_page() == 0, _bit(F.col("place"))))
+    return (
+        owned.groupBy(*_OWNER)
+        .agg(pull.alias("pull"), F.lit(0).alias("page"), taken.alias("taken"))
+        .where(is_shop | (F.col("pull") > 0))
+    )
+
+
+def _free_places(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
     """At least the first ``count`` places of each customer's shelves that they do not own.
 
-    A shelf is searched in pages, so a guest account that owns half the shop is never one group. A
-    later page can matter only if the one before it has fewer than ``count`` free places.
+    A shelf is searched in pages, each one bit mask, so a guest account that owns half the shop is
+    never one group. A later page can matter only if the one before it has too few free places.
     """
-    page_size, owner = max(_PAGE_SIZE, count), ["customer_id", "shelf"]
-    pages = owned.groupBy(*owner, F.floor(F.col("place") / page_size).alias("page")).agg(
-        F.collect_list("place").alias("taken"), F.max("shelf_purchases").alias("shelf_purchases")
-    )
-    repeats = F.sum(F.array_size("taken")) - 1
-    pull = F.when(F.col("shelf") == _SHOP_SHELF, 0).otherwise(repeats / F.max("shelf_purchases"))
-    tastes = (
-        pages.groupBy(*owner)
-        .agg(pull.alias("pull"))
-        .where((F.col("pull") > 0) | (F.col("shelf") == _SHOP_SHELF))
+    is_crowded = F.bit_count("taken") > _PAGE_SIZE - count
+    first_pages = materialize(_tastes(lookup(purchases, shelves, "product_id")))
+    crowded = materialize(first_pages.where(is_crowded).select(*_OWNER, "pull"))
+    their_purchases = lookup(purchases, crowded.select("customer_id"), "customer_id", "left_semi")
+    pages = materialize(
+        lookup(their_purchases, shelves, "product_id", profile=purchases)
+        .groupBy(*_OWNER, _page().alias("page"))
+        .agg(F.bit_or(_bit(F.col("place") % _PAGE_SIZE)).alias("taken"))
     )
-    crowded = pages.where(F.array_size("taken") > page_size - count)
-    later = crowded.select(*owner, (F.col("page") + 1).alias("page")).join(tastes, owner)
+    following = pages.where(is_crowded).select(*_OWNER, (F.col("page") + 1).alias("page"))
+    later_pages = lookup(following, crowded, _OWNER).join(pages, [*_OWNER, "page"], "left")
 
-    start = F.col("page") * page_size
-    taken = F.coalesce("taken", F.array())
-    length = F.least(F.array_size(taken) + count, F.lit(page_size))
-    free = F.slice(F.array_except(F.sequence(start, start + length - 1), taken), 1, count)
+    taken, slot = count_or_zero("taken"), F.col("slot")
+    slots = F.sequence(F.lit(0), F.least(F.bit_count(taken) + count, F.lit(_PAGE_SIZE)) - 1)
     return (
-        stack([tastes.withColumn("page", F.lit(0)), later])
-        .join(pages, [*owner, "page"], "left")
-        .select(*owner, "pull", F.explode(free).alias("place"))
+        stack([first_pages, later_pages])
+        .withColumn("slot", F.explode(slots))
+        .where(F.getbit(taken, slot) == 0)
+        .select(*_OWNER, "pull", (F.col("page") * _PAGE_SIZE + slot).alias("place"))
     )
 
 
 def offers(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """For each customer who has bought a known product, the best that only others have bought."""
+    if count > _PAGE_SIZE:
+        raise ValueError(f"at most {_PAGE_SIZE} offers per customer can be asked for")
     purchases = materialize(purchases)
     shelves = materialize(_shelves(purchases, products))
+    places = materialize(_free_places(purchases, shelves, count))
+
     shop_pull = ratio(F.lit(_SHOP_WEIGHT), shelves.agg(F.max("shelf_purchases")).scalar())
-    places = _free_places(lookup(purchases, shelves, "product_id"), count)
-    scored = (
-        lookup(places, shelves.drop("shelf_purchases"), ["shelf", "place"])
-        .withColumn("score", F.col("buyers") * (F.col("pull") + shop_pull))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
+    scored = lookup(places, shelves, ["shelf", "place"]).select(
+        "customer_id", "product_id", (F.col("buyers") * (F.col("pull") + shop_pull)).alias("score")
+    )
+    best = partial(
+        top_per_key,
+        keys=["customer_id"],
+        order_by=[F.desc("score"), "product_id"],
+        rank="offer_rank",
     )
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
-    return best.select("customer_id", "offer_rank", "product_id", "score")
+    # A product can come twice: from its range, and with a lower score from the shop's shelf.
+    distinct = best(scored, k=2 * count).groupBy("customer_id", "product_id").max("score")
+    chosen = best(distinct.withColumnRenamed("max(score)", "score"), k=count)
+    return chosen.select("customer_id", "offer_rank", "product_id", "score")

@@ -1 +1 @@
-"""DataFrame operators that know nothing of retail, and stay balanced when one key is very common."""
+"""DataFrame operators that know nothing of retail, and stay balanced when one key is hot."""

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that is then filtered on.
+
+    Spark copies a plain column's expression into every mention of it in a later filter. It cannot
+    do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def select_existing(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
     """The wanted columns in the order given, leaving out those that ``rows`` lacks."""
     present = set(rows.columns)

@@ -2,15 +2,19 @@
 
 Adaptive execution splits a skewed partition only when both sides of a join come straight from a
 shuffle. A side that was just deduplicated or aggregated by the join key does not, and that is the
-usual case here. So these joins find the hot keys themselves, and salt those alone.
+usual case here. So these joins find the hot keys themselves, and salt those alone. Null keys match
+nothing, as in SQL.
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import as_column
+SALT = "_salt"
 
 _MOST_HOT_KEYS = 500
 _SKETCH_SIZE = 20_000
@@ -29,7 +33,8 @@ def _task_count(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Estimated row counts, by key hash, of the keys that would fill half a task or more.
 
-    One pass over the key columns fills a fixed-size sketch. A small table has no hot keys.
+    One pass over the key columns fills a fixed-size sketch. A small table has no hot keys. The
+    answer only guides a plan: a key that is not listed is joined in full all the same.
     """
     if is_small(rows):
         return {}
@@ -41,28 +46,64 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: count for key, count in counts if count > half_a_task}
 
 
-def _salted(
-    rows: DataFrame, keys: Sequence[str], split: Collection[int], copied: Collection[int]
-) -> DataFrame:
-    """Give each row of a ``split`` key one salt, and each row of a ``copied`` key every salt.
+class Salting(NamedTuple):
+    """Which keys of a join, by their hashes, are split on its left and on its right side.
 
-    The salt depends on the row's content and input partition. So exact copies are spread too, and
-    a retried task sends each row where it went before.
+    The rows of a split key are dealt out to the salts, and its partners are copied to each. Rows
+    are dealt by their input partition and by any ``spread_by`` columns. So exact copies are spread
+    too, no column is read just for the salt, and a retried task sends a row where it went before.
     """
-    salts = _task_count(rows)
-    one = F.pmod(F.hash(F.spark_partition_id(), *map(as_column, rows.columns)), F.lit(salts))
-    if split:
-        rows = rows.withColumn("_salt", F.when(_is_among(keys, split), one).otherwise(0))
-    else:
-        rows = rows.withColumn("_salt", F.lit(0))
-    if copied:
-        last = F.when(_is_among(keys, copied), salts - 1).otherwise(F.col("_salt"))
-        rows = rows.withColumn("_salt", F.explode(F.sequence("_salt", last)))
-    return rows
 
+    keys: list[str]
+    salts: int = 1
+    split_left: Sequence[int] = ()
+    split_right: Sequence[int] = ()
+
+    @classmethod
+    def for_join(cls, left: DataFrame, right: DataFrame, keys: list[str]) -> Salting:
+        """Split each hot key on the side where it has more rows."""
+        in_left, in_right = hot_keys(left, keys), hot_keys(right.dropna(subset=keys), keys)
+        split_right = [key for key, count in in_right.items() if count > in_left.get(key, 0)]
+        split_left = [key for key in in_left if key not in split_right]
+        return cls(keys, _task_count(left), split_left, split_right)
+
+    def left(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        return self._copied(self._dealt(rows, self.split_left, spread_by), self.split_right)
+
+    def right(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        return self._copied(self._dealt(rows, self.split_right, spread_by), self.split_left)
+
+    def left_copies(self) -> Column:
+        """How many copies :meth:`left` makes of a row."""
+        return F.when(self._is_among(self.split_right), self.salts).otherwise(1)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        if not self.split_left and not self.split_right:
+            return left.join(right, self.keys, how)
+        return self.left(left).join(self.right(right), [*self.keys, SALT], how).drop(SALT)
 
-def _is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    return F.xxhash64(*keys).isin(*hashes)
+    def _is_among(self, hashes: Sequence[int]) -> Column:
+        return F.xxhash64(*self.keys).isin(*hashes) if hashes else F.lit(False)
+
+    def _dealt(self, rows: DataFrame, hot: Sequence[int], spread_by: Sequence[str]) -> DataFrame:
+        if not hot:
+            return rows.withColumn(SALT, F.lit(0))
+        origin = F.spark_partition_id()
+        salt = F.pmod(F.hash(origin, *spread_by) if spread_by else origin, self.salts)
+        return rows.withColumn(SALT, F.when(self._is_among(hot), salt).otherwise(0))
+
+    def _copied(self, rows: DataFrame, hot: Sequence[int]) -> DataFrame:
+        if not hot:
+            return rows
+        last = F.when(self._is_among(hot), self.salts - 1).otherwise(F.col(SALT))
+        return rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
+
+
+def _keyed_like(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if they have the same type."""
+    own, wanted = dict(rows.dtypes), dict(other.dtypes)
+    casts = {key: F.col(key).try_cast(wanted[key]) for key in keys if own[key] != wanted[key]}
+    return rows.withColumns(casts) if casts else rows
 
 
 def lookup(
@@ -79,48 +120,29 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     hot = {} if is_small(table) else hot_keys(rows if profile is None else profile, keys)
-    if not hot:
-        return rows.join(table, keys, how)
-    left, right = _salted(rows, keys, hot, ()), _salted(_keyed_like(table, rows, keys), keys, (), hot)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    salting = Salting(keys, _task_count(rows), split_left=list(hot))
+    return salting.join(rows, _keyed_like(table, rows, keys), how)
 
 
 def join_many(
     left: DataFrame,
     right: DataFrame,
-    on: str | Sequence[str],
+    on: str,
     how: str = "inner",
     profiles: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner or left join in which a key may be hot on either side.
 
-    A hot key is split on the side where it has more rows. ``profiles`` are cheaper stand-ins for
-    the two sides; a left join always profiles its true right side, to be sure of a match.
+    ``profiles`` are cheaper stand-ins for the two sides. A left join always profiles its true right
+    side: a key that is hot there is sure to match, so its copies that find no partner are dropped.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    right = _keyed_like(right, left, keys).dropna(subset=keys)
+    right = _keyed_like(right, left, [on])
     left_profile, right_profile = profiles or (left, right)
-    in_left = hot_keys(left_profile, keys)
-    in_right = hot_keys(right if how == "left" else right_profile, keys)
-    if not in_left and not in_right:
-        return left.join(right, keys, how)
-    split_right = [key for key, count in in_right.items() if count > in_left.get(key, 0)]
-    split_left = [key for key in in_left if key not in split_right]
-    joined = _salted(left, keys, split_left, split_right).join(
-        _salted(right, keys, split_right, split_left).withColumn("_matched", F.lit(True)),
-        [*keys, "_salt"],
-        how,
-    )
-    if how == "left" and split_right:
-        joined = joined.where(F.col("_matched").isNotNull() | ~_is_among(keys, split_right))
-    return joined.drop("_salt", "_matched")
-
-
-def _keyed_like(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Equal keys hash alike only if they have the same type."""
-    own, wanted = dict(rows.dtypes), dict(other.dtypes)
-    casts = {key: F.col(key).try_cast(wanted[key]) for key in keys if own[key] != wanted[key]}
-    return rows.withColumns(casts) if casts else rows
+    salting = Salting.for_join(left_profile, right if how == "left" else right_profile, [on])
+    if how != "left" or not salting.split_right:
+        return salting.join(left, right, how)
+    joined = salting.join(left, right.withColumn("_matched", F.lit(True)), how)
+    return joined.where(F.col("_matched") | (salting.left_copies() == 1)).drop("_matched")
 
 
 def suffix_clashes(rows: DataFrame, taken: Collection[str], key: str, suffix: str) -> DataFrame:

@@ -63,10 +63,10 @@ def upsert(
     newer = _fields(new, version) >= _fields(old, version)
     differs = _fields(new, compared) != _fields(old, compared)
     change = first_label({"inserted": old.isNull(), "updated": newer & differs})
-    judged = paired.select(
+    decided = paired.select(
         key,
         F.when(newer, new).otherwise(old).alias("_latest"),
         F.when(change.isNull(), old).otherwise(new.withField(CHANGE_TYPE, change)).alias("_kept"),
     )
     merged = (F.col("_latest" if name in version else "_kept")[name].alias(name) for name in names)
-    return stack([stored.join(ids, key, "left_anti"), judged.select(key, *merged)])
+    return stack([stored.join(ids, key, "left_anti"), decided.select(key, *merged)])

@@ -34,6 +34,13 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _with_rivals(spellings: DataFrame) -> DataFrame:
+    """The spellings that are not alone in their block, as most are."""
+    blocked = spellings.select("_spelling", "_spelling.block")
+    mixed = blocked.groupBy("block").count().where(F.col("count") > 1)
+    return lookup(blocked, mixed, "block", "left_semi")
+
+
 def near_pairs(rows: DataFrame, key: str, block: Sequence[str], text: str) -> DataFrame:
     """Pairs of rows in one block whose non-empty ``text`` is equal or one edit apart.
 
@@ -42,11 +49,12 @@ def near_pairs(rows: DataFrame, key: str, block: Sequence[str], text: str) -> Da
     """
     spelling = F.struct(F.struct(*block).alias("block"), F.col(text).alias("text"))
     members = materialize(rows.select(F.col(key).alias("_id"), spelling.alias("_spelling")))
-    spellings = members.groupBy("_spelling").agg(F.count("*").alias("_size"))
+    spellings = materialize(members.groupBy("_spelling").agg(F.count("*").alias("_size")))
     tiles = spellings.select("_spelling", tile_count(F.col("_size")))
 
-    same = spellings.where(F.col("_size") > 1).select("_spelling", F.col("_spelling").alias("_other"))
-    matched = same.unionByName(_one_edit_apart(spellings)).join(tiles, "_spelling")
+    shared = spellings.where(F.col("_size") > 1).select("_spelling")
+    same = shared.withColumn("_other", F.col("_spelling"))
+    matched = same.unionByName(_one_edit_apart(_with_rivals(spellings))).join(tiles, "_spelling")
     others = members.select(F.col("_id").alias("_other_id"), F.col("_spelling").alias("_other"))
     pairs = tiled_join(
         lookup(members, tiles, "_spelling"),

@@ -1,4 +1,4 @@
-"""Joins whose answer is itself a set of pairs, cut into tiles so that no task gets a whole group."""
+"""Joins whose answer is itself a set of pairs, cut into tiles so no task gets a whole group."""
 
 from collections.abc import Sequence
 

@@ -21,11 +21,19 @@ from tillhouse.layout import (
     SOURCES,
 )
 from tillhouse.operators.dedup import distinct_ids
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import select_existing, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.lineage import Stamp
-from tillhouse.plans.marts import Star, customer_stats, daily_summary, sales_wide
+from tillhouse.plans.marts import (
+    WIDE_COLUMNS,
+    Star,
+    customer_stats,
+    daily_summary,
+    sales_wide,
+    with_join_keys,
+)
 from tillhouse.plans.run import LoadRun
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -64,19 +72,22 @@ def refresh_customer_stats(
 
 
 def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, stamp: Stamp) -> int:
-    """Rebuild all wide rows of the ``touched`` order ids, rewriting only the months they lie in.
+    """Rebuild all wide rows of the ``touched`` order ids, rewriting only the quarters they lie in.
 
     Stored orders must not have been removed or redated since the table was built.
     """
     table = warehouse.gold[SALES_WIDE]
     touched = materialize(touched)
-    theirs = partial(lookup, table=touched, on="order_id", how="left_semi")
-    affected = star._replace(
-        orders=theirs(star.orders), lines=theirs(star.lines), payments=theirs(star.payments)
-    )
-    months = table.partitions_of(affected.orders)
-    kept = lookup(table.read_partitions(months), touched, "order_id", "left_anti")
-    return table.replace_partitions(months, stack([kept, stamp.gold(sales_wide(affected))]))
+
+    def narrowed(facts: DataFrame) -> DataFrame:
+        needed = select_existing(facts, with_join_keys(WIDE_COLUMNS))
+        return materialize(lookup(needed, touched, "order_id", "left_semi"))
+
+    facts = concurrently(warehouse.spark, (partial(narrowed, facts) for facts in star.facts))
+    affected = Star(star.customers, star.products, *facts)
+    quarters = table.partitions_of(affected.orders)
+    kept = lookup(table.read_partitions(quarters), touched, "order_id", "left_anti")
+    return table.replace_partitions(quarters, stack([kept, stamp.gold(sales_wide(affected))]))
 
 
 def _rebuilds(warehouse: Warehouse, star: Star, stamp: Stamp) -> list[Callable[[], int]]:
@@ -104,10 +115,10 @@ def _refreshes(
     )
     customers = ids_in("customer_id", new.orders, new.customers)
     facts = warehouse.curated[ORDERS.curated]
-    same_months = facts.read_partitions(facts.partitions_of(new.orders))
+    same_quarters = facts.read_partitions(facts.partitions_of(new.orders))
     return [
         partial(refresh_sales_wide, warehouse, star, orders, stamp),
-        partial(refresh_daily_summary, warehouse, same_months, new.orders, stamp),
+        partial(refresh_daily_summary, warehouse, same_quarters, new.orders, stamp),
         partial(refresh_customer_stats, warehouse, star.orders, star.customers, customers, stamp),
     ]
 

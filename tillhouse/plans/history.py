@@ -21,7 +21,8 @@ def version_history(export: DataFrame, edits: DataFrame, source: Source) -> Data
         [first_rows(export, key, *attributes), last_per_key(dated, [key, "valid_from"], ["row_no"])]
     ).select(key, "valid_from", F.struct(*attributes).alias("state"))
 
-    compared = with_running(states, [key], ["valid_from"], before=nearest_value("state", Span.BEFORE))
+    previous = nearest_value("state", Span.BEFORE)
+    compared = with_running(states, [key], ["valid_from"], before=previous)
     changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     versions = with_running(
         changes,

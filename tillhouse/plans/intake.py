@@ -10,7 +10,7 @@ from tillhouse.deliveries.headers import header_verdicts
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.parsing import read_time
 from tillhouse.layout import EXTRACT, ORDERS, SOURCE_FILES, SOURCES, Source
-from tillhouse.operators.frames import with_types
+from tillhouse.operators.frames import with_computed_once, with_types
 from tillhouse.plans.extract import append_raw, raw_types
 from tillhouse.plans.lineage import BOOKKEEPING, Stamp
 from tillhouse.plans.run import LoadRun, StepRun
@@ -58,7 +58,7 @@ def _unloadable_reason() -> Column:
 def validated_lines(deliveries: Deliveries) -> DataFrame:
     """Checked lines whose ``reason`` also covers records without an id or with a bad date."""
     lines = deliveries.checked_lines().where(F.col("line_text") != "")
-    return lines.withColumn("reason", F.coalesce("reason", _unloadable_reason()))
+    return with_computed_once(lines, "reason", F.coalesce("reason", _unloadable_reason()))
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, stamp: Stamp, write: Write) -> int:

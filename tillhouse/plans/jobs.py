@@ -48,6 +48,7 @@ from tillhouse.sources.feeds import (
     source_feeds,
 )
 from tillhouse.sources.landing import Deliveries
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -231,7 +232,7 @@ def merge_delivered_products(
     dimensions.start_dimension(warehouse, PRODUCTS, export, Stamp())
 
     lines = intake.validated_lines(Deliveries.from_tables(spark, folder).named(PRODUCTS.file_name))
-    edits, stamp = intake.typed_records(lines, PRODUCTS), Stamp()
+    edits, stamp = materialize(intake.typed_records(lines, PRODUCTS)), Stamp()
     merge = partial(dimensions.merge_edits, warehouse, PRODUCTS, edits, stamp)
     quarantine = partial(intake.quarantine_lines, warehouse, lines, stamp, Table.replace)
     concurrently(spark, [merge, quarantine])
@@ -290,12 +291,11 @@ def refresh_sales_wide(
     """Bring the stored wide table up to date, rebuilding only the orders that later rows touch."""
     warehouse = Warehouse.open(spark, root)
     star = Star.from_tables(spark, folder)
-    growing = star.orders, star.lines, star.payments
-    earlier = Star(star.customers, star.products, *(arrived_by(rows, cut) for rows in growing))
+    earlier = Star(star.customers, star.products, *(arrived_by(rows, cut) for rows in star.facts))
     gold.publish(warehouse, SALES_WIDE, marts.sales_wide(earlier))
 
     stamp = Stamp()
-    touched = gold.ids_in("order_id", *(arrived_after(rows, cut) for rows in growing))
+    touched = gold.ids_in("order_id", *(arrived_after(rows, cut) for rows in star.facts))
     gold.refresh_sales_wide(warehouse, star, touched, stamp)
     wide = warehouse.gold[SALES_WIDE].read()
     return wide.select(*WIDE_COLUMNS, _written_by(stamp).alias("refreshed"))

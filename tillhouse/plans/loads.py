@@ -1,4 +1,4 @@
-"""The three loads. Each runs four audited steps under one batch id and ends at its first failure."""
+"""The three loads. Each runs four audited steps under one batch id, up to its first failure."""
 
 from datetime import datetime
 

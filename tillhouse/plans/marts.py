@@ -18,7 +18,7 @@ from tillhouse.plans.lineage import source_order
 from tillhouse.sources.feeds import read_source
 from tillhouse.sources.warehouse import Warehouse
 
-# The columns of the wide table, from the order, the product, the line, the customer and the payment.
+# The wide table's columns, from the order, the product, the line, the customer and the payment.
 WIDE_COLUMNS = (
     "order_id",
     "order_date",
@@ -51,6 +51,10 @@ class Star(NamedTuple):
     lines: DataFrame
     payments: DataFrame
 
+    @property
+    def facts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.orders, self.lines, self.payments
+
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
         return cls(*(warehouse.curated[source.curated].read() for source in SOURCES))
@@ -109,6 +113,10 @@ def customer_stats(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return spend_per_customer(orders).join(contacts, "customer_id")
 
 
+def with_join_keys(columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*columns, *(source.key for source in SOURCES)]))
+
+
 def sales_wide(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
     """One row per order row, line and payment, with the line's product and the order's customer.
 
@@ -117,7 +125,7 @@ def sales_wide(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
     earlier table has taken gets its table's suffix, and wanted columns that don't exist are left
     out.
     """
-    needed = list(dict.fromkeys([*columns, "order_id", "product_id", "customer_id"]))
+    needed = with_join_keys(columns)
     taken = set(star.orders.columns)
 
     def added(rows: DataFrame, key: str, suffix: str) -> DataFrame:

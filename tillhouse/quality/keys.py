@@ -34,7 +34,8 @@ def orphans(facts: DataFrame, target: DataFrame, key: str, amount: str) -> DataF
     ``suggested_id`` is a target id that differs only in outer spaces or the case of its letters.
     """
     ids = distinct_ids(target, key)
-    repairs = ids.groupBy(canonical_id(key).alias("canonical")).agg(F.min(key).alias("suggested_id"))
+    spellings = ids.groupBy(canonical_id(key).alias("canonical"))
+    repairs = spellings.agg(F.min(key).alias("suggested_id"))
     return (
         facts.groupBy(key)
         .agg(F.count("*").alias("row_count"), total(amount).alias("amount"))

@@ -56,7 +56,9 @@ def gate_orders(warehouse: Warehouse, orders: DataFrame, customers: DataFrame) -
 
 def total_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders that have no lines, no total, or a total that is not the sum of their lines."""
-    sums = lines.groupBy("order_id").agg(F.sum("line_total").alias("sum"), F.count("*").alias("rows"))
+    sums = lines.groupBy("order_id").agg(
+        F.sum("line_total").alias("sum"), F.count("*").alias("rows")
+    )
     lines_total = or_zero("sum")
     problems = {
         "no_lines": F.isnull("rows"),
@@ -128,7 +130,8 @@ def lookback_losses(orders: DataFrame) -> DataFrame:
     latest_first = Window.orderBy(F.desc("lookback_days"))
     later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     everything = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    missed, dated = count_or_zero(F.sum("row_count").over(later)), F.sum("row_count").over(everything)
+    missed = count_or_zero(F.sum("row_count").over(later))
+    dated = F.sum("row_count").over(everything)
     return per_lateness.select(
         "*",
         missed.alias("missed_rows"),

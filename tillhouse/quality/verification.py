@@ -89,9 +89,8 @@ def lineage_by_run(warehouse: Warehouse, raw_table: str) -> DataFrame:
     run that the log lacks, show up with a null ``run_no``.
     """
     rows = warehouse.raw[raw_table].read()
-    arrival = next(
-        name for name in ("arrived_at", "delivered_at", "ingestion_timestamp") if name in rows.columns
-    )
+    times = ("arrived_at", "delivered_at", "ingestion_timestamp")
+    arrival = next(name for name in times if name in rows.columns)
     stored = rows.groupBy(*RAW_LINEAGE).agg(
         F.count("*").alias("row_count"),
         F.min(arrival).alias("first_arrival"),

@@ -16,7 +16,7 @@ PLACEHOLDER_EMAIL = "unknown@till.example"
 
 
 def likely_duplicates(customers: DataFrame) -> DataFrame:
-    """Pairs of accounts with the same first name and town, and last names one slip apart at most."""
+    """Pairs of accounts with one first name and town, and last names at most one slip apart."""
     block = ["first_name", "city", "state"]
     names = (squeezed(name).alias(name) for name in [*block, "last_name"])
     accounts = customers.select("customer_id", *names).dropna()
@@ -38,7 +38,7 @@ def _contact_links(customers: DataFrame) -> DataFrame:
 
 
 def persons(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each account with its person: all accounts that chains of shared emails and phones connect."""
+    """Each account with its person: all that chains of shared emails and phones connect."""
     roots = connected_components(_contact_links(customers), "customer_id", "lowest_id")
     spend = orders.groupBy("customer_id").agg(F.sum("total_amount").alias("spend"))
     accounts = materialize(

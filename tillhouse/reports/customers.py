@@ -49,7 +49,7 @@ def churn_risk(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def rfm_scores(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Score known customers from 1 to 5 by the recency, frequency and spend of their dated orders."""
+    """Score known customers from 1 to 5 by the recency, frequency and spend of dated orders."""
     buyers = (
         spend_per_customer(orders.where(F.col("order_date").isNotNull()))
         .join(distinct_ids(customers, "customer_id"), "customer_id", "left_semi")

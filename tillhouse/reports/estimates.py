@@ -1,4 +1,4 @@
-"""Estimates from sketches. Each task fills sketches of a fixed size, and only those are shuffled."""
+"""Estimates from sketches. Each task fills sketches of a fixed size; only those are shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

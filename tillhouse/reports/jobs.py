@@ -13,12 +13,22 @@ from tillhouse.reports import accounts, customers, estimates, payments, products
 from tillhouse.sources.feeds import read_source, read_table
 from tillhouse.sources.warehouse import Warehouse
 
+# Orders are summed per customer before the join, so the guest account is one row in it.
 SALES_BY_STATE_AND_SEGMENT = """
-    SELECT state, segment,
-           count(*) AS order_rows,
-           count_if(total_amount >= :minimum) AS large_orders,
-           coalesce(sum(total_amount), 0) AS total_sales
-    FROM fact_orders JOIN dim_customers USING (customer_id)
+    WITH per_customer AS (
+        SELECT customer_id,
+               count(*) AS order_rows,
+               count_if(total_amount >= :minimum) AS large_orders,
+               sum(total_amount) AS sales
+        FROM fact_orders
+        GROUP BY customer_id
+    )
+    SELECT state,
+           segment,
+           sum(order_rows) AS order_rows,
+           sum(large_orders) AS large_orders,
+           CAST(coalesce(sum(sales), 0) AS DECIMAL(28, 2)) AS total_sales
+    FROM per_customer JOIN dim_customers USING (customer_id)
     GROUP BY state, segment
 """
 

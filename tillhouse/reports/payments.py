@@ -43,7 +43,8 @@ def method_mix(payments: DataFrame) -> DataFrame:
     method = F.coalesce(folded("payment_method"), F.lit("unknown"))
     month_received = F.sum("received").over(Window.partitionBy("payment_month"))
     return (
-        payments.groupBy(month_of("arrived_at").alias("payment_month"), method.alias("payment_method"))
+        payments.withColumns({"payment_month": month_of("arrived_at"), "payment_method": method})
+        .groupBy("payment_month", "payment_method")
         .agg(
             F.count("*").alias("payment_count"),
             total(F.when(amount > 0, amount)).alias("received"),

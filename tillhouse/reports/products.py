@@ -7,6 +7,7 @@ from tillhouse.functions.money import count_or_zero, or_zero, ratio, total
 from tillhouse.functions.times import month_number, month_of
 from tillhouse.operators.baskets import frequent_sets, top_partners
 from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Span, as_of_join, running_sum, with_running
 from tillhouse.sources.scratch import materialize
@@ -91,7 +92,8 @@ def monthly_growth(lines: DataFrame, headers: DataFrame, products: DataFrame) ->
         name: F.max("revenue").over(months.rangeBetween(-back, -back))
         for name, back in {"month": 1, "year": 12}.items()
     }
-    revenue = category_revenue(lines, headers, products, month_of("order_date").alias("sales_month"))
+    month = month_of("order_date").alias("sales_month")
+    revenue = category_revenue(lines, headers, products, month)
     return revenue.select(
         "*",
         *(before.alias(f"previous_{name}") for name, before in earlier.items()),
@@ -107,23 +109,29 @@ def at_list_price(
 ) -> DataFrame:
     """Each product's revenue against its value at the list price in force when it was ordered.
 
-    That is the price of its last edit by then, or without one the price in ``products``.
+    That is the price of its last edit by then, or without one the price in ``products``. All
+    lines from before a product's first edit are summed first; only later ones meet its edits.
     """
-    complete = lines.select("order_id", "product_id", "quantity", "line_total").dropna()
-    dated = headers.select("order_id", "order_date").dropna()
     prices = edits.groupBy("product_id", "modified_at").agg(
         F.max_by("unit_price", "row_no").alias("unit_price")
     )
-    sales = lookup(complete, dated, "order_id").drop("order_id")
-    per_price = (
-        as_of_join(sales, prices, ["product_id"], "order_date", "modified_at", "edit")
-        .groupBy("product_id", "edit")
+    exported = products.select("product_id", "unit_price")
+    origins = (
+        stack([exported, edits.select("product_id", "modified_at")])
+        .groupBy("product_id")
+        .agg(F.max("unit_price").alias("first_price"), F.min("modified_at").alias("first_edit"))
+    )
+    complete = lines.select("order_id", "product_id", "quantity", "line_total").dropna()
+    dated = lookup(complete, headers.select("order_id", "order_date").dropna(), "order_id")
+    priced_at = F.when(F.col("order_date") >= F.col("first_edit"), F.col("order_date"))
+    sales = materialize(
+        lookup(dated, origins, "product_id", profile=complete)
+        .groupBy("product_id", "first_price", priced_at.alias("priced_at"))
         .agg(*line_figures())
     )
-    price = F.when(F.isnull("edit"), F.col("unit_price")).otherwise(F.col("edit.unit_price"))
-    exported = products.select("product_id", "unit_price")
+    price = F.when(F.isnull("edit"), F.col("first_price")).otherwise(F.col("edit.unit_price"))
     return (
-        lookup(per_price, exported, "product_id", "left", profile=edits)
+        as_of_join(sales, prices, ["product_id"], "priced_at", "modified_at", "edit")
         .where(price.isNotNull())
         .groupBy("product_id")
         .agg(

@@ -1,6 +1,6 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,10 +9,24 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-
-def build_session(app_name: str = "tillhouse") -> SparkSession:
-    """The session of a command-line run. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+# No result depends on these settings.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Join by hashing instead of sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write the quarters of a table side by side instead of sorting by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A load runs many short plans: keep their generated code, and skip call-site tracing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for these jobs. Master and sizing come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("tillhouse")
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -65,6 +65,7 @@ _COLUMNS = {
         "last_batch_id": TEXT,
     },
 }
+TABLE_NAMES = tuple(_COLUMNS)
 
 
 @cache
@@ -73,8 +74,12 @@ def schema_of(name: str) -> StructType:
     return as_schema(_COLUMNS[name])
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(schema_of(name)).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.columns import first_label
+from tillhouse.functions.columns import ColumnOrName, first_label
 from tillhouse.functions.csv_fields import (
     column_name,
     header_names,
@@ -27,15 +27,20 @@ from tillhouse.functions.money import count_or_zero
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import from_instant
 from tillhouse.layout import COUNT, TIME
+from tillhouse.operators.frames import with_computed_once
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.feeds import read_tables
 from tillhouse.sources.scratch import materialize
 
 
+def _unescaped(text: ColumnOrName) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _folder_value(path: Column, name: str) -> Column:
-    """The value of a ``name=value`` folder in a path."""
-    rest = F.split_part(path, F.lit(f"/{name}="), F.lit(2))
-    return empty_to_null(F.substring_index(rest, "/", 1))
+    """The value of a ``name=value`` folder, escaped once in that name and once more in the URI."""
+    rest = empty_to_null(F.split_part(path, F.lit(f"/{name}="), F.lit(2)))
+    return _unescaped(_unescaped(F.substring_index(rest, "/", 1)))
 
 
 def _file_id(path: Column) -> Column:
@@ -43,9 +48,7 @@ def _file_id(path: Column) -> Column:
 
 
 def _arrival(path: Column, modified: Column) -> Column:
-    """Colons are escaped once in the folder's name, and once more in its URI."""
-    stated = F.try_url_decode(F.try_url_decode(_folder_value(path, "arrived_at")))
-    return F.coalesce(stated.try_cast(TIME), from_instant(modified))
+    return F.coalesce(_folder_value(path, "arrived_at").try_cast(TIME), from_instant(modified))
 
 
 def landed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +59,11 @@ def landed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """All lines under a folder, with their file's metadata."""
-    path = F.col("_metadata.file_path")
+    path, own_name = F.col("_metadata.file_path"), _unescaped("_metadata.file_name")
     return reader.text(folder, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
         path.alias("path"),
-        F.coalesce(_folder_value(path, "file_name"), "_metadata.file_name").alias("file_name"),
+        F.coalesce(_folder_value(path, "file_name"), own_name).alias("file_name"),
         "_metadata.file_modification_time",
         "_metadata.file_block_start",
     )
@@ -168,11 +171,9 @@ class Deliveries:
                 "too_many_fields": F.size("fields") > F.size("columns"),
             }
         )
-        return (
-            lookup(self.lines, self.headers(), keys)
-            .withColumn("fields", split_fields(line))
-            .withColumn("reason", F.when(line != "", reason))
-        )
+        filed = lookup(self.lines, self.headers(), keys)
+        split = with_computed_once(filed, "fields", split_fields(line))
+        return split.withColumn("reason", F.when(line != "", reason))
 
     def records(self) -> DataFrame:
         """The lines that are records. Read their values with :func:`field`."""

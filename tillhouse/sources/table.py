@@ -43,7 +43,7 @@ class Part(NamedTuple):
     folder: str
     written_at: str
     label: str | None = None
-    partition: str | None = None
+    partition: int | None = None
 
 
 class _Version(NamedTuple):
@@ -67,7 +67,7 @@ def _widened(stored: StructType, incoming: StructType) -> StructType:
 class Table:
     """Every write is all or nothing, and returns the number of rows written.
 
-    With ``partition_by``, rows are stored apart by the text that it computes, so that a job can
+    With ``partition_by``, rows are stored apart by the number that it computes, so that a job can
     read or replace some partitions without touching the others.
     """
 
@@ -92,14 +92,14 @@ class Table:
         """The table as it is now. Later writes don't change the result."""
         return self._read(lambda part: True)
 
-    def read_partitions(self, partitions: Collection[str | None]) -> DataFrame:
+    def read_partitions(self, partitions: Collection[int | None]) -> DataFrame:
         return self._read(lambda part: part.partition in partitions)
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows written or rewritten after ``moment``. No older file is opened."""
         return self._read(lambda part: datetime.fromisoformat(part.written_at) > moment)
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+    def partitions_of(self, rows: DataFrame) -> set[int | None]:
         """The partitions to which ``rows`` belong."""
         if self._partition_by is None:
             return {None}
@@ -126,7 +126,7 @@ class Table:
         """
         return self._exchange(lambda part: label is not None and part.label == label, rows, label)
 
-    def replace_partitions(self, partitions: Collection[str | None], rows: DataFrame) -> int:
+    def replace_partitions(self, partitions: Collection[int | None], rows: DataFrame) -> int:
         """Take out the named partitions and add ``rows``, leaving all other files as they are."""
         return self._exchange(lambda part: part.partition in partitions, rows)
 
@@ -156,7 +156,10 @@ class Table:
         last_label = next((part.label for part in reversed(parts) if part.label), None)
         settled = {part for part in parts if not part.label or part.label != last_label}
         if len(settled) > len({part.partition for part in settled}):
-            self._exchange(settled.__contains__, self._read(settled.__contains__).hint("rebalance"))
+            rows = self._read(settled.__contains__)
+            partition = self._partition_by() if self._partition_by else F.lit(0)
+            gathered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            self._exchange(settled.__contains__, gathered.drop(_PARTITION))
 
     def superseded_paths(self) -> list[str]:
         """What the current version does not use, for a retention policy to expire."""
@@ -206,7 +209,7 @@ class Table:
         """Write a new folder. Returns its row count and the parts in it that have rows."""
         folder = f"rows-{uuid4().hex}"
         if self._partition_by:
-            rows = rows.withColumn(_PARTITION, self._partition_by()).hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, self._partition_by())
         observed = Observation()
         rows.observe(observed, F.count("*").alias("rows")).write.parquet(
             (self.location / folder).uri, partitionBy=_PARTITION if self._partition_by else None
@@ -214,8 +217,10 @@ class Table:
         count, now = observed.get["rows"], utc_now().isoformat()
         if not self._partition_by:
             return count, [Part(folder, now, label)] if count else []
-        names = self._partition_folders(folder)
-        return count, [Part(f"{folder}/{name}", now, label, name.split("=")[1]) for name in names]
+        return count, [
+            Part(f"{folder}/{name}", now, label, int(name.removeprefix(f"{_PARTITION}=")))
+            for name in self._partition_folders(folder)
+        ]
 
     def _partition_folders(self, folder: str) -> list[str]:
         return [name for name in (self.location / folder).names() if name.startswith(_PARTITION)]

@@ -7,18 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import month_of
 from tillhouse.layout import ORDERS, SALES_WIDE
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
-# Corrections and late rows concern recent orders, so jobs on these tables skip most months.
-_STORED_BY_ORDER_MONTH = (ORDERS.curated, SALES_WIDE)
+# Corrections and late rows concern recent orders, so jobs on these tables skip most quarters.
+# Quarters are also few enough for a task to write a file to each, which saves a shuffle.
+_STORED_BY_QUARTER = (ORDERS.curated, SALES_WIDE)
 
 
-def _order_month() -> Column:
-    return F.coalesce(month_of("order_date").cast("string"), F.lit("undated"))
+def _order_quarter() -> Column:
+    """For example 20244 for the fourth quarter of 2024; 0 for an undated order."""
+    return F.coalesce(F.year("order_date") * 10 + F.quarter("order_date"), F.lit(0))
 
 
 class Zone:
@@ -28,7 +29,7 @@ class Zone:
         self.location = location
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.location / name, _order_month if name in _STORED_BY_ORDER_MONTH else None)
+        return Table(self.location / name, _order_quarter if name in _STORED_BY_QUARTER else None)
 
     def exists(self) -> bool:
         return self.location.exists()

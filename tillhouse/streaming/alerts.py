@@ -107,7 +107,8 @@ def start_vip_alerts(
             or_zero("total_amount").alias("total_spend"),
             F.lit(1).cast(COUNT).alias("rows_seen"),
         )
-        spend = accumulate(warehouse.state["customer_spend"], gains.drop(*ARRIVAL_ORDER), [key], label)
+        tally = warehouse.state["customer_spend"]
+        spend = accumulate(tally, gains.drop(*ARRIVAL_ORDER), [key], label)
         # Earlier spend has no arrival time, so it comes first in its customer's running sum.
         changes = stack([spend.before.join(distinct_ids(batch, key), key, "left_semi"), gains])
         if alerts.exists():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.feeds import schema_of
+from tillhouse.sources.location import Location
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,6 +25,10 @@ def read_stream(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def checkpoint_folder(warehouse: Warehouse, name: str) -> Location:
+    return warehouse.root / "checkpoints" / name
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,
@@ -38,7 +43,7 @@ def start_stream(
         rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
         .outputMode(output_mode)
         .trigger(**trigger)
-        .start(checkpointLocation=(warehouse.root / "checkpoints" / name).uri)
+        .start(checkpointLocation=checkpoint_folder(warehouse, name).uri)
     )
 
 

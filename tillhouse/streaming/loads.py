@@ -20,7 +20,7 @@ from tillhouse.streaming.batches import start_stream
 def start_file_ingestion(
     warehouse: Warehouse, landing_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each file that appears in a landing folder to raw, once. Each batch is a logged run."""
+    """Append each file that appears in a landing folder to raw, once. Each batch is logged."""
 
     def ingest(text: DataFrame, label: str) -> None:
         run = LoadRun(warehouse)
@@ -48,7 +48,7 @@ def start_new_orders(
 
 
 def start_edit_merge(
-    warehouse: Warehouse, source: Source, edits: DataFrame, every: str | None = None
+    warehouse: Warehouse, edits: DataFrame, source: Source, every: str | None = None
 ) -> StreamingQuery:
     """Merge edits into their dimension. One that arrives late never overwrites a newer one."""
 

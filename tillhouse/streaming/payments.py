@@ -4,6 +4,7 @@ An order is reported as unpaid once both streams have moved past the time in whi
 still match it. A quiet stream would hold that up for ever; :func:`advance_clock` moves both on.
 """
 
+import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import as_instant, seconds_between, time_literal, unix_seconds
-from tillhouse.layout import TIME
+from tillhouse.layout import COUNT, TIME
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import SALT, Salting
 from tillhouse.sources.location import Location
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import start_stream
+from tillhouse.streaming.batches import checkpoint_folder, start_stream
 
 ORDER_PAYMENTS = "order_payments"
 MATCH_WITHIN = timedelta(hours=168)
@@ -26,14 +29,13 @@ _CLOCK_CHANGE = timedelta(hours=2)
 
 
 def _clock_folder(warehouse: Warehouse) -> Location:
-    return warehouse.root / "checkpoints" / f"{ORDER_PAYMENTS}_clock"
+    return checkpoint_folder(warehouse, ORDER_PAYMENTS) / "clock"
 
 
 def advance_clock(warehouse: Warehouse, complete_until: datetime) -> None:
     """Declare that no order or payment up to this time is still to come."""
-    tick = warehouse.spark.range(1, numPartitions=1).select(
-        time_literal(complete_until).alias("arrived_at")
-    )
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    tick = one_row.select(time_literal(complete_until).alias("arrived_at"))
     tick.write.parquet(_clock_folder(warehouse).uri, mode="append")
 
 
@@ -47,26 +49,32 @@ def _with_event_time(rows: DataFrame, ticks: DataFrame, lateness: timedelta) ->
     )
 
 
-def _period(seconds: Column, within: timedelta) -> Column:
-    return F.floor(seconds / (2 * int(within.total_seconds()))).cast("bigint")
+def _lasting_salting(warehouse: Warehouse, history: tuple[DataFrame, DataFrame] | None) -> Salting:
+    """Rows wait in the join under their salt, so the choice made at the first start must stay."""
+    folder, name = checkpoint_folder(warehouse, ORDER_PAYMENTS), "salting.json"
+    if not (folder / name).exists():
+        salting = Salting.for_join(*history, ["order_id"]) if history else Salting(["order_id"])
+        folder.add_file(name, json.dumps(salting).encode())
+    return Salting(*json.loads((folder / name).read_bytes()))
 
 
-def _matches(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
-    """Join on the id and on a period twice as long as ``within``, to spread an id that recurs.
+def _joined(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
+    """Join on the id, the salt and a period, so that a backlog of one id is not compared in full.
 
-    A payment is offered to both periods in which it may match. An order without an id can match
-    nothing and gets a period of its own.
+    A period is twice as long as ``within``. A payment is offered to both in which it may match.
     """
-    seconds, reach = unix_seconds("arrived_at"), int(within.total_seconds())
-    own_period = F.when(F.isnull("order_id"), F.col("row_no")).otherwise(_period(seconds, within))
-    periods = F.sequence(_period(seconds - reach, within), _period(seconds + reach, within))
-    order = orders.withColumn("period", own_period).alias("order")
-    payment = payments.withColumn("period", F.explode(periods)).alias("payment")
+    reach = int(within.total_seconds())
+
+    def period(seconds_later: int) -> Column:
+        return F.floor((unix_seconds("arrived_at") + seconds_later) / (2 * reach)).cast(COUNT)
+
+    order = orders.withColumn("period", period(0)).alias("order")
+    periods = F.explode(F.sequence(period(-reach), period(reach)))
+    payment = payments.withColumn("period", periods).alias("payment")
 
     ordered, slack = F.col("order.event_time"), F.lit(within + _CLOCK_CHANGE)
     match = [
-        F.col("order.order_id") == F.col("payment.order_id"),
-        F.col("order.period") == F.col("payment.period"),
+        *(F.col(f"order.{key}") == F.col(f"payment.{key}") for key in ("order_id", SALT, "period")),
         F.col("payment.event_time").between(ordered - slack, ordered + slack),
         F.abs(seconds_between(F.col("order.arrived_at"), F.col("payment.arrived_at"))) <= reach,
         ~F.greatest("order.is_tick", "payment.is_tick"),
@@ -84,11 +92,22 @@ def _matches(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataF
     )
 
 
+def _without_spare_copies(joined: DataFrame, salting: Salting) -> DataFrame:
+    """A copied order is unpaid only if all its copies are, and they all expire in one batch."""
+    if not salting.split_right:
+        return joined
+    joined = materialize(joined)
+    unmatched = joined.where(~F.col("is_matched")).groupBy(*joined.columns).count()
+    unpaid = unmatched.where(F.col("count") == salting.left_copies()).drop("count")
+    return stack([joined.where("is_matched"), unpaid])
+
+
 def start_payment_matching(
     warehouse: Warehouse,
     orders: DataFrame,
     payments: DataFrame,
     every: str | None = None,
+    history: tuple[DataFrame, DataFrame] | None = None,
     within: timedelta = MATCH_WITHIN,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
@@ -96,13 +115,20 @@ def start_payment_matching(
 
     An order row without any appears once, with ``is_matched`` false. Each stream must come in
     order of arrival, give or take ``lateness``; Spark forgets rows that can no longer match.
+    ``history`` is the orders and payments so far. Ids that are hot there are spread over all tasks.
     """
     clock = _clock_folder(warehouse)
     clock.make_folder()
     ticks = warehouse.spark.readStream.schema(f"arrived_at {TIME}").parquet(clock.uri)
-    timed = (_with_event_time(rows, ticks, lateness) for rows in (orders, payments))
+    salting = _lasting_salting(warehouse, history)
+    joined = _joined(
+        salting.left(_with_event_time(orders, ticks, lateness), "row_no"),
+        salting.right(_with_event_time(payments, ticks, lateness), "arrived_at", "payment_amount"),
+        within,
+    )
 
     def append(batch: DataFrame, label: str) -> None:
-        warehouse.curated[ORDER_PAYMENTS].append(batch.where("NOT is_tick").drop("is_tick"), label)
+        rows = batch.where(~F.col("is_tick")).drop("is_tick")
+        warehouse.curated[ORDER_PAYMENTS].append(_without_spare_copies(rows, salting), label)
 
-    return start_stream(warehouse, ORDER_PAYMENTS, _matches(*timed, within), append, every)
+    return start_stream(warehouse, ORDER_PAYMENTS, joined, append, every)

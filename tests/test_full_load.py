@@ -123,6 +123,13 @@ def test_a_second_run_completes_a_load_that_lacked_a_file(run, warehouse, tmp_pa
     assert rows_of(control_totals(warehouse, *zones)) == clean
 
 
+def test_a_missing_file_can_be_made_to_stop_the_load_at_once(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="payments.csv"):
+        run_full_load(warehouse, write_exports(tmp_path, payments=None), require_all=True)
+    assert outcomes(warehouse) == [("FAILED", 0)]
+    assert not warehouse.raw.exists()
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_unreadable_date_fails_the_fact_step(warehouse, tmp_path, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)

@@ -12,7 +12,10 @@ from tillhouse.layout import CUSTOMER_STATS, DAILY_SALES, EXTRACT, SALES_WIDE
 from tillhouse.periods import LAST_HALF_YEAR, LAST_QUARTER
 from tillhouse.plans import jobs, marts
 from tillhouse.plans.extract import extract_arrivals
+from tillhouse.plans.facts import load_facts, merge_order_corrections
+from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.intake import DELIVERED_FILES, REFUSED_LINES, extract_landing_folder
+from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
 from tillhouse.plans.run import LoadRun
 from tillhouse.quality.jobs import lineage_check
@@ -71,6 +74,23 @@ def test_stops_in_two_steps_lose_and_double_nothing(spark, warehouse, awkward_fo
     assert stored_parts(warehouse) == before
 
 
+def test_gold_follows_corrected_and_reloaded_facts(warehouse, tmp_path):
+    run_full_load(warehouse, write_exports(tmp_path))
+    correction = warehouse.spark.sql("""
+        SELECT 1L AS row_no, 'O1' AS order_id, 'C2' AS customer_id,
+               timestamp_ntz '2024-08-01' AS order_date, order_date AS arrived_at
+    """)
+    merge_order_corrections(warehouse, correction, Stamp())
+    refresh_gold(LoadRun(warehouse))
+    assert_gold_equals_a_rebuild(warehouse)
+
+    raw_orders = warehouse.raw["orders"]
+    raw_orders.replace(raw_orders.read().where("order_id <> 'O4'"))
+    load_facts(LoadRun(warehouse))
+    refresh_gold(LoadRun(warehouse))
+    assert_gold_equals_a_rebuild(warehouse)
+
+
 def test_a_killed_step_stays_started_and_keeps_its_watermark(warehouse):
     def killed():
         raise KeyboardInterrupt

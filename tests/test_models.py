@@ -1,7 +1,7 @@
 """Models beat simple rules on held-out orders, never see those orders, and cope with odd input."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ from tests.awkward import awkward_tables, write_tables
 from tests.comparison import duckdb_over, rows_of
 from tillhouse.models import jobs
 from tillhouse.models.clusters import assign_clusters
+from tillhouse.models.forecast import revenue_forecast
 from tillhouse.models.outlook import customer_snapshot
 from tillhouse.models.recommendations import offers
 from tillhouse.models.registry import load_model
@@ -78,6 +79,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, retail_folder):
     assert abs(found.forecast_revenue - actual).sum() < 0.9 * abs(repeated - actual).sum()
 
 
+def test_one_giant_order_does_not_bend_the_forecast(spark):
+    days = [date(2024, 9, 30) - timedelta(age) for age in range(640)]
+    usual = [("Toys", day, 200 if day.weekday() == 5 else 100) for day in days]
+    giants = [("Bulk", date(2023, 11, 7), 10**6), ("Bulk", date(2024, 9, 24), 10**6)]
+    daily = spark.createDataFrame(usual + giants, "category string, date date, revenue int")
+    for row in revenue_forecast(daily, date(2024, 10, 1), 92).collect():
+        expected = 0 if row.category == "Bulk" else 200 if row.date.weekday() == 5 else 100
+        assert row.forecast_revenue == pytest.approx(expected, rel=0.15)
+
+
 def test_offers_are_bought_more_often_than_the_most_popular_products(spark, retail_folder):
     lines = dated_lines(retail_folder).dropna(subset="customer_id")
     is_past = lines.order_date < LAST_QUARTER

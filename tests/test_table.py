@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tillhouse.functions.times import utc_now
 from tillhouse.quality.inspection import inventory
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import concurrently
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.table import MissingTableError, Table
 
 
@@ -146,3 +147,12 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files
     assert all(folder.removeprefix("file:") in file for file in files)
+
+
+def test_a_scratch_scope_removes_only_the_folders_made_inside(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = concurrently(spark, [lambda: scratch_folder(spark, "inside")] * 2)
+        assert all(folder.exists() for folder in inside)
+    assert not any(folder.exists() for folder in inside)
+    assert before.exists() and scratch_folder(spark, "after").exists()

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.audit import jobs as audit_jobs
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.deliveries import jobs as delivery_jobs
-from tillhouse.layout import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, PRODUCTS, STEPS, ZONES
+from tillhouse.layout import (
+    CUSTOMERS,
+    DAILY_SALES,
+    ORDER_LINES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    STEPS,
+    ZONES,
+)
 from tillhouse.models import jobs as model_jobs
 from tillhouse.plans import jobs as load_jobs
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
@@ -45,7 +54,8 @@ def _report(run: LoadRun) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the warehouse's tables from the five CSV exports in a folder."""
-    _report(run_full_load(warehouse, args.source, args.coerce, args.time_format))
+    options = {name: getattr(args, name) for name in ("coerce", "require_all", "time_format")}
+    _report(run_full_load(warehouse, args.source, **options))
 
 
 def _update(warehouse: Warehouse, args: Namespace) -> None:
@@ -64,7 +74,11 @@ def _verify(warehouse: Warehouse, _: Namespace) -> int:
     if warehouse.raw[ORDERS.name].exists():
         print_table("lineage of raw orders", verification.lineage_by_run(warehouse, ORDERS.name))
     print_table("sales", outcome)
-    return 0 if outcome.first().verdict == verification.MATCHED else 3
+    if outcome.first().verdict == verification.MATCHED:
+        return 0
+    stored = warehouse.gold[DAILY_SALES].read(), warehouse.curated[ORDERS.curated].read()
+    print_table("days that differ", verification.differing_days(*stored).orderBy("order_date"))
+    return 3
 
 
 def _inspect(warehouse: Warehouse, _: Namespace) -> None:
@@ -158,6 +172,7 @@ _ARGUMENTS = {
     "name": {"choices": _STREAMS},
     "--source": {"required": True, "help": "the folder to read"},
     "--coerce": {"action": "store_true", "help": "make unreadable numbers null instead of failing"},
+    "--require-all": {"action": "store_true", "help": "fail instead of skipping a missing file"},
     "--time-format": {"help": "the Spark pattern of order dates that are not ISO"},
     "--until": {"type": datetime.fromisoformat, "help": "the last arrival to take (default: now)"},
     "--param": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -167,7 +182,7 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "load": (_load, "--source", "--coerce", "--time-format"),
+    "load": (_load, "--source", "--coerce", "--require-all", "--time-format"),
     "update": (_update, "--source", "--until"),
     "deliveries": (_deliveries, "--source"),
     "stream": (_stream, "name", "--source", "--every"),

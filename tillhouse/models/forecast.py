@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio
+from tillhouse.functions.times import month_of
 from tillhouse.sources.scratch import materialize
 
 _LEVEL_PERIOD = timedelta(weeks=16)
 _TREND_YEARS = 2
 
+# A day above this many times its month's median, as from one giant order, is not expected to recur.
+_FREAK_FACTOR = 2.5
+
 
 def _calendar_features(cutoff: date) -> Column:
     """Weekday, half of the month, and a curved trend that stays flat from the cutoff on."""
@@ -34,11 +38,18 @@ def _calendar_features(cutoff: date) -> Column:
     return array_to_vector(F.concat(trend, weekday, season))
 
 
+def _examples(history: DataFrame) -> DataFrame:
+    """Each trading day's sales relative to the median day, with freak days cut down to size."""
+    totals = history.groupBy("date").agg(F.sum("revenue").alias("sales")).where(F.col("sales") > 0)
+    usual = F.median("sales").over(Window.partitionBy(month_of("date")))
+    tempered = F.least("sales", usual * _FREAK_FACTOR)
+    median_day = totals.agg(F.median("sales")).scalar()
+    return totals.select("date", ratio(tempered, median_day).alias("label"))
+
+
 def _with_pattern(days: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
     """Add to ``days`` their relative ``busyness``, by a Poisson regression on past daily totals."""
-    totals = history.groupBy("date").agg(F.sum("revenue").alias("sales")).where(F.col("sales") > 0)
-    relative = ratio("sales", totals.agg(F.avg("sales")).scalar())
-    examples = materialize(totals.select("date", relative.alias("label")))
+    examples = materialize(_examples(history))
     if examples.isEmpty():
         return days.withColumn("busyness", F.lit(1.0))
     features = _calendar_features(cutoff)

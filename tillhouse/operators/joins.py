@@ -26,6 +26,11 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to several tasks, before joins that multiply it without a shuffle."""
+    return rows.hint("rebalance") if is_small(rows) else rows
+
+
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -27,10 +27,9 @@ def open_raw(
 def new_raw_rows(warehouse: Warehouse, step: StepRun, name: str) -> DataFrame | None:
     """What a raw table has gained since the step last succeeded, if anything."""
     table = warehouse.raw[name]
-    if not table.exists():
+    if not table.changed_since(step.since):
         return None
-    rows = step.unprocessed(table, "ingestion_timestamp")
-    return rows if rows.inputFiles() else None
+    return step.unprocessed(table, "ingestion_timestamp")
 
 
 def curated_table(warehouse: Warehouse, source: Source) -> Table:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.audit.trail import BEGINNING
-from tillhouse.layout import COUNT, EXTRACT, KEYED, SOURCES, TEXT, TIME, Source, Step
+from tillhouse.layout import COUNT, EXTRACT, KEYED, SOURCE_FILES, SOURCES, TEXT, TIME, Source, Step
 from tillhouse.operators.frames import with_types
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.csv_exports import FILE_POSITION, read_csv
@@ -27,19 +27,19 @@ def append_raw(table: Table, rows: DataFrame, label: str) -> int:
     return table.append(with_types(rows, stored_types), label)
 
 
-def extract_exports(run: LoadRun, folder: str, coerce: bool = False) -> None:
-    """Replace each raw table by its CSV export in ``folder``. A missing file is skipped.
+def extract_exports(
+    run: LoadRun, folder: str, coerce: bool = False, require_all: bool = False
+) -> None:
+    """Replace each raw table by its CSV export in ``folder``.
 
-    An unreadable number fails the step, or becomes null with ``coerce``.
+    A missing file is skipped, or fails the step with ``require_all``. An unreadable number fails
+    the step, or becomes null with ``coerce``.
     """
     warehouse = run.warehouse
     exports = Location(warehouse.spark, folder)
 
     def extract(source: Source) -> int:
         path = exports / source.file_name
-        if not path.exists():
-            run.skip(source.file_name)
-            return 0
         rows = read_csv(warehouse.spark, path.uri, raw_types(source), coerce)
         needs_position = source in KEYED and "row_no" not in rows.columns
         rows = rows if needs_position else rows.drop(FILE_POSITION)
@@ -48,7 +48,13 @@ def extract_exports(run: LoadRun, folder: str, coerce: bool = False) -> None:
     with run.step(EXTRACT) as step:
         if not exports.exists():
             raise FileNotFoundError(f"no such folder: {folder}")
-        step.store(partial(extract, source) for source in SOURCES)
+        missing = [name for name in SOURCE_FILES if not (exports / name).exists()]
+        if missing and require_all:
+            raise FileNotFoundError(f"no such file: {', '.join(missing)}")
+        for name in missing:
+            run.skip(name)
+        found = (source for source in SOURCES if source.file_name not in missing)
+        step.store(partial(extract, source) for source in found)
 
 
 def extract_arrivals(

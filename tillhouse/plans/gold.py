@@ -5,6 +5,7 @@ a full rebuild and can be repeated, while untouched rows keep the stamp of the r
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tillhouse.layout import (
     AGGREGATE_GOLD,
     CUSTOMER_STATS,
     DAILY_SALES,
+    FACTS,
     GOLD_AMOUNTS,
     ORDERS,
     SALES_WIDE,
@@ -23,6 +25,7 @@ from tillhouse.layout import (
 from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.frames import select_existing, stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import CHANGE_TYPE
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.marts import (
     WIDE_COLUMNS,
@@ -129,15 +132,28 @@ def aggregate_to_gold(run: LoadRun) -> None:
         step.store(_rebuilds(run.warehouse, Star.from_warehouse(run.warehouse), step.stamp))
 
 
+def _facts_only_grew(warehouse: Warehouse, new: Star, since: datetime) -> bool:
+    """Whether no fact table was loaded afresh and no stored order was corrected."""
+    for source in FACTS:
+        parts = warehouse.curated[source.curated].parts
+        if parts and parts[0].is_newer_than(since):
+            return False
+    was_merged = CHANGE_TYPE in new.orders.columns
+    return not was_merged or new.orders.where(F.col(CHANGE_TYPE) == "updated").isEmpty()
+
+
 def refresh_gold(run: LoadRun) -> None:
-    """Bring gold up to date with the curated rows written since it last succeeded."""
+    """Bring gold up to date with the curated rows written since it last succeeded.
+
+    New rows do not show what a removed or corrected fact was, so then gold is rebuilt instead.
+    """
     warehouse = run.warehouse
     with run.step(AGGREGATE_GOLD) as step:
         star = Star.from_warehouse(warehouse)
-        if not all(warehouse.gold[name].exists() for name in GOLD_AMOUNTS):
-            step.store(_rebuilds(warehouse, star, step.stamp))
-            return
-        tables = (warehouse.curated[source.curated] for source in SOURCES)
+        tables = [warehouse.curated[source.curated] for source in SOURCES]
         new = Star(*(step.unprocessed(table, "transformation_timestamp") for table in tables))
-        if any(rows.inputFiles() for rows in new):
+        is_built = all(warehouse.gold[name].exists() for name in GOLD_AMOUNTS)
+        if not (is_built and _facts_only_grew(warehouse, new, step.since)):
+            step.store(_rebuilds(warehouse, star, step.stamp))
+        elif any(table.changed_since(step.since) for table in tables):
             step.store(_refreshes(warehouse, star, new, step.stamp))

@@ -26,6 +26,7 @@ from tillhouse.layout import (
     ORDERS,
     PRODUCTS,
     SALES_WIDE,
+    Source,
 )
 from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import CHANGE_TYPE
@@ -239,13 +240,21 @@ def merge_delivered_products(
     return warehouse.curated[PRODUCTS.curated].read().select(*PRODUCTS.columns, "file_id")
 
 
+def _store_history(warehouse: Warehouse, folder: str, source: Source, name: str) -> DataFrame:
+    export, edits = read_tables(warehouse.spark, folder, source.table, source.edits)
+    history = version_history(export, edits, source)
+    warehouse.curated[name].replace(Stamp().curated(history))
+    return warehouse.curated[name].read().select(*history.columns)
+
+
 def customer_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store every version of each customer with the period in which it was valid."""
-    export, edits = read_tables(spark, folder, "src_customers", "customer_updates")
-    history = version_history(export, edits, CUSTOMERS)
-    table = Warehouse.open(spark, root).curated["customer_history"]
-    table.replace(Stamp().curated(history))
-    return table.read().select(*history.columns)
+    return _store_history(Warehouse.open(spark, root), folder, CUSTOMERS, "customer_history")
+
+
+def product_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store every version of each product, to tell its price and category at any time."""
+    return _store_history(Warehouse.open(spark, root), folder, PRODUCTS, "product_history")
 
 
 def refresh_daily_period(

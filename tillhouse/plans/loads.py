@@ -13,15 +13,21 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def run_full_load(
-    warehouse: Warehouse, source_folder: str, coerce: bool = False, time_format: str | None = None
+    warehouse: Warehouse,
+    source_folder: str,
+    *,
+    coerce: bool = False,
+    require_all: bool = False,
+    time_format: str | None = None,
 ) -> LoadRun:
     """Replace all thirteen tables from the five CSV exports in ``source_folder``.
 
-    A missing file leaves its raw table as it was. With ``coerce``, unreadable numbers become null
-    instead of failing the load. ``time_format`` is for order dates that are not ISO.
+    A missing file leaves its raw table as it was, or fails the load with ``require_all``. With
+    ``coerce``, unreadable numbers become null instead of failing it. ``time_format`` is for order
+    dates that are not ISO.
     """
     run = LoadRun(warehouse)
-    extract_exports(run, source_folder, coerce)
+    extract_exports(run, source_folder, coerce, require_all)
     load_dimensions(run)
     load_facts(run, time_format=time_format)
     aggregate_to_gold(run)

@@ -13,7 +13,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.layout import DIMENSIONS, FACTS, SOURCES
 from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.frames import require_columns, select_existing
-from tillhouse.operators.joins import join_many, lookup, suffix_clashes
+from tillhouse.operators.joins import join_many, lookup, spread_out, suffix_clashes
 from tillhouse.plans.lineage import source_order
 from tillhouse.sources.feeds import read_source
 from tillhouse.sources.warehouse import Warehouse
@@ -140,7 +140,7 @@ def sales_wide(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
     payments = added(star.payments, "order_id", "_pay")
 
     # The join that multiplies rows comes last, so that its result is not joined again.
-    placed = lookup(orders, customers, "customer_id")
+    placed = lookup(spread_out(orders), customers, "customer_id")
     paid = join_many(placed, payments, "order_id", "left", profiles=(orders, payments))
     items = lookup(lines, products, "product_id")
     paid_ids = orders.select("order_id").union(payments.select("order_id"))

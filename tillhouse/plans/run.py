@@ -16,6 +16,7 @@ from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.layout import FAILED, STARTED, SUCCESS, Step
 from tillhouse.plans.lineage import Stamp, new_id
 from tillhouse.session import concurrently
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -90,7 +91,8 @@ class LoadRun:
         self._entries.append(entry)
         self._record(entry, layer=step.layer, status=STARTED, start_time=progress.stamp.at)
         try:
-            yield progress
+            with scratch_scope():
+                yield progress
             self.audit.set_watermark(step, progress.watermark, self.batch_id)
         except Exception as error:
             message = str(error).strip() or type(error).__name__

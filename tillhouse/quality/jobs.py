@@ -3,10 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.layout import (
     CUSTOMERS,
+    FACTS,
     KEYED,
     ORDER_LINES,
     ORDERS,
@@ -16,15 +16,15 @@ from tillhouse.layout import (
     Source,
 )
 from tillhouse.operators.dedup import first_rows
-from tillhouse.operators.frames import stack
-from tillhouse.periods import LAST_HALF_YEAR
+from tillhouse.operators.frames import stack, stack_as
+from tillhouse.periods import LAST_HALF_YEAR, LAST_MONTH
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.extract import extract_arrivals
 from tillhouse.plans.facts import load_facts
-from tillhouse.plans.marts import Star
+from tillhouse.plans.marts import Star, daily_summary
 from tillhouse.plans.run import LoadRun
-from tillhouse.quality import keys, orders, profiles, verification
-from tillhouse.sources.feeds import last_arrival, read_source, source_feeds
+from tillhouse.quality import arrivals, keys, orders, profiles, verification
+from tillhouse.sources.feeds import arrived_by, last_arrival, read_source, source_feeds
 from tillhouse.sources.warehouse import Warehouse
 
 # Each link between two sources: the facts that carry an id, and the source that should have it.
@@ -45,6 +45,14 @@ def reconcile_row_counts(spark: SparkSession, folder: str, root: str | None = No
     return verification.row_count_reconciliation(warehouse, raw)
 
 
+def reconcile_daily_sales(
+    spark: SparkSession, folder: str, cut: datetime = LAST_MONTH
+) -> DataFrame:
+    """List the days on which a daily summary built at ``cut`` no longer agrees with the orders."""
+    placed = read_source(spark, folder, ORDERS)
+    return verification.differing_days(daily_summary(arrived_by(placed, cut)), placed)
+
+
 def lineage_check(
     spark: SparkSession, folder: str, root: str | None = None, cut: datetime = LAST_HALF_YEAR
 ) -> DataFrame:
@@ -64,22 +72,20 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ids in facts that match nothing, with the money at stake and a suggested repair."""
 
-    def orphans(name: str, facts: Source, target: Source) -> DataFrame:
+    def orphans(facts: Source, target: Source) -> DataFrame:
         tables = (read_source(spark, folder, source) for source in (facts, target))
-        found = keys.orphans(*tables, target.key, facts.amount)
-        return found.select(F.lit(name).alias("reference_name"), "*")
+        return keys.orphans(*tables, target.key, facts.amount)
 
-    return stack(orphans(name, *link) for name, link in _LINKS.items())
+    return stack_as("reference_name", {name: orphans(*link) for name, link in _LINKS.items()})
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every business column of the five sources, to spot bad data before loading."""
 
     def profile(source: Source) -> DataFrame:
-        columns = profiles.profile(read_source(spark, folder, source).select(*source.columns))
-        return columns.select(F.lit(source.table).alias("table_name"), "*")
+        return profiles.profile(read_source(spark, folder, source).select(*source.columns))
 
-    return stack(map(profile, SOURCES))
+    return stack_as("table_name", {source.table: profile(source) for source in SOURCES})
 
 
 def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,4 +115,21 @@ def wide_total_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how many late orders a nightly load by order date would miss, per look-back."""
-    return orders.lookback_losses(read_source(spark, folder, ORDERS))
+    return arrivals.lookback_losses(read_source(spark, folder, ORDERS))
+
+
+def early_arriving_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the lines and payments that came days before their order, by how long they waited."""
+
+    def early(source: Source) -> DataFrame:
+        tables = (read_source(spark, folder, table) for table in (source, ORDERS))
+        return arrivals.early_facts(*tables, source.amount)
+
+    details = (ORDER_LINES, PAYMENTS)
+    return stack_as("table_name", {source.name: early(source) for source in details})
+
+
+def feed_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """List the periods of over a day in which a fact feed delivered nothing."""
+    feeds = {source.name: read_source(spark, folder, source) for source in FACTS}
+    return stack_as("table_name", {name: arrivals.silences(rows) for name, rows in feeds.items()})

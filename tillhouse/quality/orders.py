@@ -1,16 +1,15 @@
-"""Checks on orders: the rules of the gate, totals against lines, lost lines, and lateness."""
+"""Checks on orders: the rules of the gate, totals against lines, and lines lost in joins."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_labels, first_label
-from tillhouse.functions.money import count_or_zero, or_zero, ratio, total, within_tolerance
-from tillhouse.functions.times import day_of
+from tillhouse.functions.money import count_or_zero, or_zero, total, within_tolerance
 from tillhouse.layout import MONEY_TOTAL
-from tillhouse.operators.dedup import distinct_ids, first_rows
+from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.lineage import Stamp
-from tillhouse.plans.marts import Star
+from tillhouse.plans.marts import Star, order_headers
 from tillhouse.sources.warehouse import Warehouse
 
 VALID_ORDERS, INVALID_ORDERS = "valid_orders", "invalid_orders"
@@ -66,7 +65,7 @@ def total_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "mismatch": ~within_tolerance("total_amount", lines_total),
     }
     return (
-        first_rows(orders, "order_id", "total_amount")
+        order_headers(orders, "total_amount")
         .join(sums, "order_id", "left")
         .select(
             "order_id",
@@ -116,25 +115,3 @@ def wide_table_bridge(star: Star) -> DataFrame:
             total(F.col("amount") * copies).alias("wide_amount"),
         )
     )
-
-
-def lookback_losses(orders: DataFrame) -> DataFrame:
-    """For each number of days by which orders are late: what a load looking back so far misses."""
-    lateness = F.greatest(F.datediff(day_of("arrived_at"), day_of("order_date")), F.lit(0))
-    per_lateness = (
-        orders.where(F.col("order_date").isNotNull())
-        .groupBy(lateness.alias("lookback_days"))
-        .agg(F.count("*").alias("row_count"), total("total_amount").alias("amount"))
-    )
-    # One row per number of days: the calendar bounds these windows.
-    latest_first = Window.orderBy(F.desc("lookback_days"))
-    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    everything = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    missed = count_or_zero(F.sum("row_count").over(later))
-    dated = F.sum("row_count").over(everything)
-    return per_lateness.select(
-        "*",
-        missed.alias("missed_rows"),
-        or_zero(F.sum("amount").over(later)).alias("missed_amount"),
-        ratio(dated - missed, dated).alias("caught_share"),
-    )

@@ -9,6 +9,7 @@ from tillhouse.audit.runs import latest_entries
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.money import CENT, or_zero, total, within_tolerance
+from tillhouse.functions.times import day_of
 from tillhouse.layout import DAILY_SALES, DIMENSIONS, EXTRACT, GOLD_AMOUNTS, ORDERS, SOURCES, Source
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ordered import running_count, with_running
@@ -34,6 +35,36 @@ def sales_reconciliation(warehouse: Warehouse, tolerance: Decimal = CENT) -> Dat
     )
 
 
+def differing_days(daily: DataFrame, orders: DataFrame) -> DataFrame:
+    """The days behind a mismatch: where a stored daily summary disagrees with the orders.
+
+    Undated orders, which no summary holds, are one row with a null day. The differences add up to
+    that of :func:`sales_reconciliation`.
+    """
+    sides = [
+        daily.select("order_date", "total_sales", "total_orders"),
+        orders.withColumns({"order_date": day_of("order_date"), "row": F.lit(1)}),
+    ]
+    problems = {
+        "undated": F.isnull("order_date"),
+        "not_in_gold": F.count("total_orders") == 0,
+        "not_in_curated": F.count("row") == 0,
+        "stale": (total("total_sales") != total("total_amount"))
+        | (F.sum("total_orders") != F.count("order_id")),
+    }
+    return (
+        stack(sides)
+        .groupBy("order_date")
+        .agg(
+            total("total_sales").alias("gold_sales"),
+            total("total_amount").alias("curated_sales"),
+            or_zero(total("total_amount") - total("total_sales")).alias("difference"),
+            first_label(problems).alias("problem"),
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def verify(warehouse: Warehouse, show: Show = print_table) -> DataFrame:
     """Show a few rows of gold and of the audit tables, and return the verdict as one row."""
     for name in GOLD_AMOUNTS:

@@ -109,6 +109,13 @@ def orders_with_payments(spark: SparkSession, folder: str) -> DataFrame:
     return payments.order_balances(headers, read_source(spark, folder, PAYMENTS))
 
 
+def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Total what is still owed by the age and status of its orders, to see what to chase."""
+    orders = read_source(spark, folder, ORDERS)
+    headers = order_headers(orders, "order_date", "status", "total_amount")
+    return payments.receivables_by_age(headers, read_source(spark, folder, PAYMENTS))
+
+
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Report monthly takings, refunds and shares for each payment method."""
     return payments.method_mix(read_source(spark, folder, PAYMENTS))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.money import count_or_zero, or_zero, ratio, total
 from tillhouse.functions.text import folded
-from tillhouse.functions.times import month_of
+from tillhouse.functions.times import day_of, month_of
 from tillhouse.layout import MONEY_TOTAL
 from tillhouse.operators.joins import lookup
 
+_AGE_BANDS = (30, 60, 90)
+
 
 def order_balances(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order once, with what was paid, the method of its largest payment, and what is owed."""
@@ -37,6 +39,24 @@ def order_balances(headers: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def receivables_by_age(headers: DataFrame, payments: DataFrame) -> DataFrame:
+    """What is still owed, by order status and by the order's age on the latest order day."""
+    age = F.datediff(headers.agg(day_of(F.max("order_date"))).scalar(), day_of("order_date"))
+    bands = {"undated": age.isNull()} | {f"up_to_{days}_days": age <= days for days in _AGE_BANDS}
+    band = first_label(bands, otherwise=f"over_{_AGE_BANDS[-1]}_days")
+    return (
+        order_balances(headers, payments)
+        .where(F.col("balance") > 0)
+        .withColumn("age_band", band)
+        .groupBy("status", "age_band")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("payment_state") == "unpaid").alias("unpaid_count"),
+            total("balance").alias("amount_owed"),
+        )
+    )
+
+
 def method_mix(payments: DataFrame) -> DataFrame:
     """Monthly takings, refunds and share of each payment method, however it was spelled."""
     amount = F.col("payment_amount")

@@ -33,13 +33,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one; it is removed when Spark exits."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        folder._fs.deleteOnExit(folder._path)
-        return folder
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():
@@ -68,3 +61,19 @@ class Location:
             stream.close()
         if target.exists() or not self._fs.rename(draft._path, target._path):
             raise FileExistsError(f"another writer has made {target.uri}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder: the only kind of path that this library ever removes.
+
+    If it is still there when Spark exits, it is removed then.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").uri)
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

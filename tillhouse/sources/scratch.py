@@ -1,10 +1,15 @@
 """Working space on shared storage, for results that must survive the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.location import Location
+from tillhouse.sources.location import Location, TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,9 +23,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. Keeps a stream from filling storage."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(purpose)
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
+    folder = TemporaryFolder(Location(spark, _shared_folder(spark)), purpose)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

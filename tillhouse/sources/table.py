@@ -45,6 +45,9 @@ class Part(NamedTuple):
     label: str | None = None
     partition: int | None = None
 
+    def is_newer_than(self, moment: datetime) -> bool:
+        return datetime.fromisoformat(self.written_at) > moment
+
 
 class _Version(NamedTuple):
     number: int
@@ -97,7 +100,10 @@ class Table:
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows written or rewritten after ``moment``. No older file is opened."""
-        return self._read(lambda part: datetime.fromisoformat(part.written_at) > moment)
+        return self._read(lambda part: part.is_newer_than(moment))
+
+    def changed_since(self, moment: datetime) -> bool:
+        return any(part.is_newer_than(moment) for part in self.parts)
 
     def partitions_of(self, rows: DataFrame) -> set[int | None]:
         """The partitions to which ``rows`` belong."""

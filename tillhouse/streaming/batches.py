@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.feeds import schema_of
 from tillhouse.sources.location import Location
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,9 +39,14 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with each batch of ``rows`` and a label that its replay would share."""
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, f"{name}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
+        rows.writeStream.foreachBatch(apply_batch)
         .outputMode(output_mode)
         .trigger(**trigger)
         .start(checkpointLocation=checkpoint_folder(warehouse, name).uri)

@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_tables
+from tests.settings import AT_SCALE, changed
 from tillhouse import Warehouse
 from tillhouse.session import build_session
 
@@ -21,6 +23,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            # The tests run many tiny plans, for which optimising compilation never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -30,22 +34,14 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting until the end of the test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as undo:
+        yield lambda name, value: undo.enter_context(changed(spark, {name: value}))
 
 
 @pytest.fixture
-def at_scale(configure) -> None:
-    """Plan as for huge tables: no table counts as small, and shuffles keep all their tasks."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def at_scale(spark) -> Iterator[None]:
+    with changed(spark, AT_SCALE):
+        yield
 
 
 @pytest.fixture

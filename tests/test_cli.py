@@ -20,6 +20,19 @@ def tillhouse(spark, warehouse, capsys):
     return run
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["verify"], "error: no such table"),
+        (["load", "--source", "nowhere"], "error: no such folder: nowhere"),
+        (["sql", "gold", "SELECT nope"], "error: [UNRESOLVED_COLUMN"),
+    ],
+)
+def test_a_usual_mistake_is_told_in_one_line(spark, warehouse, capsys, command, message):
+    assert main([*command, "--warehouse", warehouse.root.uri], spark) == 1
+    assert capsys.readouterr().err.splitlines()[-1].startswith(message)
+
+
 def test_load_then_look_around(tillhouse, tmp_path):
     assert "|Aggregate_Gold|SUCCESS|10|" in tillhouse(f"load --source {write_exports(tmp_path)}")
     assert "|60.00|65.00|5.00|MISMATCH|" in tillhouse("verify", exit_code=3)
@@ -34,7 +47,8 @@ def test_load_then_look_around(tillhouse, tmp_path):
 
 def test_deliveries_then_maintenance(tillhouse, tmp_path):
     dated = EXPORTS["orders"].replace("O5,C2,,", "O5,C2,2024-01-05,")
-    tillhouse(f"deliveries --source {write_exports(tmp_path, orders=dated)}")
+    landing = write_exports(tmp_path, orders=dated, payments="payment_amount\n5\n")
+    assert "|rejected|payments.csv|order_id|1|" in tillhouse(f"deliveries --source {landing}")
     assert "|MATCHED|" in tillhouse("verify")
     assert "fact_orders/_versions/0000000001.json" in tillhouse("compact curated fact_orders")
 

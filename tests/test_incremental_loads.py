@@ -8,12 +8,11 @@ import pytest
 from tests.comparison import rows_of
 from tests.exports import EXPORTS, write_exports
 from tillhouse.audit.trail import AuditTrail
-from tillhouse.layout import CUSTOMER_STATS, DAILY_SALES, EXTRACT, SALES_WIDE
+from tillhouse.layout import CUSTOMER_STATS, DAILY_SALES, EXTRACT, GOLD_AMOUNTS, SALES_WIDE
 from tillhouse.periods import LAST_HALF_YEAR, LAST_QUARTER
-from tillhouse.plans import jobs, marts
+from tillhouse.plans import gold, jobs, marts
 from tillhouse.plans.extract import extract_arrivals
 from tillhouse.plans.facts import load_facts, merge_order_corrections
-from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.intake import DELIVERED_FILES, REFUSED_LINES, extract_landing_folder
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
@@ -81,16 +80,31 @@ def test_gold_follows_corrected_and_reloaded_facts(warehouse, tmp_path):
                timestamp_ntz '2024-08-01' AS order_date, order_date AS arrived_at
     """)
     merge_order_corrections(warehouse, correction, Stamp())
-    refresh_gold(LoadRun(warehouse))
+    gold.refresh_gold(LoadRun(warehouse))
     assert_gold_equals_a_rebuild(warehouse)
 
     raw_orders = warehouse.raw["orders"]
     raw_orders.replace(raw_orders.read().where("order_id <> 'O4'"))
     load_facts(LoadRun(warehouse))
-    refresh_gold(LoadRun(warehouse))
+    gold.refresh_gold(LoadRun(warehouse))
     assert_gold_equals_a_rebuild(warehouse)
 
 
+def test_repeating_a_refresh_changes_no_figure(warehouse, tmp_path):
+    run_full_load(warehouse, write_exports(tmp_path))
+    star, stamp = marts.Star.from_warehouse(warehouse), Stamp()
+    again = star.orders.where("order_id = 'O1'")
+    orders, customers = gold.ids_in("order_id", again), gold.ids_in("customer_id", again)
+    for _ in range(2):
+        gold.refresh_daily_summary(warehouse, star.orders, again, stamp)
+        gold.refresh_customer_stats(warehouse, star.orders, star.customers, customers, stamp)
+        gold.refresh_sales_wide(warehouse, star, orders, stamp)
+
+    assert_gold_equals_a_rebuild(warehouse)
+    stamps = (rows_of(warehouse.gold[name].read(), "batch_id") for name in GOLD_AMOUNTS)
+    assert [batches[(stamp.batch_id,)] for batches in stamps] == [1, 4, 1]
+
+
 def test_a_killed_step_stays_started_and_keeps_its_watermark(warehouse):
     def killed():
         raise KeyboardInterrupt

@@ -1,30 +1,37 @@
 """Every job that has a plain SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.settings import AT_SCALE, changed
 from tillhouse.cli import JOBS
 from tillhouse.plain_sql import plain_sql
 
 PACKAGES = {name: job.__module__.removesuffix(".jobs") for name, job in JOBS.items()}
 STATED = [name for name in JOBS if (files(PACKAGES[name]) / "sql" / f"{name}.sql").is_file()]
+SETTINGS = {"retail_folder": {}, "awkward_folder": AT_SCALE}
 
 
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, folder), plain_sql(PACKAGES[name], name), folder)
+def compare(spark, job, folder):
+    assert_matches_sql(JOBS[job](spark, folder), plain_sql(PACKAGES[job], job), folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_retail_tables(spark, name, retail_folder):
-    check(spark, name, retail_folder)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The outcome for each selected job on one folder. They run side by side to save minutes."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+    jobs = [job for job in STATED if f"test_job[{request.param}-{job}]" in selected]
+    with changed(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, spark, job, folder) for job in jobs}
 
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_planned_as_huge_ones(spark, name, awkward_folder):
-    check(spark, name, awkward_folder)
+@pytest.mark.parametrize("job", STATED)
+def test_job(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize(

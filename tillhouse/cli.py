@@ -2,13 +2,16 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from decimal import Decimal, InvalidOperation
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.audit import jobs as audit_jobs
 from tillhouse.audit.trail import AuditTrail
@@ -24,7 +27,9 @@ from tillhouse.layout import (
     ZONES,
 )
 from tillhouse.models import jobs as model_jobs
+from tillhouse.operators.frames import MissingColumnsError
 from tillhouse.plans import jobs as load_jobs
+from tillhouse.plans.intake import DELIVERED_FILES
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
 from tillhouse.plans.run import LoadRun
 from tillhouse.quality import jobs as quality_jobs
@@ -33,6 +38,7 @@ from tillhouse.quality.inspection import inventory, preview, print_table
 from tillhouse.reports import jobs as report_jobs
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import read_source, source_feeds, table_path
+from tillhouse.sources.table import MissingTableError
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import alerts, loads, payments, summaries
 from tillhouse.streaming.batches import read_stream
@@ -65,7 +71,12 @@ def _update(warehouse: Warehouse, args: Namespace) -> None:
 
 def _deliveries(warehouse: Warehouse, args: Namespace) -> None:
     """Validate and load the files that are new in a landing folder."""
-    _report(run_delivery_load(warehouse, args.source))
+    run = run_delivery_load(warehouse, args.source)
+    _report(run)
+    if (ledger := warehouse.audit[DELIVERED_FILES]).exists():
+        files = ledger.read().where(F.col("batch_id") == run.batch_id)
+        verdicts = files.groupBy("verdict", "file_name", "missing_required").count()
+        print_table("new files", verdicts.orderBy(F.desc("verdict"), "file_name"))
 
 
 def _verify(warehouse: Warehouse, _: Namespace) -> int:
@@ -140,7 +151,7 @@ _STREAMS = {
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow source tables, each a folder that gains Parquet files, as a stream."""
+    """Follow source tables as a stream, taking each of their Parquet files once."""
     spark, (start, tables) = warehouse.spark, _STREAMS[args.name]
     streams = (read_stream(spark, table_path(args.source, table), table) for table in tables)
     options = {"every": args.every}
@@ -214,4 +225,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return args.action(Warehouse.open(spark or build_session(), args.warehouse), args) or 0
+    try:
+        return args.action(Warehouse.open(spark or build_session(), args.warehouse), args) or 0
+    except (AnalysisException, FileNotFoundError, MissingColumnsError, MissingTableError) as error:
+        print("error:", str(error).strip().splitlines()[0], file=sys.stderr)
+        return 1

@@ -68,28 +68,33 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, stamp: Stamp, write
     return write(warehouse.quarantine[REFUSED_LINES], refused.select(*columns))
 
 
-def store_as_text(run: LoadRun, step: StepRun, deliveries: Deliveries, write: Write) -> None:
-    """Put every record into raw as it was written, and every broken line into quarantine."""
+def store_as_text(
+    warehouse: Warehouse, step: StepRun, deliveries: Deliveries, write: Write
+) -> list[str]:
+    """Put every record into raw as it was written, and every broken line into quarantine.
+
+    Returns the source names under which nothing was delivered.
+    """
     deliveries = deliveries.named(*SOURCE_FILES)
     columns, lines = deliveries.columns_by_name(), deliveries.checked_lines()
 
     def extract(source: Source) -> int:
-        if source.file_name not in columns:
-            run.skip(source.file_name)
-            return 0
         rows = _text_records(lines, source, columns[source.file_name])
-        return write(run.warehouse.raw[source.name], step.stamp.raw(rows, source.file_name))
+        return write(warehouse.raw[source.name], step.stamp.raw(rows, source.file_name))
 
     step.store(
-        (partial(extract, source) for source in SOURCES),
-        uncounted=[partial(quarantine_lines, run.warehouse, lines, step.stamp, write)],
+        (partial(extract, source) for source in SOURCES if source.file_name in columns),
+        uncounted=[partial(quarantine_lines, warehouse, lines, step.stamp, write)],
     )
+    return [name for name in SOURCE_FILES if name not in columns]
 
 
 def extract_landing_folder(run: LoadRun, folder: str) -> None:
     """Replace each raw table by all records delivered under its name, with all their columns."""
     with run.step(EXTRACT) as step:
-        store_as_text(run, step, Deliveries.from_folder(run.warehouse.spark, folder), Table.replace)
+        deliveries = Deliveries.from_folder(run.warehouse.spark, folder)
+        for missing in store_as_text(run.warehouse, step, deliveries, Table.replace):
+            run.skip(missing)
 
 
 def _untaken_file_ids(warehouse: Warehouse, folder: str) -> list[int]:

@@ -20,7 +20,9 @@ _UNPARSED = "_unparsed_line"
 def _header(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     """The header's names as written, and the columns that they stand for."""
     written = header_names(F.col("value"))
-    header = spark.read.text(path).select(written, F.transform(written, column_name)).first()
+    from_the_top = (F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")
+    lines = spark.read.text(path).where(from_the_top)
+    header = lines.select(written, F.transform(written, column_name)).first()
     if header is None or not header[0]:
         raise ValueError(f"no readable header in {path}")
     return header[0], header[1]

@@ -23,9 +23,9 @@ def start_file_ingestion(
     """Append each file that appears in a landing folder to raw, once. Each batch is logged."""
 
     def ingest(text: DataFrame, label: str) -> None:
-        run = LoadRun(warehouse)
-        with run.step(EXTRACT) as step:
-            store_as_text(run, step, Deliveries.from_text(text), partial(append_raw, label=label))
+        with LoadRun(warehouse).step(EXTRACT) as step:
+            append = partial(append_raw, label=label)
+            store_as_text(warehouse, step, Deliveries.from_text(text), append)
 
     text = landed_text(warehouse.spark.readStream, landing_folder)
     return start_stream(warehouse, "file_ingestion", text, ingest, every)

@@ -34,7 +34,10 @@ def test_a_usual_mistake_is_told_in_one_line(spark, warehouse, capsys, command,
 
 
 def test_load_then_look_around(tillhouse, tmp_path):
-    assert "|Aggregate_Gold|SUCCESS|10|" in tillhouse(f"load --source {write_exports(tmp_path)}")
+    load = f"load --source {write_exports(tmp_path)} --standard-names"
+    assert "|Aggregate_Gold|SUCCESS|10|" in tillhouse(load)
+    assert "|C2|Bo|Kim|" in tillhouse("show curated dim_customers")
+    assert "|1|2024-01-01|50.00|2|2|" in tillhouse("report top_sales_days")
     assert "|60.00|65.00|5.00|MISMATCH|" in tillhouse("verify", exit_code=3)
     assert "|gold|reporting_sales_wide|ok|5|19|3|" in tillhouse("inspect")
     assert "|P2|Cable|" in tillhouse("show curated dim_products")

@@ -19,6 +19,7 @@ from tillhouse.quality.totals import control_totals
 from tillhouse.quality.verification import row_count_reconciliation, verify
 from tillhouse.reports.products import category_performance
 from tillhouse.reports.sales import cube
+from tillhouse.reports.stored import STORED_REPORTS
 from tillhouse.sources.table import MissingTableError
 
 
@@ -108,6 +109,12 @@ def test_reports_run_on_the_stored_star(run):
     assert tuple(cube(star).where("rollup_level = 7").first()) == (7, None, None, None, 50, 2, 2)
 
 
+@pytest.mark.parametrize("name", STORED_REPORTS)
+def test_each_stored_report_runs_on_a_warehouse_loaded_from_exports(run, name):
+    nothing_to_report = name in ("products_bought_together", "error_signatures")
+    assert bool(STORED_REPORTS[name](run.warehouse).collect()) != nothing_to_report
+
+
 def test_a_second_run_completes_a_load_that_lacked_a_file(run, warehouse, tmp_path, caplog):
     with pytest.raises(MissingTableError):
         run_full_load(warehouse, write_exports(tmp_path, payments=None))
@@ -123,6 +130,14 @@ def test_a_second_run_completes_a_load_that_lacked_a_file(run, warehouse, tmp_pa
     assert rows_of(control_totals(warehouse, *zones)) == clean
 
 
+def test_totals_may_exceed_the_largest_single_amount(warehouse, tmp_path):
+    largest = Decimal("9999999999999999.99")
+    orders = "order_id,customer_id,order_date,total_amount\n" + f"O1,C1,2024-01-01,{largest}\n" * 2
+    run_full_load(warehouse, write_exports(tmp_path, orders=orders))
+    totals = rows_of(control_totals(warehouse, "gold"), "table_name", "amount")
+    assert (DAILY_SALES, largest * 2) in totals
+
+
 def test_a_missing_file_can_be_made_to_stop_the_load_at_once(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="payments.csv"):
         run_full_load(warehouse, write_exports(tmp_path, payments=None), require_all=True)

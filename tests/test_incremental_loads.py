@@ -13,7 +13,12 @@ from tillhouse.periods import LAST_HALF_YEAR, LAST_QUARTER
 from tillhouse.plans import gold, jobs, marts
 from tillhouse.plans.extract import extract_arrivals
 from tillhouse.plans.facts import load_facts, merge_order_corrections
-from tillhouse.plans.intake import DELIVERED_FILES, REFUSED_LINES, extract_landing_folder
+from tillhouse.plans.intake import (
+    DELIVERED_FILES,
+    REFUSED_LINES,
+    extract_landing_folder,
+    extract_new_deliveries,
+)
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
 from tillhouse.plans.run import LoadRun
@@ -174,6 +179,13 @@ def test_a_stopped_delivery_load_takes_its_files_again_once(warehouse, tmp_path,
     assert [rows.count() for rows in marts.Star.from_warehouse(warehouse)] == [3, 0, 5, 5, 3]
 
 
+def test_deliveries_do_not_move_the_watermark_of_the_source_tables(warehouse, tmp_path):
+    run = LoadRun(warehouse)
+    run.audit.set_watermark(EXTRACT, LAST_QUARTER)
+    extract_new_deliveries(run, write_exports(tmp_path))
+    assert run.audit.watermark(EXTRACT) == LAST_QUARTER
+
+
 def test_extracting_a_landing_folder_replaces_rows_and_columns(warehouse, tmp_path):
     extract_landing_folder(LoadRun(warehouse), write_exports(tmp_path))
     files = NO_FILES | {"payments": "order_id,batch_id,a.b\nO1,mine,NA\nO2,1,2,3\n"}

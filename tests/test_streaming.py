@@ -187,6 +187,7 @@ def test_orders_meet_the_payments_of_their_week(spark, warehouse, tables, orders
     orders[:40] = [row | {"order_id": "often paid"} for row in orders[:40]]
     paid = paid + [row | {"order_id": "often paid"} for row in paid[:60]]
     paid[:9] = [row | {"order_id": "often sent"} for row in paid[:9]]
+    orders[-1] = orders[-1] | {"arrived_at": datetime(1969, 12, 31)}
     streams = {"src_orders": orders, "src_payments": paid}
     history = [spark.createDataFrame(rows, schema_of(name)) for name, rows in streams.items()]
 

@@ -1,6 +1,7 @@
 """Stored tables, zones and scratch space."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.times import utc_now
+from tillhouse.layout import STEPS
 from tillhouse.quality.inspection import inventory
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -93,6 +96,26 @@ def test_compaction_keeps_all_rows_and_the_label_that_may_be_retried(spark, by_t
     assert ids(by_tens.read()) == [0, 1, 2, 3, 10, 11, 12, 13]
 
 
+def test_many_small_appends_are_merged_but_a_large_one_is_not_rewritten(spark, table):
+    table.append(spark.range(-1_000_000, 0))
+    large = table.parts[0]
+    for number in range(35):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert table.parts[0] == large and len(table.parts) < 10
+    assert ids(table.read().where("id >= 0")) == list(range(35))
+
+
+def test_watermarks_can_still_be_overwritten_after_compaction(warehouse):
+    audit = AuditTrail(warehouse)
+    audit.prepare()
+    for step in STEPS:
+        audit.set_watermark(step, datetime(2024, 1, 1))
+    warehouse.audit["pipeline_watermark"].compact()
+    audit.set_watermark(STEPS[0], datetime(2023, 1, 1))
+    assert audit.watermarks().count() == len(STEPS)
+    assert audit.watermark(STEPS[0]) == datetime(2023, 1, 1)
+
+
 def test_superseded_paths_are_exactly_the_files_out_of_use(spark, by_tens):
     by_tens.replace(spark.range(0, 30, 5))
     by_tens.replace_partitions({1}, spark.range(11, 12))

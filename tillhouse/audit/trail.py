@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import count_or_zero
 from tillhouse.functions.times import time_literal
-from tillhouse.layout import STARTED, STEPS, SUCCESS, Step
+from tillhouse.layout import INTAKE, STARTED, STEPS, SUCCESS, Step
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.operators.frames import listed, no_rows, stack
 from tillhouse.sources.feeds import schema_of
@@ -19,7 +19,6 @@ BEGINNING = datetime(1900, 1, 1)
 
 _STEP_NAMES = [step.name for step in STEPS]
 _WATERMARK_COLUMNS = ("process_name", "last_processed_timestamp", "last_batch_id")
-_RUNS_BETWEEN_COMPACTIONS = 30
 
 
 def with_calls_applied(log: DataFrame, calls: DataFrame) -> DataFrame:
@@ -75,8 +74,7 @@ class AuditTrail:
         """Create both tables if they are absent, and keep the log in few files."""
         self._log.create(schema_of("execution_log"))
         self._watermarks.create(_watermark_schema())
-        if len(self._log.parts) > _RUNS_BETWEEN_COMPACTIONS:
-            self._log.compact()
+        self._log.merge_small_writes()
 
     def log(self) -> DataFrame:
         if not self._log.exists():
@@ -120,13 +118,13 @@ class AuditTrail:
     ) -> None:
         """Overwrite a step's watermark. Moving it back makes the step load those rows again."""
         record = dict(zip(_WATERMARK_COLUMNS, (step.name, moment, batch_id)))
-        self._watermarks.put_records([record], label=step.name)
+        self._watermarks.put_records([record], step.name, pinned=True)
 
     def import_watermarks(self, writes: DataFrame) -> None:
         """Replace all watermarks by the outcome of a history of writes."""
-        is_step = F.col("process_name").isin(_STEP_NAMES)
+        is_step = F.col("process_name").isin(*_STEP_NAMES, INTAKE.name)
         current = current_watermarks(writes)
         self._watermarks.replace(current.where(~is_step))
-        # Each of the four steps has a file of its own, which its next success replaces.
+        # Each of these few steps has a file of its own, which its next success replaces.
         for saved in current.where(is_step).collect():
-            self._watermarks.put_records([saved.asDict()], label=saved.process_name)
+            self._watermarks.put_records([saved.asDict()], saved.process_name, pinned=True)

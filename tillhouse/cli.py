@@ -36,6 +36,7 @@ from tillhouse.quality import jobs as quality_jobs
 from tillhouse.quality import verification
 from tillhouse.quality.inspection import inventory, preview, print_table
 from tillhouse.reports import jobs as report_jobs
+from tillhouse.reports.stored import STORED_REPORTS
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import read_source, source_feeds, table_path
 from tillhouse.sources.table import MissingTableError
@@ -53,26 +54,34 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _STEPS = {step.name: step for step in STEPS}
 
 
-def _report(run: LoadRun) -> None:
+def _print_steps(run: LoadRun) -> None:
     steps = run.log().orderBy("start_time").select("process_name", "status", "rows_processed")
     print_table(f"batch {run.batch_id}", steps)
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the warehouse's tables from the five CSV exports in a folder."""
-    options = {name: getattr(args, name) for name in ("coerce", "require_all", "time_format")}
-    _report(run_full_load(warehouse, args.source, **options))
+    run = run_full_load(
+        warehouse,
+        args.source,
+        coerce=args.coerce,
+        require_all=args.require_all,
+        standard_names=args.standard_names,
+        time_format=args.time_format,
+    )
+    _print_steps(run)
 
 
 def _update(warehouse: Warehouse, args: Namespace) -> None:
     """Load what has arrived in a folder of source tables since the last run."""
-    _report(run_incremental_load(warehouse, source_feeds(warehouse.spark, args.source), args.until))
+    feeds = source_feeds(warehouse.spark, args.source)
+    _print_steps(run_incremental_load(warehouse, feeds, args.until))
 
 
 def _deliveries(warehouse: Warehouse, args: Namespace) -> None:
     """Validate and load the files that are new in a landing folder."""
     run = run_delivery_load(warehouse, args.source)
-    _report(run)
+    _print_steps(run)
     if (ledger := warehouse.audit[DELIVERED_FILES]).exists():
         files = ledger.read().where(F.col("batch_id") == run.batch_id)
         verdicts = files.groupBy("verdict", "file_name", "missing_required").count()
@@ -123,6 +132,11 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     print(*table.superseded_paths(), sep="\n")
 
 
+def _report(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a report over the stored warehouse."""
+    _deliver(STORED_REPORTS[args.report](warehouse), args)
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report, check or backfill over a folder of source tables."""
     job = JOBS[args.job]
@@ -180,10 +194,12 @@ _ARGUMENTS = {
     "step": {"choices": _STEPS},
     "time": {"type": datetime.fromisoformat, "help": "an ISO date or time"},
     "job": {"choices": JOBS, "metavar": "job", "help": "one of: %(choices)s"},
+    "report": {"choices": STORED_REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "name": {"choices": _STREAMS},
     "--source": {"required": True, "help": "the folder to read"},
     "--coerce": {"action": "store_true", "help": "make unreadable numbers null instead of failing"},
     "--require-all": {"action": "store_true", "help": "fail instead of skipping a missing file"},
+    "--standard-names": {"action": "store_true", "help": "tidy the customers' names"},
     "--time-format": {"help": "the Spark pattern of order dates that are not ISO"},
     "--until": {"type": datetime.fromisoformat, "help": "the last arrival to take (default: now)"},
     "--param": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -193,12 +209,13 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "load": (_load, "--source", "--coerce", "--require-all", "--time-format"),
+    "load": (_load, "--source", "--coerce", "--require-all", "--standard-names", "--time-format"),
     "update": (_update, "--source", "--until"),
     "deliveries": (_deliveries, "--source"),
     "stream": (_stream, "name", "--source", "--every"),
     "watch": (_watch, "--source", "--every"),
     "run": (_run, "job", "--source", "--rows", "--output"),
+    "report": (_report, "report", "--rows", "--output"),
     "verify": (_verify,),
     "inspect": (_inspect,),
     "show": (_show, "zone", "table", "--rows"),

@@ -1,7 +1,6 @@
 """Helpers for naming and combining columns."""
 
 from collections.abc import Mapping
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,15 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-@lru_cache(maxsize=1024)
-def _named(name: str) -> Column:
-    """Cached because a load names the same few columns hundreds of times, each a call to Java."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of exactly that name, even if it holds dots or backticks."""
-    return _named(value) if isinstance(value, str) else value
+    """The column itself, or the column of exactly that name."""
+    return F.col(quoted(value)) if isinstance(value, str) else value
 
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -5,8 +5,6 @@ need neither, so their lines are checked and split with regular expressions. The
 possessive, which keeps matching linear and free of recursion on fields of any length.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,14 +53,11 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-@cache
-def _marker_literals() -> list[Column]:
-    return [F.lit(marker) for marker in MISSING_MARKERS]
-
-
 def missing_to_null(text: Column) -> Column:
     """Null for a missing marker; any other text as written."""
-    return F.when(~text.isin(_marker_literals()), text)
+    # One literal, which Spark splits once, is far cheaper to plan than one for each marker.
+    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
+    return F.when(~F.array_contains(markers, text), text)
 
 
 def header_names(header_line: Column) -> Column:

@@ -46,11 +46,6 @@ def unix_seconds(time: ColumnOrName) -> Column:
     return seconds_between(time_literal(_EPOCH), time)
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A zoneless time read as UTC, for event-time watermarks, which need an instant."""
-    return F.timestamp_seconds(unix_seconds(time))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
     """An instant as its zoneless time in UTC."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))

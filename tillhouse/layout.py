@@ -123,6 +123,8 @@ SOURCE_FILES = tuple(source.file_name for source in SOURCES)
 # The sources in which an id should come only once. Lines and payments merely point at an order.
 KEYED = (CUSTOMERS, PRODUCTS, ORDERS)
 
+NAME_COLUMNS = ("first_name", "last_name")
+
 # Header names that senders are known to use, and the column each one stands for.
 HEADER_RENAMES = {"client_id": "customer_id"}
 
@@ -140,4 +142,7 @@ LOAD_FACTS = Step("Load_Facts", "Curated")
 AGGREGATE_GOLD = Step("Aggregate_Gold", "Gold")
 STEPS = (EXTRACT, LOAD_DIMENSIONS, LOAD_FACTS, AGGREGATE_GOLD)
 
+# New deliveries are logged as an extraction, but must not move the watermark of the source tables.
+INTAKE = Step("Extract_Deliveries_to_Raw", "Raw")
+
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"

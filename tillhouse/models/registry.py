@@ -18,7 +18,7 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     model.save((warehouse.root / folder).uri)
     table = warehouse.audit[CURRENT_MODELS]
     table.create(as_schema({"name": TEXT, "folder": TEXT, "trained_at": TIME}))
-    table.put_records([{"name": name, "folder": folder, "trained_at": stamp.at}], label=name)
+    table.put_records([{"name": name, "folder": folder, "trained_at": stamp.at}], name, pinned=True)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

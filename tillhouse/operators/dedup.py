@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, quoted
 
 
 def _one_per_key(
@@ -14,9 +14,9 @@ def _one_per_key(
     order_by: Sequence[str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    others = F.struct(*(as_column(name) for name in rows.columns if name not in keys))
+    others = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
     chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order_by)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*map(as_column, rows.columns))
+    return chosen.select(*keys, "_row.*").select(*map(quoted, rows.columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import as_column
+from tillhouse.functions.columns import as_column, quoted
 from tillhouse.functions.parsing import or_fail, read_as
 from tillhouse.layout import TEXT
 
@@ -53,7 +53,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def select_existing(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
     """The wanted columns in the order given, leaving out those that ``rows`` lacks."""
     present = set(rows.columns)
-    return rows.select(*(as_column(name) for name in wanted if name in present))
+    return rows.select(*(quoted(name) for name in wanted if name in present))
 
 
 def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
@@ -73,9 +73,10 @@ def with_types(
     """
     converted = {}
     for name, found in rows.dtypes:
-        wanted, column = types.get(name, found), as_column(name)
+        wanted = types.get(name, found)
         if wanted == found:
             continue
+        column = as_column(name)
         if found == TEXT:
             value = read_as(column, wanted, time_format)
             converted[name] = or_fail(value, column, name) if strict else value

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import as_column, first_label
+from tillhouse.functions.columns import first_label, quoted
 from tillhouse.operators.dedup import distinct_ids, first_per_key
 from tillhouse.operators.frames import stack
 
@@ -22,7 +22,7 @@ def unseen_rows(
     """The first incoming row of each non-null key that is not stored yet."""
     seen = distinct_ids(stored, key).join(distinct_ids(incoming, key), key, "left_semi")
     first = first_per_key(incoming.where(F.col(key).isNotNull()), [key], order_by)
-    return first.join(seen, key, "left_anti").select(*map(as_column, incoming.columns))
+    return first.join(seen, key, "left_anti").select(*map(quoted, incoming.columns))
 
 
 def _fields(row: Column, names: Sequence[str]) -> Column:
@@ -53,7 +53,7 @@ def upsert(
         ]
     )
     names = [name for name in contenders.columns if name not in (key, "_stored")]
-    row, age = F.struct(*map(as_column, names)), F.struct(*version)
+    row, age = F.struct(*map(quoted, names)), F.struct(*version)
     paired = contenders.groupBy(key).agg(
         F.max_by(row, F.when(F.col("_stored"), age)).alias("_old"),
         F.max_by(row, F.when(~F.col("_stored"), age)).alias("_new"),
@@ -68,5 +68,5 @@ def upsert(
         F.when(newer, new).otherwise(old).alias("_latest"),
         F.when(change.isNull(), old).otherwise(new.withField(CHANGE_TYPE, change)).alias("_kept"),
     )
-    merged = (F.col("_latest" if name in version else "_kept")[name].alias(name) for name in names)
+    merged = (f"{'_latest' if name in version else '_kept'}.{quoted(name)}" for name in names)
     return stack([stored.join(ids, key, "left_anti"), decided.select(key, *merged)])

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.layout import COUNT, DIMENSIONS, LOAD_DIMENSIONS, Source
+from tillhouse.functions.text import standard_name
+from tillhouse.layout import COUNT, CUSTOMERS, DIMENSIONS, LOAD_DIMENSIONS, NAME_COLUMNS, Source
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import require_columns, with_types
 from tillhouse.plans.curated import curated_table, merge_into, new_raw_rows, open_raw
@@ -28,11 +29,17 @@ def _store(warehouse: Warehouse, source: Source, export: DataFrame, stamp: Stamp
     return warehouse.curated[source.curated].replace(rows)
 
 
-def load_dimensions(run: LoadRun, raw: Feeds | None = None) -> None:
-    """Rebuild both dimensions from the raw zone, or from the feeds that stand in for it."""
+def load_dimensions(run: LoadRun, raw: Feeds | None = None, standard_names: bool = False) -> None:
+    """Rebuild both dimensions from the raw zone, or from the feeds that stand in for it.
+
+    No value is cleaned, unless ``standard_names`` asks for that of the customers' names.
+    """
     with run.step(LOAD_DIMENSIONS) as step:
-        exports = open_raw(run.warehouse, DIMENSIONS, raw).items()
-        step.store(partial(_store, run.warehouse, *export, step.stamp) for export in exports)
+        exports = open_raw(run.warehouse, DIMENSIONS, raw)
+        if standard_names:
+            names = {name: standard_name(name) for name in NAME_COLUMNS}
+            exports[CUSTOMERS] = exports[CUSTOMERS].withColumns(names)
+        step.store(partial(_store, run.warehouse, *each, step.stamp) for each in exports.items())
 
 
 def start_dimension(warehouse: Warehouse, source: Source, export: DataFrame, stamp: Stamp) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.deliveries.headers import header_verdicts
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.parsing import read_time
-from tillhouse.layout import EXTRACT, ORDERS, SOURCE_FILES, SOURCES, Source
+from tillhouse.layout import EXTRACT, INTAKE, ORDERS, SOURCE_FILES, SOURCES, Source
 from tillhouse.operators.frames import with_computed_once, with_types
 from tillhouse.plans.extract import append_raw, raw_types
 from tillhouse.plans.lineage import BOOKKEEPING, Stamp
@@ -115,7 +115,7 @@ def extract_new_deliveries(run: LoadRun, folder: str) -> None:
     ledger = warehouse.audit[DELIVERED_FILES]
     raw = {source: warehouse.raw[source.edits or source.name] for source in SOURCES}
 
-    with run.step(EXTRACT) as step:
+    with run.step(EXTRACT, watermark_of=INTAKE) as step:
         for table in (ledger, warehouse.quarantine[REFUSED_LINES], *raw.values()):
             table.discard(step.label)
         file_ids = _untaken_file_ids(warehouse, folder)

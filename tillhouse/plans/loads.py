@@ -18,17 +18,18 @@ def run_full_load(
     *,
     coerce: bool = False,
     require_all: bool = False,
+    standard_names: bool = False,
     time_format: str | None = None,
 ) -> LoadRun:
     """Replace all thirteen tables from the five CSV exports in ``source_folder``.
 
     A missing file leaves its raw table as it was, or fails the load with ``require_all``. With
-    ``coerce``, unreadable numbers become null instead of failing it. ``time_format`` is for order
-    dates that are not ISO.
+    ``coerce``, unreadable numbers become null instead of failing it. ``standard_names`` tidies the
+    spacing and case of customer names. ``time_format`` is for order dates that are not ISO.
     """
     run = LoadRun(warehouse)
     extract_exports(run, source_folder, coerce, require_all)
-    load_dimensions(run)
+    load_dimensions(run, standard_names=standard_names)
     load_facts(run, time_format=time_format)
     aggregate_to_gold(run)
     return run

@@ -45,7 +45,7 @@ class StepRun:
         A retry starts from the same watermark and so gets the same label. Its rows then replace
         whatever the stopped attempt stored, and tables without a key are never doubled.
         """
-        return f"after-{self.since.isoformat()}"
+        return f"{self._step.name} after {self.since.isoformat()}"
 
     def unprocessed(self, table: Table, stamped: str) -> DataFrame:
         """The rows whose time in ``stamped`` is after this step's last success."""
@@ -80,20 +80,21 @@ class LoadRun:
         self.skipped_files.append(file_name)
 
     @contextmanager
-    def step(self, step: Step) -> Iterator[StepRun]:
+    def step(self, step: Step, watermark_of: Step | None = None) -> Iterator[StepRun]:
         """Log a step's start and outcome, and move its watermark only if it succeeds.
 
         Spark is lazy, so the step's writes must happen inside the block. A failure is raised again
         after it is logged, and a killed step stays STARTED.
         """
-        progress = StepRun(self, step)
+        watermark_of = watermark_of or step
+        progress = StepRun(self, watermark_of)
         entry = {"execution_id": new_id(), "batch_id": self.batch_id, "process_name": step.name}
         self._entries.append(entry)
         self._record(entry, layer=step.layer, status=STARTED, start_time=progress.stamp.at)
         try:
             with scratch_scope():
                 yield progress
-            self.audit.set_watermark(step, progress.watermark, self.batch_id)
+            self.audit.set_watermark(watermark_of, progress.watermark, self.batch_id)
         except Exception as error:
             message = str(error).strip() or type(error).__name__
             self._record(

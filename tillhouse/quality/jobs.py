@@ -8,6 +8,7 @@ from tillhouse.layout import (
     CUSTOMERS,
     FACTS,
     KEYED,
+    NAME_COLUMNS,
     ORDER_LINES,
     ORDERS,
     PAYMENTS,
@@ -90,9 +91,8 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
     """Give each customer a standardised first and last name."""
-    names = ("first_name", "last_name")
-    customers = first_rows(read_source(spark, folder, CUSTOMERS), CUSTOMERS.key, *names)
-    return profiles.with_standard_names(customers, names)
+    customers = first_rows(read_source(spark, folder, CUSTOMERS), CUSTOMERS.key, *NAME_COLUMNS)
+    return profiles.with_standard_names(customers, NAME_COLUMNS)
 
 
 def validate_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.layout import GOLD_AMOUNTS, MONEY, MONEY_TOTAL, SOURCES
+from tillhouse.layout import GOLD_AMOUNTS, MONEY, MONEY_TOTAL, SOURCES, TEXT
 from tillhouse.operators.frames import stack, with_types
 from tillhouse.sources.warehouse import Warehouse, Zone
 
@@ -19,8 +19,10 @@ _AMOUNTS = {name: amount for tables in _TABLES.values() for name, amount in tabl
 def control_total(zone: Zone, name: str, *figures: Column) -> DataFrame:
     """One row: a table's size, its summed money column if it has one, and any further figures."""
     rows, money = zone[name].read(), _AMOUNTS[name]
+    if (money, TEXT) in rows.dtypes:
+        rows = with_types(rows, {money: MONEY})
     amount = total(money) if money in rows.columns else F.lit(None).cast(MONEY_TOTAL)
-    return with_types(rows, {money: MONEY}).agg(
+    return rows.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         amount.alias("amount"),

@@ -15,8 +15,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Join by hashing instead of sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Write the quarters of a table side by side instead of sorting by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A load runs many short plans: keep their generated code, and skip call-site tracing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

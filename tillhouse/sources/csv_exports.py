@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,43 +28,42 @@ def _header(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     return header[0], header[1]
 
 
-def _read_text_fields(
-    spark: SparkSession, path: str, written: list[str], split_above: int
-) -> DataFrame:
-    """Every record's fields as ``_c0``, ``_c1`` and so on, and its position.
+def _may_span_lines(spark: SparkSession, path: str, split_above: int) -> bool:
+    """Whether to let quoted values hold line breaks, for which Spark reads each file in one task.
 
-    Spark must read a file in one task if quoted values may span lines. That is no loss for a small
-    file; large ones are searched for such values, and split like any other file if they have none.
+    That is no loss while all files are small. Large ones are split unless a quote is left open.
     """
-    checkable = all(written) and len({name.lower() for name in written}) == len(written)
-    names = written if checkable else [f"_c{place}" for place in range(len(written))]
-    schema = StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]])
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > split_above).isEmpty():
+        return True
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
 
-    is_large = F.col("_metadata.file_size") > split_above
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    large_files_span = not spark.read.text(path).where(is_large & has_open_quote).isEmpty()
+def _read_fields(spark: SparkSession, path: str, written: list[str], multi_line: bool) -> DataFrame:
+    """Every record's fields as ``_c0``, ``_c1`` and so on, and its position.
+
+    Spark checks that all parts have the same header, provided that its names are distinct.
+    """
+    distinct = all(written) and len({name.lower() for name in written}) == len(written)
+    names = written if distinct else [f"_c{place}" for place in range(len(written))]
+    rows = spark.read.csv(
+        path,
+        StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]]),
+        header=True,
+        escape='"',
+        multiLine=multi_line,
+        enforceSchema=not distinct,
+        columnNameOfCorruptRecord=_UNPARSED,
+    )
 
     too_long = F.array_size(split_fields(F.btrim(_UNPARSED, F.lit("\r\n")))) > len(names)
     complaint = F.concat("_metadata.file_name", F.lit(": a line has too many fields: "), _UNPARSED)
     first, *others = map(as_column, names)
     fields = [F.when(too_long, F.raise_error(complaint)).otherwise(first), *others]
+    numbered = (field.alias(f"_c{place}") for place, field in enumerate(fields))
     line = F.monotonically_increasing_id().alias("line")
     position = F.struct("_metadata.file_name", "_metadata.file_block_start", line)
-
-    def read(which: Column, multi_line: bool) -> DataFrame:
-        rows = spark.read.csv(
-            path,
-            schema,
-            header=True,
-            escape='"',
-            multiLine=multi_line,
-            enforceSchema=not checkable,
-            columnNameOfCorruptRecord=_UNPARSED,
-        )
-        numbered = (field.alias(f"_c{place}") for place, field in enumerate(fields))
-        return rows.where(which).select(*numbered, position.alias(FILE_POSITION))
-
-    return read(~is_large, True).union(read(is_large, large_files_span))
+    return rows.select(*numbered, position.alias(FILE_POSITION))
 
 
 def read_csv(
@@ -82,7 +81,7 @@ def read_csv(
     """
     written, columns = _header(spark, path)
     places = {name: columns.index(name) for name in columns}
-    rows = _read_text_fields(spark, path, written, split_above).select(
+    rows = _read_fields(spark, path, written, _may_span_lines(spark, path, split_above)).select(
         *(missing_to_null(F.col(f"_c{place}")).alias(name) for name, place in places.items()),
         FILE_POSITION,
     )

@@ -31,6 +31,8 @@ from tillhouse.operators.frames import no_rows
 from tillhouse.sources.location import Location
 
 _PARTITION = "table_partition"
+_SMALL_WRITE_ROWS = 1_000_000
+_MOST_SMALL_WRITES = 30
 
 
 class MissingTableError(LookupError):
@@ -38,12 +40,17 @@ class MissingTableError(LookupError):
 
 
 class Part(NamedTuple):
-    """One folder of Parquet files that belongs to a table."""
+    """One folder of Parquet files that belongs to a table.
+
+    Compaction leaves a ``pinned`` part alone, so that it can always be replaced by its label.
+    """
 
     folder: str
     written_at: str
+    rows_in_write: int
     label: str | None = None
     partition: int | None = None
+    pinned: bool = False
 
     def is_newer_than(self, moment: datetime) -> bool:
         return datetime.fromisoformat(self.written_at) > moment
@@ -55,6 +62,10 @@ class _Version(NamedTuple):
     parts: list[Part]
 
 
+def _new_folder() -> str:
+    return f"rows-{uuid4().hex}"
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column never changes its type."""
     types = {field.name: field.dataType for field in stored}
@@ -130,6 +141,7 @@ class Table:
         A second append with the same ``label`` takes the place of the first. That is what makes
         retried loads and replayed stream batches harmless.
         """
+        self.merge_small_writes()
         return self._exchange(lambda part: label is not None and part.label == label, rows, label)
 
     def replace_partitions(self, partitions: Collection[int | None], rows: DataFrame) -> int:
@@ -143,7 +155,7 @@ class Table:
         if kept != base.parts:
             self._publish(base, base.schema, kept)
 
-    def put_records(self, records: Sequence[Mapping], label: str) -> None:
+    def put_records(self, records: Sequence[Mapping], label: str, pinned: bool = False) -> None:
         """Like :meth:`append`, for a few bookkeeping records of an existing table.
 
         No Spark job runs, so a failure can be logged even when no executor is left.
@@ -151,21 +163,20 @@ class Table:
         base = self._current()
         content = io.BytesIO()
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(base.schema)), content)
-        written = Part(f"rows-{uuid4().hex}", utc_now().isoformat(), label)
+        written = Part(_new_folder(), utc_now().isoformat(), len(records), label, pinned=pinned)
         (self.location / written.folder).add_file("records.parquet", content.getvalue())
         kept = [part for part in base.parts if part.label != label]
         self._publish(base, base.schema, [*kept, written])
 
     def compact(self) -> None:
-        """Rewrite the table into few files, but for the last label, which a retry may replace."""
-        parts = self.parts
-        last_label = next((part.label for part in reversed(parts) if part.label), None)
-        settled = {part for part in parts if not part.label or part.label != last_label}
-        if len(settled) > len({part.partition for part in settled}):
-            rows = self._read(settled.__contains__)
-            partition = self._partition_by() if self._partition_by else F.lit(0)
-            gathered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            self._exchange(settled.__contains__, gathered.drop(_PARTITION))
+        """Rewrite the table into few files."""
+        self._merge(self._settled_parts())
+
+    def merge_small_writes(self) -> None:
+        """Compact just the small writes, once streams or frequent loads have piled up many."""
+        small = {part for part in self._settled_parts() if part.rows_in_write < _SMALL_WRITE_ROWS}
+        if len({part.written_at for part in small}) > _MOST_SMALL_WRITES:
+            self._merge(small)
 
     def superseded_paths(self) -> list[str]:
         """What the current version does not use, for a retention policy to expire."""
@@ -178,6 +189,21 @@ class Table:
         names.update(f"_versions/{name}" for name in versions[:-1])
         return [(self.location / name).uri for name in sorted(names - in_use)]
 
+    def _settled_parts(self) -> set[Part]:
+        """All but the pinned ones and those of the last label, which a retry may yet replace."""
+        parts = [part for part in self.parts if not part.pinned]
+        last_label = next((part.label for part in reversed(parts) if part.label), None)
+        return {part for part in parts if not part.label or part.label != last_label}
+
+    def _merge(self, parts: set[Part]) -> None:
+        if len(parts) == len({part.partition for part in parts}):
+            return
+        rows = self._read(parts.__contains__)
+        if self._partition_by:
+            rows = rows.withColumn(_PARTITION, self._partition_by())
+        gathered = rows.hint("rebalance", *([_PARTITION] if self._partition_by else []))
+        self._exchange(parts.__contains__, gathered.drop(_PARTITION))
+
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
         if name is None:
@@ -213,18 +239,19 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str | None = None) -> tuple[int, list[Part]]:
         """Write a new folder. Returns its row count and the parts in it that have rows."""
-        folder = f"rows-{uuid4().hex}"
+        folder = _new_folder()
         if self._partition_by:
             rows = rows.withColumn(_PARTITION, self._partition_by())
         observed = Observation()
         rows.observe(observed, F.count("*").alias("rows")).write.parquet(
             (self.location / folder).uri, partitionBy=_PARTITION if self._partition_by else None
         )
-        count, now = observed.get["rows"], utc_now().isoformat()
+        count = observed.get["rows"]
+        whole = Part(folder, utc_now().isoformat(), count, label)
         if not self._partition_by:
-            return count, [Part(folder, now, label)] if count else []
+            return count, [whole] if count else []
         return count, [
-            Part(f"{folder}/{name}", now, label, int(name.removeprefix(f"{_PARTITION}=")))
+            whole._replace(folder=f"{folder}/{name}", partition=int(name.partition("=")[2]))
             for name in self._partition_folders(folder)
         ]
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.layout import EXTRACT, Source
+from tillhouse.layout import EXTRACT, INTAKE, Source
 from tillhouse.plans.dimensions import merge_edits
 from tillhouse.plans.extract import append_raw
 from tillhouse.plans.facts import ARRIVAL_ORDER, append_new_orders, quarantine_orders_without_id
@@ -23,7 +23,7 @@ def start_file_ingestion(
     """Append each file that appears in a landing folder to raw, once. Each batch is logged."""
 
     def ingest(text: DataFrame, label: str) -> None:
-        with LoadRun(warehouse).step(EXTRACT) as step:
+        with LoadRun(warehouse).step(EXTRACT, watermark_of=INTAKE) as step:
             append = partial(append_raw, label=label)
             store_as_text(warehouse, step, Deliveries.from_text(text), append)
 

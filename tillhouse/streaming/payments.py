@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import as_instant, seconds_between, time_literal, unix_seconds
+from tillhouse.functions.times import seconds_between, time_literal, unix_seconds
 from tillhouse.layout import COUNT, TIME
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import SALT, Salting
@@ -39,12 +39,17 @@ def advance_clock(warehouse: Warehouse, complete_until: datetime) -> None:
     tick.write.parquet(_clock_folder(warehouse).uri, mode="append")
 
 
+def _event_time() -> Column:
+    """The arrival as an instant, moved on by 1969 years: Spark drops any before 1970 as late."""
+    return F.timestamp_seconds(seconds_between(time_literal(datetime.min), "arrived_at") + 1)
+
+
 def _with_event_time(rows: DataFrame, ticks: DataFrame, lateness: timedelta) -> DataFrame:
     """A tick gets an id, or the join's own null filter would drop it before the watermark."""
     ticks = ticks.withColumns({"order_id": F.lit(""), "is_tick": F.lit(True)})
     return (
         stack([rows.withColumn("is_tick", F.lit(False)), ticks])
-        .withColumn("event_time", as_instant("arrived_at"))
+        .withColumn("event_time", _event_time())
         .withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
     )
 

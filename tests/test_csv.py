@@ -15,6 +15,7 @@ from tillhouse.functions.csv_fields import split_fields, unquoted
 from tillhouse.functions.parsing import read_count, read_money, read_time
 from tillhouse.layout import PAYMENTS
 from tillhouse.sources.csv_exports import FILE_POSITION, read_csv, write_csv
+from tillhouse.sources.feeds import schema_of
 from tillhouse.sources.landing import Deliveries
 
 
@@ -138,6 +139,32 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_a_header_is_matched_only_with_earlier_files_and_only_once(spark):
+    files = [
+        ("ref,payment_method", ["ORD1,Card"]),
+        ("order_id,payment_method", ["ORD1,Card", "ORD2,Cash"]),
+        ("how,ref,old_ref,note", ["Cash,ORD2,ORD7,NA", "Card,ORD3,ORD8", 'bro"ken']),
+    ]
+    deliveries = Deliveries(
+        spark.createDataFrame(
+            [(n, "payments.csv", datetime(2025, 1, 1), file[0]) for n, file in enumerate(files)],
+            schema_of("landing_files"),
+        ),
+        spark.createDataFrame(
+            [(at, n, line) for n, file in enumerate(files) for at, line in enumerate(file[1])],
+            schema_of("landing_lines"),
+        ),
+    )
+    found = column_proposals(deliveries)
+    assert set(rows_of(found, "file_id", "header_name", "verdict", "proposed_column")) == {
+        (0, "ref", "new_column", None),
+        (2, "how", "renamed", "payment_method"),
+        (2, "ref", "renamed", "order_id"),
+        (2, "old_ref", "new_column", None),
+        (2, "note", "no_values", None),
+    }
+
+
 def test_renamed_columns_are_recognised_and_new_ones_left_alone(spark, retail_folder):
     proposals = match_drifted_columns(spark, retail_folder)
     assert set(rows_of(proposals, "header_name", "proposed_column")) == {

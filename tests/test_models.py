@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from tests.comparison import duckdb_over, rows_of
+from tests.comparison import assert_matches_sql, duckdb_over, rows_of
 from tillhouse.models import jobs
-from tillhouse.models.clusters import assign_clusters
+from tillhouse.models.clusters import assign_clusters, buying_habits
 from tillhouse.models.forecast import revenue_forecast
 from tillhouse.models.outlook import customer_snapshot
 from tillhouse.models.recommendations import offers
@@ -45,6 +45,16 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
+def test_what_the_models_learn_from_is_exact(spark, awkward_folder):
+    orders = read_table(spark, awkward_folder, "src_orders")
+    inputs = {
+        "buying_habits": buying_habits(orders),
+        "customer_snapshot": customer_snapshot(orders, LAST_HALF_YEAR),
+    }
+    for name, rows in inputs.items():
+        assert_matches_sql(rows, plain_sql("tillhouse.models", name), awkward_folder)
+
+
 def test_churn_is_predicted_better_than_by_idle_days_alone(spark, warehouse, retail_folder):
     found = jobs.churn_prediction(spark, retail_folder, warehouse.root.uri).toPandas()
     chance, churned = found.churn_probability, found.churned

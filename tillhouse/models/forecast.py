@@ -75,6 +75,7 @@ def revenue_forecast(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
     # Each category has one row per day of the span, which bounds the window.
     plain_day = F.when(is_past, ratio(or_zero("revenue"), "busyness"))
     level = F.median(plain_day).over(Window.partitionBy("category"))
+    expected = F.greatest(level * F.col("busyness"), F.lit(0.0))
     return (
         _with_pattern(calendar, history, cutoff)
         .join(daily, ["category", "date"], "left")
@@ -82,7 +83,7 @@ def revenue_forecast(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
             "category",
             "date",
             or_zero("revenue").alias("actual_revenue"),
-            F.greatest(level * F.col("busyness"), F.lit(0.0)).alias("forecast_revenue"),
+            F.bround(expected, 2).alias("forecast_revenue"),
         )
         .where(~is_past)
     )

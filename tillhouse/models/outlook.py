@@ -39,7 +39,10 @@ _SPEND_SIGNALS = """
            1 / (1 + order_rows) AS weight
     FROM __THIS__
 """
-_NEVER_NEGATIVE = "SELECT *, greatest(fitted_spend, 0) AS predicted_spend FROM __THIS__"
+
+# The last digits of a fit depend on the order in which tasks finish, so they are not passed on.
+_AS_PROBABILITY = "SELECT *, bround(fitted_churn, 6) AS churn_probability FROM __THIS__"
+_AS_MONEY = "SELECT *, bround(greatest(fitted_spend, 0), 2) AS predicted_spend FROM __THIS__"
 
 
 def customer_snapshot(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -87,8 +90,9 @@ def _churn_stages() -> list:
         SQLTransformer(statement=_SIGNALS),
         VectorAssembler(inputCols=signals, outputCol="features"),
         GeneralizedLinearRegression(
-            family="binomial", predictionCol="churn_probability", regParam=0.001, tol=0.001
+            family="binomial", predictionCol="fitted_churn", regParam=0.001, tol=0.001
         ),
+        SQLTransformer(statement=_AS_PROBABILITY),
     ]
 
 
@@ -114,6 +118,6 @@ def train_spend(orders: DataFrame, cutoff: datetime) -> PipelineModel:
             fitIntercept=False,
             regParam=0.001,
         ),
-        SQLTransformer(statement=_NEVER_NEGATIVE),
+        SQLTransformer(statement=_AS_MONEY),
     ]
     return Pipeline(stages=_churn_stages() + spend_stages).fit(_examples(orders, cutoff))

@@ -17,6 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import TILE_SIZE, TILES, tile_count, tiled_join
 from tillhouse.sources.scratch import materialize
 
+# The bits of one bigint. Large baskets beyond these are expanded like any other, but in tiles.
 _MOST_GIANTS = 63
 
 
@@ -117,6 +118,7 @@ def _partners_in_giants(baskets: _Baskets, support: int, k: int) -> DataFrame:
         .where(F.getbit("giants", "place") == 1)
     )
     tiles = classes.groupBy("place").agg(tile_count(F.count("*")))
+    # One row for each giant basket.
     classes = classes.join(F.broadcast(tiles), "place")
     others = classes.withColumnRenamed("giants", "other_giants")
     shared = F.col("giants").bitwiseAND(F.col("other_giants"))

@@ -92,7 +92,13 @@ def test_verification_reports_the_undated_order_as_a_mismatch(run):
     shown = {}
     outcome = verify(run.warehouse, show=lambda title, rows: shown.update({title: rows.count()}))
     assert tuple(outcome.first()) == (60, 65, 5, "MISMATCH", "Aggregate_Gold", "SUCCESS", 4)
-    assert list(shown.values()) == [3, 5, 2, 4, 4]
+    assert shown == {
+        "gold.sales_summary_daily": 3,
+        "gold.reporting_sales_wide": 5,
+        "gold.reporting_customer_stats": 2,
+        "latest steps": 4,
+        "watermarks": 4,
+    }
 
 
 def test_only_deduplication_removed_rows(run):

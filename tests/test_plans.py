@@ -60,3 +60,9 @@ def test_a_delivered_line_is_split_only_once(plan_of):
 )
 def test_large_tables_are_joined_by_key_inside_the_jvm(plan_of, name):
     assert not re.search("Broadcast|Cartesian|Python|Pandas", plan_of(JOBS[name]))
+
+
+def test_facts_are_not_broadcast_however_small_they_seem(plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan_of(JOBS["sales_wide_chosen_columns"]), re.M)
+    assert sorted(joins) == ["BroadcastHashJoin"] * 2 + ["SortMergeJoin"] * 2

@@ -18,6 +18,7 @@ SALT = "_salt"
 
 _MOST_HOT_KEYS = 500
 _SKETCH_SIZE = 20_000
+_FEW_ROWS = 1_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -26,11 +27,6 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to several tasks, before joins that multiply it without a shuffle."""
-    return rows.hint("rebalance") if is_small(rows) else rows
-
-
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -38,17 +34,15 @@ def _task_count(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Estimated row counts, by key hash, of the keys that would fill half a task or more.
 
-    One pass over the key columns fills a fixed-size sketch. A small table has no hot keys. The
-    answer only guides a plan: a key that is not listed is joined in full all the same.
+    One pass over the key columns fills a fixed-size sketch. The answer only guides a plan: a key
+    that is not listed is joined in full all the same.
     """
-    if is_small(rows):
-        return {}
     commonest = F.call_function(
         "approx_top_k", F.xxhash64(*keys), F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE)
     )
     counts, row_count = rows.agg(commonest, F.count("*")).first()
-    half_a_task = max(row_count / _task_count(rows) / 2, 1)
-    return {key: count for key, count in counts if count > half_a_task}
+    harmless = max(row_count / _task_count(rows) / 2, _FEW_ROWS if is_small(rows) else 1)
+    return {key: count for key, count in counts if count > harmless}
 
 
 class Salting(NamedTuple):
@@ -120,11 +114,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
 
-    Spark broadcasts the table if it is small. Otherwise the hot keys of ``rows`` are split.
+    Spark broadcasts either side if it is small. Otherwise the hot keys of ``rows`` are split.
     They are looked for in ``profile`` if given: a cheaper frame with about the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = {} if is_small(table) else hot_keys(rows if profile is None else profile, keys)
+    profile = rows if profile is None else profile
+    hot = {} if is_small(table) or is_small(profile) else hot_keys(profile, keys)
     salting = Salting(keys, _task_count(rows), split_left=list(hot))
     return salting.join(rows, _keyed_like(table, rows, keys), how)
 
@@ -138,10 +133,11 @@ def join_many(
 ) -> DataFrame:
     """An inner or left join in which a key may be hot on either side.
 
+    Neither side is broadcast: each may be a join itself, whose size Spark can underestimate by far.
     ``profiles`` are cheaper stand-ins for the two sides. A left join always profiles its true right
     side: a key that is hot there is sure to match, so its copies that find no partner are dropped.
     """
-    right = _keyed_like(right, left, [on])
+    right = _keyed_like(right, left, [on]).hint("merge")
     left_profile, right_profile = profiles or (left, right)
     salting = Salting.for_join(left_profile, right if how == "left" else right_profile, [on])
     if how != "left" or not salting.split_right:

@@ -10,7 +10,7 @@ from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.money import CENT, or_zero, total, within_tolerance
 from tillhouse.functions.times import day_of
-from tillhouse.layout import DAILY_SALES, DIMENSIONS, EXTRACT, GOLD_AMOUNTS, ORDERS, SOURCES, Source
+from tillhouse.layout import DAILY_SALES, DIMENSIONS, EXTRACT, ORDERS, SOURCES, Source
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ordered import running_count, with_running
 from tillhouse.plans.curated import open_raw
@@ -67,9 +67,8 @@ def differing_days(daily: DataFrame, orders: DataFrame) -> DataFrame:
 
 def verify(warehouse: Warehouse, show: Show = print_table) -> DataFrame:
     """Show a few rows of gold and of the audit tables, and return the verdict as one row."""
-    for name in GOLD_AMOUNTS:
-        if warehouse.gold[name].exists():
-            show(f"gold.{name}", preview(warehouse.gold[name], 5))
+    for name in warehouse.gold.table_names():
+        show(f"gold.{name}", preview(warehouse.gold[name], 5))
     audit = AuditTrail(warehouse)
     show("latest steps", latest_entries(audit.log()))
     show("watermarks", audit.watermarks())

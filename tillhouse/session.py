@@ -15,7 +15,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Join by hashing instead of sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A load runs many short plans: keep their generated code, and skip call-site tracing.
+    # These rows compress well, so even a small shuffle is work enough for all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load runs many short plans: keep their generated code, and spend little on describing them.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

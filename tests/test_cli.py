@@ -62,6 +62,20 @@ def test_a_job_stores_its_table_and_writes_its_result(spark, tillhouse, awkward_
     assert f"|{days}|" in tillhouse("sql gold 'SELECT count(*) FROM sales_summary_daily'")
 
 
+def test_a_job_takes_another_cutoff(tillhouse, awkward_folder):
+    command = f"run reconcile_daily_sales --source {awkward_folder} --rows 999"
+    assert "not_in_gold" in tillhouse(command)
+    assert "not_in_gold" not in tillhouse(f"{command} --cutoff 2030-01-01")
+
+
+def test_a_backlog_can_be_streamed_in_small_batches(tillhouse, warehouse, tmp_path):
+    for order_id in ("O1", "O2"):
+        path = tmp_path / "src_orders.parquet" / f"{order_id}.parquet"
+        write_rows(path, "src_orders", [{"order_id": order_id}])
+    tillhouse(f"stream new_orders --source {tmp_path} --files-per-batch 1")
+    assert warehouse.curated["fact_orders"].read().select("batch_id").distinct().count() == 2
+
+
 def test_a_stream_follows_folders_of_files(tillhouse, warehouse, tmp_path):
     tables = awkward_tables(seed=1)
     for name in ("src_orders", "src_payments"):

@@ -140,8 +140,9 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report, check or backfill over a folder of source tables."""
     job = JOBS[args.job]
-    root = {"root": warehouse.root.uri} if "root" in inspect.signature(job).parameters else {}
-    _deliver(job(warehouse.spark, args.source, **root), args)
+    given = {"root": warehouse.root.uri, "cut": args.cutoff, "cutoff": args.cutoff}
+    taken = {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
+    _deliver(job(warehouse.spark, args.source, **taken), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -167,7 +168,10 @@ _STREAMS = {
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Follow source tables as a stream, taking each of their Parquet files once."""
     spark, (start, tables) = warehouse.spark, _STREAMS[args.name]
-    streams = (read_stream(spark, table_path(args.source, table), table) for table in tables)
+    streams = (
+        read_stream(spark, table_path(args.source, table), table, args.files_per_batch)
+        for table in tables
+    )
     options = {"every": args.every}
     if start is payments.start_payment_matching:
         options["history"] = [read_source(spark, args.source, side) for side in (ORDERS, PAYMENTS)]
@@ -202,6 +206,8 @@ _ARGUMENTS = {
     "--standard-names": {"action": "store_true", "help": "tidy the customers' names"},
     "--time-format": {"help": "the Spark pattern of order dates that are not ISO"},
     "--until": {"type": datetime.fromisoformat, "help": "the last arrival to take (default: now)"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "for jobs that split history at a time"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of so many files"},
     "--param": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--rows": {"type": int, "default": 10, "help": "how many rows to show (default: 10)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
@@ -212,9 +218,9 @@ _COMMANDS = {
     "load": (_load, "--source", "--coerce", "--require-all", "--standard-names", "--time-format"),
     "update": (_update, "--source", "--until"),
     "deliveries": (_deliveries, "--source"),
-    "stream": (_stream, "name", "--source", "--every"),
+    "stream": (_stream, "name", "--source", "--every", "--files-per-batch"),
     "watch": (_watch, "--source", "--every"),
-    "run": (_run, "job", "--source", "--rows", "--output"),
+    "run": (_run, "job", "--source", "--cutoff", "--rows", "--output"),
     "report": (_report, "report", "--rows", "--output"),
     "verify": (_verify,),
     "inspect": (_inspect,),

@@ -10,6 +10,7 @@ from tests.comparison import rows_of
 from tests.exports import EXPORTS, write_exports
 from tillhouse import Warehouse
 from tillhouse.audit.trail import AuditTrail
+from tillhouse.audit.watermarks import with_watermark_check
 from tillhouse.layout import CUSTOMER_STATS, DAILY_SALES, SALES_WIDE, STEPS
 from tillhouse.operators.frames import MissingColumnsError
 from tillhouse.plans.lineage import RAW_LINEAGE
@@ -128,6 +129,9 @@ def test_a_second_run_completes_a_load_that_lacked_a_file(run, warehouse, tmp_pa
     assert outcomes(warehouse) == [("SUCCESS", 16), ("SUCCESS", 5), ("FAILED", 0)]
     assert warehouse.curated.table_names() == ["dim_customers", "dim_products"]
     assert not warehouse.gold.exists()
+    audit = AuditTrail(warehouse)
+    steps = with_watermark_check(audit.log(), audit.watermarks())
+    assert rows_of(steps, "status", "watermark_set") == {("SUCCESS", True): 2, ("FAILED", False): 1}
 
     run_full_load(warehouse, write_exports(tmp_path))
     assert len(outcomes(warehouse)) == 7

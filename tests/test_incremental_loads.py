@@ -22,6 +22,7 @@ from tillhouse.plans.intake import (
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
 from tillhouse.plans.run import LoadRun
+from tillhouse.quality.contents import raw_column_fill, rows_per_arrival_day
 from tillhouse.quality.jobs import lineage_check
 from tillhouse.sources.feeds import arrived_by, read_table, source_feeds
 from tillhouse.sources.table import Table
@@ -69,6 +70,9 @@ def test_stops_in_two_steps_lose_and_double_nothing(spark, warehouse, awkward_fo
         source = feeds[name]()
         for table in (warehouse.raw[name], warehouse.curated[f"fact_{name}"]):
             assert rows_of(table.read(), *source.columns) == rows_of(source)
+        days = rows_per_arrival_day(warehouse).where(f"table_name = '{name}'").collect()
+        arrivals = Counter(row.arrived_at.date() for row in source.collect())
+        assert {day.arrival_day: day.row_count for day in days} == arrivals
     assert_gold_equals_a_rebuild(warehouse)
     failures = AuditTrail(warehouse).log().where("error_message = 'disk full'")
     assert set(rows_of(failures, "process_name")) == {("Extract_Source_to_Raw",), ("Load_Facts",)}
@@ -195,5 +199,6 @@ def test_extracting_a_landing_folder_replaces_rows_and_columns(warehouse, tmp_pa
     payments = warehouse.raw["payments"].read()
     assert rows_of(payments, "order_id", "batch_id_src", "`a.b`") == {("O1", "mine", None): 1}
     assert "till" not in payments.columns
+    assert ("payments", "batch_id", 1, 1, 4) in rows_of(raw_column_fill(warehouse))
     assert len(run.skipped_files) == 4
     assert rows_of(run.log(), "rows_processed") == {(1,): 1}

@@ -12,11 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.awkward import awkward_tables, write_rows
 from tests.comparison import rows_of
 from tests.exports import write_exports
+from tillhouse.functions.times import utc_now
 from tillhouse.layout import DAILY_SALES, PRODUCTS
 from tillhouse.plans.dimensions import start_dimension
 from tillhouse.plans.facts import ORDERS_WITHOUT_ID
 from tillhouse.plans.intake import REFUSED_LINES
 from tillhouse.plans.lineage import Stamp
+from tillhouse.quality.contents import rows_per_delivery
 from tillhouse.sources.feeds import schema_of
 from tillhouse.streaming import alerts, batches, loads, payments, summaries
 
@@ -89,6 +91,7 @@ def test_each_file_is_ingested_once(warehouse, tmp_path, finish):
     start = partial(loads.start_file_ingestion, warehouse, str(tmp_path / "landing"))
     write_exports(tmp_path, "landing/monday")
     finish(start)
+    run_starts = [datetime.min, utc_now()]
     write_exports(tmp_path, "landing/tuesday", payments="tip,order_id\n1,O9\n1,2,3\n")
     finish(start)
     finish(start)
@@ -98,6 +101,8 @@ def test_each_file_is_ingested_once(warehouse, tmp_path, finish):
     tipped = warehouse.raw["payments"].read().where("tip IS NOT NULL")
     assert rows_of(tipped, "order_id", "source_filename") == {("O9", "payments.csv"): 1}
     assert warehouse.quarantine[REFUSED_LINES].read().count() == 1
+    files = rows_per_delivery(warehouse, run_starts).where("table_name = 'payments'")
+    assert rows_of(files, "run_no", "row_count", "distinct_ids") == Counter([(1, 3, 2), (2, 1, 1)])
 
 
 def test_daily_sales_include_rows_however_late(warehouse, orders, replay):

@@ -1,4 +1,4 @@
-"""Where the history of watermark writes disagrees with the execution log."""
+"""Where the watermarks, and the history of their writes, disagree with the execution log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,18 @@ def missed_updates(log: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def with_watermark_check(log: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Each entry's outcome, and whether its run set the watermark that its step has now."""
+    return lookup(log, watermarks, "process_name", "left").select(
+        "process_name",
+        "layer",
+        "status",
+        "rows_processed",
+        F.col("last_batch_id").eqNullSafe(F.col("batch_id")).alias("watermark_set"),
+        "error_message",
+    )
+
+
 def fate_of_watermarks(writes: DataFrame) -> DataFrame:
     """For each step and run that wrote a watermark: whether it ``was_reset`` by hand afterwards."""
     attributed = with_running(

@@ -136,6 +136,7 @@ class Step(NamedTuple):
     layer: str
 
 
+# The steps of a load in order, by their name and layer in the audit tables.
 EXTRACT = Step("Extract_Source_to_Raw", "Raw")
 LOAD_DIMENSIONS = Step("Load_Dimensions", "Curated")
 LOAD_FACTS = Step("Load_Facts", "Curated")

@@ -36,7 +36,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def stack_as(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def stack_as(column: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """Stack the frames behind a first column that holds the name of each."""
     return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 

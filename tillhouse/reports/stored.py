@@ -8,6 +8,7 @@ from tillhouse.audit import failures, runs
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.layout import DAILY_SALES
 from tillhouse.plans.marts import Star
+from tillhouse.quality.contents import all_facts, raw_column_fill
 from tillhouse.quality.orders import total_mismatches, wide_table_bridge
 from tillhouse.quality.verification import row_count_reconciliation
 from tillhouse.reports import customers, products, sales
@@ -48,6 +49,8 @@ STORED_REPORTS: dict[str, StoredReport] = {
     "order_total_mismatches": _on_star(total_mismatches, "orders", "lines"),
     "wide_total_bridge": _on_star(wide_table_bridge),
     "reconcile_row_counts": row_count_reconciliation,
+    "raw_column_fill": raw_column_fill,
+    "all_facts": all_facts,
     "run_outcomes": _on_log(runs.outcomes),
     "step_performance": _on_log(runs.monthly_performance),
     "error_signatures": _on_log(failures.signatures),

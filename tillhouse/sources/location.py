@@ -27,6 +27,10 @@ class Location:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def full_uri(self) -> str:
+        """With scheme and absolute path, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -60,11 +60,12 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of each ``width`` consecutive values."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
+        values = choose(values[:-step], values[step:])
         covered += step
     return values
 
@@ -80,23 +81,30 @@ class Windows:
         if self.length < 1:
             raise ValueError("a window needs at least one unit")
 
+    @property
+    def grams(self) -> int:
+        """How many grams a window has, and so how many windows a passage has at most."""
+        return min(_MOST_WINDOWS, self.length - self.length // 3)
+
     def passages(self, units: Sequence) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Anchors, starts and ends of the passages, for one slice of a long text at a time."""
-        grams = min(_MOST_WINDOWS, self.length - self.length // 3)
-        for begin in range(0, len(units) - self.length + 1, _SLICE_WINDOWS):
-            piece = units[begin : begin + _SLICE_WINDOWS + self.length - 1]
-            anchors = _sliding_minimum(self._gram_hashes(piece, self.length - grams + 1), grams)
+        for begin, _, anchors in self._slices(units):
             starts, counts = runs(anchors)
-            if counts.max() > grams:
+            if counts.max() > self.grams:
                 # In periodic text one anchor goes on and on.
-                run, step = expand(-(-counts // grams))
-                starts = starts[run] + step * grams
-                counts = np.minimum(counts[run] - step * grams, grams)
+                run, step = expand(-(-counts // self.grams))
+                starts = starts[run] + step * self.grams
+                counts = np.minimum(counts[run] - step * self.grams, self.grams)
             yield anchors[starts], begin + starts, begin + starts + counts + self.length - 1
 
     def anchors(self, text: bytes) -> np.ndarray:
-        found = [anchors for anchors, _, _ in self.passages(self.unit.split(text))]
-        return np.concatenate(found) if found else np.empty(0, np.int64)
+        """The hash of each gram that is least in some window, once for every place of that kind."""
+        found = [np.empty(0, np.int64)]
+        margin = np.full(self.grams - 1, np.iinfo(np.int64).min)
+        for _, hashes, anchors in self._slices(self.unit.split(text)):
+            best_chance = _sliding(np.maximum, np.concatenate([margin, anchors, margin]), self.grams)
+            found.append(hashes[hashes == best_chance])
+        return np.concatenate(found)
 
     def each(self, text: bytes) -> list[bytes]:
         units = self.unit.split(text)
@@ -117,11 +125,16 @@ class Windows:
                 spans.append((begin, start + run.bit_length() - 1 + self.length))
         return spans
 
-    def _gram_hashes(self, units: Sequence, gram: int) -> np.ndarray:
+    def _slices(self, units: Sequence) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Where each slice begins, the hashes of its grams, and the anchors of its windows."""
+        gram = self.length - self.grams + 1
         powers, inverses = _powers(_SLICE_WINDOWS + self.length)
-        sums = np.zeros(len(units) + 1, np.uint64)
-        np.cumsum(self.unit.numbers(units) * powers[1 : len(units) + 1], out=sums[1:])
-        return ((sums[gram:] - sums[:-gram]) * inverses[: len(sums) - gram]).view(np.int64)
+        for begin in range(0, len(units) - self.length + 1, _SLICE_WINDOWS):
+            numbers = self.unit.numbers(units[begin : begin + _SLICE_WINDOWS + self.length - 1])
+            sums = np.zeros(len(numbers) + 1, np.uint64)
+            np.cumsum(numbers * powers[1 : len(sums)], out=sums[1:])
+            hashes = ((sums[gram:] - sums[:-gram]) * inverses[: len(sums) - gram]).view(np.int64)
+            yield begin, hashes, _sliding(np.minimum, hashes, self.grams)
 
 
 def _passage_id() -> Column:

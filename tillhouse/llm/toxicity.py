@@ -50,6 +50,7 @@ _CONTRAST = re.compile(r"\bbut\b")
 _END = "$"
 _STEM_LENGTHS = range(3, 17)
 _MOST_STEMS = 5_000
+_MOST_VOTES = 4
 _LEAST_RATIO, _CERTAIN_RATIO = 10, 30
 _MOST_KNOWN_WORDS = 500_000
 
@@ -169,9 +170,12 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _stem_counts(text: str | None) -> list[tuple[str, int]]:
-    """How often each stem starts a word. The empty stem starts them all."""
-    words = _TOKEN.findall(_folded(text))
-    return [("", len(words)), *Counter(stem for word in words for stem in _stems(word)).items()]
+    """A text's votes for each stem: a few at most, so that a line repeated in it proves little.
+
+    The empty stem gets one vote from every text.
+    """
+    counts = Counter(stem for word in _TOKEN.findall(_folded(text)) for stem in _stems(word))
+    return [("", 1), *((stem, min(count, _MOST_VOTES)) for stem, count in counts.items())]
 
 
 def _telling_stems(examples: DataFrame) -> Iterator[tuple[str, float]]:
@@ -187,11 +191,12 @@ def _telling_stems(examples: DataFrame) -> Iterator[tuple[str, float]]:
         )
         .where("toxic_texts > 1")
     )
-    words = counts.where("stem = '' AND in_toxic > 0").first()
-    if words is None:
+    texts = counts.where("stem = ''").first()
+    if texts is None:
         return
-    # Two standard deviations below the count in toxic texts, against one above that in clean ones.
-    ratio = F.expr("(in_toxic - 2 * sqrt(in_toxic)) / (in_clean + 1)") * words.in_clean / words.in_toxic
+    # A low estimate of the votes from toxic texts, against a high one of those from clean texts.
+    odds = F.expr("(in_toxic - 1.5 * sqrt(in_toxic)) / (in_clean + 1)")
+    ratio = odds * texts.in_clean / texts.in_toxic
     telling = counts.withColumn("ratio", ratio).where(F.col("ratio") >= _LEAST_RATIO)
     best_first = telling.orderBy(F.desc(F.col("in_toxic") * F.log("ratio")), F.desc("stem"))
     yield from best_first.select("stem", "ratio").take(_MOST_STEMS)
@@ -209,12 +214,18 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, drawn towards the prior coefficients."""
+    """Logistic regression by damped Newton steps, drawn towards the prior coefficients.
+
+    Both labels weigh the same in total, so the result does not depend on how each was sampled.
+    """
+    if len(set(labels)) < 2:
+        return _PRIOR
     coefficients = np.array(_PRIOR)
+    weighted = features.T * len(labels) / 2 / np.bincount(labels)[labels]
     for _ in range(50):
         chance = (1 + np.tanh(features @ coefficients / 2)) / 2
-        slope = features.T @ (chance - labels) + _PRIOR_STRENGTH * (coefficients - _PRIOR)
-        curve = (features.T * chance * (1 - chance)) @ features
+        slope = weighted @ (chance - labels) + _PRIOR_STRENGTH * (coefficients - _PRIOR)
+        curve = (weighted * chance * (1 - chance)) @ features
         step = np.linalg.solve(curve + _PRIOR_STRENGTH * np.eye(len(_PRIOR)), slope)
         coefficients -= step / max(np.abs(step).max(), 1)
     return tuple(coefficients.tolist())

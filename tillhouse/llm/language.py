@@ -42,8 +42,8 @@ Vector = tuple[np.ndarray, np.ndarray]
 @cache
 def _folded_letters() -> np.ndarray:
     """By code point: the lower-case letter, or a space for anything that is no letter."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else _SPACE for c in characters), np.uint32)
+    folded = (c.lower()[0] if c.isalpha() else " " for c in map(chr, range(sys.maxunicode + 1)))
+    return np.fromiter(map(ord, folded), np.uint32)
 
 
 def gram_counts(text: str | None) -> Vector:

@@ -138,8 +138,9 @@ class Mixer:
             spent=running_sum("limit", Span.BEFORE),
             served=running_sum("weight", Span.BEFORE),
         ).fillna(0, ["spent", "served"])
-        left = F.try_divide(budget_share * (total or 0) - F.col("spent"), all_weights - F.col("served"))
-        per_weight = filling.agg(F.max(left)).first()[0] or 0.0
+        left = budget_share * (total or 0) - F.col("spent")
+        split = F.try_divide(left, all_weights - F.col("served"))
+        per_weight = filling.agg(F.max(split)).first()[0] or 0.0
         target = F.least("limit", per_weight * F.greatest("weight", F.lit(0.0)))
         return sources.select("origin.source", "source_size", target.alias("target"))
 
@@ -174,6 +175,7 @@ class Mixer:
         ranked = lookup(ranked, stored(takes), ["origin", "size"], "left", profile=self._sizes)
         is_picked = F.col("place") <= F.col("take")
         repeats = F.when(F.col("size") > 0, F.col("passes") + is_picked.cast("long")).otherwise(0)
-        return lookup(ranked, sources, "origin", profile=self._sizes).select(
-            "doc_id", *KEY, "origin.source", "size", "source_size", "target", repeats.alias("repeats")
+        planned = lookup(ranked, sources, "origin", profile=self._sizes)
+        return planned.withColumn("repeats", repeats).select(
+            "doc_id", *KEY, "origin.source", "size", "source_size", "target", "repeats"
         )

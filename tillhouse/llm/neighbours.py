@@ -173,7 +173,7 @@ def _with_lists(vectors: DataFrame, centroids: np.ndarray, count: int) -> DataFr
             for part in _slices(batch.num_rows, len(centroids)):
                 rows = batch[part]
                 distances = _squared_distances(_matrix(rows["embedding"]), centroids)
-                order = distances.argsort(kind="stable") if count > 1 else distances.argmin(1)[:, None]
+                order = distances.argsort() if count > 1 else distances.argmin(1, keepdims=True)
                 yield [*rows.columns, list(order[:, :count])]
 
     kind = vectors.schema["embedding"].dataType.simpleString()
@@ -212,7 +212,8 @@ class VectorIndex:
             most = max(min(sample_rows, _MOST_SAMPLE_VALUES // dimensions), 1)
             draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(2**52)) / 2**52
             drawn = vectors.where(draw <= 1.2 * most / total).orderBy(draw).limit(most).toArrow()
-            sample = random.permutation(np.unique(_matrix(drawn["embedding"].combine_chunks()), axis=0))
+            distinct = np.unique(_matrix(drawn["embedding"].combine_chunks()), axis=0)
+            sample = random.permutation(distinct)
 
         trials, points = np.split(sample, [min(len(sample) // 4, _TRIAL_QUERIES)])
         centroids = _k_means(points, max(min(math.isqrt(total), len(points) // 16), 1))

@@ -106,7 +106,7 @@ def _link_cells(batches: Batches, distance: int) -> Iterator[tuple[np.ndarray, n
 
 
 def _links(prints: DataFrame, distance: int, cell_size: int) -> DataFrame:
-    """Links ``one`` and ``other`` that connect exactly the close ones of the distinct ``prints``."""
+    """Links from ``one`` to ``other`` that connect just the close ones of distinct ``prints``."""
     refine = per_value(prints.sparkSession, partial(finer_masks, distance=distance), "array<long>")
     cell = F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask")))
     members = prints.withColumn("mask", F.explode(F.lit(cell_masks(distance)).cast("array<long>")))

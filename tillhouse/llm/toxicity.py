@@ -169,7 +169,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return one_per_id.select("text", "toxic").distinct()
 
 
-def _stem_counts(text: str | None) -> list[tuple[str, int]]:
+def _votes(text: str | None) -> list[tuple[str, int]]:
     """A text's votes for each stem: a few at most, so that a line repeated in it proves little.
 
     The empty stem gets one vote from every text.
@@ -180,9 +180,9 @@ def _stem_counts(text: str | None) -> list[tuple[str, int]]:
 
 def _telling_stems(examples: DataFrame) -> Iterator[tuple[str, float]]:
     """Stems that are surely much commoner in toxic texts, with that ratio; best evidence first."""
-    count_stems = per_value(examples.sparkSession, _stem_counts, "array<struct<stem:string,n:long>>")
+    votes = per_value(examples.sparkSession, _votes, "array<struct<stem: string, n: long>>")
     counts = stored(
-        examples.select("toxic", F.inline(count_stems(F.col("text"))))
+        examples.select("toxic", F.inline(votes(F.col("text"))))
         .groupBy("stem")
         .agg(
             F.sum("toxic").alias("toxic_texts"),

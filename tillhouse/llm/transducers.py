@@ -33,7 +33,7 @@ _SCORED = (Symbol.ATTACK, Symbol.AIMED)
 
 
 class Transducer(NamedTuple):
-    """Deterministic: ``step`` maps a state and a symbol to the next state, an output and a weight."""
+    """``step`` maps a state and a symbol to the one next state, an output and a weight."""
 
     start: Hashable
     step: Callable[[Hashable, Symbol], Arc]
@@ -89,7 +89,8 @@ def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
     """Weakens what is quoted or follows a verb of saying: "she called him an idiot"."""
     reported, quoted = state
     weight = 0.2 if (reported or quoted) and symbol in _SCORED else 1.0
-    return (reported or symbol is Symbol.REPORTER, quoted ^ (symbol is Symbol.QUOTE)), symbol, weight
+    state = reported or symbol is Symbol.REPORTER, quoted ^ (symbol is Symbol.QUOTE)
+    return state, symbol, weight
 
 
 CASCADE = (

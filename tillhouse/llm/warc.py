@@ -57,10 +57,11 @@ def format_record(page: tuple, archive: str, date: str) -> bytes:
     is_revisit = original is not None
     described = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", described) + (b"" if is_revisit else payload)
-    can_be_named = not is_revisit and page_id is not None
+    can_be_revisited = not is_revisit and page_id is not None
+    record_id = _response_id(archive, page_id, digest) if can_be_revisited else f"<{uuid4().urn}>"
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _response_id(archive, page_id, digest) if can_be_named else f"<{uuid4().urn}>",
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=punctuation),
         "WARC-Payload-Digest": f"sha256:{digest}",

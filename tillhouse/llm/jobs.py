@@ -16,7 +16,7 @@ from tillhouse.llm.documents import fold
 from tillhouse.llm.language import LanguageModel
 from tillhouse.llm.mixing import Mixer
 from tillhouse.llm.neighbours import VectorIndex, usable_vectors
-from tillhouse.llm.repeats import Repeats
+from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.simhash import NearCopies
 from tillhouse.llm.substrings import remove_repeated_words
 from tillhouse.llm.token_files import read_tokens, write_tokens
@@ -108,7 +108,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that have occurred before."""
-    left = Repeats(read_table(spark, folder, "documents"), min_bytes=100).deduplicated()
+    left = remove_repeats(read_table(spark, folder, "documents"), min_bytes=100)
     return left.select(
         "doc_id",
         "n_bytes",

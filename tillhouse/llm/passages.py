@@ -6,38 +6,47 @@ Neighbouring windows mostly share theirs, and together form a *passage*. Every w
 exactly one passage, and can only equal windows of passages with the same anchor. So:
 
 1. Anchors alone are counted. A passage whose anchor occurs once is never cut out of its document.
-2. Equal passages become one row with a count, however many copies there are.
-3. Passages are dealt into blocks by anchor, and an operator searches each block by itself.
+2. The other passages are dealt into blocks by anchor, equal ones as one row with a count.
+3. An operator searches each block by itself, and what it finds goes back to every copy.
 
 Hashes only decide where text goes; the search compares the text itself.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from hashlib import blake2b
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand, runs
 from tillhouse.llm.documents import KEY, key_columns, utf8
 from tillhouse.llm.stages import stage, stored
 from tillhouse.llm.tasks import Batches, map_columns, map_rows, per_value, whole_groups
-from tillhouse.operators.joins import lookup
 
-MOST_VARIANTS = 2_000
+MOST_PER_ANCHOR = 2_000
 
 # The windows of a passage are the bits of one signed 64-bit number.
 _MOST_WINDOWS = 63
-_BLOCK_PASSAGES = 2_000
+_BLOCK_ROWS = 1_000
 _SLICE_WINDOWS = 1 << 16
 _HASH_BASE = 0x9E3779B97F4A7C15
+_ENTRY = "anchor long, passage_id binary, content binary, copies long, doc_order long, start long"
+
+
+class Marks(NamedTuple):
+    """For each passage of a block, the windows to remove from its earliest and its other copies."""
+
+    in_first: np.ndarray
+    in_others: np.ndarray
 
 
 class Unit(NamedTuple):
@@ -102,8 +111,8 @@ class Windows:
         found = [np.empty(0, np.int64)]
         margin = np.full(self.grams - 1, np.iinfo(np.int64).min)
         for _, hashes, anchors in self._slices(self.unit.split(text)):
-            best_chance = _sliding(np.maximum, np.concatenate([margin, anchors, margin]), self.grams)
-            found.append(hashes[hashes == best_chance])
+            padded = np.concatenate([margin, anchors, margin])
+            found.append(hashes[hashes == _sliding(np.maximum, padded, self.grams)])
         return np.concatenate(found)
 
     def each(self, text: bytes) -> list[bytes]:
@@ -111,10 +120,16 @@ class Windows:
         starts = range(len(units) - self.length + 1)
         return [self.unit.join(units[start : start + self.length]) for start in starts]
 
+    def mask(self, offset, length):
+        """The bits of the windows inside a stretch of a passage; of numbers or of arrays."""
+        return (2**_MOST_WINDOWS - 1) >> (_MOST_WINDOWS - 1 + self.length - length) << offset
+
     def covered(self, starts: Sequence[int], masks: Sequence[int]) -> list[tuple[int, int]]:
-        """The maximal spans under the marked windows of passages, which come in order."""
-        spans: list[tuple[int, int]] = []
+        """The maximal spans under the marked windows of the passages at ``starts``."""
+        merged, spans = defaultdict(int), []
         for start, mask in zip(starts, masks):
+            merged[start] |= mask
+        for start, mask in sorted(merged.items()):
             while mask:
                 lowest = mask & -mask
                 run = mask & ~(mask + lowest)
@@ -137,97 +152,69 @@ class Windows:
             yield begin, hashes, _sliding(np.minimum, hashes, self.grams)
 
 
-def _passage_id() -> Column:
-    return F.substring(F.unhex(F.sha2("content", 256)), 1, 16).alias("passage_id")
+def _passage_id(content: bytes) -> bytes:
+    return blake2b(content, digest_size=16).digest()
 
 
-def _repeated_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
-    """For each row that has any, its anchors that occur more than once in the corpus."""
-    anchors_of = per_value(texts.sparkSession, windows.anchors, "array<long>")
-    by_row = stored(texts.select("row_hash", anchors_of(F.col("content")).alias("anchors")))
-    anchors = by_row.select("row_hash", F.explode("anchors").alias("anchor"))
-    repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    shared = lookup(anchors, repeated, "anchor", "left_semi")
-    return shared.groupBy("row_hash").agg(F.collect_set("anchor").alias("anchors"))
+def _merged_copies(block: pa.Table) -> pa.Table:
+    """One row for each run of equal passages: the earliest, with the copies of all."""
+    starts, _ = runs(block["passage_id"].chunk(0).dictionary_encode().indices.to_numpy())
+    copies = np.add.reduceat(block["copies"].to_numpy(), starts)
+    return block.take(starts).drop_columns("copies").append_column("copies", pa.array(copies))
 
 
-def _cut_passages(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Every occurrence of a passage with a repeated anchor."""
+def _distinct(entries: DataFrame) -> DataFrame:
+    """The same across tasks. Each merges its own rows first, so a hot passage shuffles little."""
+    merged = entries.groupBy("anchor", "passage_id", "content").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("doc_order", "start")).alias("first")
+    )
+    return merged.select("*", "first.*").drop("first")
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for order, row_hash, text, repeated in rows:
-            units, repeated = windows.unit.split(text), set(repeated)
-            for columns in windows.passages(units):
-                for anchor, start, end in zip(*(column.tolist() for column in columns)):
-                    if anchor in repeated:
-                        yield order, row_hash, start, anchor, windows.unit.join(units[start:end])
 
-    repeated = stage(texts.sparkSession, lambda: _repeated_anchors(texts, windows))
-    return map_rows(
-        texts.join(repeated, "row_hash").select(*KEY, "content", "anchors"),
-        cut,
-        "doc_order long, row_hash long, start long, anchor long, content binary",
-    ).select("*", _passage_id())
+@dataclass(frozen=True)
+class PassageSearch:
+    """Runs a search of blocks over those passages of ``docs`` that may hold a repeated window.
 
+    A block has one row per distinct passage: its ``content``, its number of ``copies``, and the
+    ``doc_order`` and ``start`` of the earliest.
 
-class SharedPassages:
-    """The passages of ``docs`` that may hold a repeated window.
+    No block gets more than ``most_per_anchor`` rows of one anchor. The copies of a *busy* anchor,
+    which has more, are merged before they are dealt out. If it is still *crowded* then, like
+    boilerplate in ever new surroundings, its passages are taken apart into single windows, each a
+    passage with an anchor of its own. This changes the work, but never which windows repeat.
 
-    An anchor with over ``most_variants`` different passages, such as boilerplate in ever new
-    surroundings, would overfill a block. Its passages are taken apart into single windows, which
-    are counted and dealt out by their own hash. No window is lost by that.
+    Both sides of the large joins come straight from a shuffle, so adaptive execution splits the
+    partition of a hot anchor, passage or row.
     """
 
-    def __init__(self, docs: DataFrame, windows: Windows, most_variants: int = MOST_VARIANTS):
-        self._spark = docs.sparkSession
-        self._windows = windows
-        self._most_variants = most_variants
-        self._texts = docs.select("doc_id", *key_columns(), utf8().alias("content"))
-        self._cuts = stage(self._spark, lambda: _cut_passages(self._texts, windows))
+    docs: DataFrame
+    windows: Windows
+    most_per_anchor: int = MOST_PER_ANCHOR
 
-    def search(self, search_block: Callable[[pa.Table], Iterable], more: str = "") -> DataFrame:
-        """What ``search_block`` finds: ``passage_id``, ``offset``, ``length`` and ``more`` columns.
+    def find(self, search_block: Callable[[pa.Table], Iterable], returns: str) -> DataFrame:
+        """What is found in a passage, for each occurrence: with its row's key and its ``start``.
 
-        A block has one row per distinct passage: its ``content``, its number of ``copies``, and the
-        ``doc_order`` and ``start`` of the earliest. The search returns arrays: the block's row
-        numbers, offsets and lengths in units, and any further columns.
+        The search returns arrays: the block's row numbers, and the columns of ``returns``.
         """
-        returns = f"passage_id binary, offset long, length long{more and ', '}{more}"
-
-        def search_blocks(batches: Batches) -> Iterator[Iterable]:
-            for block in whole_groups(batches, "anchor", _BLOCK_PASSAGES):
-                rows, *columns = search_block(block)
-                yield block["passage_id"].chunk(0).take(rows), *columns
 
         def build() -> DataFrame:
-            entries, windows = self._block_entries()
-            blocks = entries.repartition("anchor").sortWithinPartitions("anchor")
-            found = stored(map_columns(blocks, search_blocks, returns))
-            # What was found in a single window holds for each passage that it was taken from.
-            lifted = lookup(windows, found.drop("offset"), "passage_id").drop("passage_id")
-            return found.unionByName(lifted.withColumnRenamed("whole_id", "passage_id"))
+            cuts = stage(self.docs.sparkSession, self._cuts)
+            whole, single = self._search(cuts, search_block, returns)
+            whole = whole.withColumn("offset", F.lit(0))
+            found = self._occurrences(cuts, whole.unionByName(single))
+            return found.withColumn("start", F.col("start") + F.col("offset")).drop("offset")
 
-        return stage(self._spark, build)
+        return stage(self.docs.sparkSession, build)
 
-    def located(self, found: DataFrame) -> DataFrame:
-        """``found`` for each occurrence of its passage: with the row's key and the ``start``."""
-        return lookup(self._cuts.select("passage_id", *KEY, "start"), found, "passage_id")
-
-    def window_mask(self) -> Column:
-        """Aggregates what :meth:`search` found in a passage: one bit for each window inside it."""
-        windows = f"cast(length - {self._windows.length - 1} AS int)"
-        bits = F.expr(f"shiftleft(shiftrightunsigned(-1L, 64 - {windows}), cast(offset AS int))")
-        return F.bit_or(bits).alias("mask")
-
-    def without(self, marked: DataFrame) -> DataFrame:
-        """Cut the :meth:`located` windows in each ``mask`` out of their documents.
+    def remove(self, mark_block: Callable[[pa.Table], Marks]) -> DataFrame:
+        """Cut the marked windows out of their documents.
 
         Returns for every input row ``doc_id``, ``n_units``, ``n_removed``, the removed ``spans``
         (from ``start`` up to ``end``, counted from 0) and what is ``kept``, as bytes.
         """
-        windows, unit = self._windows, self._windows.unit
+        windows, unit = self.windows, self.windows.unit
 
-        def remove(rows: Iterator[tuple]) -> Iterator[tuple]:
+        def cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
             for doc_id, text, starts, masks in rows:
                 units, spans = unit.split(text), windows.covered(starts or (), masks or ())
                 edges = [0, *(edge for span in spans for edge in span), len(units)]
@@ -235,44 +222,122 @@ class SharedPassages:
                 removed = sum(end - start for start, end in spans)
                 yield doc_id, len(units), removed, spans, unit.separator.join(kept)
 
-        masks = marked.groupBy(*KEY, "start").agg(F.bit_or("mask").alias("mask"))
-        in_order = F.sort_array(F.collect_list(F.struct("start", "mask")))
-        marks = stored(masks.groupBy(*KEY).agg(in_order.alias("marks")))
+        marks = stage(self.docs.sparkSession, lambda: self._marks(mark_block))
+        marked = self._texts().join(marks, KEY, "left")
         return map_rows(
-            self._texts.join(marks, KEY, "left").select(
-                "doc_id", "content", "marks.start", "marks.mask"
-            ),
-            remove,
+            marked.select("doc_id", "content", "marks.start", "marks.mask"),
+            cut_out,
             "doc_id long, n_units long, n_removed long, "
             "spans array<struct<start: long, end: long>>, kept binary",
         )
 
-    def _block_entries(self) -> tuple[DataFrame, DataFrame]:
-        """The rows of all blocks, and where in its passage each single window lies."""
-        distinct = stored(
-            self._cuts.groupBy("anchor", "content").agg(
-                F.count("*").alias("copies"), F.min(F.struct("doc_order", "start")).alias("first")
-            )
+    def _texts(self) -> DataFrame:
+        return self.docs.select("doc_id", *key_columns(), utf8().alias("content"))
+
+    def _repeated_anchors(self) -> DataFrame:
+        """For each row that has any, its anchors that occur more than once, and the busy ones."""
+        anchors_of = per_value(self.docs.sparkSession, self.windows.anchors, "array<long>")
+        by_row = stored(self._texts().select("row_hash", anchors_of("content").alias("anchors")))
+        anchors = by_row.select("row_hash", F.explode("anchors").alias("anchor"))
+        repeated = stored(anchors.groupBy("anchor").count().where("count > 1"))
+        busy = F.when(F.col("count") > self.most_per_anchor, F.col("anchor"))
+        return (
+            anchors.join(repeated, "anchor")
+            .groupBy("row_hash")
+            .agg(F.collect_set("anchor").alias("repeated"), F.collect_set(busy).alias("busy"))
         )
-        variants = distinct.groupBy("anchor").count()
-        crowded = stored(variants.where(F.col("count") > self._most_variants).select("anchor"))
-
-        windows_of = per_value(self._spark, self._windows.each, "array<binary>")
-        windows = lookup(distinct, crowded, "anchor", "left_semi").select(
-            _passage_id().alias("whole_id"),
-            "copies",
-            "first",
-            F.posexplode(windows_of(F.col("content"))).alias("offset", "content"),
+
+    def _cuts(self) -> DataFrame:
+        """Each row's distinct passages with a repeated anchor, and their ``starts`` in it."""
+        windows = self.windows
+
+        def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for *key, text, repeated, busy in rows:
+                units, repeated, busy = windows.unit.split(text), set(repeated), set(busy)
+                places = defaultdict(list)
+                for columns in windows.passages(units):
+                    for anchor, start, end in zip(*(column.tolist() for column in columns)):
+                        if anchor in repeated:
+                            places[anchor, windows.unit.join(units[start:end])].append(start)
+                for (anchor, content), starts in places.items():
+                    yield *key, starts, anchor, anchor in busy, _passage_id(content), content
+
+        repeated = stage(self.docs.sparkSession, self._repeated_anchors)
+        return map_rows(
+            self._texts().join(repeated, "row_hash").select(*KEY, "content", "repeated", "busy"),
+            cut,
+            "doc_order long, row_hash long, starts array<long>, "
+            "anchor long, busy boolean, passage_id binary, content binary",
         )
-        place = F.struct("first.doc_order", (F.col("first.start") + F.col("offset")).alias("start"))
-        repeated_windows = (
-            windows.groupBy("content")
-            .agg(F.sum("copies").alias("copies"), F.min(place).alias("first"))
-            .where("copies > 1")
-            .withColumn("anchor", F.xxhash64("content"))
+
+    def _single_windows(self, entries: DataFrame) -> DataFrame:
+        """Each window as an entry of its own, with the passage that holds it and its ``offset``."""
+        windows = self.windows
+
+        def take_apart(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for _, whole_id, whole, copies, order, start in rows:
+                for offset, content in enumerate(windows.each(whole)):
+                    own_id = _passage_id(content)
+                    anchor = int.from_bytes(own_id[:8], signed=True)
+                    yield anchor, own_id, content, copies, order, start + offset, whole_id, offset
+
+        return map_rows(entries, take_apart, f"{_ENTRY}, whole_id binary, offset int")
+
+    def _search(
+        self, cuts: DataFrame, search_block: Callable[[pa.Table], Iterable], returns: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """By ``passage_id``: what is found in whole passages, and in windows at an ``offset``."""
+
+        def search_blocks(batches: Batches) -> Iterator[Iterable]:
+            for block in map(_merged_copies, whole_groups(batches, "anchor", _BLOCK_ROWS)):
+                rows, *columns = search_block(block)
+                yield block["passage_id"].chunk(0).take(rows), *columns
+
+        def search(entries: DataFrame) -> DataFrame:
+            blocks = entries.repartition("anchor")
+            blocks = blocks.sortWithinPartitions("anchor", "passage_id", "doc_order", "start")
+            return map_columns(blocks, search_blocks, f"passage_id binary, {returns}")
+
+        def entries(condition: str) -> DataFrame:
+            figures = "bigint(size(starts)) AS copies", "doc_order", "starts[0] AS start"
+            return cuts.where(condition).selectExpr("anchor", "passage_id", "content", *figures)
+
+        busy = stored(_distinct(entries("busy")))
+        variants = busy.groupBy("anchor").count()
+        crowded = stored(variants.where(F.col("count") > self.most_per_anchor).select("anchor"))
+        whole = entries("NOT busy").unionByName(busy.join(crowded, "anchor", "anti"))
+        single = stored(self._single_windows(busy.join(crowded, "anchor", "semi")))
+        holders = single.select("passage_id", "whole_id", "offset")
+        in_single = holders.join(search(_distinct(single)), "passage_id").drop("passage_id")
+        return search(whole), in_single.withColumnRenamed("whole_id", "passage_id")
+
+    def _occurrences(self, cuts: DataFrame, found: DataFrame) -> DataFrame:
+        placed = cuts.select("passage_id", *KEY, "starts").join(found, "passage_id")
+        return placed.withColumn("start", F.explode("starts")).drop("passage_id", "starts")
+
+    def _marks(self, mark_block: Callable[[pa.Table], Marks]) -> DataFrame:
+        """For each row that has any, the starts of its marked passages with their masks."""
+
+        def marked_rows(block: pa.Table) -> list[np.ndarray]:
+            marks = mark_block(block)
+            rows = np.flatnonzero(marks.in_first | marks.in_others)
+            columns = *marks, block["doc_order"].to_numpy(), block["start"].to_numpy()
+            return [rows, *(column[rows] for column in columns)]
+
+        cuts = stage(self.docs.sparkSession, self._cuts)
+        returns = "in_first long, in_others long, first_order long, first_start long"
+        whole, single = self._search(cuts, marked_rows, returns)
+
+        # A passage's windows are put together again before they meet its many copies.
+        origin = (F.col("first_start") - F.col("offset")).alias("first_start")
+        rejoined = single.groupBy("passage_id", "first_order", origin).agg(
+            *(F.expr(f"bit_or(shiftleft({mask}, offset)) AS {mask}") for mask in Marks._fields)
         )
-        entries = lookup(distinct, crowded, "anchor", "left_anti").unionByName(repeated_windows)
+        mask = F.expr("if(doc_order = first_order AND start = first_start, in_first, in_others)")
         return (
-            entries.select("anchor", _passage_id(), "content", "copies", "first.*"),
-            windows.select(_passage_id(), "whole_id", "offset").where("passage_id != whole_id"),
+            self._occurrences(cuts, whole.unionByName(rejoined))
+            .withColumn("mask", mask)
+            .where("mask != 0")
+            .groupBy(*KEY)
+            .agg(F.collect_set(F.struct("start", "mask")).alias("marks"))
         )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand
 from tillhouse.llm.documents import LAST
-from tillhouse.llm.passages import BYTES, MOST_VARIANTS, SharedPassages, Windows
+from tillhouse.llm.passages import BYTES, MOST_PER_ANCHOR, Marks, PassageSearch, Windows
 
 # No UTF-8 text holds this byte.
 _PADDING = b"\xff"
@@ -31,7 +31,7 @@ _NO_BYTE = -1
 
 
 class SuffixArray(NamedTuple):
-    """Sorted suffixes: where each starts, the byte before it, and its prefix shared with the last."""
+    """Sorted suffixes: where each starts, the byte before it, and what it shares with the last."""
 
     text: np.ndarray
     offset: np.ndarray
@@ -46,12 +46,16 @@ class SuffixArray(NamedTuple):
         again = np.flatnonzero(copies > 1)
         text, offset = np.append(text, again), np.append(offset, np.zeros_like(again))
 
-        width = int(sizes.max()) + 1
+        width = max(int(sizes.max()) + 1, 8)
         data = np.frombuffer(b"".join(one.ljust(2 * width, _PADDING) for one in texts), np.uint8)
         starts = text * 2 * width + offset
-        suffixes = sliding_window_view(data, width)[starts]
-        order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
-        text, offset, starts, suffixes = text[order], offset[order], starts[order], suffixes[order]
+        # Sorting by the first eight bytes leaves little to do for the slow comparison of strings.
+        leading = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[starts]
+        rough = np.argsort(leading.astype(np.uint64))
+        suffixes = sliding_window_view(data, width)[starts[rough]]
+        fine = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+        order, suffixes = rough[fine], suffixes[fine]
+        text, offset, starts = text[order], offset[order], starts[order]
 
         left = sizes[text] - offset
         unequal = suffixes[1:] != suffixes[:-1]
@@ -87,61 +91,86 @@ class SuffixArray(NamedTuple):
                 last_change = rank
 
 
-def _repeats_in_block(passages: pa.Table, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """Each occurrence of each maximal repeat, with the repeat's earliest place in the corpus."""
-    texts, copies = passages["content"].to_pylist(), passages["copies"].to_numpy()
-    index = SuffixArray.of(texts, copies, min_bytes)
-    length, first, end = np.array(list(index.maximal_intervals(min_bytes)), int).reshape(-1, 3).T
-    group, step = expand(end - first)
-    row, offset = index.text[first[group] + step], index.offset[first[group] + step]
-    order, start = passages["doc_order"].to_numpy()[row], passages["start"].to_numpy()[row] + offset
+class BlockGroups:
+    """The maximal repeats of one block of passages, as arrays with an entry for each occurrence.
 
-    by_place = np.lexsort((row, start, order, group))
-    earliest = by_place[step == 0][group]
-    row, offset = row[by_place], offset[by_place]
-    once = (step == 0) | (row != np.roll(row, 1)) | (offset != np.roll(offset, 1))
-    columns = row, offset, length[group], order[earliest], start[earliest]
-    return tuple(column[once] for column in columns)
-
-
-class Repeats:
-    """The strings of at least ``min_bytes`` UTF-8 bytes that occur more than once in ``docs``.
-
-    They never cross documents, and may overlap. An occurrence is earlier than another if it has
-    the smaller ``doc_id``, or the same one and the smaller start; a null id is the largest. So of
-    a repeated row neither copy is earlier, and both get the same result. A null text is empty.
-    Other columns are ignored.
+    ``rank`` is the occurrence's suffix, ``length`` that of its repeat, and ``first`` the suffix at
+    the repeat's earliest place in the corpus. ``place`` orders all suffixes by their places.
     """
 
-    def __init__(self, docs: DataFrame, min_bytes: int = 100, most_variants: int = MOST_VARIANTS):
-        self._passages = SharedPassages(docs, Windows(BYTES, min_bytes), most_variants)
-        self._groups = self._passages.search(
-            partial(_repeats_in_block, min_bytes=min_bytes), "first_order long, first_start long"
-        )
-
-    def groups(self) -> DataFrame:
-        """One row per occurrence, at ``doc_id`` and ``start``.
-
-        ``first_doc_id``, ``first_start`` and ``length`` name its group by the earliest occurrence.
-        """
-        return self._passages.located(self._groups).select(
-            F.nullif("first_order", F.lit(LAST)).alias("first_doc_id"),
-            "first_start",
-            "length",
-            F.nullif("doc_order", F.lit(LAST)).alias("doc_id"),
-            (F.col("start") + F.col("offset")).alias("start"),
-        )
-
-    def deduplicated(self) -> DataFrame:
-        """Every input row without the bytes of any occurrence but its group's first.
-
-        Returns ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes.
-        A span may end inside a character, so ``kept`` is binary.
-        """
-        # A passage's groups are merged before they meet its copies, of which there may be many.
-        origin = (F.col("first_start") - F.col("offset")).alias("origin")
-        masks = self._groups.groupBy("passage_id", "first_order", origin).agg(
-            self._passages.window_mask()
-        )
-        later = self._passages.located(masks).where("doc_order != first_order OR start != origin")
-        return self._passages.without(later).withColumnRenamed("n_units", "n_bytes")
+    def __init__(self, passages: pa.Table, min_bytes: int):
+        texts, copies = passages["content"].to_pylist(), passages["copies"].to_numpy()
+        self.index = index = SuffixArray.of(texts, copies, min_bytes)
+        orders, documents = np.unique(passages["doc_order"].to_numpy(), return_inverse=True)
+        self.doc_order = orders[documents[index.text]]
+        self.start = passages["start"].to_numpy()[index.text] + index.offset
+        self.place = documents[index.text] << 32 | self.start
+
+        intervals = list(index.maximal_intervals(min_bytes))
+        lengths, begins, ends = np.array(intervals, int).reshape(-1, 3).T
+        group, step = expand(ends - begins)
+        self.rank, self.length = begins[group] + step, lengths[group]
+        places = self.place[self.rank]
+        is_first = places == np.minimum.reduceat(places, np.flatnonzero(step == 0))[group]
+        firsts = np.empty(len(lengths), int)
+        firsts[group[is_first]] = self.rank[is_first]
+        self.first = firsts[group]
+
+
+def _list_groups(passages: pa.Table, min_bytes: int) -> np.ndarray:
+    groups = BlockGroups(passages, min_bytes)
+    within = groups.index.text[groups.rank], groups.index.offset[groups.rank], groups.length
+    return np.unique([*within, groups.doc_order[groups.first], groups.start[groups.first]], axis=1)
+
+
+def _mark_later_occurrences(passages: pa.Table, windows: Windows) -> Marks:
+    """In a passage's other copies, even the occurrence that leads its group is a later one."""
+    groups = BlockGroups(passages, windows.length)
+
+    def masks(chosen: np.ndarray | slice) -> np.ndarray:
+        longest, found = np.zeros_like(groups.place), np.zeros(passages.num_rows, np.int64)
+        np.maximum.at(longest, groups.rank[chosen], groups.length[chosen])
+        ranks = np.flatnonzero(longest)
+        bits = windows.mask(groups.index.offset[ranks], longest[ranks])
+        np.bitwise_or.at(found, groups.index.text[ranks], bits)
+        return found
+
+    return Marks(masks(groups.place[groups.rank] > groups.place[groups.first]), masks(slice(None)))
+
+
+def repeat_groups(
+    docs: DataFrame, min_bytes: int = 100, most_per_anchor: int = MOST_PER_ANCHOR
+) -> DataFrame:
+    """``doc_id`` and ``start`` of every occurrence of each maximal repeat of ``min_bytes`` or more.
+
+    ``first_doc_id``, ``first_start`` and ``length`` name its group by the earliest occurrence. The
+    input is taken as by :func:`remove_repeats`.
+    """
+    search = PassageSearch(docs, Windows(BYTES, min_bytes), most_per_anchor)
+    returns = "within long, length long, first_order long, first_start long"
+    return search.find(partial(_list_groups, min_bytes=min_bytes), returns).select(
+        F.nullif("first_order", F.lit(LAST)).alias("first_doc_id"),
+        "first_start",
+        "length",
+        F.nullif("doc_order", F.lit(LAST)).alias("doc_id"),
+        (F.col("start") + F.col("within")).alias("start"),
+    )
+
+
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 100, most_per_anchor: int = MOST_PER_ANCHOR
+) -> DataFrame:
+    """Remove all but the earliest occurrence of each repeat of ``min_bytes`` UTF-8 bytes or more.
+
+    Repeats never cross documents, may overlap, and are judged on the input. Returns for every
+    input row ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes,
+    which are binary because a span may end inside a character.
+
+    The earlier occurrence has the smaller ``doc_id``, or the same one and the smaller start; a null
+    id is the largest. So of a repeated row neither copy is earlier, and both get the same result.
+    A null text is empty. Other columns are ignored.
+    """
+    windows = Windows(BYTES, min_bytes)
+    search = PassageSearch(docs, windows, most_per_anchor)
+    left = search.remove(partial(_mark_later_occurrences, windows=windows))
+    return left.withColumnRenamed("n_units", "n_bytes")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.passages import MOST_VARIANTS, WORDS, SharedPassages, Windows
+from tillhouse.llm.passages import MOST_PER_ANCHOR, WORDS, Marks, PassageSearch, Windows
 
 
 def word_suffixes(passage: bytes, min_words: int) -> list[bytes]:
@@ -77,19 +77,18 @@ def long_factors(
             across += max(reach - min_words + 1, 1)
 
 
-def _factor_block(passages: pa.Table, min_words: int) -> np.ndarray:
-    suffixes = [word_suffixes(content, min_words) for content in passages["content"].to_pylist()]
+def _mark_factors(passages: pa.Table, windows: Windows) -> Marks:
+    suffixes = [word_suffixes(text, windows.length) for text in passages["content"].to_pylist()]
     block = ReferenceBlock(suffixes, passages["copies"].to_pylist())
-    factors = [
-        (row, start, length)
-        for row, own in enumerate(suffixes)
-        for start, length in long_factors(own, block, min_words)
-    ]
-    return np.array(factors, np.int64).reshape(-1, 3).T
+    masks = np.zeros(len(suffixes), np.int64)
+    for row, own in enumerate(suffixes):
+        for start, length in long_factors(own, block, windows.length):
+            masks[row] |= windows.mask(start, length)
+    return Marks(masks, masks)
 
 
 def remove_repeated_words(
-    docs: DataFrame, min_words: int = 35, most_variants: int = MOST_VARIANTS
+    docs: DataFrame, min_words: int = 35, most_per_anchor: int = MOST_PER_ANCHOR
 ) -> DataFrame:
     """Remove every occurrence of each sequence of ``min_words`` words that occurs more than once.
 
@@ -101,10 +100,9 @@ def remove_repeated_words(
     A null text has no words. Ids play no part and may be null or repeated; a repeated row is one
     more copy of its text, so both lose it. Other columns are ignored.
     """
-    passages = SharedPassages(docs, Windows(WORDS, min_words), most_variants)
-    factors = passages.search(partial(_factor_block, min_words=min_words))
-    marked = passages.located(factors.groupBy("passage_id").agg(passages.window_mask()))
-    return passages.without(marked).select(
+    windows = Windows(WORDS, min_words)
+    search = PassageSearch(docs, windows, most_per_anchor)
+    return search.remove(partial(_mark_factors, windows=windows)).select(
         "doc_id",
         F.col("n_units").alias("n_words"),
         "n_removed",

@@ -18,6 +18,9 @@ from tillhouse.sources.csv_exports import FILE_POSITION, read_csv, write_csv
 from tillhouse.sources.feeds import schema_of
 from tillhouse.sources.landing import Deliveries
 
+# Makes a few lines fill several splits.
+WIDE_MARGIN = " " * 3_000
+
 
 def evaluated(spark, function, texts):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
@@ -79,24 +82,64 @@ def test_splitting_lines_into_fields(spark):
     assert found == expected
 
 
-@pytest.mark.parametrize("split_above", [0, 10**9])
-def test_text_survives_an_export(spark, tmp_path, split_above):
+@pytest.mark.parametrize("split_bytes", ["4k", "1g"])
+def test_text_survives_an_export(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     texts = [" a\t", 'a "b", c', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", "😀", "x" * 9000]
     rows = spark.createDataFrame([(text, text) for text in [*texts, None]], "a string, b string")
     write_csv(rows.repartition(2), str(tmp_path / "out"))
-    back = read_csv(spark, str(tmp_path / "out"), {}, split_above=split_above)
+    back = read_csv(spark, str(tmp_path / "out"), {})
     assert rows_of(back, "a", "b") == rows_of(rows)
 
 
 def test_a_large_export_is_read_in_pieces_that_keep_its_order(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "500")
-    numbers = list(range(2000, 0, -1))
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    numbers = list(range(20_000, 0, -1))
     path = csv_file(tmp_path, "\n".join(map(str, ["n", *numbers])))
-    rows = read_csv(spark, path, split_above=100)
+    rows = read_csv(spark, path)
     assert rows.select(F.spark_partition_id()).distinct().count() > 10
     assert [row.n for row in rows.orderBy(FILE_POSITION).collect()] == numbers
 
 
+def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    notes = ["plain", "a\nb", '"\r\n\n"', "n,note,more\n" * 400] * 8
+    values = ['"' + note.replace('"', '""') + '"' for note in notes]
+    lines = (f"{n},{value},{value}\r\n" for n, value in enumerate(values))
+    rows = read_csv(spark, csv_file(tmp_path, "n,note,more\n" + "".join(lines)))
+    assert rows.select(f"{FILE_POSITION}.file_block_start").distinct().count() >= 8
+    found = rows.orderBy(FILE_POSITION).drop(FILE_POSITION).collect()
+    assert list(map(tuple, found)) == [(n, note, note) for n, note in enumerate(notes)]
+
+
+@pytest.mark.parametrize("split_bytes", ["4k", "1g"])
+@pytest.mark.parametrize(
+    ("first_lines", "problem"),
+    [
+        ('1,5" disk,"Acme', "bad quoting"),
+        ('1,a,"Acme', "a quote is left open"),
+        ('1,a,"Acme\n9,z,Z\n0,b,"Bolt', "bad quoting"),
+        ('1,5" disk,x\n0,7" disk,y', "bad quoting"),
+    ],
+)
+def test_a_stray_quote_never_swallows_rows(
+    spark, tmp_path, configure, split_bytes, first_lines, problem
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = ["id,name,brand", *first_lines.splitlines(), "2,b,B", "3,c,C", "4,d,D"]
+    path = csv_file(tmp_path, "".join(f"{WIDE_MARGIN}{line}\n" for line in lines))
+    with pytest.raises(Exception, match=f"table.csv: {problem}"):
+        read_csv(spark, path, {}).count()
+
+
+@pytest.mark.parametrize("split_bytes", ["4k", "1g"])
+@pytest.mark.parametrize("text", ["a,b\n1,x\r\n  \r\n2,y\r\n", "\na,b\r\n1,x\n   \n2,y"])
+def test_line_ends_may_be_mixed_and_lines_blank(spark, tmp_path, configure, split_bytes, text):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    rows = read_csv(spark, csv_file(tmp_path, text.replace(",", f",{WIDE_MARGIN}")), {})
+    assert rows_of(rows, "a", "b") == Counter([("1", WIDE_MARGIN + "x"), ("2", WIDE_MARGIN + "y")])
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     text = "\ufeffN,x,flag,mixed,none\r\n1,1,true,1,NA\r\n\r\n,-inf,FALSE,a\r\n"
     rows = read_csv(spark, csv_file(tmp_path, text)).drop(FILE_POSITION)

@@ -169,6 +169,13 @@ def test_an_unreadable_date_fails_the_fact_step(warehouse, tmp_path, configure,
     assert set(rows_of(audit.watermarks(), "process_name")) == {(step.name,) for step in STEPS[:2]}
 
 
+def test_an_open_quote_fails_the_extraction(warehouse, tmp_path):
+    with pytest.raises(ValueError, match="orders.csv: a quote is left open"):
+        cut = EXPORTS["orders"].replace("Shipped,30.00", '"Shipp')
+        run_full_load(warehouse, write_exports(tmp_path, orders=cut))
+    assert rows_of(AuditTrail(warehouse).log(), "status") == {("FAILED",): 1}
+
+
 def test_a_missing_id_column_fails_the_dimension_step(warehouse, tmp_path):
     customers = EXPORTS["customers"].replace("customer_id", "account")
     with pytest.raises(MissingColumnsError, match="customer_id"):

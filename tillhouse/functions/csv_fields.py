@@ -1,7 +1,7 @@
-"""The fields of a delivered CSV line.
+"""The fields of a CSV record, of a delivery or an export.
 
-Spark's CSV reader silently repairs stray quotes and binds all files to one column order. Deliveries
-need neither, so their lines are checked and split with regular expressions. The quantifiers are
+Spark's CSV reader silently repairs stray quotes and binds all files to one column order. Neither is
+wanted here, so records are checked and split with regular expressions. The quantifiers are
 possessive, which keeps matching linear and free of recursion on fields of any length.
 """
 
@@ -49,7 +49,7 @@ def split_fields(line: Column) -> Column:
 
 def unquoted(field: Column) -> Column:
     """A field's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

@@ -4,87 +4,57 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.columns import as_column
-from tillhouse.functions.csv_fields import column_name, header_names, missing_to_null, split_fields
+from tillhouse.functions.csv_fields import (
+    column_name,
+    header_names,
+    missing_to_null,
+    split_fields,
+    unquoted,
+)
 from tillhouse.functions.parsing import TYPE_PATTERNS, inferred_type
-from tillhouse.operators.frames import with_types
+from tillhouse.operators.frames import with_computed_once, with_types
+from tillhouse.sources.csv_records import POSITION, MalformedCsvError, fail, read_records
 
 FILE_POSITION = "file_position"
 
-_SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
-_UNPARSED = "_unparsed_line"
 
+def _columns(spark: SparkSession, header: str) -> list[str]:
+    """The columns that the names in a header line stand for."""
+    names = F.transform(header_names(F.lit(header)), column_name)
+    return spark.sql("VALUES (0)").select(names).first()[0]
 
-def _header(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """The header's names as written, and the columns that they stand for."""
-    written = header_names(F.col("value"))
-    from_the_top = (F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")
-    lines = spark.read.text(path).where(from_the_top)
-    header = lines.select(written, F.transform(written, column_name)).first()
-    if header is None or not header[0]:
-        raise ValueError(f"no readable header in {path}")
-    return header[0], header[1]
 
-
-def _may_span_lines(spark: SparkSession, path: str, split_above: int) -> bool:
-    """Whether to let quoted values hold line breaks, for which Spark reads each file in one task.
-
-    That is no loss while all files are small. Large ones are split unless a quote is left open.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > split_above).isEmpty():
-        return True
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _read_fields(spark: SparkSession, path: str, written: list[str], multi_line: bool) -> DataFrame:
-    """Every record's fields as ``_c0``, ``_c1`` and so on, and its position.
-
-    Spark checks that all parts have the same header, provided that its names are distinct.
-    """
-    distinct = all(written) and len({name.lower() for name in written}) == len(written)
-    names = written if distinct else [f"_c{place}" for place in range(len(written))]
-    rows = spark.read.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in [*names, _UNPARSED]]),
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        enforceSchema=not distinct,
-        columnNameOfCorruptRecord=_UNPARSED,
+def _with_fields(records: DataFrame, most: int) -> DataFrame:
+    text, count = F.col("text"), F.array_size("fields")
+    checked = (
+        F.when(count.isNull(), fail("bad quoting", text))
+        .when(count > most, fail("a line has too many fields", text))
+        .otherwise(True)
     )
-
-    too_long = F.array_size(split_fields(F.btrim(_UNPARSED, F.lit("\r\n")))) > len(names)
-    complaint = F.concat("_metadata.file_name", F.lit(": a line has too many fields: "), _UNPARSED)
-    first, *others = map(as_column, names)
-    fields = [F.when(too_long, F.raise_error(complaint)).otherwise(first), *others]
-    numbered = (field.alias(f"_c{place}") for place, field in enumerate(fields))
-    line = F.monotonically_increasing_id().alias("line")
-    position = F.struct("_metadata.file_name", "_metadata.file_block_start", line)
-    return rows.select(*numbered, position.alias(FILE_POSITION))
+    return with_computed_once(records, "fields", split_fields(text)).where(checked)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    coerce: bool = False,
-    split_above: int = _SPLIT_ABOVE_BYTES,
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, coerce: bool = False
 ) -> DataFrame:
     """Read an export by header name, with ``file_position`` to order its rows by.
 
-    Missing markers become null and short lines are padded; a line with too many fields is an
-    error. Columns named in ``types`` are converted and the others stay text. An unreadable value is
-    an error, or null with ``coerce``. Without ``types``, they are inferred from all values.
+    The same bytes give the same rows at any file or split size. Missing markers become null and
+    short lines are padded; bad quoting, an open quote or too many fields is an error. Columns named
+    in ``types`` are converted and the others stay text. An unreadable value is an error, or null
+    with ``coerce``. Without ``types``, they are inferred from all values.
     """
-    written, columns = _header(spark, path)
+    header, records = read_records(spark, path)
+    if not (columns := _columns(spark, header)):
+        raise MalformedCsvError(f"no readable header in {path}")
     places = {name: columns.index(name) for name in columns}
-    rows = _read_fields(spark, path, written, _may_span_lines(spark, path, split_above)).select(
-        *(missing_to_null(F.col(f"_c{place}")).alias(name) for name, place in places.items()),
-        FILE_POSITION,
+    rows = _with_fields(records, len(columns)).select(
+        *(unquoted(F.get("fields", place)).alias(name) for name, place in places.items()),
+        F.struct(*POSITION).alias(FILE_POSITION),
     )
+    rows = rows.withColumns({name: missing_to_null(as_column(name)) for name in places})
     if types is None:
         found = rows.agg(*(inferred_type(as_column(name)) for name in places)).first()
         types = {name: kind for name, kind in zip(places, found) if kind in TYPE_PATTERNS}

@@ -40,6 +40,14 @@ _MESSAGES = [
     "",
 ]
 _EXTRA_COLUMNS = ("loyalty_points", "a.b", "x`y", "gift, wrap", "batch_id", "quantity", "")
+_DRIFT = {
+    "customer_id": "cust_no",
+    "product_id": " SKU",
+    "order_id": "order_no",
+    "total_amount": "amount",
+    "quantity": "amount",
+    "email": "field_3",
+}
 _MOMENTS = (LAST_HALF_YEAR, LAST_QUARTER, LAST_MONTH, datetime(2024, 3, 10, 2, 30))
 
 
@@ -175,6 +183,12 @@ class _Maker(random.Random):
         faults = ["", " ", header_line, line[:9], line + ",x", line + '"', f'"a"b,{line}']
         return self.choice([line] * 25 + faults)
 
+    def drifted(self, file: Mapping) -> str:
+        header = file["header_line"]
+        for old, new in _DRIFT.items():
+            header = header.replace(old, new, self.randint(0, 1))
+        return header
+
     def deliveries(self) -> dict[str, list[dict]]:
         files, lines = [], []
         names = [source.file_name for source in SOURCES * 4] + ["Orders.csv", "my notes%.txt"]
@@ -200,7 +214,7 @@ class _Maker(random.Random):
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
-    return {
+    tables = {
         "src_customers": make.rows(make.customer, 120),
         "src_products": make.rows(make.product, 60),
         "src_orders": make.rows(make.order, 200),
@@ -213,6 +227,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "watermark_writes": make.rows(make.watermark_write, 60, "write_no"),
         **make.deliveries(),
     }
+    drifted = [file | {"header_line": make.drifted(file)} for file in tables["landing_files"]]
+    return tables | {"drifted_files": drifted, "drifted_lines": tables["landing_lines"]}
 
 
 def write_rows(path: Path, table: str, rows: Sequence[Mapping]) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -25,6 +26,11 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns or "*").collect()))
 
 
+def rows_on_disk(folder: str) -> int:
+    """All rows ever written under a folder, since a warehouse deletes nothing."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def _in_fixed_order(rows: Iterable[tuple]) -> list[tuple]:
     """Doubles may differ in their last digits, so they take no part in the order."""
     return sorted(map(tuple, rows), key=lambda row: [repr(v) for v in row if type(v) is not float])

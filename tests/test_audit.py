@@ -9,8 +9,8 @@ from tests.comparison import rows_of
 from tillhouse.audit.failures import diagnoses
 from tillhouse.audit.jobs import diagnose_failed_loads
 from tillhouse.audit.overlaps import blocked_starts
-from tillhouse.audit.trail import BEGINNING, AuditTrail
-from tillhouse.layout import LOAD_FACTS
+from tillhouse.audit.trail import AuditTrail
+from tillhouse.layout import BEGINNING, LOAD_FACTS
 from tillhouse.sources.feeds import read_table, schema_of
 
 

@@ -1,12 +1,15 @@
 """The command line, as an operator would use it in one sitting."""
 
 import shlex
+from itertools import product
 
 import pytest
 
 from tests.awkward import awkward_tables, write_rows
+from tests.comparison import rows_of
 from tests.exports import EXPORTS, write_exports
 from tillhouse.cli import main
+from tillhouse.plans.marts import Star
 
 
 @pytest.fixture
@@ -33,7 +36,7 @@ def test_a_usual_mistake_is_told_in_one_line(spark, warehouse, capsys, command,
     assert capsys.readouterr().err.splitlines()[-1].startswith(message)
 
 
-def test_load_then_look_around(tillhouse, tmp_path):
+def test_load_then_look_around(spark, tillhouse, tmp_path):
     load = f"load --source {write_exports(tmp_path)} --standard-names"
     assert "|Aggregate_Gold|SUCCESS|10|" in tillhouse(load)
     assert "|C2|Bo|Kim|" in tillhouse("show curated dim_customers")
@@ -46,6 +49,11 @@ def test_load_then_look_around(tillhouse, tmp_path):
     answer = tillhouse(f"sql curated '{statement}' --param least=9.5 --param status=Shipped")
     assert {line for line in answer.split() if line.startswith("|O")} == {"|O1|", "|O4|"}
     assert "|Load_Facts|2024-01-0200:00:00|NULL|" in tillhouse("watermark Load_Facts 2024-01-02")
+    assert "|007|" in tillhouse("sql gold 'SELECT :id' --param id=007")
+
+    tillhouse(f"run zone_sql --source {tmp_path}", exit_code=1)
+    assert "CREATEORREPLACEVIEW`shop`.`reporting_sales_wide`" in tillhouse("publish shop")
+    assert spark.newSession().table("shop.reporting_sales_wide").count() == 5
 
 
 def test_deliveries_then_maintenance(tillhouse, tmp_path):
@@ -76,9 +84,25 @@ def test_a_backlog_can_be_streamed_in_small_batches(tillhouse, warehouse, tmp_pa
     assert warehouse.curated["fact_orders"].read().select("batch_id").distinct().count() == 2
 
 
-def test_a_stream_follows_folders_of_files(tillhouse, warehouse, tmp_path):
+def test_every_order_is_matched_or_unpaid_whatever_the_files_order(tillhouse, warehouse, tmp_path):
     tables = awkward_tables(seed=1)
-    for name in ("src_orders", "src_payments"):
-        write_rows(tmp_path / f"{name}.parquet" / "first.parquet", name, tables[name])
-    tillhouse(f"stream order_payments --source {tmp_path}")
-    assert not warehouse.curated["order_payments"].read().isEmpty()
+    for name, part in product(("src_orders", "src_payments"), range(2)):
+        write_rows(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, tables[name][part::2])
+    tillhouse(f"stream order_payments --source {tmp_path} --files-per-batch 1")
+    outcomes = rows_of(warehouse.curated["order_payments"].read(), "row_no", "is_matched")
+    assert sorted(n for n, _ in outcomes) == sorted(row["row_no"] for row in tables["src_orders"])
+
+
+def test_watching_and_loading_take_each_file_once_between_them(tillhouse, warehouse, tmp_path):
+    landing, drifted = tmp_path / "landing", "Order_No,amount\nO2,20\n"
+    write_exports(landing, "monday")
+    tillhouse(f"watch --source {landing}")
+    write_exports(landing, "tuesday", **dict.fromkeys(EXPORTS) | {"payments": drifted})
+    assert "|rejected|payments.csv|order_id|1|" in tillhouse(f"deliveries --source {landing}")
+    assert [rows.count() for rows in Star.from_warehouse(warehouse)] == [3, 2, 5, 5, 3]
+
+    renames = "--rename order_no=order_id --rename payments.csv:amount=payment_amount"
+    for command in ("deliveries", "watch"):
+        tillhouse(f"{command} --source {landing} {renames}")
+    for table in (warehouse.raw["payments"], warehouse.curated["fact_payments"]):
+        assert sorted(row.payment_amount for row in table.read().collect()) == [5, 10, 20, 25]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tillhouse.operators.baskets import frequent_sets, top_partners
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_many, lookup
+from tillhouse.operators.joins import join_many, key_profiles, lookup, within_key_ranges
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.near_match import near_pairs
 from tillhouse.operators.ordered import (
@@ -68,6 +68,36 @@ def test_joins_spread_a_hot_key_over_the_tasks(spark, configure):
     assert largest_task_share(join_many(unique, skewed, "key", "left")) < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("exact_copies", [False, True])
+def test_a_key_hot_in_one_split_of_both_sides_is_spread(spark, configure, how, exact_copies):
+    configure("spark.sql.shuffle.partitions", "16")
+    key = F.when(F.col("id") < 1_000, 0).otherwise(F.col("id"))
+    rows = spark.range(16_000, numPartitions=8).select(key, key if exact_copies else "id")
+    joined = join_many(rows.toDF("key", "a"), rows.toDF("key", "b"), "key", how)
+    assert joined.count() == 1_000_000 + 15_000
+    assert largest_task_share(joined) < 0.25
+
+
+def test_partners_are_copied_by_the_size_of_their_key(spark, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    key = F.when(F.col("id") < 200, -1).when(F.col("id") < 2_200, -2).otherwise(F.col("id"))
+    rows = spark.range(20_000).select(key.alias("key"))
+    assert sorted(key_profiles(rows, "key")[0].pieces(rows).values()) == [8, 80]
+
+
+@pytest.mark.parametrize("count", [3, 300])
+def test_a_search_for_keys_skips_most_of_a_sorted_table(spark, tmp_path, count):
+    ids = spark.range(500_000, numPartitions=1).select(F.format_string("ORD%07d", "id").alias("id"))
+    odd = spark.createDataFrame([(" ORD1",), ("ord1",)], ["id"])
+    ids.union(odd).coalesce(1).sortWithinPartitions("id").write.parquet(str(tmp_path / "ids"))
+    wanted = odd.union(ids.where(f"id >= 'ORD{500_000 - count:07d}'"))
+    found = spark.read.parquet(str(tmp_path / "ids")).where(within_key_ranges(wanted, "id"))
+    assert len(found.collect()) == count + 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_running_figures_spread_a_hot_key_over_the_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "32")
     running = with_running(half_under_one_key(spark), ["key"], ["id"], sum=running_sum("id"))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward import awkward_tables, write_rows
-from tests.comparison import rows_of
+from tests.comparison import rows_of, rows_on_disk
 from tests.exports import write_exports
 from tillhouse.functions.times import utc_now
 from tillhouse.layout import DAILY_SALES, PRODUCTS
@@ -185,8 +185,8 @@ def test_a_customer_becomes_a_vip_once(warehouse, orders, replay):
 
 
 @pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("salted", [False, True])
-def test_orders_meet_the_payments_of_their_week(spark, warehouse, tables, orders, replay, salted):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_orders_meet_the_payments_of_their_week(warehouse, tables, orders, replay, in_order):
     paid = tables["src_payments"]
     orders += [row | {"order_id": "often sent", "row_no": row["row_no"] + 9000} for row in orders]
     orders[:40] = [row | {"order_id": "often paid"} for row in orders[:40]]
@@ -194,15 +194,13 @@ def test_orders_meet_the_payments_of_their_week(spark, warehouse, tables, orders
     paid[:9] = [row | {"order_id": "often sent"} for row in paid[:9]]
     orders[-1] = orders[-1] | {"arrived_at": datetime(1969, 12, 31)}
     streams = {"src_orders": orders, "src_payments": paid}
-    history = [spark.createDataFrame(rows, schema_of(name)) for name, rows in streams.items()]
+    if in_order:
+        replay(payments.start_payment_matching, **streams)
+    else:
+        dealt = {name: [r | {"n": n % 3} for n, r in enumerate(streams[name])] for name in streams}
+        replay(payments.start_payment_matching, by="n", cuts=(0, 1, 2), **dealt)
 
-    start = partial(payments.start_payment_matching, history=history if salted else None)
-    resume = replay(start, **streams)
     table = warehouse.curated[payments.ORDER_PAYMENTS]
-    assert not table.read().where("NOT is_matched").isEmpty()
-    payments.advance_clock(warehouse, datetime(2026, 1, 1))
-    resume().awaitTermination()
-
     expected = Counter()
     for order in orders:
         matches = [
@@ -214,3 +212,22 @@ def test_orders_meet_the_payments_of_their_week(spark, warehouse, tables, orders
         ]
         expected.update((order["row_no"], time) for time in matches or [None])
     assert rows_of(table.read(), "row_no", "payment_arrived_at") == expected
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "key"),
+    [
+        (loads.start_new_orders, "src_orders", "order_id"),
+        (partial(loads.start_edit_merge, source=PRODUCTS), "product_updates", "product_id"),
+        (alerts.start_step_alerts, "log_calls", "execution_id"),
+    ],
+)
+def test_a_small_batch_writes_only_a_few_rows(spark, warehouse, tmp_path, start, name, key):
+    def rows_on_disk_after(numbers):
+        rows = [{key: f"K{n}", "row_no": n, "call_no": n, "call_type": "START"} for n in numbers]
+        write_rows(tmp_path / name / f"{numbers[0]}.parquet", name, rows)
+        start(warehouse, batches.read_stream(spark, str(tmp_path / name), name)).awaitTermination()
+        return rows_on_disk(warehouse.root.uri)
+
+    before = rows_on_disk_after(range(500))
+    assert before >= 500 and 0 < rows_on_disk_after([500]) - before <= 3

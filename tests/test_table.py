@@ -12,10 +12,13 @@ from tests.comparison import rows_of
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.times import utc_now
 from tillhouse.layout import STEPS
+from tillhouse.plans.views import current_rows_sql
 from tillhouse.quality.inspection import inventory
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from tillhouse.sources.table import MissingTableError, Table
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tillhouse.sources.table import MissingTableError
+from tillhouse.sources.upkeep import tidy
 
 
 @pytest.fixture
@@ -24,8 +27,14 @@ def table(warehouse):
 
 
 @pytest.fixture
-def by_tens(warehouse):
-    return Table(warehouse.root / "tens", lambda: F.floor(F.col("id") / 10))
+def keyed(spark, warehouse):
+    table = KeyedTable(warehouse.root / "keyed", "key")
+    table.replace(by_tens(spark.range(0, 30, 5)))
+    return table
+
+
+def by_tens(rows):
+    return rows.withColumn("key", F.expr("id div 10"))
 
 
 def ids(rows):
@@ -79,29 +88,54 @@ def test_reading_what_is_new_opens_no_older_file(spark, table):
     assert not set(older_files) & set(table.read_since(moment).inputFiles())
 
 
-def test_replacing_partitions_rewrites_no_other_and_can_empty_one(spark, by_tens):
-    by_tens.replace(spark.range(0, 30, 5))
-    untouched = by_tens.read_partitions({0}).inputFiles()
-    by_tens.replace_partitions(by_tens.partitions_of(spark.range(19, 21)), spark.range(11, 12))
-    assert ids(by_tens.read()) == [0, 5, 11]
-    assert by_tens.read_partitions({0}).inputFiles() == untouched
+def test_revising_keys_rewrites_no_other_row_and_can_remove_one(spark, keyed):
+    stored, moment = keyed.parts, utc_now()
+    assert keyed.revise(by_tens(spark.range(19, 21)), by_tens(spark.range(11, 12))) == 1
+    assert ids(keyed.read()) == [0, 5, 11]
+    assert keyed.upsert(by_tens(spark.range(12, 50, 30))) == 2
+    assert (ids(keyed.read()), ids(keyed.read_since(moment))) == ([0, 5, 12, 42], [12, 42])
+    assert keyed.parts[:1] == stored and not keyed.lost_rows_since(moment)
+    assert ids(spark.sql(current_rows_sql(keyed))) == [0, 5, 12, 42]
+
+
+def test_folding_revisions_changes_nothing_and_replacing_ends_them(spark, keyed):
+    keyed.upsert(by_tens(spark.range(11, 12)))
+    moment = utc_now()
+    keyed.compact()
+    assert (ids(keyed.read()), len(keyed.parts)) == ([0, 5, 11, 20, 25], 1)
+    assert not keyed.changed_since(moment) and not keyed.lost_rows_since(moment)
+    keyed.upsert(by_tens(spark.range(12, 13)))
+    keyed.replace(by_tens(spark.range(13, 14)))
+    assert ids(keyed.read()) == [13]
+
 
+def test_replacing_rows_rewrites_only_the_parts_that_hold_them(spark, table):
+    table.append(spark.range(3))
+    table.append(spark.sql("VALUES (5L), (6L), (NULL) AS t(id)"))
+    untouched, moment = table.parts[0], utc_now()
+    table.replace_where(F.col("id") > 5, spark.range(8, 9))
+    assert rows_of(table.read()) == Counter((n,) for n in (0, 1, 2, 5, None, 8))
+    assert table.parts[0] == untouched and table.lost_rows_since(moment)
 
-def test_compaction_keeps_all_rows_and_the_label_that_may_be_retried(spark, by_tens):
+
+def test_compaction_keeps_all_rows_and_the_label_that_may_be_retried(spark, table):
     for number in range(4):
-        by_tens.append(spark.range(number, 20, 10), f"batch-{number}")
-    by_tens.compact()
-    assert len(by_tens.parts) == 4
-    by_tens.append(spark.range(3, 20, 10), "batch-3")
-    assert ids(by_tens.read()) == [0, 1, 2, 3, 10, 11, 12, 13]
+        table.append(spark.range(number, 20, 10), f"batch-{number}")
+    table.compact()
+    assert len(table.parts) == 2
+    table.append(spark.range(3, 20, 10), "batch-3")
+    assert ids(table.read()) == [0, 1, 2, 3, 10, 11, 12, 13]
 
 
-def test_many_small_appends_are_merged_but_a_large_one_is_not_rewritten(spark, table):
+def test_tidying_merges_many_small_appends_but_not_a_large_one(spark, table):
     table.append(spark.range(-1_000_000, 0))
     large = table.parts[0]
     for number in range(35):
-        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
-    assert table.parts[0] == large and len(table.parts) < 10
+        table.put_records([{"id": number}], f"batch-{number}")
+    moment = utc_now()
+    assert len(table.parts) == 36
+    tidy(table)
+    assert table.parts[0] == large and len(table.parts) == 3 and not table.changed_since(moment)
     assert ids(table.read().where("id >= 0")) == list(range(35))
 
 
@@ -116,13 +150,13 @@ def test_watermarks_can_still_be_overwritten_after_compaction(warehouse):
     assert audit.watermark(STEPS[0]) == datetime(2023, 1, 1)
 
 
-def test_superseded_paths_are_exactly_the_files_out_of_use(spark, by_tens):
-    by_tens.replace(spark.range(0, 30, 5))
-    by_tens.replace_partitions({1}, spark.range(11, 12))
-    by_tens.replace_partitions({1}, spark.range(12, 13))
-    unused = {file for path in by_tens.superseded_paths() for file in Path(path).rglob("*.parquet")}
-    used = {Path(uri.removeprefix("file://")) for uri in by_tens.read().inputFiles()}
-    assert unused == set(Path(by_tens.location.uri).rglob("*.parquet")) - used
+def test_superseded_paths_are_exactly_the_files_out_of_use(spark, keyed):
+    keyed.upsert(by_tens(spark.range(11, 12)))
+    keyed.compact()
+    keyed.upsert(by_tens(spark.range(12, 13)))
+    unused = {file for path in keyed.superseded_paths() for file in Path(path).rglob("*.parquet")}
+    used = {Path(uri.removeprefix("file://")) for uri in keyed.read().inputFiles()}
+    assert unused == set(Path(keyed.location.uri).rglob("*.parquet")) - used
 
 
 def test_a_version_cannot_be_published_twice(warehouse):
@@ -142,6 +176,14 @@ def test_sql_sees_only_its_own_zone_and_binds_parameters(spark, warehouse):
         warehouse.curated.sql("SELECT * FROM numbers")
 
 
+def test_sql_leaves_the_callers_own_views_alone(spark, warehouse, table):
+    table.replace(spark.range(2))
+    spark.range(7, 8).createTempView("numbers")
+    assert ids(warehouse.raw.sql("SELECT * FROM numbers")) == [0, 1]
+    assert ids(spark.table("numbers")) == [7]
+    spark.catalog.dropTempView("numbers")
+
+
 def test_sql_cannot_write_to_a_table(spark, warehouse, table):
     table.replace(spark.range(2))
     with pytest.raises(AnalysisException):
@@ -167,7 +209,7 @@ def test_inspection_finds_tables_in_storage_and_changes_nothing(spark, warehouse
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = shared_folder(spark)
     assert files
     assert all(folder.removeprefix("file:") in file for file in files)
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.audit.runs import failed, succeeded
-from tillhouse.audit.trail import BEGINNING
 from tillhouse.audit.watermarks import fate_of_watermarks
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.money import count_or_zero
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import seconds_between, time_literal
+from tillhouse.layout import BEGINNING
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Span, nearest_value, running_sum, with_running
 

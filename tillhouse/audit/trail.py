@@ -7,16 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.audit.sources import SourceMarks
 from tillhouse.functions.money import count_or_zero
 from tillhouse.functions.times import time_literal
-from tillhouse.layout import INTAKE, STARTED, STEPS, SUCCESS, Step
+from tillhouse.layout import (
+    BEGINNING,
+    EXTRACT,
+    INTAKE,
+    RAW_TABLES,
+    STARTED,
+    STEPS,
+    SUCCESS,
+    WATCH,
+    Step,
+)
 from tillhouse.operators.dedup import first_per_key, last_per_key
 from tillhouse.operators.frames import listed, no_rows, stack
 from tillhouse.sources.feeds import schema_of
+from tillhouse.sources.upkeep import tidy
 from tillhouse.sources.warehouse import Warehouse
 
-BEGINNING = datetime(1900, 1, 1)
-
 _STEP_NAMES = [step.name for step in STEPS]
 _WATERMARK_COLUMNS = ("process_name", "last_processed_timestamp", "last_batch_id")
 
@@ -66,6 +76,7 @@ class AuditTrail:
     """The audit zone of a warehouse. Reading tolerates missing tables and creates nothing."""
 
     def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._spark = warehouse.spark
         self._log = warehouse.audit["pipeline_execution_log"]
         self._watermarks = warehouse.audit["pipeline_watermark"]
@@ -74,7 +85,7 @@ class AuditTrail:
         """Create both tables if they are absent, and keep the log in few files."""
         self._log.create(schema_of("execution_log"))
         self._watermarks.create(_watermark_schema())
-        self._log.merge_small_writes()
+        tidy(self._log)
 
     def log(self) -> DataFrame:
         if not self._log.exists():
@@ -116,13 +127,20 @@ class AuditTrail:
     def set_watermark(
         self, step: Step, moment: datetime | None, batch_id: str | None = None
     ) -> None:
-        """Overwrite a step's watermark. Moving it back makes the step load those rows again."""
+        """Overwrite a step's watermark; without a batch id, by hand.
+
+        Moving it back makes the step load those rows again, in place of the stored ones. For the
+        extraction, a move by hand takes the watermark of every stored source with it.
+        """
+        if step == EXTRACT and batch_id is None:
+            stored = (name for name in RAW_TABLES if self._warehouse.raw[name].exists())
+            SourceMarks(self._warehouse).save(dict.fromkeys(stored, moment), by_hand=True)
         record = dict(zip(_WATERMARK_COLUMNS, (step.name, moment, batch_id)))
         self._watermarks.put_records([record], step.name, pinned=True)
 
     def import_watermarks(self, writes: DataFrame) -> None:
         """Replace all watermarks by the outcome of a history of writes."""
-        is_step = F.col("process_name").isin(*_STEP_NAMES, INTAKE.name)
+        is_step = F.col("process_name").isin(*_STEP_NAMES, INTAKE.name, WATCH.name)
         current = current_watermarks(writes)
         self._watermarks.replace(current.where(~is_step))
         # Each of these few steps has a file of its own, which its next success replaces.

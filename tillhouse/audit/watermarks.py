@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.audit.runs import succeeded
-from tillhouse.audit.trail import BEGINNING
 from tillhouse.functions.times import time_literal
+from tillhouse.layout import BEGINNING
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import as_of_join, nearest_value, with_running
 

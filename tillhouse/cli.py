@@ -2,11 +2,12 @@
 
 import inspect
 import logging
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audit import jobs as audit_jobs
+from tillhouse.audit.sources import SourceMarks
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.deliveries import jobs as delivery_jobs
 from tillhouse.layout import (
     CUSTOMERS,
     DAILY_SALES,
+    EXTRACT,
     ORDER_LINES,
     ORDERS,
     PAYMENTS,
@@ -29,7 +32,8 @@ from tillhouse.layout import (
 from tillhouse.models import jobs as model_jobs
 from tillhouse.operators.frames import MissingColumnsError
 from tillhouse.plans import jobs as load_jobs
-from tillhouse.plans.intake import DELIVERED_FILES
+from tillhouse.plans import repairs, views
+from tillhouse.plans.intake import DELIVERED_FILES, Checks
 from tillhouse.plans.loads import run_delivery_load, run_full_load, run_incremental_load
 from tillhouse.plans.run import LoadRun
 from tillhouse.quality import jobs as quality_jobs
@@ -38,7 +42,10 @@ from tillhouse.quality.inspection import inventory, preview, print_table
 from tillhouse.reports import jobs as report_jobs
 from tillhouse.reports.stored import STORED_REPORTS
 from tillhouse.session import build_session
-from tillhouse.sources.feeds import read_source, source_feeds, table_path
+from tillhouse.sources.csv_records import MalformedCsvError
+from tillhouse.sources.feeds import source_feeds, table_path
+from tillhouse.sources.landing import Rename
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import MissingTableError
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import alerts, loads, payments, summaries
@@ -54,6 +61,21 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _STEPS = {step.name: step for step in STEPS}
 
 
+class UsageError(ValueError):
+    """A command was asked for something that it must not do."""
+
+
+# Told in one line, without a traceback.
+_USUAL_MISTAKES = (
+    AnalysisException,
+    FileNotFoundError,
+    MalformedCsvError,
+    MissingColumnsError,
+    MissingTableError,
+    UsageError,
+)
+
+
 def _print_steps(run: LoadRun) -> None:
     steps = run.log().orderBy("start_time").select("process_name", "status", "rows_processed")
     print_table(f"batch {run.batch_id}", steps)
@@ -80,7 +102,7 @@ def _update(warehouse: Warehouse, args: Namespace) -> None:
 
 def _deliveries(warehouse: Warehouse, args: Namespace) -> None:
     """Validate and load the files that are new in a landing folder."""
-    run = run_delivery_load(warehouse, args.source)
+    run = run_delivery_load(warehouse, args.source, args.rename)
     _print_steps(run)
     if (ledger := warehouse.audit[DELIVERED_FILES]).exists():
         files = ledger.read().where(F.col("batch_id") == run.batch_id)
@@ -118,11 +140,42 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _watermark(warehouse: Warehouse, args: Namespace) -> None:
-    """Set by hand the time from which a step resumes."""
-    audit = AuditTrail(warehouse)
-    audit.prepare()
-    audit.set_watermark(_STEPS[args.step], args.time)
+    """Set the time from which a step resumes; without one, go by the stored rows."""
+    audit, step = AuditTrail(warehouse), _STEPS[args.step]
+    if args.time:
+        audit.prepare()
+        audit.set_watermark(step, args.time)
+    elif step == EXTRACT:
+        repairs.repair_watermarks(warehouse)
+    else:
+        raise UsageError(f"only {EXTRACT.name} can take its watermarks from the stored rows")
     print_table("watermarks", audit.resume_points())
+    print_table("sources", SourceMarks(warehouse).read())
+
+
+def _reload(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the facts that arrived in a period again, in place of the stored ones."""
+    feeds = source_feeds(warehouse.spark, args.source)
+    _print_steps(repairs.reload_period(warehouse, feeds, args.after, args.until))
+
+
+def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
+    """Undo one load, keeping the later ones."""
+    _print_steps(repairs.withdraw_batch(warehouse, args.batch_id))
+
+
+def _compare(warehouse: Warehouse, args: Namespace) -> int:
+    """Compare the stored facts with their sources row by row. Exits with 3 if they differ."""
+    feeds = source_feeds(warehouse.spark, args.source)
+    differences = materialize(verification.differences_from_source(warehouse, feeds))
+    _deliver(differences, args)
+    return 0 if differences.isEmpty() else 3
+
+
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the gold tables as catalog views, and print the statements that define them."""
+    for statement in views.publish_gold(warehouse, args.database):
+        print(f"{statement};")
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -142,6 +195,8 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
     job = JOBS[args.job]
     given = {"root": warehouse.root.uri, "cut": args.cutoff, "cutoff": args.cutoff}
     taken = {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
+    if "root" in taken and any(warehouse.zone(zone).table_names() for zone in ZONES):
+        raise UsageError(f"{args.job} stores tables of its own, so it needs an empty warehouse")
     _deliver(job(warehouse.spark, args.source, **taken), args)
 
 
@@ -172,23 +227,28 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         read_stream(spark, table_path(args.source, table), table, args.files_per_batch)
         for table in tables
     )
-    options = {"every": args.every}
-    if start is payments.start_payment_matching:
-        options["history"] = [read_source(spark, args.source, side) for side in (ORDERS, PAYMENTS)]
-    start(warehouse, *streams, **options).awaitTermination()
+    start(warehouse, *streams, every=args.every).awaitTermination()
 
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow a landing folder as a stream, appending each new file to raw."""
-    loads.start_file_ingestion(warehouse, args.source, args.every).awaitTermination()
+    """Follow a landing folder as a stream, validating each new file and appending it to raw."""
+    options = args.every, args.rename, Checks.VALUES
+    loads.start_file_ingestion(warehouse, args.source, *options).awaitTermination()
 
 
 def _parameter(text: str) -> tuple[str, Decimal | str]:
+    """A value is a number only if it is written as one usually is: 007 and 1e3 stay text."""
     name, _, value = text.partition("=")
-    try:
-        return name, Decimal(value) if value[-1:].isdigit() else value
-    except InvalidOperation:
-        return name, value
+    return name, Decimal(value) if re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?", value) else value
+
+
+def _rename(text: str) -> Rename:
+    """``old=new``, after ``<file name>:`` or ``<file id>:`` if it is not for all files."""
+    scope, _, names = text.rpartition(":")
+    old, new = names.split("=")
+    if scope.removeprefix("-").isdecimal():
+        return Rename(old, new, file_id=int(scope))
+    return Rename(old, new, file_name=scope or None)
 
 
 _ARGUMENTS = {
@@ -196,7 +256,9 @@ _ARGUMENTS = {
     "table": {"help": "a table of that zone"},
     "statement": {"help": "Spark SQL, with :name for each parameter"},
     "step": {"choices": _STEPS},
-    "time": {"type": datetime.fromisoformat, "help": "an ISO date or time"},
+    "time": {"type": datetime.fromisoformat, "nargs": "?", "help": "an ISO date or time"},
+    "batch_id": {"help": "of the run that extracted the rows"},
+    "database": {"help": "the catalog database that holds the views"},
     "job": {"choices": JOBS, "metavar": "job", "help": "one of: %(choices)s"},
     "report": {"choices": STORED_REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "name": {"choices": _STREAMS},
@@ -205,7 +267,9 @@ _ARGUMENTS = {
     "--require-all": {"action": "store_true", "help": "fail instead of skipping a missing file"},
     "--standard-names": {"action": "store_true", "help": "tidy the customers' names"},
     "--time-format": {"help": "the Spark pattern of order dates that are not ISO"},
-    "--until": {"type": datetime.fromisoformat, "help": "the last arrival to take (default: now)"},
+    "--until": {"type": datetime.fromisoformat, "help": "the last arrival to take (default: all)"},
+    "--after": {"type": datetime.fromisoformat, "required": True, "help": "the period's start"},
+    "--rename": {"type": _rename, "action": "append", "default": [], "metavar": "[FILE:]OLD=NEW"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "for jobs that split history at a time"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of so many files"},
     "--param": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -217,9 +281,9 @@ _ARGUMENTS = {
 _COMMANDS = {
     "load": (_load, "--source", "--coerce", "--require-all", "--standard-names", "--time-format"),
     "update": (_update, "--source", "--until"),
-    "deliveries": (_deliveries, "--source"),
+    "deliveries": (_deliveries, "--source", "--rename"),
     "stream": (_stream, "name", "--source", "--every", "--files-per-batch"),
-    "watch": (_watch, "--source", "--every"),
+    "watch": (_watch, "--source", "--every", "--rename"),
     "run": (_run, "job", "--source", "--cutoff", "--rows", "--output"),
     "report": (_report, "report", "--rows", "--output"),
     "verify": (_verify,),
@@ -227,6 +291,10 @@ _COMMANDS = {
     "show": (_show, "zone", "table", "--rows"),
     "sql": (_sql, "zone", "statement", "--param", "--rows", "--output"),
     "watermark": (_watermark, "step", "time"),
+    "compare": (_compare, "--source", "--rows", "--output"),
+    "reload": (_reload, "--source", "--after", "--until"),
+    "withdraw": (_withdraw, "batch_id"),
+    "publish": (_publish, "database"),
     "compact": (_compact, "zone", "table"),
 }
 
@@ -250,6 +318,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return args.action(Warehouse.open(spark or build_session(), args.warehouse), args) or 0
-    except (AnalysisException, FileNotFoundError, MissingColumnsError, MissingTableError) as error:
+    except _USUAL_MISTAKES as error:
         print("error:", str(error).strip().splitlines()[0], file=sys.stderr)
         return 1

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 TEXT = "string"
@@ -10,11 +11,16 @@ TIME = "timestamp_ntz"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
+# Where a load without a watermark starts.
+BEGINNING = datetime(1900, 1, 1)
+
 ZONES = ("raw", "curated", "gold", "audit", "quarantine", "state")
 
 DAILY_SALES = "sales_summary_daily"
 SALES_WIDE = "reporting_sales_wide"
 CUSTOMER_STATS = "reporting_customer_stats"
+ORDER_PAYMENTS, UNPAID_KEY = "order_payments", "unpaid_key"
+STEP_ALERTS = "step_alerts"
 
 # Each gold table that a load maintains, with the money column that its control total adds up.
 GOLD_AMOUNTS = {DAILY_SALES: "total_sales", SALES_WIDE: "line_total", CUSTOMER_STATS: "total_spend"}
@@ -25,7 +31,7 @@ class Source:
     """One kind of business record, from its delivered file to its curated table.
 
     ``amount`` is the money column that its control total adds up. ``edits`` is the raw table in
-    which changes to a dimension arrive.
+    which changes to a dimension arrive, and ``traits`` are its columns in the wide table.
     """
 
     name: str
@@ -35,6 +41,7 @@ class Source:
     required: tuple[str, ...]
     amount: str | None = None
     edits: str | None = None
+    traits: tuple[str, ...] = ()
 
     @property
     def file_name(self) -> str:
@@ -45,6 +52,10 @@ class Source:
         """Its table in the source system."""
         return f"src_{self.name}"
 
+    @property
+    def raw_tables(self) -> tuple[str, ...]:
+        return (self.name, self.edits) if self.edits else (self.name,)
+
     @property
     def attributes(self) -> list[str]:
         return [column for column in self.columns if column != self.key]
@@ -66,6 +77,7 @@ CUSTOMERS = Source(
     },
     required=("customer_id", "first_name", "last_name", "email"),
     edits="customer_updates",
+    traits=("first_name", "last_name", "city", "state", "segment"),
 )
 PRODUCTS = Source(
     name="products",
@@ -83,6 +95,7 @@ PRODUCTS = Source(
     required=("product_id",),
     amount="unit_price",
     edits="product_updates",
+    traits=("product_name", "category", "sub_category", "brand"),
 )
 ORDERS = Source(
     name="orders",
@@ -119,6 +132,17 @@ DIMENSIONS = (CUSTOMERS, PRODUCTS)
 FACTS = (ORDERS, ORDER_LINES, PAYMENTS)
 SOURCES = DIMENSIONS + FACTS
 SOURCE_FILES = tuple(source.file_name for source in SOURCES)
+RAW_TABLES = tuple(name for source in SOURCES for name in source.raw_tables)
+
+# The tables whose rows are exchanged by key, with that key.
+TABLE_KEYS = {
+    **{source.curated: source.key for source in (CUSTOMERS, PRODUCTS, ORDERS)},
+    DAILY_SALES: "order_date",
+    SALES_WIDE: "order_id",
+    CUSTOMER_STATS: "customer_id",
+    ORDER_PAYMENTS: UNPAID_KEY,
+    STEP_ALERTS: "execution_id",
+}
 
 # The sources in which an id should come only once. Lines and payments merely point at an order.
 KEYED = (CUSTOMERS, PRODUCTS, ORDERS)
@@ -145,5 +169,6 @@ STEPS = (EXTRACT, LOAD_DIMENSIONS, LOAD_FACTS, AGGREGATE_GOLD)
 
 # New deliveries are logged as an extraction, but must not move the watermark of the source tables.
 INTAKE = Step("Extract_Deliveries_to_Raw", "Raw")
+WATCH = Step("Watch_Deliveries_to_Raw", "Raw")
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.columns import as_column, quoted
 from tillhouse.functions.parsing import or_fail, read_as
@@ -20,6 +20,16 @@ def as_schema(types: Mapping[str, str]) -> StructType:
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
+def widened(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns followed by the new ones. A column never changes its type."""
+    types = {field.name: field.dataType for field in stored}
+    for field in incoming:
+        known = types.setdefault(field.name, field.dataType).simpleString()
+        if known != (offered := field.dataType.simpleString()):
+            raise TypeError(f"column {field.name} is stored as {known}, not {offered}")
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

@@ -1,4 +1,4 @@
-"""Equi-joins that spread hot keys over all tasks.
+"""Equi-joins that spread hot keys over as many tasks as their size calls for.
 
 Adaptive execution splits a skewed partition only when both sides of a join come straight from a
 shuffle. A side that was just deduplicated or aggregated by the join key does not, and that is the
@@ -8,17 +8,25 @@ nothing, as in SQL.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+from tillhouse.functions.columns import quoted
 
 _MOST_HOT_KEYS = 500
 _SKETCH_SIZE = 20_000
 _FEW_ROWS = 1_000
+_MOST_RANGES = 32
+_HASH_OF_NULL = 42
+
+# Pieces land on tasks by hash, so it takes several per task to fill the tasks evenly.
+_PIECES_PER_TASK = 4
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -27,75 +35,75 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+class KeyProfile(NamedTuple):
+    """A table's number of rows, and the estimated rows of its commonest keys by their hash.
 
+    It only guides a plan: a key that is not listed is joined in full all the same.
+    """
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Estimated row counts, by key hash, of the keys that would fill half a task or more.
+    rows: int
+    commonest: Mapping[int, int]
 
-    One pass over the key columns fills a fixed-size sketch. The answer only guides a plan: a key
-    that is not listed is joined in full all the same.
-    """
-    commonest = F.call_function(
-        "approx_top_k", F.xxhash64(*keys), F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE)
-    )
-    counts, row_count = rows.agg(commonest, F.count("*")).first()
-    harmless = max(row_count / _task_count(rows) / 2, _FEW_ROWS if is_small(rows) else 1)
-    return {key: count for key, count in counts if count > harmless}
+    def partners(self, key: int) -> int:
+        """How many rows one row of the key becomes when joined to this table."""
+        return 1 if key == _HASH_OF_NULL else self.commonest.get(key, 1)
 
+    def joined(self, other: KeyProfile) -> KeyProfile:
+        """The profile of the join of two tables, if a key that is not listed has one row."""
+        keys = self.commonest.keys() | other.commonest.keys()
+        counts = {key: self.commonest.get(key, 1) * other.partners(key) for key in keys}
+        rest = max(side.rows - sum(side.commonest.values()) for side in (self, other))
+        return KeyProfile(max(rest, 0) + sum(counts.values()), counts)
 
-class Salting(NamedTuple):
-    """Which keys of a join, by their hashes, are split on its left and on its right side.
+    def pieces(self, like: DataFrame) -> dict[int, int]:
+        """Into how many pieces to cut each key that would fill half a task or more."""
+        per_task = self.rows / int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = {key: count for key, count in self.commonest.items() if count > max(per_task / 2, 1)}
+        if hot and is_small(like):
+            hot = {key: count for key, count in hot.items() if count > _FEW_ROWS}
+        piece = max(per_task / _PIECES_PER_TASK, 1)
+        return {key: math.ceil(count / piece) for key, count in hot.items()}
+
+
+def key_profiles(rows: DataFrame, *keys: str | Sequence[str]) -> list[KeyProfile]:
+    """A profile for each key, from one pass that fills a fixed-size sketch for each."""
+    limits = F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE)
+    sketches = (F.call_function("approx_top_k", F.xxhash64(*_listed(key)), *limits) for key in keys)
+    count, *found = rows.agg(F.count("*"), *sketches).first()
+    return [KeyProfile(count, dict(commonest)) for commonest in found]
+
+
+def _listed(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
-    The rows of a split key are dealt out to the salts, and its partners are copied to each. Rows
-    are dealt by their input partition and by any ``spread_by`` columns. So exact copies are spread
-    too, no column is read just for the salt, and a retried task sends a row where it went before.
-    """
+
+class _Split(NamedTuple):
+    """One side's hot keys: its rows are dealt to their pieces, and partners are copied to each."""
 
     keys: list[str]
-    salts: int = 1
-    split_left: Sequence[int] = ()
-    split_right: Sequence[int] = ()
-
-    @classmethod
-    def for_join(cls, left: DataFrame, right: DataFrame, keys: list[str]) -> Salting:
-        """Split each hot key on the side where it has more rows."""
-        in_left, in_right = hot_keys(left, keys), hot_keys(right.dropna(subset=keys), keys)
-        split_right = [key for key, count in in_right.items() if count > in_left.get(key, 0)]
-        split_left = [key for key in in_left if key not in split_right]
-        return cls(keys, _task_count(left), split_left, split_right)
-
-    def left(self, rows: DataFrame, *spread_by: str) -> DataFrame:
-        return self._copied(self._dealt(rows, self.split_left, spread_by), self.split_right)
-
-    def right(self, rows: DataFrame, *spread_by: str) -> DataFrame:
-        return self._copied(self._dealt(rows, self.split_right, spread_by), self.split_left)
-
-    def left_copies(self) -> Column:
-        """How many copies :meth:`left` makes of a row."""
-        return F.when(self._is_among(self.split_right), self.salts).otherwise(1)
-
-    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        if not self.split_left and not self.split_right:
-            return left.join(right, self.keys, how)
-        return self.left(left).join(self.right(right), [*self.keys, SALT], how).drop(SALT)
-
-    def _is_among(self, hashes: Sequence[int]) -> Column:
-        return F.xxhash64(*self.keys).isin(*hashes) if hashes else F.lit(False)
-
-    def _dealt(self, rows: DataFrame, hot: Sequence[int], spread_by: Sequence[str]) -> DataFrame:
-        if not hot:
-            return rows.withColumn(SALT, F.lit(0))
-        origin = F.spark_partition_id()
-        salt = F.pmod(F.hash(origin, *spread_by) if spread_by else origin, self.salts)
-        return rows.withColumn(SALT, F.when(self._is_among(hot), salt).otherwise(0))
-
-    def _copied(self, rows: DataFrame, hot: Sequence[int]) -> DataFrame:
-        if not hot:
-            return rows
-        last = F.when(self._is_among(hot), self.salts - 1).otherwise(F.col(SALT))
-        return rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
+    pieces: Mapping[int, int]
+    salt: str
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.pieces)
+
+    def count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
+
+    def deal_by_partition(self, rows: DataFrame) -> DataFrame:
+        """Reads no column for the salt. A piece is then no smaller than an input partition."""
+        return rows.withColumn(self.salt, F.spark_partition_id() % self.count())
+
+    def deal_by_row(self, rows: DataFrame) -> DataFrame:
+        """Deals even exact copies. Hot rows are sorted first, so a retried task deals alike."""
+        whole_row = F.struct(*map(quoted, rows.columns))
+        in_order = rows.sortWithinPartitions(F.when(self.is_hot(), whole_row))
+        turn = F.pmod(F.hash(F.monotonically_increasing_id()), self.count())
+        return in_order.withColumn(self.salt, turn)
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self.count() - 1)))
 
 
 def _keyed_like(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,40 +118,87 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    profile: DataFrame | None = None,
+    profile: DataFrame | KeyProfile | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
 
     Spark broadcasts either side if it is small. Otherwise the hot keys of ``rows`` are split.
-    They are looked for in ``profile`` if given: a cheaper frame with about the same keys.
+    ``profile`` spares a pass over ``rows``: it is theirs, or a cheaper frame with about their keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    profile = rows if profile is None else profile
-    hot = {} if is_small(table) or is_small(profile) else hot_keys(profile, keys)
-    salting = Salting(keys, _task_count(rows), split_left=list(hot))
-    return salting.join(rows, _keyed_like(table, rows, keys), how)
+    keys = _listed(on)
+    table, profile = _keyed_like(table, rows, keys), rows if profile is None else profile
+    is_frame = isinstance(profile, DataFrame)
+    if is_small(table) or is_frame and is_small(profile):
+        return rows.join(table, keys, how)
+    pieces = (key_profiles(profile, keys)[0] if is_frame else profile).pieces(table)
+    if not pieces:
+        return rows.join(table, keys, how)
+    split = _Split(keys, pieces, "_salt")
+    joined = split.deal_by_partition(rows).join(split.copy(table), [*keys, split.salt], how)
+    return joined.drop(split.salt)
+
+
+def _tiling(left: KeyProfile, right: KeyProfile, like: DataFrame) -> tuple[dict, dict]:
+    """Cut each hot key's pairs into near-square tiles, which copies the fewest rows."""
+    of_left, of_right = {}, {}
+    for key, tiles in left.joined(right).pieces(like).items():
+        height, width = left.commonest.get(key, 1), right.partners(key)
+        of_left[key] = min(max(round(math.sqrt(tiles * height / width)), 1), tiles, height)
+        of_right[key] = min(math.ceil(tiles / of_left[key]), width)
+    return tuple({key: n for key, n in side.items() if n > 1} for side in (of_left, of_right))
 
 
 def join_many(
     left: DataFrame,
     right: DataFrame,
-    on: str,
+    on: str | Sequence[str],
     how: str = "inner",
-    profiles: tuple[DataFrame, DataFrame] | None = None,
+    profiles: tuple[KeyProfile, KeyProfile] | None = None,
 ) -> DataFrame:
-    """An inner or left join in which a key may be hot on either side.
+    """An inner or left join in which a key may be hot on either side, or on both.
 
     Neither side is broadcast: each may be a join itself, whose size Spark can underestimate by far.
-    ``profiles`` are cheaper stand-ins for the two sides. A left join always profiles its true right
-    side: a key that is hot there is sure to match, so its copies that find no partner are dropped.
+    ``profiles`` spare a pass over the sides. In a left join the right one must be its true profile:
+    a key that is hot there is sure to match, so its copies that find no partner are dropped.
+    """
+    keys = _listed(on)
+    right = _keyed_like(right, left, keys)
+    profiles = profiles or [key_profiles(side, keys)[0] for side in (left, right)]
+    down, across = map(_Split, [keys] * 2, _tiling(*profiles, left), ("_tile_row", "_tile_column"))
+    if down.pieces:
+        left = down.deal_by_row(left)
+    if across.pieces:
+        left, right = across.copy(left), across.deal_by_row(right).withColumn("_met", F.lit(True))
+    if down.pieces:
+        right = down.copy(right)
+
+    salts = [split.salt for split in (down, across) if split.pieces]
+    joined = left.join(right.hint("merge"), keys + salts, how)
+    if how == "left" and across.pieces:
+        has_null_key = reduce(or_, map(F.isnull, keys))
+        is_only_copy = (has_null_key | ~across.is_hot()) & (F.col(across.salt) == 0)
+        joined = joined.where(F.col("_met") | is_only_copy)
+    return joined.drop("_met", *salts)
+
+
+def within_key_ranges(keys: DataFrame, key: str) -> Column:
+    """A filter that all ``keys`` pass, by which a Parquet scan can skip files and pages.
+
+    A few keys are named one by one. More are covered by a range for each way in which they begin,
+    so that an odd spelling does not widen the range of the usual ids.
     """
-    right = _keyed_like(right, left, [on]).hint("merge")
-    left_profile, right_profile = profiles or (left, right)
-    salting = Salting.for_join(left_profile, right if how == "left" else right_profile, [on])
-    if how != "left" or not salting.split_right:
-        return salting.join(left, right, how)
-    joined = salting.join(left, right.withColumn("_matched", F.lit(True)), how)
-    return joined.where(F.col("_matched") | (salting.left_copies() == 1)).drop("_matched")
+    present = keys.select(key).dropna()
+    for kind in (F.col(key), F.left(F.col(key).cast("string"), F.lit(3))):
+        ranges = present.groupBy(kind).agg(F.min(key), F.max(key)).take(_MOST_RANGES + 1)
+        if len(ranges) <= _MOST_RANGES:
+            return reduce(or_, (F.col(key).between(*ends) for _, *ends in ranges), F.lit(False))
+    return F.lit(True)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored ``rows`` whose ``key`` is among the distinct ``keys``, skipping what it can."""
+    near = rows if is_small(rows) else rows.where(within_key_ranges(keys, key))
+    return lookup(near, keys.select(key), key, "left_semi").select(*map(quoted, rows.columns))
 
 
 def suffix_clashes(rows: DataFrame, taken: Collection[str], key: str, suffix: str) -> DataFrame:

@@ -1,26 +1,30 @@
 """Merging incoming rows into a stored table. Applying the same rows again changes no value.
 
 The stored side is only ever matched against the incoming keys. When those are few enough for Spark
-to broadcast, as in most stream batches, the stored table is scanned but not shuffled.
+to broadcast, as in most stream batches, the stored table is not shuffled, and its scan skips the
+files and pages that cannot hold them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import first_label, quoted
+from tillhouse.functions.columns import quoted
 from tillhouse.operators.dedup import distinct_ids, first_per_key
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import rows_with_keys
 
 CHANGE_TYPE = "change_type"
 
+_STORED = "_stored"
+
 
 def unseen_rows(
     incoming: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str]
 ) -> DataFrame:
     """The first incoming row of each non-null key that is not stored yet."""
-    seen = distinct_ids(stored, key).join(distinct_ids(incoming, key), key, "left_semi")
+    seen = rows_with_keys(stored.select(key), distinct_ids(incoming, key), key).distinct()
     first = first_per_key(incoming.where(F.col(key).isNotNull()), [key], order_by)
     return first.join(seen, key, "left_anti").select(*map(quoted, incoming.columns))
 
@@ -29,44 +33,61 @@ def _fields(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*(row[name].alias(name) for name in names))
 
 
-def upsert(
+def changed_rows(
     stored: DataFrame,
     incoming: DataFrame,
     key: str,
     version: Sequence[str],
     compared: Sequence[str],
+    tracked: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """A type 1 merge: each key's latest incoming row replaces the stored one or is added.
+    """What a type 1 merge changes: each key's latest incoming row, to replace or join the stored.
 
     ``version`` orders rows, null being oldest. An incoming row older than the stored one is
     ignored, as are those with a null key. One that equals it in all ``compared`` columns only
     passes on its version, so the stored row keeps its lineage. ``change_type`` says how a row last
-    changed: ``inserted`` or ``updated``. A column that one side lacks is null there.
+    changed: ``inserted`` or ``updated``. A column that one side lacks is null there. A column in
+    ``tracked`` keeps its stored value unless one of the columns listed for it changes.
     """
-    ids = distinct_ids(incoming, key)
+    matched = rows_with_keys(stored, distinct_ids(incoming, key), key)
     contenders = stack(
         [
-            stored.join(ids, key, "left_semi").withColumn("_stored", F.lit(True)),
+            matched.withColumn(_STORED, F.lit(True)),
             incoming.where(F.col(key).isNotNull()).withColumns(
-                {"_stored": F.lit(False), CHANGE_TYPE: F.lit("inserted")}
+                {_STORED: F.lit(False), CHANGE_TYPE: F.lit("inserted")}
             ),
         ]
     )
-    names = [name for name in contenders.columns if name not in (key, "_stored")]
+    names = [name for name in contenders.columns if name not in (key, _STORED)]
     row, age = F.struct(*map(quoted, names)), F.struct(*version)
     paired = contenders.groupBy(key).agg(
-        F.max_by(row, F.when(F.col("_stored"), age)).alias("_old"),
-        F.max_by(row, F.when(~F.col("_stored"), age)).alias("_new"),
+        F.max_by(row, F.when(F.col(_STORED), age)).alias("_old"),
+        F.max_by(row, F.when(~F.col(_STORED), age)).alias("_new"),
     )
 
     old, new = F.col("_old"), F.col("_new")
-    newer = _fields(new, version) >= _fields(old, version)
-    differs = _fields(new, compared) != _fields(old, compared)
-    change = first_label({"inserted": old.isNull(), "updated": newer & differs})
-    decided = paired.select(
-        key,
-        F.when(newer, new).otherwise(old).alias("_latest"),
-        F.when(change.isNull(), old).otherwise(new.withField(CHANGE_TYPE, change)).alias("_kept"),
+
+    def differ(columns: Sequence[str]) -> Column:
+        return old.isNull() | (_fields(new, columns) != _fields(old, columns))
+
+    updated = new.withField(CHANGE_TYPE, F.when(old.isNull(), "inserted").otherwise("updated"))
+    for name, columns in (tracked or {}).items():
+        updated = updated.withField(name, F.when(differ(columns), new[name]).otherwise(old[name]))
+    is_current = _fields(new, version) >= _fields(old, version)
+    decided = paired.where(is_current & differ([*version, *compared])).select(
+        key, "_new", F.when(differ(compared), updated).otherwise(old).alias("_kept")
     )
-    merged = (f"{'_latest' if name in version else '_kept'}.{quoted(name)}" for name in names)
-    return stack([stored.join(ids, key, "left_anti"), decided.select(key, *merged)])
+    merged = (f"{'_new' if name in version else '_kept'}.{quoted(name)}" for name in names)
+    return decided.select(key, *merged)
+
+
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    version: Sequence[str],
+    compared: Sequence[str],
+) -> DataFrame:
+    """All of ``stored`` after the merge that :func:`changed_rows` describes."""
+    changed = changed_rows(stored, incoming, key, version, compared)
+    return stack([stored.join(changed.select(key), key, "left_anti"), changed])

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.layout import Source
-from tillhouse.operators.dedup import distinct_ids
-from tillhouse.operators.frames import as_schema, no_rows
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.lineage import Stamp, business_columns
+from tillhouse.operators.frames import as_schema, no_rows, stack
+from tillhouse.operators.merge import changed_rows
+from tillhouse.plans.lineage import TRAITS_CHANGED_AT, Stamp, business_columns
 from tillhouse.plans.run import StepRun
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.table import Table
@@ -41,13 +41,18 @@ def curated_table(warehouse: Warehouse, source: Source) -> Table:
     return table
 
 
+def compared_columns(source: Source, *frames: DataFrame) -> list[str]:
+    return sorted({name for rows in frames for name in business_columns(rows)} - {source.key})
+
+
 def merge_into(
     warehouse: Warehouse, source: Source, incoming: DataFrame, version: Sequence[str]
 ) -> int:
-    """Upsert by the source's id, rewriting only the partitions that hold an incoming id."""
-    table, key = curated_table(warehouse, source), source.key
-    matched = table.read().join(distinct_ids(incoming, key), key, "left_semi")
-    partitions = table.partitions_of(matched)
-    stored = table.read_partitions(partitions)
-    compared = sorted({*business_columns(stored), *business_columns(incoming)} - {key})
-    return table.replace_partitions(partitions, upsert(stored, incoming, key, version, compared))
+    """Upsert stamped rows by the source's id. Only the rows that change are written and counted."""
+    table, tracked = curated_table(warehouse, source), {}
+    if source.traits:
+        incoming = incoming.withColumn(TRAITS_CHANGED_AT, F.col("transformation_timestamp"))
+        tracked = {TRAITS_CHANGED_AT: source.traits}
+    stored = stack([no_rows(warehouse.spark, as_schema(source.columns)), table.read()])
+    compared = compared_columns(source, stored, incoming)
+    return table.upsert(changed_rows(stored, incoming, source.key, version, compared, tracked))

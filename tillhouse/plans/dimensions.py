@@ -2,20 +2,31 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import standard_name
 from tillhouse.layout import COUNT, CUSTOMERS, DIMENSIONS, LOAD_DIMENSIONS, NAME_COLUMNS, Source
-from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.frames import require_columns, with_types
-from tillhouse.plans.curated import curated_table, merge_into, new_raw_rows, open_raw
-from tillhouse.plans.lineage import EDIT_ORDER, Stamp, source_order
+from tillhouse.operators.dedup import distinct_ids, first_per_key
+from tillhouse.operators.frames import as_schema, no_rows, require_columns, with_types
+from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.merge import upsert
+from tillhouse.plans.curated import (
+    compared_columns,
+    curated_table,
+    merge_into,
+    new_raw_rows,
+    open_raw,
+)
+from tillhouse.plans.lineage import EDIT_ORDER, TRAITS_CHANGED_AT, Stamp, source_order
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.csv_exports import FILE_POSITION
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
+IS_PLACEHOLDER = "is_placeholder"
+
 
 def dimension_rows(export: DataFrame, source: Source) -> DataFrame:
     """The first whole row of each id in source order. All null ids count as one id."""
@@ -47,15 +58,36 @@ def start_dimension(warehouse: Warehouse, source: Source, export: DataFrame, sta
     return _store(warehouse, source, export.where(F.col(source.key).isNotNull()), stamp)
 
 
+def _as_edits(edits: DataFrame, source: Source, stamp: Stamp) -> DataFrame:
+    """Stamped, typed and with all of their order. A delivered row was edited when its file came."""
+    edits = with_types(edits, source.columns).withColumnRenamed("row_no", "update_row_no")
+    if "modified_at" not in edits.columns:
+        edits = edits.withColumn("modified_at", F.col("delivered_at"))
+    if "file_id" not in edits.columns:
+        edits = edits.withColumn("file_id", F.lit(None).cast(COUNT))
+    return stamp.curated(edits.drop(FILE_POSITION), source)
+
+
 def merge_edits(warehouse: Warehouse, source: Source, edits: DataFrame, stamp: Stamp) -> int:
     """Overwrite dimension rows with their latest edit, by ``modified_at`` and then position.
 
     Any edit beats an exported row, but never a newer edit that was merged before it.
     """
-    edits = with_types(edits, source.columns).withColumnRenamed("row_no", "update_row_no")
-    if "file_id" not in edits.columns:
-        edits = edits.withColumn("file_id", F.lit(None).cast(COUNT))
-    return merge_into(warehouse, source, stamp.curated(edits, source), EDIT_ORDER)
+    return merge_into(warehouse, source, _as_edits(edits, source, stamp), EDIT_ORDER)
+
+
+def _exported(raw: DataFrame) -> DataFrame:
+    """A dimension's raw table holds its export, and the records of files delivered since."""
+    if "delivered_at" not in raw.columns:
+        return raw
+    return raw.where(F.isnull("delivered_at")).drop("delivered_at", "file_id")
+
+
+def _edits_among(raw: DataFrame | None, feed: DataFrame | None) -> list[DataFrame]:
+    """The delivered records of a dimension's raw table, and the rows of its feed of edits."""
+    has_deliveries = raw is not None and "delivered_at" in raw.columns
+    delivered = [raw.dropna(subset="delivered_at")] if has_deliveries else []
+    return delivered if feed is None else [*delivered, feed]
 
 
 def merge_dimensions(run: LoadRun) -> None:
@@ -63,12 +95,50 @@ def merge_dimensions(run: LoadRun) -> None:
     warehouse = run.warehouse
 
     def merge(source: Source) -> int:
-        written = 0
-        export = warehouse.raw[source.name]
-        if not curated_table(warehouse, source).parts and export.exists():
-            written = start_dimension(warehouse, source, export.read(), step.stamp)
-        edits = new_raw_rows(warehouse, step, source.edits)
-        return written if edits is None else merge_edits(warehouse, source, edits, step.stamp)
+        changed, raw = 0, warehouse.raw[source.name]
+        if not curated_table(warehouse, source).parts and raw.exists():
+            changed = start_dimension(warehouse, source, _exported(raw.read()), step.stamp)
+        new = (new_raw_rows(warehouse, step, name) for name in source.raw_tables)
+        merges = (merge_edits(warehouse, source, edits, step.stamp) for edits in _edits_among(*new))
+        return changed + sum(merges)
 
     with run.step(LOAD_DIMENSIONS) as step:
         step.store(partial(merge, source) for source in DIMENSIONS)
+
+
+def restore_members(
+    warehouse: Warehouse, source: Source, ids: DataFrame, counts: Column, stamp: Stamp
+) -> int:
+    """Derive ``ids`` anew from the raw rows for which ``counts`` holds; drop those without any."""
+
+    def raw_rows(name: str) -> DataFrame | None:
+        if not warehouse.raw[name].exists():
+            return None
+        return rows_with_keys(warehouse.raw[name].read().where(counts), ids, source.key)
+
+    raw, feed = map(raw_rows, source.raw_tables)
+    members = no_rows(warehouse.spark, as_schema(source.columns))
+    if raw is not None:
+        members = stamp.curated(dimension_rows(_exported(raw), source), source)
+    for edits in _edits_among(raw, feed):
+        edits = _as_edits(edits, source, stamp)
+        compared = compared_columns(source, members, edits)
+        members = upsert(members, edits, source.key, EDIT_ORDER, compared)
+    return curated_table(warehouse, source).revise(ids, members)
+
+
+def placeholders(dimension: Table) -> DataFrame:
+    """The members that still wait for their real record."""
+    rows = dimension.read()
+    return rows.where(F.col(IS_PLACEHOLDER) if IS_PLACEHOLDER in rows.columns else F.lit(False))
+
+
+def add_placeholders(warehouse: Warehouse, source: Source, facts: DataFrame, stamp: Stamp) -> int:
+    """Give each id that only ``facts`` know a row without attributes, so that joins keep its sales.
+
+    The row is marked ``is_placeholder`` until the first edit of its id overwrites it.
+    """
+    table = curated_table(warehouse, source)
+    unknown = distinct_ids(facts, source.key).join(table.read(), source.key, "left_anti")
+    marks = {IS_PLACEHOLDER: F.lit(True), TRAITS_CHANGED_AT: F.col("transformation_timestamp")}
+    return table.upsert(stamp.curated(unknown, source).withColumns(marks))

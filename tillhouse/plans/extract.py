@@ -3,16 +3,30 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tillhouse.audit.trail import BEGINNING
-from tillhouse.layout import COUNT, EXTRACT, KEYED, SOURCE_FILES, SOURCES, TEXT, TIME, Source, Step
+from pyspark.sql import Column, DataFrame
+
+from tillhouse.audit.sources import SourceMarks, newest_arrival
+from tillhouse.layout import (
+    BEGINNING,
+    COUNT,
+    EXTRACT,
+    KEYED,
+    ORDER_LINES,
+    PAYMENTS,
+    SOURCE_FILES,
+    SOURCES,
+    TEXT,
+    TIME,
+    Source,
+    Step,
+)
 from tillhouse.operators.frames import with_types
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.csv_exports import FILE_POSITION, read_csv
-from tillhouse.sources.feeds import Feeds, arrived_after, arrived_by
+from tillhouse.sources.feeds import Feeds, arrived_within
 from tillhouse.sources.location import Location
 from tillhouse.sources.table import Table
+from tillhouse.sources.warehouse import Warehouse
 
 
 def raw_types(source: Source) -> dict[str, str]:
@@ -21,10 +35,14 @@ def raw_types(source: Source) -> dict[str, str]:
     return declared | {"row_no": COUNT, "arrived_at": TIME}
 
 
-def append_raw(table: Table, rows: DataFrame, label: str) -> int:
-    """Append in the column types that the table has, whichever kind of load began it."""
+def as_stored_in(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in the column types that the table has, whichever kind of load began it."""
     stored_types = {column.name: column.dataType.simpleString() for column in table.schema}
-    return table.append(with_types(rows, stored_types), label)
+    return with_types(rows, stored_types)
+
+
+def append_raw(table: Table, rows: DataFrame, label: str | None = None) -> int:
+    return table.append(as_stored_in(table, rows), label)
 
 
 def extract_exports(
@@ -53,27 +71,48 @@ def extract_exports(
             raise FileNotFoundError(f"no such file: {', '.join(missing)}")
         for name in missing:
             run.skip(name)
-        found = (source for source in SOURCES if source.file_name not in missing)
+        found = [source for source in SOURCES if source.file_name not in missing]
+        SourceMarks(warehouse).forget(source.name for source in found)
         step.store(partial(extract, source) for source in found)
 
 
+def _take_back(warehouse: Warehouse, name: str, period: Column) -> None:
+    """Remove a period that is to be extracted again, also from facts that no key keeps single."""
+    copies = [warehouse.curated[s.curated] for s in (ORDER_LINES, PAYMENTS) if s.name == name]
+    for table in (*copies, warehouse.raw[name]):
+        if "arrived_at" in table.schema.names:
+            table.replace_where(period)
+
+
 def extract_arrivals(
     run: LoadRun, feeds: Feeds, until: datetime | None = None, logged_as: Step = EXTRACT
 ) -> None:
-    """Append to raw the rows that arrived after the watermark and by ``until``, by default now.
+    """Append to raw each feed's rows that arrived after its own watermark, up to any ``until``.
 
-    The bound is fixed before any feed is read and becomes the new watermark, so a row that arrives
-    meanwhile is left for the next run. A feed without ``arrived_at`` is taken by the first run.
+    A feed's watermark is the greatest ``arrived_at`` stored from it, and the step's is the greatest
+    of those. After one was moved by hand, the rows past it replace the stored ones. A feed without
+    ``arrived_at`` is taken by the first run.
     """
+    warehouse, marks, reached = run.warehouse, SourceMarks(run.warehouse), {}
 
     def extract(name: str) -> int:
-        rows = feeds[name]()
-        if "arrived_at" in rows.columns:
-            rows = arrived_by(arrived_after(rows, step.since), step.watermark)
-        elif step.since > BEGINNING:
-            return 0
-        return append_raw(run.warehouse.raw[name], step.stamp.raw(rows, f"{name}.csv"), step.label)
+        table, rows = warehouse.raw[name], step.stamp.raw(feeds[name](), f"{name}.csv")
+        if "arrived_at" not in rows.columns:
+            is_due = name not in marks.marks and step.since == BEGINNING
+            reached[name] = BEGINNING
+            return append_raw(table, rows, "export") if is_due else 0
+
+        since, by_hand, _ = marks.resume_point(name)
+        if since == BEGINNING and name not in marks.marks and table.parts:
+            # Exports without arrival times are taken to be complete up to their load.
+            since = step.since
+        if by_hand:
+            _take_back(warehouse, name, arrived_within(since, None))
+        count = append_raw(table, rows.where(arrived_within(since, until)))
+        reached[name] = max(since, newest_arrival(table, step.stamp.at))
+        return count
 
     with run.step(logged_as) as step:
-        step.watermark = max(step.since, until or step.stamp.at)
         step.store(partial(extract, name) for name in feeds)
+        marks.save(reached)
+        step.watermark = max(reached.values(), default=step.since)

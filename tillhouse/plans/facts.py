@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import time_literal
 from tillhouse.layout import FACTS, LOAD_FACTS, ORDERS, Source
 from tillhouse.operators.frames import require_columns, with_types
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.plans.curated import curated_table, merge_into, new_raw_rows, open_raw
 from tillhouse.plans.lineage import Stamp, source_order
-from tillhouse.plans.run import LoadRun
+from tillhouse.plans.run import LoadRun, StepRun
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 ORDERS_WITHOUT_ID = "orders_without_id"
@@ -47,7 +49,9 @@ def append_new_orders(
 ) -> int:
     """Add the first row of each order id that is not stored yet. Stored rows are not rewritten."""
     table = curated_table(warehouse, ORDERS)
-    return table.append(stamp.curated(unseen_rows(orders, table.read(), ORDERS.key, order_by)))
+    unseen = unseen_rows(orders, table.read(), ORDERS.key, order_by)
+    # In the order of their ids, so that the search for the next batch's ids can skip most pages.
+    return table.append(stamp.curated(unseen).sortWithinPartitions(ORDERS.key))
 
 
 def merge_order_corrections(warehouse: Warehouse, orders: DataFrame, stamp: Stamp) -> int:
@@ -55,6 +59,15 @@ def merge_order_corrections(warehouse: Warehouse, orders: DataFrame, stamp: Stam
     return merge_into(warehouse, ORDERS, stamp.curated(orders), ARRIVAL_ORDER)
 
 
+def _take_back_reprocessed(table: Table, step: StepRun) -> None:
+    """After the watermark was moved back, raw rows come again: remove what they became before."""
+    table.discard(step.label)
+    again = F.col("ingestion_timestamp") > time_literal(step.since)
+    came_from_raw = "ingestion_timestamp" in table.schema.names
+    if came_from_raw and not table.read_since(step.since).where(again).isEmpty():
+        table.replace_where(again)
+
+
 def append_facts(run: LoadRun) -> None:
     """Add what is new in raw to the facts: orders under unseen ids, and all lines and payments."""
     warehouse = run.warehouse
@@ -66,6 +79,7 @@ def append_facts(run: LoadRun) -> None:
             return 0
         rows = fact_rows(raw, source)
         if source is not ORDERS:
+            _take_back_reprocessed(table, step)
             return table.append(step.stamp.curated(rows), step.label)
         quarantine_orders_without_id(warehouse, rows, step.label)
         return append_new_orders(warehouse, rows, step.stamp, source_order(rows))

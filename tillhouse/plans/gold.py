@@ -1,32 +1,32 @@
 """Curated to gold: rebuilding the three reporting tables, or refreshing what has changed.
 
-A refresh recomputes the touched days, customers or orders from all their facts. It therefore equals
-a full rebuild and can be repeated, while untouched rows keep the stamp of the run that made them.
+A refresh writes only the rows of the touched days, customers or orders. It equals a full rebuild
+and can be repeated, while untouched rows keep the stamp of the run that made them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of
+from tillhouse.functions.money import total
+from tillhouse.functions.times import day_of, time_literal
 from tillhouse.layout import (
     AGGREGATE_GOLD,
+    BEGINNING,
     CUSTOMER_STATS,
     DAILY_SALES,
-    FACTS,
     GOLD_AMOUNTS,
-    ORDERS,
     SALES_WIDE,
     SOURCES,
 )
 from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.frames import select_existing, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import is_small, lookup, within_key_ranges
 from tillhouse.operators.merge import CHANGE_TYPE
-from tillhouse.plans.lineage import Stamp
+from tillhouse.plans.lineage import TRAITS_CHANGED_AT, Stamp
 from tillhouse.plans.marts import (
     WIDE_COLUMNS,
     Star,
@@ -35,9 +35,10 @@ from tillhouse.plans.marts import (
     sales_wide,
     with_join_keys,
 )
-from tillhouse.plans.run import LoadRun
+from tillhouse.plans.run import LoadRun, StepRun
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -57,43 +58,57 @@ def refresh_daily_summary(
     warehouse: Warehouse, orders: DataFrame, new_orders: DataFrame, stamp: Stamp
 ) -> int:
     """Recalculate, from all ``orders``, the days on which any of ``new_orders`` was placed."""
-    table = warehouse.gold[DAILY_SALES]
     # The calendar bounds the number of days.
     days = F.broadcast(new_orders.select(day_of("order_date").alias("order_date")).distinct())
-    rebuilt = stamp.gold(daily_summary(orders).join(days, "order_date", "left_semi"))
-    return table.replace(stack([table.read().join(days, "order_date", "left_anti"), rebuilt]))
+    rebuilt = daily_summary(orders).join(days, "order_date", "left_semi")
+    return warehouse.gold[DAILY_SALES].upsert(stamp.gold(rebuilt))
+
+
+def add_to_daily_summary(warehouse: Warehouse, new_orders: DataFrame, stamp: Stamp) -> int:
+    """Add curated orders to their days, reading no others. Those counted already are skipped."""
+    table = warehouse.gold[DAILY_SALES]
+    stored = table.read()
+    counted_until = stored.agg(F.max("aggregation_timestamp")).first()[0] or BEGINNING
+    is_uncounted = F.col("transformation_timestamp") > time_literal(counted_until)
+    gains = daily_summary(new_orders.where(is_uncounted))
+    days = stack([stored.join(gains, "order_date", "left_semi"), gains])
+    sums = total("total_sales").alias("total_sales"), F.sum("total_orders").alias("total_orders")
+    return table.upsert(stamp.gold(days.groupBy("order_date", "date").agg(*sums)))
 
 
 def refresh_customer_stats(
     warehouse: Warehouse, orders: DataFrame, customers: DataFrame, touched: DataFrame, stamp: Stamp
 ) -> int:
-    """Recalculate the statistics of the ``touched`` customer ids from all their orders."""
-    table = warehouse.gold[CUSTOMER_STATS]
-    rebuilt = customer_stats(orders, customers).join(touched, "customer_id", "left_semi")
-    kept = table.read().join(touched, "customer_id", "left_anti")
-    return table.replace(stack([kept, stamp.gold(rebuilt)]))
+    """Recalculate the statistics of the ``touched`` customer ids from all their orders.
 
+    Orders are narrowed to a few ids in the scan; for many, summing them first shuffles less.
+    """
+    touched = materialize(touched)
+    if is_small(touched):
+        orders = orders.join(touched, "customer_id", "left_semi")
+    rebuilt = customer_stats(orders, customers.join(touched, "customer_id", "left_semi"))
+    return warehouse.gold[CUSTOMER_STATS].revise(touched, stamp.gold(rebuilt))
 
-def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, stamp: Stamp) -> int:
-    """Rebuild all wide rows of the ``touched`` order ids, rewriting only the quarters they lie in.
 
-    Stored orders must not have been removed or redated since the table was built.
-    """
-    table = warehouse.gold[SALES_WIDE]
+def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, stamp: Stamp) -> int:
+    """Rebuild all wide rows of the ``touched`` order ids. No other row is written."""
     touched = materialize(touched)
+    if touched.isEmpty():
+        return 0
+    in_range = within_key_ranges(touched, "order_id")
 
     def narrowed(facts: DataFrame) -> DataFrame:
-        needed = select_existing(facts, with_join_keys(WIDE_COLUMNS))
+        needed = select_existing(facts, with_join_keys(WIDE_COLUMNS)).where(in_range)
         return materialize(lookup(needed, touched, "order_id", "left_semi"))
 
     facts = concurrently(warehouse.spark, (partial(narrowed, facts) for facts in star.facts))
-    affected = Star(star.customers, star.products, *facts)
-    quarters = table.partitions_of(affected.orders)
-    kept = lookup(table.read_partitions(quarters), touched, "order_id", "left_anti")
-    return table.replace_partitions(quarters, stack([kept, stamp.gold(sales_wide(affected))]))
+    rebuilt = sales_wide(Star(star.customers, star.products, *facts))
+    return warehouse.gold[SALES_WIDE].revise(touched, stamp.gold(rebuilt))
+
 
+def rebuilds(warehouse: Warehouse, star: Star, stamp: Stamp) -> list[Callable[[], int]]:
+    """The three independent writes that replace the gold tables."""
 
-def _rebuilds(warehouse: Warehouse, star: Star, stamp: Stamp) -> list[Callable[[], int]]:
     def replace(name: str, build: Callable[..., DataFrame], *inputs) -> int:
         return warehouse.gold[name].replace(stamp.gold(build(*inputs)))
 
@@ -104,40 +119,40 @@ def _rebuilds(warehouse: Warehouse, star: Star, stamp: Stamp) -> list[Callable[[
     ]
 
 
+def _orders_naming(members: DataFrame, facts: DataFrame, key: str, since: datetime) -> DataFrame:
+    """The ``facts`` of those ``members`` that are new or now look different in the wide table."""
+    if TRAITS_CHANGED_AT not in members.columns:
+        return facts.limit(0)
+    ids = materialize(members.where(F.col(TRAITS_CHANGED_AT) > time_literal(since)).select(key))
+    return facts.limit(0) if ids.isEmpty() else lookup(facts, ids, key, "left_semi")
+
+
 def _refreshes(
-    warehouse: Warehouse, star: Star, new: Star, stamp: Stamp
+    warehouse: Warehouse, star: Star, new: Star, step: StepRun
 ) -> list[Callable[[], int]]:
-    """An edited or late customer or product also touches the old orders that name it."""
-    orders = ids_in(
-        "order_id",
-        new.orders,
-        new.lines,
-        new.payments,
-        lookup(star.orders, new.customers.select("customer_id"), "customer_id", "left_semi"),
-        lookup(star.lines, new.products.select("product_id"), "product_id", "left_semi"),
-    )
-    customers = ids_in("customer_id", new.orders, new.customers)
-    facts = warehouse.curated[ORDERS.curated]
-    same_quarters = facts.read_partitions(facts.partitions_of(new.orders))
-    return [
-        partial(refresh_sales_wide, warehouse, star, orders, stamp),
-        partial(refresh_daily_summary, warehouse, same_quarters, new.orders, stamp),
-        partial(refresh_customer_stats, warehouse, star.orders, star.customers, customers, stamp),
-    ]
+    def wide() -> int:
+        of_customers = _orders_naming(new.customers, star.orders, "customer_id", step.since)
+        of_products = _orders_naming(new.products, star.lines, "product_id", step.since)
+        touched = ids_in("order_id", *new.facts, of_customers, of_products)
+        return refresh_sales_wide(warehouse, star, touched, step.stamp)
+
+    def stats() -> int:
+        touched = ids_in("customer_id", new.orders, new.customers)
+        return refresh_customer_stats(warehouse, star.orders, star.customers, touched, step.stamp)
+
+    return [wide, stats, partial(add_to_daily_summary, warehouse, new.orders, step.stamp)]
 
 
 def aggregate_to_gold(run: LoadRun) -> None:
     """Rebuild the three gold tables from the stored curated zone."""
     with run.step(AGGREGATE_GOLD) as step:
-        step.store(_rebuilds(run.warehouse, Star.from_warehouse(run.warehouse), step.stamp))
+        step.store(rebuilds(run.warehouse, Star.from_warehouse(run.warehouse), step.stamp))
 
 
-def _facts_only_grew(warehouse: Warehouse, new: Star, since: datetime) -> bool:
-    """Whether no fact table was loaded afresh and no stored order was corrected."""
-    for source in FACTS:
-        parts = warehouse.curated[source.curated].parts
-        if parts and parts[0].is_newer_than(since):
-            return False
+def _only_grew(tables: Iterable[Table], new: Star, since: datetime) -> bool:
+    """Whether no table lost rows or was loaded afresh, and no stored order was corrected."""
+    if any(table.lost_rows_since(since) for table in tables):
+        return False
     was_merged = CHANGE_TYPE in new.orders.columns
     return not was_merged or new.orders.where(F.col(CHANGE_TYPE) == "updated").isEmpty()
 
@@ -152,8 +167,8 @@ def refresh_gold(run: LoadRun) -> None:
         star = Star.from_warehouse(warehouse)
         tables = [warehouse.curated[source.curated] for source in SOURCES]
         new = Star(*(step.unprocessed(table, "transformation_timestamp") for table in tables))
-        is_built = all(warehouse.gold[name].exists() for name in GOLD_AMOUNTS)
-        if not (is_built and _facts_only_grew(warehouse, new, step.since)):
-            step.store(_rebuilds(warehouse, star, step.stamp))
+        is_built = step.since > BEGINNING and all(warehouse.gold[n].exists() for n in GOLD_AMOUNTS)
+        if not (is_built and _only_grew(tables, new, step.since)):
+            step.store(rebuilds(warehouse, star, step.stamp))
         elif any(table.changed_since(step.since) for table in tables):
-            step.store(_refreshes(warehouse, star, new, step.stamp))
+            step.store(_refreshes(warehouse, star, new, step))

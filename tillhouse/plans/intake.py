@@ -1,6 +1,8 @@
 """A landing folder to raw. Records go to their source's table and refused lines to quarantine."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +11,22 @@ from pyspark.sql import functions as F
 from tillhouse.deliveries.headers import header_verdicts
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.parsing import read_time
-from tillhouse.layout import EXTRACT, INTAKE, ORDERS, SOURCE_FILES, SOURCES, Source
-from tillhouse.operators.frames import with_computed_once, with_types
+from tillhouse.layout import COUNT, EXTRACT, INTAKE, ORDERS, SOURCE_FILES, SOURCES, Source
+from tillhouse.operators.frames import as_schema, no_rows, with_computed_once, with_types
 from tillhouse.plans.extract import append_raw, raw_types
 from tillhouse.plans.lineage import BOOKKEEPING, Stamp
 from tillhouse.plans.run import LoadRun, StepRun
-from tillhouse.sources.landing import Deliveries, field, landed_file_ids, records_among
+from tillhouse.sources.landing import (
+    Deliveries,
+    Rename,
+    earliest_untaken,
+    field,
+    landed_text,
+    records_among,
+    untaken,
+)
 from tillhouse.sources.table import Table
+from tillhouse.sources.upkeep import tidy
 from tillhouse.sources.warehouse import Warehouse
 
 DELIVERED_FILES = "delivered_files"
@@ -27,6 +38,14 @@ CLASH_SUFFIX = "_src"
 Write = Callable[[Table, DataFrame], int]
 
 
+class Checks(Enum):
+    """How much of a delivery is refused. Each level includes the ones before it."""
+
+    LINES = "broken lines go to quarantine, and all records are stored as text"
+    HEADERS = "a file that lacks a required column is rejected"
+    VALUES = "records without an id or with a bad date go to quarantine, and numbers are read"
+
+
 def _text_records(lines: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
     """One source's records as text columns, with the place of each in the deliveries."""
     values = (
@@ -37,13 +56,9 @@ def _text_records(lines: DataFrame, source: Source, columns: Sequence[str]) -> D
 
 
 def typed_records(lines: DataFrame, source: Source, columns: Sequence[str] = ()) -> DataFrame:
-    """One source's records with its usual columns and any others; bad numbers become null.
-
-    A delivered customer or product counts as an edit made when its file arrived.
-    """
+    """One source's records with its usual columns and any others; bad numbers become null."""
     records = _text_records(lines, source, list(dict.fromkeys([*source.columns, *columns])))
-    records = with_types(records, raw_types(source))
-    return records.withColumn("modified_at", F.col("delivered_at")) if source.edits else records
+    return with_types(records, raw_types(source))
 
 
 def _unloadable_reason() -> Column:
@@ -68,74 +83,78 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, stamp: Stamp, write
     return write(warehouse.quarantine[REFUSED_LINES], refused.select(*columns))
 
 
-def store_as_text(
-    warehouse: Warehouse, step: StepRun, deliveries: Deliveries, write: Write
+def _store_records(
+    warehouse: Warehouse, step: StepRun, deliveries: Deliveries, write: Write, checks: Checks
 ) -> list[str]:
-    """Put every record into raw as it was written, and every broken line into quarantine.
-
-    Returns the source names under which nothing was delivered.
-    """
-    deliveries = deliveries.named(*SOURCE_FILES)
-    columns, lines = deliveries.columns_by_name(), deliveries.checked_lines()
+    """Put each record into the raw table of its source. Returns the file names that occurred."""
+    columns, validates = deliveries.columns_by_name(), checks is Checks.VALUES
+    lines = validated_lines(deliveries) if validates else deliveries.checked_lines()
 
     def extract(source: Source) -> int:
-        rows = _text_records(lines, source, columns[source.file_name])
-        return write(warehouse.raw[source.name], step.stamp.raw(rows, source.file_name))
+        read = typed_records if validates else _text_records
+        rows = step.stamp.raw(read(lines, source, columns[source.file_name]), source.file_name)
+        return write(warehouse.raw[source.name], rows)
 
     step.store(
         (partial(extract, source) for source in SOURCES if source.file_name in columns),
         uncounted=[partial(quarantine_lines, warehouse, lines, step.stamp, write)],
     )
-    return [name for name in SOURCE_FILES if name not in columns]
+    return list(columns)
 
 
 def extract_landing_folder(run: LoadRun, folder: str) -> None:
     """Replace each raw table by all records delivered under its name, with all their columns."""
     with run.step(EXTRACT) as step:
-        deliveries = Deliveries.from_folder(run.warehouse.spark, folder)
-        for missing in store_as_text(run.warehouse, step, deliveries, Table.replace):
-            run.skip(missing)
-
-
-def _untaken_file_ids(warehouse: Warehouse, folder: str) -> list[int]:
-    """One number per new file: less than the listing of the folder that Spark holds anyway."""
-    ledger = warehouse.audit[DELIVERED_FILES]
-    landed = landed_file_ids(warehouse.spark, folder)
-    if ledger.exists():
-        landed = landed.join(ledger.read(), "file_id", "left_anti")
-    return [row.file_id for row in landed.collect()]
+        deliveries = Deliveries.from_folder(run.warehouse.spark, folder, *SOURCE_FILES)
+        found = _store_records(run.warehouse, step, deliveries, Table.replace, Checks.LINES)
+        for name in SOURCE_FILES:
+            if name not in found:
+                run.skip(name)
 
 
-def extract_new_deliveries(run: LoadRun, folder: str) -> None:
-    """Validate the files that no earlier run took, and append their good records to raw.
+class Intake:
+    """One attempt to append new files to raw, by a load or by a stream.
 
-    Every file goes into the audit table ``delivered_files`` with its verdict and absent columns.
+    Both keep their record of taken files in the audit table ``delivered_files``, with each file's
+    verdict and absent columns. A rejected file is tried again whenever ``renames`` are given. What
+    a stopped attempt with the same ``label`` has stored is taken out first.
     """
-    warehouse = run.warehouse
-    ledger = warehouse.audit[DELIVERED_FILES]
-    raw = {source: warehouse.raw[source.edits or source.name] for source in SOURCES}
 
-    with run.step(EXTRACT, watermark_of=INTAKE) as step:
-        for table in (ledger, warehouse.quarantine[REFUSED_LINES], *raw.values()):
-            table.discard(step.label)
-        file_ids = _untaken_file_ids(warehouse, folder)
-        if not file_ids:
-            return
-
-        deliveries = Deliveries.from_folder(warehouse.spark, folder, file_ids)
+    def __init__(self, warehouse: Warehouse, label: str, checks: Checks, renames: Sequence[Rename]):
+        self._warehouse, self._checks, self._renames = warehouse, checks, renames
+        self._ledger = warehouse.audit[DELIVERED_FILES]
+        self._append = partial(append_raw, label=label)
+        raw = (warehouse.raw[source.name] for source in SOURCES)
+        for table in (self._ledger, warehouse.quarantine[REFUSED_LINES], *raw):
+            table.discard(label)
+            tidy(table)
+
+    def taken(self) -> DataFrame:
+        """The ``file_id`` of each file that needs no further attempt."""
+        if not self._ledger.exists():
+            return no_rows(self._warehouse.spark, as_schema({"file_id": COUNT}))
+        files = self._ledger.read()
+        return files.where(F.col("verdict") != "rejected") if self._renames else files
+
+    def store(self, step: StepRun, text: DataFrame) -> None:
+        """Take the files among the landed ``text`` that are not taken yet."""
+        deliveries = Deliveries.from_text(untaken(text, self.taken()))
+        deliveries = replace(deliveries, renames=self._renames)
         verdicts = header_verdicts(deliveries)
-        accepted = Deliveries(verdicts.where(F.col("verdict") == "accepted"), deliveries.lines)
-        columns, lines = accepted.columns_by_name(), validated_lines(accepted)
-        append = partial(append_raw, label=step.label)
-
-        def extract(source: Source) -> int:
-            records = typed_records(lines, source, columns[source.file_name])
-            return append(raw[source], step.stamp.raw(records, source.file_name))
-
-        step.store(
-            (partial(extract, source) for source in SOURCES if source.file_name in columns),
-            uncounted=[
-                partial(quarantine_lines, warehouse, lines, step.stamp, append),
-                partial(append, ledger, verdicts.withColumn("batch_id", F.lit(run.batch_id))),
-            ],
-        )
+        if self._checks is Checks.LINES:
+            verdicts = verdicts.replace("rejected", "accepted", subset=["verdict"])
+        accepted = replace(deliveries, files=verdicts.where(F.col("verdict") == "accepted"))
+        _store_records(self._warehouse, step, accepted, self._append, self._checks)
+        self._append(self._ledger, verdicts.withColumn("batch_id", F.lit(step.stamp.batch_id)))
+
+
+def extract_new_deliveries(
+    run: LoadRun, folder: str, renames: Sequence[Rename] = (), checks: Checks = Checks.VALUES
+) -> None:
+    """Append to raw the good records of the files in a landing folder that are not taken yet."""
+    spark = run.warehouse.spark
+    with run.step(EXTRACT, watermark_of=INTAKE) as step:
+        intake = Intake(run.warehouse, step.label, checks, renames)
+        if (oldest := earliest_untaken(spark, folder, intake.taken())) is not None:
+            text = landed_text(spark.read, folder)
+            intake.store(step, text.where(F.col("file_modification_time") >= oldest))

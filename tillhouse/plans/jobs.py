@@ -8,12 +8,15 @@ what arrived later in the way that a recurring load does.
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.audit.sources import SourceMarks
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.columns import first_label
+from tillhouse.functions.money import count_or_zero, or_zero
 from tillhouse.functions.times import day_of, time_literal
 from tillhouse.layout import (
     AGGREGATE_GOLD,
@@ -23,27 +26,27 @@ from tillhouse.layout import (
     DIMENSIONS,
     FACTS,
     LOAD_FACTS,
+    ORDER_LINES,
     ORDERS,
     PRODUCTS,
     SALES_WIDE,
     Source,
 )
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, stack_as
 from tillhouse.operators.merge import CHANGE_TYPE
 from tillhouse.periods import LAST_HALF_YEAR, LAST_MONTH, LAST_QUARTER
-from tillhouse.plans import dimensions, facts, gold, intake, marts
+from tillhouse.plans import dimensions, facts, gold, intake, marts, repairs, views
 from tillhouse.plans.extract import extract_arrivals
 from tillhouse.plans.history import version_history
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_incremental_load
 from tillhouse.plans.marts import WIDE_COLUMNS, Star
 from tillhouse.plans.run import LoadRun
-from tillhouse.quality.totals import control_total, control_totals
+from tillhouse.quality.totals import control_total, control_totals, published_totals
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import (
     arrived_after,
     arrived_by,
-    last_arrival,
     read_table,
     read_tables,
     source_feeds,
@@ -152,7 +155,7 @@ def incremental_load(
     warehouse = Warehouse.open(spark, root)
     feeds = source_feeds(spark, folder)
     after_runs = []
-    for run_no, until in enumerate([*cuts, last_arrival(feeds)], start=1):
+    for run_no, until in enumerate([*cuts, None], start=1):
         run_incremental_load(warehouse, feeds, until)
         totals = control_totals(warehouse, "curated", "gold")
         after_runs.append(totals.withColumn("run_no", F.lit(run_no)))
@@ -170,7 +173,8 @@ def delta_extract(spark: SparkSession, folder: str, root: str | None = None) ->
 
     run = LoadRun(warehouse)
     feeds = source_feeds(spark, folder, *(source.name for source in FACTS))
-    extract_arrivals(run, feeds, last_arrival(feeds), logged_as=LOAD_FACTS)
+    SourceMarks(warehouse).save(dict.fromkeys(feeds, watermark), by_hand=True)
+    extract_arrivals(run, feeds, logged_as=LOAD_FACTS)
     return stack(
         warehouse.raw[source.name]
         .read()
@@ -308,3 +312,70 @@ def refresh_sales_wide(
     gold.refresh_sales_wide(warehouse, star, touched, stamp)
     wide = warehouse.gold[SALES_WIDE].read()
     return wide.select(*WIDE_COLUMNS, _written_by(stamp).alias("refreshed"))
+
+
+def fill_missing_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add placeholders for ids that only facts know, merge the edits, and list every member."""
+    warehouse = Warehouse.open(spark, root)
+
+    def members(source: Source, sold: Source, name: str) -> DataFrame:
+        export, edits, sales = read_tables(spark, folder, source.table, source.edits, sold.table)
+        table, key = warehouse.curated[source.curated], source.key
+        dimensions.start_dimension(warehouse, source, export, Stamp())
+        figures = F.count("*").alias("n"), F.sum(sold.amount).alias("sum")
+        uses = materialize(sales.groupBy(key).agg(*figures))
+        dimensions.add_placeholders(warehouse, source, uses, Stamp())
+        added = dimensions.placeholders(table).select(key, F.lit(True).alias("was"))
+        dimensions.merge_edits(warehouse, source, edits, Stamp())
+        left = dimensions.placeholders(table).select(key, F.lit(True).alias("still"))
+
+        state = first_label({"placeholder": F.col("still"), "resolved": F.col("was")}, "regular")
+        marked = table.read().join(added.join(left, key, "left"), key, "left")
+        return marked.join(uses, key, "left").select(
+            F.lit(source.curated).alias("table_name"),
+            F.col(key).alias("member_id"),
+            state.alias("member_state"),
+            F.col(name).alias("member_name"),
+            count_or_zero("n").alias("fact_rows"),
+            or_zero("sum").alias("amount"),
+        )
+
+    both = ((CUSTOMERS, ORDERS, "last_name"), (PRODUCTS, ORDER_LINES, "product_name"))
+    return stack(concurrently(spark, (partial(members, *each) for each in both)))
+
+
+def publish_gold(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    cut: datetime = LAST_MONTH,
+    database: str | None = None,
+) -> DataFrame:
+    """Publish gold as of the cut and again in full, and report what a reader of the views saw."""
+    warehouse, star = Warehouse.open(spark, root), Star.from_tables(spark, folder)
+    earlier = Star(star.customers, star.products, *(arrived_by(rows, cut) for rows in star.facts))
+    database, seen = database or f"gold_{uuid4().hex}", {}
+    for edition, inputs in enumerate((earlier, star), start=1):
+        concurrently(spark, gold.rebuilds(warehouse, inputs, Stamp()))
+        views.publish_gold(warehouse, database)
+        seen[edition] = materialize(published_totals(spark, database))
+    return stack_as("edition", seen)
+
+
+def rollback_batch(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    cuts: tuple[datetime, datetime] = (LAST_HALF_YEAR, LAST_QUARTER),
+) -> DataFrame:
+    """Load three batches and withdraw the second, with the control totals before and after."""
+    warehouse, feeds = Warehouse.open(spark, root), source_feeds(spark, folder)
+    runs = [LoadRun(warehouse) for _ in cuts]
+    for run, until in zip(runs, cuts):
+        extract_arrivals(run, feeds, until)
+    run_incremental_load(warehouse, feeds)
+
+    before = control_totals(warehouse, "curated", "gold")
+    repairs.withdraw_batch(warehouse, runs[1].batch_id)
+    stages = {"before": before, "after": control_totals(warehouse, "curated", "gold")}
+    return stack_as("stage", stages).drop("zone")

@@ -21,7 +21,13 @@ _SOURCE_ORDER = ("ingestion_timestamp", "delivered_at", "file_id", "row_no", FIL
 # These order the edits of a dimension row, and stay on the row so that a late edit can be told.
 EDIT_ORDER = ("modified_at", "file_id", "update_row_no")
 
-_LATER_LINEAGE = ("process_name", "transformation_timestamp", "aggregation_timestamp", CHANGE_TYPE)
+# When an edit last changed what the wide table shows of a dimension row; null if none has.
+TRAITS_CHANGED_AT = "traits_changed_at"
+
+_LATER_LINEAGE = (
+    *("process_name", "transformation_timestamp", "aggregation_timestamp"),
+    *(CHANGE_TYPE, TRAITS_CHANGED_AT),
+)
 BOOKKEEPING = frozenset(("arrived_at", *RAW_LINEAGE, *_LATER_LINEAGE, *_SOURCE_ORDER, *EDIT_ORDER))
 
 

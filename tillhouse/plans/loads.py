@@ -1,14 +1,20 @@
 """The three loads. Each runs four audited steps under one batch id, up to its first failure."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
+from tillhouse.layout import GOLD_AMOUNTS, RAW_TABLES, SOURCES
 from tillhouse.plans.dimensions import load_dimensions, merge_dimensions
 from tillhouse.plans.extract import extract_arrivals, extract_exports
-from tillhouse.plans.facts import append_facts, load_facts
+from tillhouse.plans.facts import ORDERS_WITHOUT_ID, append_facts, load_facts
 from tillhouse.plans.gold import aggregate_to_gold, refresh_gold
 from tillhouse.plans.intake import extract_new_deliveries
 from tillhouse.plans.run import LoadRun
+from tillhouse.session import concurrently
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.landing import Rename
+from tillhouse.sources.upkeep import tidy
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -44,10 +50,12 @@ def run_incremental_load(
     return _merge_through(run)
 
 
-def run_delivery_load(warehouse: Warehouse, landing_folder: str) -> LoadRun:
-    """Validate and load the CSV files that have been delivered since the last run."""
+def run_delivery_load(
+    warehouse: Warehouse, landing_folder: str, renames: Sequence[Rename] = ()
+) -> LoadRun:
+    """Validate and load the newly delivered CSV files; with ``renames``, the rejected ones too."""
     run = LoadRun(warehouse)
-    extract_new_deliveries(run, landing_folder)
+    extract_new_deliveries(run, landing_folder, renames)
     return _merge_through(run)
 
 
@@ -56,4 +64,13 @@ def _merge_through(run: LoadRun) -> LoadRun:
     merge_dimensions(run)
     append_facts(run)
     refresh_gold(run)
+
+    warehouse = run.warehouse
+    tables = [
+        *(warehouse.raw[name] for name in RAW_TABLES),
+        *(warehouse.curated[source.curated] for source in SOURCES),
+        *(warehouse.gold[name] for name in GOLD_AMOUNTS),
+        warehouse.quarantine[ORDERS_WITHOUT_ID],
+    ]
+    concurrently(warehouse.spark, (partial(tidy, table) for table in tables))
     return run

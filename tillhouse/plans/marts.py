@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,9 @@ from tillhouse.functions.times import day_of
 from tillhouse.layout import DIMENSIONS, FACTS, SOURCES
 from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.frames import require_columns, select_existing
-from tillhouse.operators.joins import join_many, lookup, suffix_clashes
+from tillhouse.operators.joins import join_many, key_profiles, lookup, suffix_clashes
 from tillhouse.plans.lineage import source_order
+from tillhouse.session import concurrently
 from tillhouse.sources.feeds import read_source
 from tillhouse.sources.warehouse import Warehouse
 
@@ -139,9 +141,17 @@ def sales_wide(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
     customers = added(star.customers, "customer_id", "_cust")
     payments = added(star.payments, "order_id", "_pay")
 
+    passes = [
+        partial(key_profiles, orders, "order_id", "customer_id"),
+        partial(key_profiles, lines, "order_id", "product_id"),
+        partial(key_profiles, payments, "order_id"),
+    ]
+    profiles = concurrently(orders.sparkSession, passes)
+    (of_orders, of_buyers), (of_lines, of_products), (of_payments,) = profiles
+
     # The join that multiplies rows comes last, so that its result is not joined again.
-    placed = lookup(orders, customers, "customer_id")
-    paid = join_many(placed, payments, "order_id", "left", profiles=(orders, payments))
-    items = lookup(lines, products, "product_id")
-    paid_ids = orders.select("order_id").union(payments.select("order_id"))
-    return select_existing(join_many(items, paid, "order_id", profiles=(lines, paid_ids)), columns)
+    placed = lookup(orders, customers, "customer_id", profile=of_buyers)
+    paid = join_many(placed, payments, "order_id", "left", profiles=(of_orders, of_payments))
+    items = lookup(lines, products, "product_id", profile=of_products)
+    wide = join_many(items, paid, "order_id", profiles=(of_lines, of_orders.joined(of_payments)))
+    return select_existing(wide, columns)

@@ -1,16 +1,17 @@
 """What the loads have stored, read back in forms that a sender can check against their records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.audit.sources import SourceMarks
 from tillhouse.functions.columns import as_column
 from tillhouse.functions.money import count_or_zero, total
 from tillhouse.functions.times import day_of, time_literal
 from tillhouse.layout import COUNT, FACTS, SOURCES, TEXT, TIME, Source
-from tillhouse.operators.frames import as_schema, no_rows, stack, stack_as
+from tillhouse.operators.frames import as_schema, no_rows, stack, stack_as, with_types
 from tillhouse.plans.intake import CLASH_SUFFIX
 from tillhouse.plans.lineage import BOOKKEEPING, business_columns
 from tillhouse.sources.warehouse import Warehouse
@@ -47,21 +48,55 @@ def raw_column_fill(warehouse: Warehouse) -> DataFrame:
     return stack(tables)
 
 
-def rows_per_delivery(warehouse: Warehouse, run_starts: Sequence[datetime]) -> DataFrame:
-    """Each file in raw with its rows and ids, and which of the runs so started took it."""
+def delivered_records(
+    warehouse: Warehouse, run_starts: Sequence[datetime], columns: Sequence[str] = ()
+) -> DataFrame:
+    """Each record in raw with its file and table, and which of the runs so started took it.
+
+    Its ``record_id``, the given ``columns`` and its ``amount_text`` follow as text.
+    """
     ingested = F.col("ingestion_timestamp")
     run_no = sum((ingested >= time_literal(start)).cast("int") for start in run_starts)
 
-    def files(source: Source) -> DataFrame:
-        table = warehouse.raw[source.name]
-        needed = as_schema({source.key: TEXT, "file_id": COUNT, "ingestion_timestamp": TIME})
-        stored = [table.read()] if table.exists() else []
-        rows = stack([no_rows(warehouse.spark, needed), *stored])
-        return rows.groupBy(
-            "file_id", F.lit(source.name).alias("table_name"), run_no.alias("run_no")
-        ).agg(F.count("*").alias("row_count"), F.count_distinct(source.key).alias("distinct_ids"))
+    def records(source: Source) -> DataFrame:
+        table, amount = warehouse.raw[source.name], source.amount or "_no_amount"
+        texts = [source.key, *columns, amount]
+        needed = dict.fromkeys(texts, TEXT) | {"file_id": COUNT, "ingestion_timestamp": TIME}
+        stored = [with_types(table.read(), needed)] if table.exists() else []
+        rows = stack([no_rows(warehouse.spark, as_schema(needed)), *stored])
+        return rows.select("file_id", F.lit(source.name), run_no, *texts).toDF(
+            "file_id", "table_name", "run_no", "record_id", *columns, "amount_text"
+        )
+
+    return stack(map(records, SOURCES))
 
-    return stack(map(files, SOURCES))
+
+def rows_per_delivery(warehouse: Warehouse, run_starts: Sequence[datetime]) -> DataFrame:
+    """Each file in raw with its rows and ids, and which of the runs so started took it."""
+    files = delivered_records(warehouse, run_starts).groupBy("file_id", "table_name", "run_no")
+    ids = F.count_distinct("record_id").alias("distinct_ids")
+    return files.agg(F.count("*").alias("row_count"), ids)
+
+
+def watermark_repair_effects(
+    warehouse: Warehouse, moves: Mapping[str, tuple[datetime, datetime]], next_batch: str
+) -> DataFrame:
+    """What each old watermark would have repeated or skipped, and what the next load took."""
+    marks, is_loaded = SourceMarks(warehouse).marks, F.col("batch_id") == next_batch
+
+    def effects(name: str, old: datetime, new: datetime) -> DataFrame:
+        is_after_old = F.col("arrived_at") > time_literal(old)
+        return warehouse.raw[name].read().agg(
+            time_literal(old).alias("old_watermark"),
+            time_literal(new).alias("new_watermark"),
+            F.count_if(~is_loaded & is_after_old).alias("would_repeat"),
+            F.count_if(is_loaded & ~is_after_old).alias("would_skip"),
+            F.count_if(is_loaded).alias("loaded_rows"),
+            F.count("*").alias("row_count"),
+            time_literal(marks[name].watermark).alias("final_watermark"),
+        )
+
+    return stack_as("table_name", {name: effects(name, *move) for name, move in moves.items()})
 
 
 def rows_per_arrival_day(warehouse: Warehouse, sources: Sequence[Source] = FACTS) -> DataFrame:

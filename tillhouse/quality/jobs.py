@@ -25,7 +25,7 @@ from tillhouse.plans.facts import load_facts
 from tillhouse.plans.marts import Star, daily_summary
 from tillhouse.plans.run import LoadRun
 from tillhouse.quality import arrivals, keys, orders, profiles, verification
-from tillhouse.sources.feeds import arrived_by, last_arrival, read_source, source_feeds
+from tillhouse.sources.feeds import arrived_by, read_source, source_feeds
 from tillhouse.sources.warehouse import Warehouse
 
 # Each link between two sources: the facts that carry an id, and the source that should have it.
@@ -60,7 +60,7 @@ def lineage_check(
     """Ingest the orders up to ``cut`` and after it, and check each run's rows against the log."""
     warehouse = Warehouse.open(spark, root)
     feeds = source_feeds(spark, folder, ORDERS.name)
-    for until in (cut, last_arrival(feeds)):
+    for until in (cut, None):
         extract_arrivals(LoadRun(warehouse), feeds, until)
     return verification.lineage_by_run(warehouse, ORDERS.name)
 

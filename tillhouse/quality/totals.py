@@ -1,11 +1,13 @@
 """Control totals: the rows and the money in each stored business table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.money import total
-from tillhouse.layout import GOLD_AMOUNTS, MONEY, MONEY_TOTAL, SOURCES, TEXT
-from tillhouse.operators.frames import stack, with_types
+from tillhouse.functions.times import month_of
+from tillhouse.layout import CUSTOMER_STATS, FACTS, GOLD_AMOUNTS, MONEY, MONEY_TOTAL, SOURCES, TEXT
+from tillhouse.operators.frames import stack, stack_as, with_types
 from tillhouse.sources.warehouse import Warehouse, Zone
 
 _TABLES = {
@@ -30,6 +32,24 @@ def control_total(zone: Zone, name: str, *figures: Column) -> DataFrame:
     )
 
 
+def reload_totals(warehouse: Warehouse, batch_id: str | None) -> DataFrame:
+    """The control totals of facts and gold, with the fact rows that carry a reload's batch id."""
+    reloaded = F.count_if(F.col("batch_id") == F.lit(batch_id)).alias("reloaded_rows")
+    facts = (control_total(warehouse.curated, source.curated, reloaded) for source in FACTS)
+    return stack([*facts, *(control_total(warehouse.gold, name) for name in GOLD_AMOUNTS)])
+
+
+def published_totals(reader: SparkSession, database: str) -> DataFrame:
+    """Rows and money per month of each published gold table, as any session can read them."""
+
+    def months(name: str, amount: str) -> DataFrame:
+        month = month_of("last_order" if name == CUSTOMER_STATS else "order_date").alias("month")
+        rows = reader.table(f"{quoted(database)}.{name}").groupBy(month)
+        return rows.agg(F.count("*").alias("row_count"), total(amount).alias("amount"))
+
+    return stack_as("table_name", {name: months(name, GOLD_AMOUNTS[name]) for name in GOLD_AMOUNTS})
+
+
 def control_totals(warehouse: Warehouse, *zones: str) -> DataFrame:
     """The control total of every table that a load keeps in the named zones, as stored now."""
     return stack(

@@ -10,8 +10,8 @@ from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.money import CENT, or_zero, total, within_tolerance
 from tillhouse.functions.times import day_of
-from tillhouse.layout import DAILY_SALES, DIMENSIONS, EXTRACT, ORDERS, SOURCES, Source
-from tillhouse.operators.frames import stack
+from tillhouse.layout import DAILY_SALES, DIMENSIONS, EXTRACT, FACTS, ORDERS, SOURCES, Source
+from tillhouse.operators.frames import as_schema, no_rows, select_existing, stack, stack_as
 from tillhouse.operators.ordered import running_count, with_running
 from tillhouse.plans.curated import open_raw
 from tillhouse.plans.lineage import RAW_LINEAGE
@@ -112,6 +112,31 @@ def row_count_reconciliation(warehouse: Warehouse, feeds: Feeds | None = None) -
     )
 
 
+def differences_from_source(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
+    """Each content that a fact table holds more or less often than its source.
+
+    That shows lost, doubled and altered rows even where totals agree. A row's position, arrival and
+    lineage are no part of its content.
+    """
+
+    def compared(source: Source) -> DataFrame:
+        sides = {"source": feeds[source.name](), "stored": warehouse.curated[source.curated].read()}
+        usual = no_rows(warehouse.spark, as_schema(source.columns))
+        contents = {side: select_existing(rows, source.columns) for side, rows in sides.items()}
+        return (
+            stack([usual, stack_as("side", contents)])
+            .groupBy(*source.columns)
+            .agg(*(F.count_if(F.col("side") == side).alias(f"{side}_count") for side in sides))
+            .where("source_count != stored_count")
+            .withColumnRenamed(source.amount, "amount")
+        )
+
+    found = stack_as("table_name", {source.curated: compared(source) for source in FACTS})
+    last = ("amount", "source_count", "stored_count")
+    finding = first_label({"missing": F.col("stored_count") < F.col("source_count")}, "surplus")
+    return found.select(*found.drop(*last).columns, *last, finding.alias("finding"))
+
+
 def lineage_by_run(warehouse: Warehouse, raw_table: str) -> DataFrame:
     """Each distinct lineage in a raw table with its rows, beside the extraction that logged it.
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,7 @@ from tillhouse.layout import (
     TIME,
     Source,
 )
-from tillhouse.operators.frames import as_schema, stack
+from tillhouse.operators.frames import as_schema
 
 # Inputs of a load by raw table name. Each is opened inside the step, so that a failure is logged.
 Feeds = Mapping[str, Callable[[], DataFrame]]
@@ -32,6 +32,8 @@ _ARRIVAL = {"arrived_at": TIME}
 _EDIT = {"modified_at": TIME} | _ARRIVAL
 _STEP = {"batch_id": TEXT, "process_name": TEXT, "layer": TEXT, "status": TEXT}
 _OUTCOME = {"rows_processed": COUNT, "error_message": TEXT}
+_DELIVERED_FILES = {"file_id": COUNT, "file_name": TEXT, **_ARRIVAL, "header_line": TEXT}
+_DELIVERED_LINES = _POSITION | {"file_id": COUNT, "line_text": TEXT}
 
 _COLUMNS = {
     "src_customers": _POSITION | CUSTOMERS.columns,
@@ -41,8 +43,10 @@ _COLUMNS = {
     "src_payments": PAYMENTS.columns | _ARRIVAL,
     "customer_updates": _POSITION | CUSTOMERS.columns | _EDIT,
     "product_updates": _POSITION | PRODUCTS.columns | _EDIT,
-    "landing_files": {"file_id": COUNT, "file_name": TEXT, **_ARRIVAL, "header_line": TEXT},
-    "landing_lines": _POSITION | {"file_id": COUNT, "line_text": TEXT},
+    "landing_files": _DELIVERED_FILES,
+    "landing_lines": _DELIVERED_LINES,
+    "drifted_files": _DELIVERED_FILES,
+    "drifted_lines": _DELIVERED_LINES,
     "execution_log": {
         "execution_id": TEXT,
         **_STEP,
@@ -97,11 +101,10 @@ def source_feeds(spark: SparkSession, folder: str, *raw_tables: str) -> Feeds:
     return {name: partial(read_table, spark, folder, tables[name]) for name in raw_tables or tables}
 
 
-def last_arrival(feeds: Feeds) -> datetime | None:
-    """The latest ``arrived_at`` in any of the feeds."""
-    tables = (read() for read in feeds.values())
-    times = stack(rows.select("arrived_at") for rows in tables if "arrived_at" in rows.columns)
-    return times.agg(F.max("arrived_at")).first()[0]
+def arrived_within(after: datetime, until: datetime | None) -> Column:
+    """Whether a row arrived strictly after one time and, if there is a second, by that."""
+    is_later = F.col("arrived_at") > time_literal(after)
+    return is_later if until is None else is_later & (F.col("arrived_at") <= time_literal(until))
 
 
 def arrived_by(rows: DataFrame, moment: datetime) -> DataFrame:

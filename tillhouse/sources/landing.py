@@ -8,8 +8,12 @@ the order of their paths. Each part begins with the header, and all must appear
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,10 +55,9 @@ def _arrival(path: Column, modified: Column) -> Column:
     return F.coalesce(_folder_value(path, "arrived_at").try_cast(TIME), from_instant(modified))
 
 
-def landed_file_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id`` of every delivery in a landing folder. No file is opened."""
-    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return listing.select(_file_id(F.col("_metadata.file_path")).alias("file_id")).distinct()
+def untaken(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows whose ``path`` belongs to no ``file_id`` in ``taken``."""
+    return rows.join(taken.select("file_id"), _file_id(F.col("path")) == F.col("file_id"), "anti")
 
 
 def landed_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -69,6 +72,15 @@ def landed_text(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     )
 
 
+def earliest_untaken(spark: SparkSession, folder: str, taken: DataFrame) -> Column | None:
+    """The modification time of the oldest file not ``taken``, if any. No file is opened."""
+    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"), "_metadata.file_modification_time"
+    )
+    oldest = untaken(listing, taken).agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
+    return None if oldest is None else F.timestamp_micros(F.lit(oldest))
+
+
 def field(name: Column | str) -> Column:
     """On :meth:`Deliveries.records`: the text of a column; null if it is missing or absent."""
     place = F.array_position("columns", name).cast("int")
@@ -80,6 +92,30 @@ def field_at(place: Column) -> Column:
     return missing_to_null(unquoted(F.get("fields", place)))
 
 
+class Rename(NamedTuple):
+    """Read the column ``old`` as ``new``: in all files, those of one name, or one file.
+
+    It is skipped where a file already has ``new``.
+    """
+
+    old: str
+    new: str
+    file_name: str | None = None
+    file_id: int | None = None
+
+
+def _renamed(columns: Column, renames: Sequence[Rename]) -> Column:
+    def apply(names: Column, rule: Column) -> Column:
+        in_scope = (F.coalesce(rule[key], key) == F.col(key) for key in ("file_name", "file_id"))
+        applies = reduce(and_, in_scope, ~F.array_contains(names, rule.new))
+        old = F.lower(F.trim(rule.old))
+        return F.transform(names, lambda n: F.when(applies & (n == old), rule.new).otherwise(n))
+
+    rules = F.lit(json.dumps([rename._asdict() for rename in renames]))
+    kind = "array<struct<old: string, new: string, file_name: string, file_id: bigint>>"
+    return F.aggregate(F.from_json(rules, kind), columns, apply) if renames else columns
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """Delivered files as two tables.
@@ -90,19 +126,18 @@ class Deliveries:
 
     files: DataFrame
     lines: DataFrame
+    renames: Sequence[Rename] = ()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Deliveries:
         return cls(*read_tables(spark, folder, "landing_files", "landing_lines"))
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, file_ids: Collection[int] | None = None
-    ) -> Deliveries:
-        """The files in a landing folder. With ``file_ids``, the other files are not opened."""
+    def from_folder(cls, spark: SparkSession, folder: str, *file_names: str) -> Deliveries:
+        """The files in a landing folder. If names are given, only those files' lines are kept."""
         text = landed_text(spark.read, folder)
-        if file_ids is not None:
-            text = text.where(_file_id(F.col("path")).isin(*file_ids))
+        if file_names:
+            text = text.where(F.col("file_name").isin(*file_names))
         return cls.from_text(text)
 
     @classmethod
@@ -140,12 +175,12 @@ class Deliveries:
         return cls(files, lines.select("row_no", "file_id", "file_name", "line_text"))
 
     def named(self, *file_names: str) -> Deliveries:
-        return Deliveries(self.files.where(F.col("file_name").isin(*file_names)), self.lines)
+        return replace(self, files=self.files.where(F.col("file_name").isin(*file_names)))
 
     def headers(self) -> DataFrame:
         """The files with ``columns``: what each field of the header stands for."""
         columns = F.transform(header_names(F.col("header_line")), column_name)
-        return self.files.withColumn("columns", columns)
+        return self.files.withColumn("columns", _renamed(columns, self.renames))
 
     def columns_by_name(self) -> dict[str, list[str]]:
         """For each file name, every column that a header under that name has, in header order."""

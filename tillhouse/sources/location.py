@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,43 @@ class Location:
             raise FileExistsError(f"another writer has made {target.uri}")
 
 
+class NumberedFiles:
+    """A folder of files numbered from 1. It is listed once per process, and then only probed."""
+
+    _last_seen: ClassVar[dict[str, int]] = {}
+
+    def __init__(self, folder: Location, suffix: str):
+        self._folder, self._suffix = folder, suffix
+
+    def last_number(self) -> int:
+        """0 if there is no file."""
+        number = self._last_seen.get(self._folder.uri)
+        if number and self._file(number).exists():
+            while self._file(number + 1).exists():
+                number += 1
+        else:
+            name = self._folder.last_name(f"*{self._suffix}") or "0"
+            number = int(name.removesuffix(self._suffix))
+        self._last_seen[self._folder.uri] = number
+        return number
+
+    def read(self, number: int) -> bytes:
+        return self._file(number).read_bytes()
+
+    def add(self, number: int, content: bytes) -> None:
+        self._folder.add_file(self._name(number), content)
+
+    def earlier_paths(self) -> list[str]:
+        names = [name for name in self._folder.names() if name.endswith(self._suffix)]
+        return [(self._folder / name).uri for name in names[:-1]]
+
+    def _name(self, number: int) -> str:
+        return f"{number:010d}{self._suffix}"
+
+    def _file(self, number: int) -> Location:
+        return self._folder / self._name(number)
+
+
 class TemporaryFolder(Location):
     """A new, uniquely named folder: the only kind of path that this library ever removes.
 

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,19 @@ from tillhouse.sources.location import Location, TemporaryFolder
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 @contextmanager
@@ -33,7 +38,7 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
-    folder = TemporaryFolder(Location(spark, _shared_folder(spark)), purpose)
+    folder = TemporaryFolder(Location(spark, shared_folder(spark)), purpose)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
     return folder

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,15 +24,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_now
-from tillhouse.operators.frames import no_rows
-from tillhouse.sources.location import Location
-
-_PARTITION = "table_partition"
-_SMALL_WRITE_ROWS = 1_000_000
-_MOST_SMALL_WRITES = 30
+from tillhouse.operators.frames import no_rows, stack, widened
+from tillhouse.sources.location import Location, NumberedFiles
 
 
 class MissingTableError(LookupError):
@@ -40,100 +36,85 @@ class MissingTableError(LookupError):
 
 
 class Part(NamedTuple):
-    """One folder of Parquet files that belongs to a table.
-
-    Compaction leaves a ``pinned`` part alone, so that it can always be replaced by its label.
-    """
+    """One write's folder. Compaction leaves a ``pinned`` one alone, so that its label stays."""
 
     folder: str
     written_at: str
-    rows_in_write: int
+    rows: int
     label: str | None = None
-    partition: int | None = None
     pinned: bool = False
 
     def is_newer_than(self, moment: datetime) -> bool:
         return datetime.fromisoformat(self.written_at) > moment
 
 
-class _Version(NamedTuple):
-    number: int
-    schema: StructType
-    parts: list[Part]
-
-
-def _new_folder() -> str:
-    return f"rows-{uuid4().hex}"
-
+class Version(NamedTuple):
+    """A table's state, with the times when all its rows, or any of them, were last taken out."""
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column never changes its type."""
-    types = {field.name: field.dataType for field in stored}
-    for field in incoming:
-        if types.setdefault(field.name, field.dataType) != field.dataType:
-            raise TypeError(
-                f"column {field.name} is stored as {types[field.name].simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    number: int = 0
+    schema: StructType = StructType()
+    parts: Sequence[Part] = ()
+    replaced_at: str = datetime.min.isoformat()
+    shrunk_at: str = datetime.min.isoformat()
 
 
 class Table:
-    """Every write is all or nothing, and returns the number of rows written.
+    """Every write is all or nothing, and returns the number of rows written."""
 
-    With ``partition_by``, rows are stored apart by the number that it computes, so that a job can
-    read or replace some partitions without touching the others.
-    """
-
-    def __init__(self, location: Location, partition_by: Callable[[], Column] | None = None):
+    def __init__(self, location: Location):
         self.location = location
-        self._partition_by = partition_by
-        self._versions = location / "_versions"
+        self._versions = NumberedFiles(location / "_versions", ".json")
 
     def exists(self) -> bool:
-        return self._versions.last_name("*.json") is not None
+        return self._versions.last_number() > 0
+
+    def version(self) -> Version:
+        if not (number := self._versions.last_number()):
+            return Version()
+        content = json.loads(self._versions.read(number))
+        parts = [Part(*part.values()) for part in content.pop("parts")]
+        return Version(number, StructType.fromJson(content.pop("schema")), parts, **content)
 
     @property
     def schema(self) -> StructType:
-        return self._current().schema
+        return self.version().schema
 
     @property
     def parts(self) -> list[Part]:
-        """The folders that hold rows, oldest first. An empty or missing table has none."""
-        return self._current().parts
+        """The folders that hold rows. An empty or missing table has none."""
+        return list(self.version().parts)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the result."""
-        return self._read(lambda part: True)
-
-    def read_partitions(self, partitions: Collection[int | None]) -> DataFrame:
-        return self._read(lambda part: part.partition in partitions)
+        return self.read_since(datetime.min)
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows written or rewritten after ``moment``. No older file is opened."""
-        return self._read(lambda part: part.is_newer_than(moment))
+        if not (version := self.version()).number:
+            raise MissingTableError(f"no such table: {self.location.uri}")
+        return self._scan(version.schema, [p for p in version.parts if p.is_newer_than(moment)])
 
     def changed_since(self, moment: datetime) -> bool:
         return any(part.is_newer_than(moment) for part in self.parts)
 
-    def partitions_of(self, rows: DataFrame) -> set[int | None]:
-        """The partitions to which ``rows`` belong."""
-        if self._partition_by is None:
-            return {None}
-        return {name for (name,) in rows.select(self._partition_by()).distinct().collect()}
+    def lost_rows_since(self, moment: datetime) -> bool:
+        """Whether it was replaced, wholly or in part. :meth:`read_since` cannot show that."""
+        return datetime.fromisoformat(self.version().shrunk_at) > moment
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        base = self._current()
-        if not base.number:
-            self._publish(base, schema, [])
+        if not self.exists():
+            self._publish(Version(schema=schema))
+
+    def clear(self) -> None:
+        """Take out all rows and columns."""
+        self._publish(Version(self.version().number))
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all rows and columns."""
-        base = self._current()
-        count, written = self._write(rows)
-        self._publish(base, rows.schema, written)
-        return count
+        base, written = self.version(), self._write(rows)
+        self._publish(Version(base.number, rows.schema, [written], *[written.written_at] * 2))
+        return written.rows
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, and any new columns, creating the table if need be.
@@ -141,119 +122,81 @@ class Table:
         A second append with the same ``label`` takes the place of the first. That is what makes
         retried loads and replayed stream batches harmless.
         """
-        self.merge_small_writes()
-        return self._exchange(lambda part: label is not None and part.label == label, rows, label)
-
-    def replace_partitions(self, partitions: Collection[int | None], rows: DataFrame) -> int:
-        """Take out the named partitions and add ``rows``, leaving all other files as they are."""
-        return self._exchange(lambda part: part.partition in partitions, rows)
+        base = self._widened_by(rows)
+        return self._exchange(base, self._labelled(base, label), self._write(rows, label))
+
+    def replace_where(self, condition: Column, rows: DataFrame | None = None) -> None:
+        """Take out the rows that meet the condition and add ``rows``; other parts are untouched."""
+        base = self.version() if rows is None else self._widened_by(rows)
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        matches = self._scan(base.schema, base.parts).where(condition)
+        holders = matches.select(folder).distinct().collect() if base.parts else []
+        if gone := [part for part in base.parts if (part.folder,) in holders]:
+            base = base._replace(shrunk_at=utc_now().isoformat())
+        kept = self._scan(base.schema, gone).where(~condition.eqNullSafe(True))
+        if gone or rows is not None:
+            self._exchange(base, gone, self._write(kept if rows is None else stack([kept, rows])))
 
     def discard(self, label: str) -> None:
         """Take out what was appended with ``label``, if anything."""
-        base = self._current()
-        kept = [part for part in base.parts if part.label != label]
-        if kept != base.parts:
-            self._publish(base, base.schema, kept)
+        base = self.version()
+        if gone := self._labelled(base, label):
+            self._publish(base._replace(parts=[part for part in base.parts if part not in gone]))
 
     def put_records(self, records: Sequence[Mapping], label: str, pinned: bool = False) -> None:
         """Like :meth:`append`, for a few bookkeeping records of an existing table.
 
         No Spark job runs, so a failure can be logged even when no executor is left.
         """
-        base = self._current()
-        content = io.BytesIO()
+        base, content = self.version(), io.BytesIO()
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(base.schema)), content)
-        written = Part(_new_folder(), utc_now().isoformat(), len(records), label, pinned=pinned)
+        written = Part(f"rows-{uuid4().hex}", utc_now().isoformat(), len(records), label, pinned)
         (self.location / written.folder).add_file("records.parquet", content.getvalue())
-        kept = [part for part in base.parts if part.label != label]
-        self._publish(base, base.schema, [*kept, written])
+        self._exchange(base, self._labelled(base, label), written)
 
-    def compact(self) -> None:
-        """Rewrite the table into few files."""
-        self._merge(self._settled_parts())
+    def compact(self, only: Collection[Part] | None = None) -> None:
+        """Merge parts into few files, under their last write time: no reader takes them for new.
 
-    def merge_small_writes(self) -> None:
-        """Compact just the small writes, once streams or frequent loads have piled up many."""
-        small = {part for part in self._settled_parts() if part.rows_in_write < _SMALL_WRITE_ROWS}
-        if len({part.written_at for part in small}) > _MOST_SMALL_WRITES:
-            self._merge(small)
+        The part with the last label stays, since a retry may yet replace it.
+        """
+        base = self.version()
+        labelled = [part for part in base.parts if part.label and not part.pinned]
+        settled = [part for part in base.parts if not part.pinned and part not in labelled[-1:]]
+        if len(merged := [part for part in settled if only is None or part in only]) > 1:
+            written = self._write(self._scan(base.schema, merged).hint("rebalance"))
+            last_write = max(part.written_at for part in merged)
+            self._exchange(base, merged, written._replace(written_at=last_write))
 
     def superseded_paths(self) -> list[str]:
         """What the current version does not use, for a retention policy to expire."""
-        in_use = {part.folder for part in self.parts}
-        partly_used = {folder.partition("/")[0] for folder in in_use} - in_use
-        names = set(self.location.names()) - partly_used - {"_versions"}
-        for folder in partly_used:
-            names.update(f"{folder}/{name}" for name in self._partition_folders(folder))
-        versions = [name for name in self._versions.names() if name.endswith(".json")]
-        names.update(f"_versions/{name}" for name in versions[:-1])
-        return [(self.location / name).uri for name in sorted(names - in_use)]
-
-    def _settled_parts(self) -> set[Part]:
-        """All but the pinned ones and those of the last label, which a retry may yet replace."""
-        parts = [part for part in self.parts if not part.pinned]
-        last_label = next((part.label for part in reversed(parts) if part.label), None)
-        return {part for part in parts if not part.label or part.label != last_label}
-
-    def _merge(self, parts: set[Part]) -> None:
-        if len(parts) == len({part.partition for part in parts}):
-            return
-        rows = self._read(parts.__contains__)
-        if self._partition_by:
-            rows = rows.withColumn(_PARTITION, self._partition_by())
-        gathered = rows.hint("rebalance", *([_PARTITION] if self._partition_by else []))
-        self._exchange(parts.__contains__, gathered.drop(_PARTITION))
-
-    def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return _Version(0, StructType(), [])
-        content = json.loads((self._versions / name).read_bytes())
-        return _Version(
-            int(name.removesuffix(".json")),
-            StructType.fromJson(content["schema"]),
-            [Part(**part) for part in content["parts"]],
-        )
-
-    def _publish(self, base: _Version, schema: StructType, parts: Sequence[Part]) -> None:
-        content = {"schema": schema.jsonValue(), "parts": [part._asdict() for part in parts]}
-        self._versions.add_file(f"{base.number + 1:010d}.json", json.dumps(content).encode())
-
-    def _read(self, is_wanted: Callable[[Part], bool]) -> DataFrame:
-        number, schema, parts = self._current()
-        if not number:
-            raise MissingTableError(f"no such table: {self.location.uri}")
-        paths = [(self.location / part.folder).uri for part in parts if is_wanted(part)]
-        spark = self.location.spark
+        in_use = {part.folder for part in self.version().parts}
+        folders = (name for name in self.location.names() if name.startswith("rows-"))
+        unused = [(self.location / name).uri for name in folders if name not in in_use]
+        return self._versions.earlier_paths() + unused
+
+    @staticmethod
+    def _labelled(version: Version, label: str | None) -> list[Part]:
+        return [part for part in version.parts if label and part.label == label]
+
+    def _widened_by(self, rows: DataFrame) -> Version:
+        base = self.version()
+        return base._replace(schema=widened(base.schema, rows.schema))
+
+    def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        spark, paths = self.location.spark, [(self.location / part.folder).uri for part in parts]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
-    def _exchange(
-        self, is_replaced: Callable[[Part], bool], rows: DataFrame, label: str | None = None
-    ) -> int:
-        base = self._current()
-        schema = _widened(base.schema, rows.schema)
-        count, written = self._write(rows, label)
-        kept = [part for part in base.parts if not is_replaced(part)]
-        self._publish(base, schema, kept + written)
-        return count
-
-    def _write(self, rows: DataFrame, label: str | None = None) -> tuple[int, list[Part]]:
-        """Write a new folder. Returns its row count and the parts in it that have rows."""
-        folder = _new_folder()
-        if self._partition_by:
-            rows = rows.withColumn(_PARTITION, self._partition_by())
-        observed = Observation()
-        rows.observe(observed, F.count("*").alias("rows")).write.parquet(
-            (self.location / folder).uri, partitionBy=_PARTITION if self._partition_by else None
-        )
-        count = observed.get["rows"]
-        whole = Part(folder, utc_now().isoformat(), count, label)
-        if not self._partition_by:
-            return count, [whole] if count else []
-        return count, [
-            whole._replace(folder=f"{folder}/{name}", partition=int(name.partition("=")[2]))
-            for name in self._partition_folders(folder)
-        ]
-
-    def _partition_folders(self, folder: str) -> list[str]:
-        return [name for name in (self.location / folder).names() if name.startswith(_PARTITION)]
+    def _write(self, rows: DataFrame, label: str | None = None) -> Part:
+        folder, counted = f"rows-{uuid4().hex}", Observation()
+        rows.observe(counted, F.count("*").alias("n")).write.parquet((self.location / folder).uri)
+        return Part(folder, utc_now().isoformat(), counted.get["n"], label)
+
+    def _exchange(self, base: Version, gone: Collection[Part], written: Part) -> int:
+        self._publish(base._replace(parts=[*(p for p in base.parts if p not in gone), written]))
+        return written.rows
+
+    def _publish(self, version: Version) -> None:
+        """Store ``version`` as the successor of the one whose number it carries."""
+        parts = [part._asdict() for part in version.parts if part.rows]
+        content = version._asdict() | {"schema": version.schema.jsonValue(), "parts": parts}
+        self._versions.add(content.pop("number") + 1, json.dumps(content).encode())

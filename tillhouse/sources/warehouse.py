@@ -3,24 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layout import ORDERS, SALES_WIDE
+from tillhouse.layout import TABLE_KEYS
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 
-# Corrections and late rows concern recent orders, so jobs on these tables skip most quarters.
-# Quarters are also few enough for a task to write a file to each, which saves a shuffle.
-_STORED_BY_QUARTER = (ORDERS.curated, SALES_WIDE)
-
-
-def _order_quarter() -> Column:
-    """For example 20244 for the fourth quarter of 2024; 0 for an undated order."""
-    return F.coalesce(F.year("order_date") * 10 + F.quarter("order_date"), F.lit(0))
-
 
 class Zone:
     """A folder of tables; ``zone[name]`` is one of them, stored or not."""
@@ -29,7 +21,8 @@ class Zone:
         self.location = location
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.location / name, _order_quarter if name in _STORED_BY_QUARTER else None)
+        location = self.location / name
+        return KeyedTable(location, TABLE_KEYS[name]) if name in TABLE_KEYS else Table(location)
 
     def exists(self) -> bool:
         return self.location.exists()
@@ -42,18 +35,18 @@ class Zone:
         """Run Spark SQL over this zone's tables, binding ``:name`` or ``?`` parameters.
 
         The tables are temporary views only while the statement is resolved, so a statement never
-        sees another zone's table of the same name.
+        sees another zone's table of the same name. The caller's own views are put back.
         """
         spark = self.location.spark
-        names = self.table_names()
-        try:
-            for name in names:
+        views = spark._jsparkSession.sessionState().catalog()
+        with ExitStack() as undo:
+            for name in self.table_names():
+                if views.getRawTempView(name).isDefined():
+                    undo.callback(spark.table(name).createOrReplaceTempView, name)
+                undo.callback(spark.catalog.dropTempView, name)
                 # Spark would let INSERT write through a view that is a bare file scan.
                 self[name].read().select("*").createOrReplaceTempView(name)
             return spark.sql(statement, args=parameters)
-        finally:
-            for name in names:
-                spark.catalog.dropTempView(name)
 
 
 class Warehouse:

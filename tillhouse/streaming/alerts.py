@@ -12,16 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import seconds_between
-from tillhouse.layout import COUNT, FAILED
+from tillhouse.layout import COUNT, FAILED, STEP_ALERTS
 from tillhouse.operators.dedup import distinct_ids, first_per_key
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, rows_with_keys
 from tillhouse.operators.ordered import running_sum, with_running
 from tillhouse.plans.facts import ARRIVAL_ORDER
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import accumulate, start_stream
 
-STEP_ALERTS, VIP_ALERTS = "step_alerts", "vip_alerts"
+VIP_ALERTS = "vip_alerts"
 
 
 def step_alerts(calls: DataFrame, slow_after_seconds: int) -> DataFrame:
@@ -57,19 +58,18 @@ def start_step_alerts(
 ) -> StreamingQuery:
     """Keep the audit table ``step_alerts`` current, judging anew each execution that gets a call.
 
-    A step is listed as ``never_ended`` for as long as its end has not come.
+    A step is listed as ``never_ended`` for as long as its end has not come. Calls are stored in the
+    order of their ids, so that a small batch finds the earlier ones in a few pages.
     """
     history, alerts = warehouse.raw["log_calls"], warehouse.audit[STEP_ALERTS]
 
     def update(batch: DataFrame, label: str) -> None:
-        history.append(batch, label)
+        history.append(batch.sortWithinPartitions("execution_id"), label)
         touched = distinct_ids(batch, "execution_id")
-        their_calls = lookup(history.read(), touched, "execution_id", "left_semi")
-        raised = step_alerts(their_calls, slow_after_seconds)
-        alerts.create(raised.schema)
-        alerts.replace(stack([alerts.read().join(touched, "execution_id", "left_anti"), raised]))
+        their_calls = materialize(rows_with_keys(history.read(), touched, "execution_id"))
+        alerts.revise(touched, step_alerts(their_calls, slow_after_seconds))
 
-    return start_stream(warehouse, STEP_ALERTS, calls, update, every)
+    return start_stream(warehouse, STEP_ALERTS, calls, update, every, [history, alerts])
 
 
 def _first_crossings(changes: DataFrame, threshold: Decimal) -> DataFrame:
@@ -115,4 +115,4 @@ def start_vip_alerts(
             changes = lookup(changes, alerts.read().select(key), key, "left_anti", profile=gains)
         alerts.append(_first_crossings(changes, threshold))
 
-    return start_stream(warehouse, VIP_ALERTS, orders, update, every)
+    return start_stream(warehouse, VIP_ALERTS, orders, update, every, [alerts])

@@ -11,6 +11,7 @@ from tillhouse.sources.feeds import schema_of
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Table
+from tillhouse.sources.upkeep import tidy
 from tillhouse.sources.warehouse import Warehouse
 
 _BATCHES_BETWEEN_FOLDS = 30
@@ -36,13 +37,19 @@ def start_stream(
     rows: DataFrame,
     apply: Callable[[DataFrame, str], object],
     every: str | None = None,
+    tables: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch of ``rows`` and a label that its replay would share."""
+    """Call ``apply`` with each batch of ``rows`` and a label that its replay would share.
+
+    ``tables`` are those that it adds to. They are compacted when that is due.
+    """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             apply(batch, f"{name}-{number}")
+        for table in tables:
+            tidy(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

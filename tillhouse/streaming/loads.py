@@ -1,31 +1,41 @@
 """Streams into the raw and curated zones: delivered files, new orders and dimension edits."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.layout import EXTRACT, INTAKE, Source
+from tillhouse.layout import EXTRACT, ORDERS, WATCH, Source
 from tillhouse.plans.dimensions import merge_edits
-from tillhouse.plans.extract import append_raw
-from tillhouse.plans.facts import ARRIVAL_ORDER, append_new_orders, quarantine_orders_without_id
-from tillhouse.plans.intake import store_as_text
+from tillhouse.plans.facts import (
+    ARRIVAL_ORDER,
+    ORDERS_WITHOUT_ID,
+    append_new_orders,
+    quarantine_orders_without_id,
+)
+from tillhouse.plans.intake import Checks, Intake
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.run import LoadRun
-from tillhouse.sources.landing import Deliveries, landed_text
+from tillhouse.sources.landing import Rename, landed_text
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import start_stream
 
 
 def start_file_ingestion(
-    warehouse: Warehouse, landing_folder: str, every: str | None = None
+    warehouse: Warehouse,
+    landing_folder: str,
+    every: str | None = None,
+    renames: Sequence[Rename] = (),
+    checks: Checks = Checks.LINES,
 ) -> StreamingQuery:
-    """Append each file that appears in a landing folder to raw, once. Each batch is logged."""
+    """Append each file that appears in a landing folder to raw, unless a load has taken it.
+
+    Each batch is logged. The next load carries its rows on to curated and gold.
+    """
 
     def ingest(text: DataFrame, label: str) -> None:
-        with LoadRun(warehouse).step(EXTRACT, watermark_of=INTAKE) as step:
-            append = partial(append_raw, label=label)
-            store_as_text(warehouse, step, Deliveries.from_text(text), append)
+        with LoadRun(warehouse).step(EXTRACT, watermark_of=WATCH) as step:
+            Intake(warehouse, label, checks, renames).store(step, text)
 
     text = landed_text(warehouse.spark.readStream, landing_folder)
     return start_stream(warehouse, "file_ingestion", text, ingest, every)
@@ -44,7 +54,8 @@ def start_new_orders(
         quarantine_orders_without_id(warehouse, batch, label)
         append_new_orders(warehouse, batch, Stamp(), ARRIVAL_ORDER)
 
-    return start_stream(warehouse, "new_orders", orders, append, every)
+    tables = warehouse.curated[ORDERS.curated], warehouse.quarantine[ORDERS_WITHOUT_ID]
+    return start_stream(warehouse, "new_orders", orders, append, every, tables)
 
 
 def start_edit_merge(
@@ -55,4 +66,5 @@ def start_edit_merge(
     def merge(batch: DataFrame, _: str) -> None:
         merge_edits(warehouse, source, batch, Stamp())
 
-    return start_stream(warehouse, source.edits, edits, merge, every)
+    dimension = warehouse.curated[source.curated]
+    return start_stream(warehouse, source.edits, edits, merge, every, [dimension])

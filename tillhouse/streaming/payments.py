@@ -1,110 +1,82 @@
 """Matching a stream of orders with a stream of payments.
 
-An order is reported as unpaid once both streams have moved past the time in which a payment could
-still match it. A quiet stream would hold that up for ever; :func:`advance_clock` moves both on.
+Spark's own join of two streams drops a row that comes later than its watermark, and reports an
+unpaid order only once later rows have moved that on. Here each batch is matched with the stored
+arrivals of its own ids and weeks instead. After every batch the result is complete for all rows so
+far, in whatever order they came, and hot ids are found and split batch by batch.
 """
 
-import json
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import seconds_between, time_literal, unix_seconds
-from tillhouse.layout import COUNT, TIME
+from tillhouse.functions.times import seconds_between, unix_seconds
+from tillhouse.layout import COUNT, ORDER_PAYMENTS, UNPAID_KEY
+from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import SALT, Salting
-from tillhouse.sources.location import Location
+from tillhouse.operators.joins import join_many, lookup
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import checkpoint_folder, start_stream
+from tillhouse.streaming.batches import start_stream
 
-ORDER_PAYMENTS = "order_payments"
 MATCH_WITHIN = timedelta(hours=168)
-ALLOWED_LATENESS = timedelta(days=1)
 
-# Adding days to an instant follows the session's summer time, so bounds on instants are kept loose.
-_CLOCK_CHANGE = timedelta(hours=2)
+_ARRIVALS = "order_and_payment_arrivals"
+_ORDER = ("row_no", "order_id", "total_amount")
+_PAYMENT = ("payment_method", "payment_amount")
 
 
-def _clock_folder(warehouse: Warehouse) -> Location:
-    return checkpoint_folder(warehouse, ORDER_PAYMENTS) / "clock"
+def _period(reach: int, seconds_later: int = 0) -> Column:
+    """Periods are twice as long as the reach, so a row's partners lie in at most two of them."""
+    return F.floor((unix_seconds("arrived_at") + seconds_later) / (2 * reach)).cast(COUNT)
 
 
-def advance_clock(warehouse: Warehouse, complete_until: datetime) -> None:
-    """Declare that no order or payment up to this time is still to come."""
-    one_row = warehouse.spark.range(1, numPartitions=1)
-    tick = one_row.select(time_literal(complete_until).alias("arrived_at"))
-    tick.write.parquet(_clock_folder(warehouse).uri, mode="append")
+def _reached_periods(reach: int) -> Column:
+    return F.explode(F.sequence(_period(reach, -reach), _period(reach, reach)))
 
 
-def _event_time() -> Column:
-    """The arrival as an instant, moved on by 1969 years: Spark drops any before 1970 as late."""
-    return F.timestamp_seconds(seconds_between(time_literal(datetime.min), "arrived_at") + 1)
+def _unpaid_key() -> Column:
+    """Order rows with the same id and arrival have the same payments, so they share a key."""
+    return F.concat_ws(" ", unix_seconds("order_arrived_at"), "order_id").alias(UNPAID_KEY)
 
 
-def _with_event_time(rows: DataFrame, ticks: DataFrame, lateness: timedelta) -> DataFrame:
-    """A tick gets an id, or the join's own null filter would drop it before the watermark."""
-    ticks = ticks.withColumns({"order_id": F.lit(""), "is_tick": F.lit(True)})
-    return (
-        stack([rows.withColumn("is_tick", F.lit(False)), ticks])
-        .withColumn("event_time", _event_time())
-        .withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
-    )
+def _with_earlier_partners(arrivals: Table, batch: DataFrame, reach: int) -> DataFrame:
+    """The batch, marked ``is_new``, and the stored rows of its ids in the periods it reaches."""
+    new = batch.withColumn("is_new", F.lit(True))
+    if not arrivals.parts:
+        return new
+    # The calendar bounds the number of periods. By them the scan skips all other files.
+    periods = [period for (period,) in batch.select(_reached_periods(reach)).distinct().collect()]
+    near = arrivals.read().where(F.col("period").isin(periods))
+    earlier = lookup(near, distinct_ids(batch, "order_id"), "order_id", "left_semi")
+    return materialize(stack([new, earlier.withColumn("is_new", F.lit(False))]))
 
 
-def _lasting_salting(warehouse: Warehouse, history: tuple[DataFrame, DataFrame] | None) -> Salting:
-    """Rows wait in the join under their salt, so the choice made at the first start must stay."""
-    folder, name = checkpoint_folder(warehouse, ORDER_PAYMENTS), "salting.json"
-    if not (folder / name).exists():
-        salting = Salting.for_join(*history, ["order_id"]) if history else Salting(["order_id"])
-        folder.add_file(name, json.dumps(salting).encode())
-    return Salting(*json.loads((folder / name).read_bytes()))
+def _orders(rows: DataFrame, *more: str) -> DataFrame:
+    arrival = F.col("arrived_at").alias("order_arrived_at")
+    return rows.where("is_order").select(*_ORDER, arrival, *more)
 
 
-def _joined(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
-    """Join on the id, the salt and a period, so that a backlog of one id is not compared in full.
-
-    A period is twice as long as ``within``. A payment is offered to both in which it may match.
-    """
-    reach = int(within.total_seconds())
-
-    def period(seconds_later: int) -> Column:
-        return F.floor((unix_seconds("arrived_at") + seconds_later) / (2 * reach)).cast(COUNT)
-
-    order = orders.withColumn("period", period(0)).alias("order")
-    periods = F.explode(F.sequence(period(-reach), period(reach)))
-    payment = payments.withColumn("period", periods).alias("payment")
-
-    ordered, slack = F.col("order.event_time"), F.lit(within + _CLOCK_CHANGE)
-    match = [
-        *(F.col(f"order.{key}") == F.col(f"payment.{key}") for key in ("order_id", SALT, "period")),
-        F.col("payment.event_time").between(ordered - slack, ordered + slack),
-        F.abs(seconds_between(F.col("order.arrived_at"), F.col("payment.arrived_at"))) <= reach,
-        ~F.greatest("order.is_tick", "payment.is_tick"),
-    ]
-    return order.join(payment, match, "left").select(
-        "order.is_tick",
-        "order.row_no",
-        "order.order_id",
-        "order.total_amount",
-        F.col("order.arrived_at").alias("order_arrived_at"),
-        "payment.payment_method",
-        "payment.payment_amount",
-        F.col("payment.arrived_at").alias("payment_arrived_at"),
-        F.col("payment.arrived_at").isNotNull().alias("is_matched"),
+def _new_matches(rows: DataFrame, reach: int) -> DataFrame:
+    """The pairs with a new row in them: an earlier order is offered to new payments only."""
+    offers = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    orders = _orders(rows, "period", "is_new").withColumn("is_new", F.explode(offers))
+    payments = rows.where("NOT is_order").select(
+        "order_id",
+        _reached_periods(reach).alias("period"),
+        "is_new",
+        *_PAYMENT,
+        F.col("arrived_at").alias("payment_arrived_at"),
+    )
+    return (
+        join_many(orders, payments, ["order_id", "period", "is_new"])
+        .where(F.abs(seconds_between("order_arrived_at", "payment_arrived_at")) <= reach)
+        .select(*_ORDER, "order_arrived_at", *_PAYMENT, "payment_arrived_at")
+        .withColumns({"is_matched": F.lit(True), UNPAID_KEY: F.lit(None).cast("string")})
     )
-
-
-def _without_spare_copies(joined: DataFrame, salting: Salting) -> DataFrame:
-    """A copied order is unpaid only if all its copies are, and they all expire in one batch."""
-    if not salting.split_right:
-        return joined
-    joined = materialize(joined)
-    unmatched = joined.where(~F.col("is_matched")).groupBy(*joined.columns).count()
-    unpaid = unmatched.where(F.col("count") == salting.left_copies()).drop("count")
-    return stack([joined.where("is_matched"), unpaid])
 
 
 def start_payment_matching(
@@ -112,28 +84,32 @@ def start_payment_matching(
     orders: DataFrame,
     payments: DataFrame,
     every: str | None = None,
-    history: tuple[DataFrame, DataFrame] | None = None,
     within: timedelta = MATCH_WITHIN,
-    lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Append to curated each order row with each of its payments that arrived ``within`` of it.
 
-    An order row without any appears once, with ``is_matched`` false. Each stream must come in
-    order of arrival, give or take ``lateness``; Spark forgets rows that can no longer match.
-    ``history`` is the orders and payments so far. Ids that are hot there are spread over all tasks.
+    An order row without any appears once, with ``is_matched`` false, until a payment comes.
     """
-    clock = _clock_folder(warehouse)
-    clock.make_folder()
-    ticks = warehouse.spark.readStream.schema(f"arrived_at {TIME}").parquet(clock.uri)
-    salting = _lasting_salting(warehouse, history)
-    joined = _joined(
-        salting.left(_with_event_time(orders, ticks, lateness), "row_no"),
-        salting.right(_with_event_time(payments, ticks, lateness), "arrived_at", "payment_amount"),
-        within,
-    )
-
-    def append(batch: DataFrame, label: str) -> None:
-        rows = batch.where(~F.col("is_tick")).drop("is_tick")
-        warehouse.curated[ORDER_PAYMENTS].append(_without_spare_copies(rows, salting), label)
-
-    return start_stream(warehouse, ORDER_PAYMENTS, joined, append, every)
+    result, arrivals = warehouse.curated[ORDER_PAYMENTS], warehouse.state[_ARRIVALS]
+    reach = int(within.total_seconds())
+    both = stack(
+        [
+            orders.select(*_ORDER, "arrived_at", F.lit(True).alias("is_order")),
+            payments.select("order_id", *_PAYMENT, "arrived_at", F.lit(False).alias("is_order")),
+        ]
+    ).withColumn("period", _period(reach))
+
+    def match(batch: DataFrame, label: str) -> None:
+        arrivals.discard(label)
+        rows = _with_earlier_partners(arrivals, batch, reach)
+        matches = materialize(_new_matches(rows, reach))
+        result.append(matches, label)
+
+        paid = matches.select(_unpaid_key()).distinct()
+        candidates = _orders(batch).select("*", _unpaid_key(), F.lit(False).alias("is_matched"))
+        unpaid = lookup(candidates, paid, UNPAID_KEY, "left_anti")
+        earlier = _orders(rows.where("NOT is_new")).select(_unpaid_key()).distinct()
+        result.revise(earlier.join(paid, UNPAID_KEY, "left_semi"), unpaid, label)
+        arrivals.append(batch, label)
+
+    return start_stream(warehouse, ORDER_PAYMENTS, both, match, every, [result, arrivals])

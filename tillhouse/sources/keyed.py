@@ -66,15 +66,22 @@ class KeyedTable(Table):
         A key without new rows is thereby removed. Revising the same keys again is harmless.
         Rows of other keys are added; a retry that adds any needs a ``label``, as for an append.
         """
+        if not self.parts and label is None:
+            return self.append(rows.sortWithinPartitions(self.key))
         self.create(rows.schema)
         new, gone = _flagged(rows, True, False), _flagged(keys.select(self.key), False, True)
         return self._add_revision(stack([new, gone]), label)
 
     def upsert(self, rows: DataFrame) -> int:
         """Revise the keys that ``rows`` have."""
-        self.create(rows.schema)
+        if not self.parts:
+            return self.revise(rows, rows)
         return self._add_revision(_flagged(rows, True, True))
 
+    def discard(self, label: str) -> None:
+        self.revisions.discard(label)
+        super().discard(label)
+
     def replace_where(self, condition: Column, rows: DataFrame | None = None) -> None:
         self.fold()
         super().replace_where(condition, rows)
@@ -87,12 +94,13 @@ class KeyedTable(Table):
         super().compact(only)
 
     def fold(self) -> None:
-        """Rewrite the table with its revisions applied.
+        """Rewrite the table with its revisions applied, and in key order so that scans can skip.
 
         A stop before they are cleared does no harm: applying them again gives the same rows.
         """
         if self.pending_parts():
-            rows, last_write = self.read(), max(part.written_at for part in self.parts)
+            rows = self.read().sortWithinPartitions(self.key)
+            last_write = max(part.written_at for part in self.parts)
             base = self._widened_by(rows)
             self._exchange(base, base.parts, self._write(rows)._replace(written_at=last_write))
             self.revisions.clear()

@@ -72,7 +72,7 @@ class Table:
         if not (number := self._versions.last_number()):
             return Version()
         content = json.loads(self._versions.read(number))
-        parts = [Part(*part.values()) for part in content.pop("parts")]
+        parts = [Part(**part) for part in content.pop("parts")]
         return Version(number, StructType.fromJson(content.pop("schema")), parts, **content)
 
     @property

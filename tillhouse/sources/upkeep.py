@@ -11,7 +11,8 @@ def tidy(table: Table) -> None:
     """Compact a table if that is due. No row changes, and none looks new to a later step.
 
     Revisions are folded in once they outnumber the other rows, so over time that at most doubles
-    what they cost to write. Small writes are merged among themselves once there are many.
+    what they cost to write. Small writes are merged among themselves once there are many. Call it
+    when no write to the table is waiting for a retry.
     """
     parts = table.parts
     revisions = table.pending_parts() if isinstance(table, KeyedTable) else []

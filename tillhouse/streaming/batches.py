@@ -42,14 +42,17 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``apply`` with each batch of ``rows`` and a label that its replay would share.
 
-    ``tables`` are those that it adds to. They are compacted when that is due.
+    ``tables`` are those that it adds to. Before each batch they lose what a stopped attempt at it
+    has stored under its label, and are compacted if that is due.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope():
-            apply(batch, f"{name}-{number}")
+        label = f"{name}-{number}"
         for table in tables:
+            table.discard(label)
             tidy(table)
+        with scratch_scope():
+            apply(batch, label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

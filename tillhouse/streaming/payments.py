@@ -100,7 +100,6 @@ def start_payment_matching(
     ).withColumn("period", _period(reach))
 
     def match(batch: DataFrame, label: str) -> None:
-        arrivals.discard(label)
         rows = _with_earlier_partners(arrivals, batch, reach)
         matches = materialize(_new_matches(rows, reach))
         result.append(matches, label)

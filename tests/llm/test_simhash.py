@@ -78,7 +78,7 @@ def test_any_differing_bytes_leave_one_cell_untouched(distance):
 
 def test_any_differing_bits_leave_one_finer_cell_untouched():
     mask = cell_masks(3)[-1]
-    finer = finer_masks(mask, 3)
+    finer = finer_masks(~mask, 3)
     for bits in combinations([1 << bit for bit in range(64) if not mask >> bit & 1], 3):
         assert any(part & sum(bits) == 0 for part in finer)
 

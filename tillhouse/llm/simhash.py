@@ -6,7 +6,7 @@ that reach this minimum are verified bit by bit.
 
 One index over all fingerprints would have only 2,048 lists, and a quadratic tally. So it is built
 per *cell*: the fingerprints that agree on certain places, chosen so that every close pair meets in
-some cell. A crowded cell is split by the same argument on its other bits, and no link is lost.
+some cell. A crowded cell is split likewise on the bits that vary in it; no link is lost.
 """
 
 from collections.abc import Iterator
@@ -60,10 +60,13 @@ def cell_masks(distance: int) -> list[int]:
     return [_signed(sum(0xFF << 8 * place for place in places)) for places in choices]
 
 
-def finer_masks(mask: int, distance: int) -> list[int]:
-    """Deal the bits outside ``mask`` into one part more than can differ, and add each to it."""
-    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
-    return [_signed(mask | sum(free[part :: distance + 1])) for part in range(distance + 1)]
+def finer_masks(varying: int, distance: int) -> list[int]:
+    """Masks that split a cell whose fingerprints differ only in the bits of ``varying``.
+
+    Those bits are dealt into one part more than can differ, so a close pair agrees on some part.
+    """
+    bits = [1 << bit for bit in range(64) if varying >> bit & 1]
+    return [_signed(~varying | sum(bits[part :: distance + 1])) for part in range(distance + 1)]
 
 
 def close_pairs(cells: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, ...]:
@@ -113,14 +116,16 @@ def _links(prints: DataFrame, distance: int, cell_size: int) -> DataFrame:
     settled = []
     while True:
         members = members.withColumn("cell", cell)
-        # With ``distance`` free bits or fewer, a cell is within this size; so the splitting ends.
-        too_many = F.col("count") > max(cell_size, 2**distance)
-        crowded = stored(members.groupBy("cell").count().where(too_many).select("cell"))
+        varying = F.bit_or("print").bitwiseXOR(F.bit_and("print")).alias("varying")
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size"), varying)
+        # A cell above this size varies in enough bits for every part, so the splitting ends.
+        crowded = stored(sizes.where(F.col("size") > max(cell_size, 2**distance)))
         if crowded.isEmpty():
             break
         settled.append(lookup(members, crowded, "cell", "left_anti"))
-        unsettled = lookup(members, crowded, "cell", "left_semi")
-        members = stored(unsettled.select("print", F.explode(refine(F.col("mask"))).alias("mask")))
+        finer = crowded.select("cell", F.explode(refine("varying")).alias("finer"))
+        split = lookup(members, finer, "cell").select("print", F.col("finer").alias("mask"))
+        members = stored(split.distinct())
 
     cells = stack([*settled, members]).select("cell", "print")
     return map_columns(

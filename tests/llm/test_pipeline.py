@@ -6,6 +6,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.comparison import rows_of
 from tests.llm.corpora import frame, prose, write_folder
+from tillhouse.llm import jobs
 from tillhouse.llm.stages import stored
 from tillhouse.llm.token_files import read_tokens
 
@@ -39,7 +40,10 @@ def test_a_run_over_odd_tables_leaves_its_token_files(spark, odd_corpus, tmp_pat
     result = corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
     columns = ("doc_id", "start", "n_tokens")
     assert rows_of(result, *columns) == rows_of(read_tokens(spark, str(tmp_path)), *columns)
-    assert result.count() > 50
+
+    taken = rows_of(result.where("doc_id != 1000"), "doc_id")
+    clean = rows_of(jobs.find_contamination(spark, odd_corpus).where("NOT contaminated"), "doc_id")
+    assert taken.keys() <= clean.keys() and set(taken.values()) == {1, 2}
 
 
 def test_a_run_over_empty_tables_is_empty(spark, empty_corpus):

@@ -13,7 +13,7 @@ from tillhouse.llm.decontamination import Contamination
 from tillhouse.llm.language import drop_rejected
 from tillhouse.llm.mixing import Mixer
 from tillhouse.llm.simhash import NearCopies
-from tillhouse.llm.stages import stored
+from tillhouse.llm.stages import stage, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     The token files go to ``out``, or else to scratch space that lasts as long as the application.
     """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    *filters, last = (function for _, function in STAGES)
-    for function in (*filters, partial(last, out=out)):
-        docs = stored(function(spark, docs, sf_dir))
-    return docs
+    *selections, encode = (function for _, function in STAGES)
+    for select in selections:
+        docs = stage(spark, partial(select, spark, docs, sf_dir))
+    return stored(encode(spark, docs, sf_dir, out))

@@ -309,7 +309,7 @@ class PassageSearch:
         single = stored(self._single_windows(busy.join(crowded, "anchor", "semi")))
         holders = single.select("passage_id", "whole_id", "offset")
         in_single = holders.join(search(_distinct(single)), "passage_id").drop("passage_id")
-        return search(whole), in_single.withColumnRenamed("whole_id", "passage_id")
+        return stored(search(whole)), in_single.withColumnRenamed("whole_id", "passage_id")
 
     def _occurrences(self, cuts: DataFrame, found: DataFrame) -> DataFrame:
         placed = cuts.select("passage_id", *KEY, "starts").join(found, "passage_id")

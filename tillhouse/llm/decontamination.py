@@ -15,7 +15,8 @@ from tillhouse.llm.documents import KEY, boxed, key_columns
 from tillhouse.llm.stages import stage, stored
 from tillhouse.operators.frames import stack, with_computed_once
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Named one by one, Java looks them up in a table; ranges it would test in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # What a broadcast row takes beyond the characters of a window and of its item ids.

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 
@@ -24,23 +25,27 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 200
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Make this library importable on executors, unless it was submitted as an archive anyway."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    # Outside any scratch scope: an executor that joins later must still find the archive.
-    folder = Context().run(scratch_folder, spark, "code")
-    name = f"{_PACKAGE.name}-modules.zip"
-    folder.add_file(name, content.getvalue())
-    context.addPyFile((folder / name).uri)
-    _supplied.add(context)
+    return content.getvalue()
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Make this library importable on executors, unless it was submitted as an archive anyway."""
+    context, name = spark.sparkContext, f"{_PACKAGE.name}-modules.zip"
+    with _supplying:
+        if context not in _supplied and _PACKAGE.is_dir():
+            # Outside any scratch scope: an executor that joins later must still find the archive.
+            folder = Context().run(scratch_folder, spark, "code")
+            folder.add_file(name, _zipped_modules())
+            context.addPyFile((folder / name).uri)
+            _supplied.add(context)
 
 
 def per_value(

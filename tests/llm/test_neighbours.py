@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tests.comparison import rows_of
 from tests.llm.corpora import EMBEDDINGS, frame
 from tillhouse.llm import jobs
 from tillhouse.llm.neighbours import ColumnBlocks, VectorIndex, usable_vectors
@@ -72,6 +73,16 @@ def test_a_query_in_a_tiny_far_cluster_still_gets_ten(spark):
     assert len(found) == 3_050
 
 
+@pytest.mark.parametrize("k, recall", [(10, 0.0), (80, 0.98), (400, 0.98)])
+def test_more_lists_are_probed_until_they_hold_enough_candidates(spark, k, recall):
+    dice = np.random.default_rng(2)
+    centres = np.repeat(1000 * dice.normal(size=(30, 4)), [24] * 10 + [3] * 20, axis=0)
+    rows = list(enumerate((centres + dice.normal(size=(300, 4))).tolist()))
+    vectors = usable_vectors(frame(spark, rows, EMBEDDINGS))
+    found = VectorIndex.build(vectors).search(vectors, k, recall)
+    assert rows_of(found.groupBy("query_id").count(), "count") == {(min(k, 299),): 300}
+
+
 def test_partial_distances_abandon_most_candidates_but_no_near_one():
     dice = np.random.default_rng(3)
     vectors = dice.normal(size=(1_000, 128))

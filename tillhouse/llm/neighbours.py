@@ -9,7 +9,7 @@ candidates that pass every test are measured exactly, on the original vectors.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -165,16 +165,24 @@ def _scan_cells(batches: Batches, rotation: np.ndarray, k: int) -> Iterator[tupl
                 yield from blocks.nearest(ids, vectors, rows["bound"].to_numpy(), k)
 
 
-def _with_lists(vectors: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
-    """Add ``lists``: the ``count`` nearest centroids of each vector, nearest first."""
+def _lists_to_probe(distances: np.ndarray, count: int, sizes: np.ndarray, k: int) -> list:
+    """Each query's ``count`` nearest lists, and more until they hold ``k`` rows besides its own."""
+    order = distances.argsort()
+    needed = 1 + (sizes[order].cumsum(axis=1) <= k).sum(axis=1)
+    return [lists[:length] for lists, length in zip(order, np.maximum(needed, count))]
+
+
+def _with_lists(
+    vectors: DataFrame, centroids: np.ndarray, choose: Callable[[np.ndarray], Sequence]
+) -> DataFrame:
+    """Add ``lists``: those that ``choose`` picks by each vector's distances to the centroids."""
 
     def assign(batches: Batches) -> Iterator[list]:
         for batch in batches:
             for part in _slices(batch.num_rows, len(centroids)):
                 rows = batch[part]
                 distances = _squared_distances(_matrix(rows["embedding"]), centroids)
-                order = distances.argsort() if count > 1 else distances.argmin(1, keepdims=True)
-                yield [*rows.columns, list(order[:, :count])]
+                yield [*rows.columns, list(choose(distances))]
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     returns = f"vec_id long, embedding {kind}, lists array<long>"
@@ -192,6 +200,7 @@ class VectorIndex:
 
     cells: DataFrame
     list_parts: DataFrame
+    list_sizes: np.ndarray
     centroids: np.ndarray
     rotation: np.ndarray
     trial_ranks: np.ndarray
@@ -217,13 +226,18 @@ class VectorIndex:
 
         trials, points = np.split(sample, [min(len(sample) // 4, _TRIAL_QUERIES)])
         centroids = _k_means(points, max(min(math.isqrt(total), len(points) // 16), 1))
-        listed = _with_lists(vectors, centroids, 1).withColumn("list", F.col("lists")[0])
-        listed = stored(listed.drop("lists"))
-        parts = stored(listed.groupBy("list").agg(F.ceil(F.count("*") / cell_rows).alias("parts")))
+        listed = _with_lists(vectors, centroids, partial(np.argmin, axis=1, keepdims=True))
+        listed = stored(listed.withColumn("list", F.col("lists")[0]).drop("lists"))
+        counted, sizes = stored(listed.groupBy("list").count()), np.zeros(len(centroids), np.int64)
+        # One row for each centroid.
+        for number, size in counted.collect():
+            sizes[number] = size
+        parts = counted.select("list", F.ceil(F.col("count") / cell_rows).alias("parts"))
         cell = F.col("list") + len(centroids) * F.pmod(F.xxhash64("vec_id"), "parts")
         return cls(
             lookup(listed, parts, "list").select(cell.alias("cell"), "vec_id", "embedding"),
             parts,
+            sizes,
             centroids,
             np.linalg.qr(random.normal(size=(dimensions, dimensions))).Q,
             _list_ranks(trials, points, centroids),
@@ -239,10 +253,12 @@ class VectorIndex:
         """``query_id``, ``rank``, ``vec_id`` and Euclidean ``score`` of the ``k`` nearest found.
 
         ``queries`` are :func:`usable_vectors` of the index's length. A query never finds its own
-        id, and ties go to the smaller id. One cell of its nearest list is scanned first, for a
-        bound against which the candidates of all other probed cells are tested.
+        id, and ties go to the smaller id. It gets fewer than ``k`` rows only if the index has no
+        more. One cell of its nearest list is scanned first, for a bound against which the
+        candidates of all other probed cells are tested.
         """
-        routed = stored(_with_lists(queries, self.centroids, self.probes_for(recall)))
+        choose = partial(_lists_to_probe, count=self.probes_for(recall), sizes=self.list_sizes, k=k)
+        routed = stored(_with_lists(queries, self.centroids, choose))
         at_home = routed.withColumns({"cell": F.col("lists")[0], "bound": F.lit(math.inf)})
         first = stored(self._scan(at_home, k))
 

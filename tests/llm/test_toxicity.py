@@ -25,6 +25,15 @@ from tillhouse.llm.toxicity import ToxicityModel
         ("I would never hurt you", 0.4),
         ("It is not late but you are an idiot", 3),
         ("Not now. Idiot", 1),
+        ("I'm not kidding, you idiot", 3),
+        ("Don't worry, I'll kill you", 4),
+        ("I would never, ever hurt you", 0.4),
+        ("You are, frankly, an idiot", 3),
+        ("I said you are an idiot", 3),
+        ('The note read "Go away. You are an idiot."', 0.6),
+        ('"Good morning." You are an idiot', 3),
+        ('It is a 5" disk. You are an idiot', 3),
+        ('An open " mark.\nYou are an idiot, "friend"', 3),
         ("This will kill the process", 0),
         ("Did the fall hurt you", 0),
     ],

@@ -37,13 +37,16 @@ _CLASSES = {
     "wasn't weren't won't wouldn't",
     Symbol.REPORTER: "alleged called claimed claims quoted reported said says shouted told wrote",
     Symbol.QUOTE: '" “ ” « »',
+    Symbol.SPEAKER: "i i've we we've",
+    Symbol.COMMA: ",",
 }
 _FIXED = {word: (symbol, 1.0) for symbol, words in _CLASSES.items() for word in words.split()}
 _PLAIN = (Symbol.WORD, 1.0)
 _TRIGGERS = frozenset({Symbol.INSULT, Symbol.HARM})
 
-_CLAUSE = re.compile(r"[^.!?;\n]+")
-_TOKEN = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|["“”«»]""")
+_CLAUSE = re.compile(r"[^.!?;]+")
+_TOKEN = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|["“”«»,]""")
+_QUOTE = re.compile('["“”«»]')
 _CONTRAST = re.compile(r"\bbut\b")
 
 # A stem that ends in this mark matches only the whole word.
@@ -68,6 +71,16 @@ def _folded(text: str | None) -> str:
     return (text or "").lower().replace("’", "'")
 
 
+def _clauses(text: str | None) -> Iterator[tuple[str, bool]]:
+    """Each clause, and whether it begins inside a quotation that its line goes on to close."""
+    for line in _CONTRAST.sub(";", _folded(text)).split("\n"):
+        seen, marks = 0, len(_QUOTE.findall(line))
+        for clause in _CLAUSE.findall(line):
+            yield clause, seen % 2 == 1 and seen < marks
+            if seen < marks:
+                seen += len(_QUOTE.findall(clause))
+
+
 class _Lexicon(dict):
     """The class and weight of each word, worked out when it is first met."""
 
@@ -123,11 +136,11 @@ class ToxicityModel:
     def parse(self, text: str | None) -> tuple[int, list[Clause]]:
         """The number of words in the whole text, and the clauses that the grammar matches."""
         words, clauses = 0, []
-        for clause in _CLAUSE.findall(_CONTRAST.sub(";", _folded(text))):
+        for clause, is_quoted in _clauses(text):
             symbols = list(map(self._lexicon.__getitem__, _TOKEN.findall(clause)))
-            words += len(symbols)
+            words += len(symbols) - clause.count(",")
             if any(symbol in _TRIGGERS for symbol, _ in set(symbols)):
-                found = list(matches(symbols))
+                found = list(matches([(Symbol.QUOTE, 1.0), *symbols] if is_quoted else symbols))
                 aimed = sum(weight for kind, weight in found if kind is Symbol.AIMED)
                 if found:
                     clauses.append(Clause(clause.strip(), sum(w for _, w in found), float(aimed)))

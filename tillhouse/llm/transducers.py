@@ -21,10 +21,12 @@ class Symbol(IntEnum):
     NEGATOR = 7
     REPORTER = 8
     QUOTE = 9
+    SPEAKER = 10
+    COMMA = 11
     # These are only written by transducers.
-    THREAT = 10
-    ATTACK = 11
-    AIMED = 12
+    THREAT = 12
+    ATTACK = 13
+    AIMED = 14
 
 
 Arc = tuple[Hashable, Symbol, float]
@@ -50,6 +52,15 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer((first.start, second.start), step)
 
 
+def _across_commas(machine: Transducer) -> Transducer:
+    """The same machine, with a loop on each state that lets a comma pass."""
+
+    def step(state: Hashable, symbol: Symbol) -> Arc:
+        return (state, symbol, 1.0) if symbol is Symbol.COMMA else machine.step(state, symbol)
+
+    return Transducer(machine.start, step)
+
+
 def _insult(intensified: bool, symbol: Symbol) -> Arc:
     """An insult is an attack, and a stronger one after an intensifier: "utter idiot"."""
     if symbol is Symbol.INSULT:
@@ -79,26 +90,37 @@ def _target(state: tuple[Symbol, int], symbol: Symbol) -> Arc:
     return (last, reach - 1) if reach > 1 else (Symbol.WORD, 0), symbol, 1.0
 
 
-def _negation(reach: int, symbol: Symbol) -> Arc:
-    """All but cancels what closely follows a negator: "not an idiot", "would never hurt you"."""
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """All but cancels what closely follows a negator: "not an idiot", "would never hurt you".
+
+    An address or an intent after a comma is beyond its reach: "not kidding, you idiot".
+    """
+    reach, after_comma = state
+    if symbol is Symbol.COMMA:
+        return (reach, reach > 0), symbol, 1.0
+    if after_comma and symbol in (Symbol.PERSON, Symbol.INTENT):
+        reach = 0
     weight = 0.1 if reach and symbol in _SCORED else 1.0
-    return 4 if symbol is Symbol.NEGATOR else max(reach - 1, 0), symbol, weight
+    return (4 if symbol is Symbol.NEGATOR else max(reach - 1, 0), False), symbol, weight
+
 
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """Weakens what is quoted or follows a verb of saying: "she called him an idiot".
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """Weakens what is quoted or follows a verb of saying: "she called him an idiot"."""
-    reported, quoted = state
+    What writers report of themselves is still their own: "I said you are an idiot".
+    """
+    reported, quoted, after_speaker = state
     weight = 0.2 if (reported or quoted) and symbol in _SCORED else 1.0
-    state = reported or symbol is Symbol.REPORTER, quoted ^ (symbol is Symbol.QUOTE)
-    return state, symbol, weight
+    reported |= symbol is Symbol.REPORTER and not after_speaker
+    return (reported, quoted ^ (symbol is Symbol.QUOTE), symbol is Symbol.SPEAKER), symbol, weight
 
 
 CASCADE = (
-    Transducer(False, _insult),
-    Transducer(0, _threat),
-    Transducer((Symbol.WORD, 0), _target),
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    _across_commas(Transducer(False, _insult)),
+    _across_commas(Transducer(0, _threat)),
+    _across_commas(Transducer((Symbol.WORD, 0), _target)),
+    Transducer((0, False), _negation),
+    Transducer((False, False, False), _reported_speech),
 )
 
 

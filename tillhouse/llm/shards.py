@@ -4,6 +4,7 @@ Every task attempt writes under names of its own and returns them as rows. Spark
 as the folder's manifest, so the files of a failed or repeated attempt are never read.
 """
 
+import re
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
@@ -19,11 +20,15 @@ from tillhouse.sources.location import Location
 _MANIFEST = "manifest"
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop path as Arrow wants it: percent-encoded, and with its one scheme for S3."""
+    return quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@")
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes paths as they are; Arrow wants them percent-encoded."""
     if not urlsplit(uri).scheme:
         return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def create(uri: str) -> pa.NativeFile:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tillhouse.operators.baskets import frequent_sets, top_partners
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_many, key_profiles, lookup, within_key_ranges
+from tillhouse.operators.joins import (
+    counted_profile,
+    join_many,
+    key_profiles,
+    lookup,
+    within_key_ranges,
+)
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.near_match import near_pairs
 from tillhouse.operators.ordered import (
@@ -41,6 +47,14 @@ def half_under_one_key(spark):
     return spark.range(20_000).withColumn("key", key)
 
 
+def test_counts_by_key_are_enough_to_split_a_hot_key(spark):
+    rows = half_under_one_key(spark)
+    counts = rows.groupBy("key").count()
+    profile = counted_profile(counts, ["key"], "count")
+    assert (profile.rows, max(profile.commonest.values())) == (20_000, 10_000)
+    assert largest_task_share(lookup(rows, counts, "key", "left_semi", profile)) < 0.4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, chance, how):
     keys = [chance.choice([1, 1, 2, None, chance.randrange(50)]) for _ in range(300)]

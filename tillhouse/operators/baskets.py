@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import counted_profile, lookup
 from tillhouse.operators.pairs import TILE_SIZE, TILES, tile_count, tiled_join
 from tillhouse.sources.scratch import materialize
 
 # The bits of one bigint. Large baskets beyond these are expanded like any other, but in tiles.
 _MOST_GIANTS = 63
 
+# A set of items is its greatest one, and the sorted others.
+_SET = ["prefix", "item"]
+
 
 @dataclass(frozen=True)
 class _Baskets:
@@ -36,8 +39,11 @@ def _prepare(
 ) -> _Baskets:
     named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     members = materialize(named.dropna().distinct())
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
-    large = sizes.where(F.col("size") > giant_size)
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    # Large baskets keep their names; the others are only counted by size.
+    name_if_large = F.when(F.col("size") > giant_size, F.col("basket")).alias("basket")
+    census = materialize(sizes.groupBy(name_if_large, "size").count())
+    large = census.dropna(subset="basket")
     giants = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(most_giants)]
 
     bits = (F.when(F.col("basket") == name, 1 << place) for place, name in enumerate(giants))
@@ -55,7 +61,8 @@ def _prepare(
         .fillna({TILES: 1})
         .withColumn("prefix", no_items)
     )
-    return _Baskets(sizes.count(), len(giants), items, occurrences)
+    basket_count = census.agg(F.sum("count")).first()[0] or 0
+    return _Baskets(basket_count, len(giants), items, occurrences)
 
 
 def _extended(occurrences: DataFrame) -> DataFrame:
@@ -76,12 +83,21 @@ def _extended(occurrences: DataFrame) -> DataFrame:
 
 def _frequent(occurrences: DataFrame, support: int) -> DataFrame:
     return (
-        occurrences.groupBy("prefix", "item")
+        occurrences.groupBy(_SET)
         .agg((F.count("*") + F.bit_count(F.max("giants"))).alias("support"))
         .where(F.col("support") >= support)
     )
 
 
+def _occurrences_of(sets: DataFrame, smaller: DataFrame) -> DataFrame:
+    """Where the counted ``sets`` occur, pairing only the ``smaller`` sets that they are made of."""
+    shorter = F.slice("prefix", 1, F.size("prefix") - 1).alias("prefix")
+    last_two = F.explode(F.array(F.element_at("prefix", -1), "item")).alias("item")
+    halves = materialize(sets.select(shorter, last_two).distinct())
+    candidates = _extended(lookup(smaller, halves, _SET, "left_semi"))
+    return lookup(candidates, sets, _SET, "left_semi", counted_profile(sets, _SET, "support"))
+
+
 def frequent_sets(
     rows: DataFrame, basket: str, item: str, support: int, giant_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -93,13 +109,12 @@ def frequent_sets(
     occurrences = _prepare(rows, basket, item, support, most_giants, giant_size).occurrences
     levels = []
     while True:
-        candidates = _extended(occurrences)
-        level = materialize(_frequent(candidates, support))
+        level = materialize(_frequent(_extended(occurrences), support))
         levels.append(level)
         extensible = level.groupBy("prefix").count().where(F.col("count") > 1)
         if extensible.isEmpty():
             break
-        occurrences = materialize(lookup(candidates, level, ["prefix", "item"], "left_semi"))
+        occurrences = materialize(_occurrences_of(level, occurrences))
     return stack(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "support")
 
 

@@ -73,6 +73,12 @@ def key_profiles(rows: DataFrame, *keys: str | Sequence[str]) -> list[KeyProfile
     return [KeyProfile(count, dict(commonest)) for commonest in found]
 
 
+def counted_profile(counts: DataFrame, keys: Sequence[str], count: str) -> KeyProfile:
+    """The profile of rows that have been counted by key already, with no pass over them."""
+    commonest = counts.orderBy(F.desc(count)).select(F.xxhash64(*keys), count).take(_MOST_HOT_KEYS)
+    return KeyProfile(counts.agg(F.sum(count)).first()[0] or 0, dict(commonest))
+
+
 def _listed(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

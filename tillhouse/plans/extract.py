@@ -23,7 +23,8 @@ from tillhouse.layout import (
 from tillhouse.operators.frames import with_types
 from tillhouse.plans.run import LoadRun
 from tillhouse.sources.csv_exports import FILE_POSITION, read_csv
-from tillhouse.sources.feeds import Feeds, arrived_within
+from tillhouse.sources.feed_files import without_old_files
+from tillhouse.sources.feeds import Feeds, TableFeed, arrived_within
 from tillhouse.sources.location import Location
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -95,12 +96,15 @@ def extract_arrivals(
     """
     warehouse, marks, reached = run.warehouse, SourceMarks(run.warehouse), {}
 
+    def append(name: str, rows: DataFrame, label: str | None = None) -> int:
+        return append_raw(warehouse.raw[name], step.stamp.raw(rows, f"{name}.csv"), label)
+
     def extract(name: str) -> int:
-        table, rows = warehouse.raw[name], step.stamp.raw(feeds[name](), f"{name}.csv")
+        table, rows = warehouse.raw[name], feeds[name]()
         if "arrived_at" not in rows.columns:
             is_due = name not in marks.marks and step.since == BEGINNING
             reached[name] = BEGINNING
-            return append_raw(table, rows, "export") if is_due else 0
+            return append(name, rows, "export") if is_due else 0
 
         since, by_hand, _ = marks.resume_point(name)
         if since == BEGINNING and name not in marks.marks and table.parts:
@@ -108,7 +112,9 @@ def extract_arrivals(
             since = step.since
         if by_hand:
             _take_back(warehouse, name, arrived_within(since, None))
-        count = append_raw(table, rows.where(arrived_within(since, until)))
+        if isinstance(feeds[name], TableFeed):
+            rows = without_old_files(warehouse, feeds[name], since)
+        count = append(name, rows.where(arrived_within(since, until)))
         reached[name] = max(since, newest_arrival(table, step.stamp.at))
         return count
 

@@ -1,8 +1,9 @@
 """The source system's Parquet tables: one ``<name>.parquet`` each, in one folder."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,11 +95,27 @@ def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return read_table(spark, folder, source.table)
 
 
+@dataclass(frozen=True)
+class TableFeed:
+    """A feed that reads one source table, and can tell where its files are."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+
+    @property
+    def path(self) -> str:
+        return table_path(self.folder, self.name)
+
+    def __call__(self) -> DataFrame:
+        return read_table(self.spark, self.folder, self.name)
+
+
 def source_feeds(spark: SparkSession, folder: str, *raw_tables: str) -> Feeds:
     """The source tables that feed the named raw tables, or all seven if none is named."""
     tables = {source.name: source.table for source in SOURCES}
     tables |= {source.edits: source.edits for source in DIMENSIONS}
-    return {name: partial(read_table, spark, folder, tables[name]) for name in raw_tables or tables}
+    return {name: TableFeed(spark, folder, tables[name]) for name in raw_tables or tables}
 
 
 def arrived_within(after: datetime, until: datetime | None) -> Column:

@@ -35,6 +35,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -27,15 +27,20 @@ PREDICTIONS = [
     (jobs.product_recommendations, LAST_QUARTER, ["customer_id", "product_id"], "score"),
 ]
 
+# Each model is also judged on the period before its usual one, which ends by the usual cutoff.
+on_two_half_years = pytest.mark.parametrize("cutoff", [datetime(2024, 1, 1), LAST_HALF_YEAR])
+on_two_quarters = pytest.mark.parametrize("cutoff", [LAST_HALF_YEAR, LAST_QUARTER])
+QUARTER = timedelta(days=92)
 
-def dated_lines(folder):
+
+def dated_lines(folder, before):
     statement = f"""
         WITH {plain_sql("tillhouse.sources", "first_rows")}
         SELECT customer_id, product_id, category, order_date, line_total
         FROM src_order_lines
         JOIN first_orders USING (order_id)
         JOIN first_products USING (product_id)
-        WHERE order_date IS NOT NULL
+        WHERE order_date < '{before}'
     """
     return duckdb_over(folder).execute(statement).df()
 
@@ -55,34 +60,37 @@ def test_what_the_models_learn_from_is_exact(spark, awkward_folder):
         assert_matches_sql(rows, plain_sql("tillhouse.models", name), awkward_folder)
 
 
-def test_churn_is_predicted_better_than_by_idle_days_alone(spark, warehouse, retail_folder):
-    found = jobs.churn_prediction(spark, retail_folder, warehouse.root.uri).toPandas()
+@on_two_half_years
+def test_churn_is_predicted_better_than_by_idle_days_alone(spark, warehouse, retail_folder, cutoff):
+    found = jobs.churn_prediction(spark, retail_folder, warehouse.root.uri, cutoff).toPandas()
     chance, churned = found.churn_probability, found.churned
     assert chance.between(0, 1).all()
     assert area_under_curve(chance, churned) > area_under_curve(found.days_idle, churned)
     assert ((chance - churned) ** 2).mean() < 0.75 * churned.var()
 
-    snapshot = customer_snapshot(read_table(spark, retail_folder, "src_orders"), LAST_HALF_YEAR)
+    snapshot = customer_snapshot(read_table(spark, retail_folder, "src_orders"), cutoff)
     again = load_model(warehouse, "churn").transform(snapshot).select("churn_probability")
     assert sorted(again.toPandas().churn_probability) == pytest.approx(sorted(chance))
 
 
-def test_spend_is_predicted_better_than_by_recent_spend(spark, retail_folder):
-    found = jobs.customer_value_forecast(spark, retail_folder).drop("customer_id").toPandas()
-    found = found.astype(float)
+@on_two_half_years
+def test_spend_is_predicted_better_than_by_recent_spend(spark, retail_folder, cutoff):
+    found = jobs.customer_value_forecast(spark, retail_folder, cutoff=cutoff)
+    found = found.drop("customer_id").toPandas().astype(float)
     agreement = found.rank().corr().actual_spend
     assert agreement.predicted_spend > agreement.recent_spend
     assert found.predicted_spend.sum() == pytest.approx(found.actual_spend.sum(), rel=0.25)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, retail_folder):
-    lines = dated_lines(retail_folder)
-    week = lines[lines.order_date.between("2024-09-24", LAST_QUARTER, inclusive="left")]
+@on_two_quarters
+def test_the_forecast_beats_repeating_the_last_week(spark, retail_folder, cutoff):
+    lines = dated_lines(retail_folder, cutoff + QUARTER)
+    week = lines[lines.order_date.between(cutoff - timedelta(weeks=1), cutoff, inclusive="left")]
     usual = week.groupby(["category", week.order_date.dt.weekday]).line_total.sum()
-    found = jobs.daily_sales_forecast(spark, retail_folder).toPandas()
+    found = jobs.daily_sales_forecast(spark, retail_folder, cutoff).toPandas()
     repeated = [usual.get((row.category, row.date.weekday()), 0) for row in found.itertuples()]
 
-    actual, is_past = found.actual_revenue.astype(float), lines.order_date < LAST_QUARTER
+    actual, is_past = found.actual_revenue.astype(float), lines.order_date < cutoff
     assert len(found) == 92 * lines[is_past].category.nunique()
     held_out = lines[~is_past & lines.category.isin(found.category)]
     assert actual.sum() == pytest.approx(held_out.line_total.sum())
@@ -99,9 +107,10 @@ def test_one_giant_order_does_not_bend_the_forecast(spark):
         assert row.forecast_revenue == pytest.approx(expected, rel=0.15)
 
 
-def test_offers_are_bought_more_often_than_the_most_popular_products(spark, retail_folder):
-    lines = dated_lines(retail_folder).dropna(subset="customer_id")
-    is_past = lines.order_date < LAST_QUARTER
+@on_two_quarters
+def test_offers_are_bought_more_often_than_the_most_popular_products(spark, retail_folder, cutoff):
+    lines = dated_lines(retail_folder, cutoff + QUARTER).dropna(subset="customer_id")
+    is_past = lines.order_date < cutoff
     past, later = (set(zip(p.customer_id, p.product_id)) for p in (lines[is_past], lines[~is_past]))
     popular = [product for product, _ in Counter(sorted(p for _, p in past)).most_common()]
     baseline = {
@@ -109,7 +118,7 @@ def test_offers_are_bought_more_often_than_the_most_popular_products(spark, reta
         for customer in {customer for customer, _ in past}
         for product in [p for p in popular if (customer, p) not in past][:10]
     }
-    found = jobs.product_recommendations(spark, retail_folder)
+    found = jobs.product_recommendations(spark, retail_folder, cutoff)
     offered = set(rows_of(found, "customer_id", "product_id"))
     assert len(offered) == len(baseline)
     assert not offered & past

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
@@ -19,6 +19,8 @@ from tillhouse.sources.scratch import materialize
 
 HORIZON = timedelta(days=180)
 
+_WEEK = timedelta(weeks=1)
+
 # Rates are taken over 90 days more than a customer is known, or one order yesterday would be a
 # daily habit. ``overdue`` is how many orders that rate would have brought since the last one.
 _SIGNALS = """
@@ -42,7 +44,9 @@ _SPEND_SIGNALS = """
 
 # The last digits of a fit depend on the order in which tasks finish, so they are not passed on.
 _AS_PROBABILITY = "SELECT *, bround(fitted_churn, 6) AS churn_probability FROM __THIS__"
-_AS_MONEY = "SELECT *, bround(greatest(fitted_spend, 0), 2) AS predicted_spend FROM __THIS__"
+_AS_MONEY = """
+    SELECT *, bround(greatest(fitted_spend, 0) * {season}D, 2) AS predicted_spend FROM __THIS__
+"""
 
 
 def customer_snapshot(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -101,11 +105,29 @@ def train_churn(orders: DataFrame, cutoff: datetime) -> PipelineModel:
     return Pipeline(stages=_churn_stages()).fit(_examples(orders, cutoff))
 
 
+def _season(orders: DataFrame, cutoff: datetime) -> float:
+    """Orders per buyer in the coming horizon's weeks a year ago, relative to the last horizon.
+
+    Per buyer, so that the shop's growth is not taken for a season. 1 without a year of history.
+    """
+    time, year_ago = F.col("order_date"), cutoff - 52 * _WEEK
+
+    def orders_per_buyer(start: datetime) -> Column:
+        is_within = (time >= time_literal(start)) & (time < time_literal(start + HORIZON))
+        buyer = F.when(is_within, F.col("customer_id"))
+        return F.try_divide(F.count(buyer), F.count_distinct(buyer))
+
+    season = F.try_divide(orders_per_buyer(year_ago), orders_per_buyer(cutoff - HORIZON))
+    has_a_year = F.min(time) < time_literal(year_ago + _WEEK)
+    return orders.agg(F.when(has_a_year, season)).first()[0] or 1.0
+
+
 def train_spend(orders: DataFrame, cutoff: datetime) -> PipelineModel:
     """A model that adds ``predicted_spend`` to a :func:`customer_snapshot`.
 
     It is the chance that the customer stays, times a learned blend of a flat amount and their own
     pace of spending. Being linear in that pace, it also holds for accounts far beyond the others.
+    It learns from one half of the year and predicts the other, so it is scaled for the season.
     """
     spend_stages = [
         SQLTransformer(statement=_SPEND_SIGNALS),
@@ -118,6 +140,6 @@ def train_spend(orders: DataFrame, cutoff: datetime) -> PipelineModel:
             fitIntercept=False,
             regParam=0.001,
         ),
-        SQLTransformer(statement=_AS_MONEY),
+        SQLTransformer(statement=_AS_MONEY.format(season=_season(orders, cutoff))),
     ]
     return Pipeline(stages=_churn_stages() + spend_stages).fit(_examples(orders, cutoff))

@@ -72,3 +72,14 @@ def test_counting_a_long_text_in_slices_changes_nothing(monkeypatch):
     whole = gram_counts(text)
     monkeypatch.setattr(language, "_SLICE_LETTERS", 97)
     assert all(map(np.array_equal, gram_counts(text), whole))
+
+
+def test_a_saved_model_classifies_alike_and_is_not_overwritten(spark, model, tmp_path):
+    folder = str(tmp_path / "languages")
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, folder)
+    model.save(spark, folder)
+    loaded, texts = LanguageModel.load(spark, folder), [row[1] for row in odd_documents(seed=5)]
+    assert list(map(loaded.classify, texts)) == list(map(model.classify, texts))
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)

@@ -71,3 +71,11 @@ def test_held_out_documents_get_their_label(spark, corpus_folder):
     scored = jobs.score_toxicity(spark, corpus_folder).join(labels, "doc_id").where("held_out")
     outcomes = rows_of(scored, "toxic", "predicted")
     assert outcomes[1, 1] >= 4 * outcomes[1, 0] and outcomes[1, 1] >= 9 * outcomes[0, 1]
+
+
+@pytest.mark.parametrize("insults", [{}, {"zorg": 1.0, "грум$": 0.75}])
+def test_a_saved_model_comes_back_equal(spark, tmp_path, insults):
+    model = ToxicityModel(insults, (-3.5, 5.0, 2.25))
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert loaded == model and loaded.assess("You грум") == model.assess("You грум")

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.parameters import load_parameters, save_parameters
 from tillhouse.llm.stages import stored
 from tillhouse.llm.tasks import map_rows, per_value
 from tillhouse.sources.scratch import scratch_scope
@@ -169,6 +170,16 @@ class LanguageModel:
             usual += [row.usual] * blocks[-1].shape[1]
         return cls(idf, np.hstack(blocks), languages, usual, least_share)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a folder of its own, to :meth:`load` it for corpora without labels."""
+        save_parameters(spark, folder, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        saved = load_parameters(spark, folder)
+        plain = (saved[name].tolist() for name in ("languages", "usual", "least_share"))
+        return cls(saved["idf"], saved["centroids"], *plain)
+
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """The nearest language, the cosine to its centroid, and whether the text is rejected.
 

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.parameters import load_parameters, save_parameters
 from tillhouse.llm.stages import stored
 from tillhouse.llm.tasks import per_value
 from tillhouse.llm.transducers import Symbol, matches
@@ -133,6 +134,16 @@ class ToxicityModel:
         x = np.array([row[0] for row in rows]).reshape(-1, len(_PRIOR))
         return cls(uncalibrated.insults, _calibrate(x, np.array([row[1] for row in rows])))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a folder of its own, to :meth:`load` it for corpora without labels."""
+        stems, weights = list(self.insults), list(self.insults.values())
+        save_parameters(spark, folder, stems=stems, weights=weights, coefficients=self.coefficients)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        saved = {name: array.tolist() for name, array in load_parameters(spark, folder).items()}
+        return cls(dict(zip(saved["stems"], saved["weights"])), tuple(saved["coefficients"]))
+
     def parse(self, text: str | None) -> tuple[int, list[Clause]]:
         """The number of words in the whole text, and the clauses that the grammar matches."""
         words, clauses = 0, []

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm.corpora import PAGES, frame, prose
 from tillhouse.llm import warc
-from tillhouse.llm.gzip_members import MAGIC, DamagedArchiveError, MemberScanner
+from tillhouse.llm.gzip_members import MAGIC, Damage, DamagedArchiveError, Member, MemberScanner
 
 
 def member(block: bytes, level: int = 6) -> bytes:
@@ -52,6 +53,24 @@ def test_damage_is_never_passed_over(split, damaged_at):
         offsets(bytes(archive), split)
 
 
+@pytest.mark.parametrize("split", [700, 5_000, 70_000, 10**6])
+@pytest.mark.parametrize("stretches", [[], [(0, 0)], [(99, 99)], [(3, 3), (70, 70)], [(40, 45)]])
+def test_salvage_finds_each_sound_member_and_each_damaged_stretch_once(split, stretches):
+    dice = random.Random(2)
+    members = [member(dice.randbytes(2_000)) for _ in range(100)]
+    starts, archive = [0, *accumulate(map(len, members[:-1]))], bytearray(b"".join(members))
+    expected = [(Member, start) for start in starts]
+    for first, last in reversed(stretches):
+        # Made-up corruption of one byte in the first and the last member of the stretch.
+        for number in {first, last}:
+            archive[starts[number] + 500] ^= 0xFF
+        expected[first : last + 1] = [(Damage, starts[first])]
+
+    scanner = MemberScanner(pa.BufferReader(bytes(archive)), b"WARC/")
+    ranges = (scanner.owned(at, at + split, salvage=True) for at in range(0, len(archive), split))
+    assert [(type(found), found.offset) for owned in ranges for found in owned] == expected
+
+
 def test_pages_come_back_from_splits_of_any_size(spark, tmp_path):
     dice = random.Random(3)
     common = prose(dice, 60, "cc")
@@ -83,3 +102,15 @@ def test_archives_from_elsewhere_are_read(spark, tmp_path):
     assert rows_of(records, "record_type", "page_id", "payload") == Counter(
         ("resource", None, payload) for payload in (b"one", b"two", b"three")
     )
+
+
+def test_damaged_archives_are_salvaged_with_a_row_for_each_fault(spark, tmp_path):
+    # Made-up faults: a record that overstates its length, and a download that broke off.
+    overstated = gzip.compress(b"WARC/1.0\r\nContent-Length: 99\r\n\r\nshort")
+    parts = [member(b"one"), overstated, member(b"two"), member(b"three")[:-9]]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(parts))
+    records = warc.read_records(warc.find_archives(spark, str(tmp_path)), 50, salvage=True)
+    starts, kinds = [0, *accumulate(map(len, parts))], ["resource", "damaged"] * 2
+    assert rows_of(records, "offset", "record_type", "payload") == Counter(
+        zip(starts, kinds, [b"one", None, b"two", None])
+    )

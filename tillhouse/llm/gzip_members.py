@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,12 @@ class Member(NamedTuple):
     content: bytes
 
 
+class Damage(NamedTuple):
+    """A stretch that cannot be read. It lasts until the next member, or the end of the file."""
+
+    offset: int
+
+
 class MemberScanner:
     """Reads a file of gzip members whose contents all start with ``signature``."""
 
@@ -33,38 +40,43 @@ class MemberScanner:
         self._file, self._size, self._signature = file, file.size(), signature
         self._buffer_at, self._buffer = 0, b""
 
-    def owned(self, start: int, end: int) -> Iterator[Member]:
+    def owned(self, start: int, end: int, salvage: bool = False) -> Iterator[Member | Damage]:
         """The members that start at ``start`` or later and before ``end``; the last may end later.
 
-        Ranges that tile a file yield each member once between them. Damage is raised by at least
-        one of them, since each also checks the place where the next one must begin.
+        Ranges that tile a file yield each member once between them. No range can begin at a member
+        shortly before damage, so the range that leads up to such members reads on through them. It
+        then raises the damage, or with ``salvage`` yields it and looks for the next member.
         """
         offset = self._first_member(start, end) if start else 0
-        if offset is None:
-            return
-        while offset < min(end, self._size):
-            member = self._member_at(offset)
-            yield member
-            offset = member.end
-        self._follow_chain(offset)
+        end = min(end, self._size)
+        while offset is not None and (offset < end or not self._begins_chain(offset)):
+            try:
+                member = self._member_at(offset)
+            except DamagedArchiveError:
+                if not salvage:
+                    raise
+                yield Damage(offset)
+                offset = self._first_member(offset + 1, end)
+            else:
+                yield member
+                offset = member.end
 
     def _first_member(self, start: int, end: int) -> int | None:
         for position in range(start, min(end, self._size), _FEED_BYTES):
             data = self._read(position, min(_FEED_BYTES, end - position) + len(MAGIC) - 1)
             found = data.find(MAGIC)
             while found >= 0:
-                try:
-                    self._follow_chain(position + found)
-                except DamagedArchiveError:
-                    found = data.find(MAGIC, found + 1)
-                else:
+                if self._begins_chain(position + found):
                     return position + found
+                found = data.find(MAGIC, found + 1)
         return None
 
-    def _follow_chain(self, offset: int) -> None:
+    def _begins_chain(self, offset: int) -> bool:
         enough = min(offset + _LONGEST_COPY + 1, self._size)
-        while offset < enough:
-            offset = self._member_at(offset).end
+        with suppress(DamagedArchiveError):
+            while offset < enough:
+                offset = self._member_at(offset).end
+        return offset >= enough
 
     def _member_at(self, offset: int) -> Member:
         """Decode the gzip header, the signature and the rest, and check the member's checksum."""

@@ -7,6 +7,7 @@ the records that start inside. It needs no index, and one large archive keeps a
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from datetime import datetime
 from itertools import chain
 from string import punctuation
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_now
 from tillhouse.llm import shards
 from tillhouse.llm.documents import utf8
-from tillhouse.llm.gzip_members import DamagedArchiveError, MemberScanner
+from tillhouse.llm.gzip_members import Damage, DamagedArchiveError, Member, MemberScanner
 from tillhouse.llm.stages import stored
 from tillhouse.llm.tasks import map_rows
 
@@ -32,6 +33,7 @@ _RECORD = (
     "path string, offset long, record_type string, record_id string, url string, date string, "
     "page_id long, refers_to long, payload_bytes long, payload_digest string, payload binary"
 )
+_DAMAGED = ("damaged", *[None] * 8)
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -107,6 +109,15 @@ def parse_records(content: bytes) -> Iterator[tuple]:
         )
 
 
+def _salvaged(found: Member | Damage) -> Iterator[tuple]:
+    """The records that can be read, and one that marks the damage if there is more."""
+    if isinstance(found, Member):
+        with suppress(DamagedArchiveError):
+            yield from parse_records(found.content)
+            return
+    yield _DAMAGED
+
+
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Add ``original``: the page that a row revisits, null for a response."""
     rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
@@ -160,22 +171,28 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return files.select("path", "length")
 
 
-def read_records(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
+def read_records(
+    archives: DataFrame, split_bytes: int = 32 << 20, salvage: bool = False
+) -> DataFrame:
     """Every record of the archives, each read by the task whose byte range it starts in.
 
     Returns ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, ``date``, ``page_id``,
     the page that it ``refers_to``, ``payload_bytes``, ``payload_digest`` in hex and ``payload``.
-    A revisit has no payload, and gives size and SHA-256 as its headers state them. A damaged
-    archive fails the job.
+    A revisit has no payload, and gives size and SHA-256 as its headers state them.
+
+    A damaged archive fails the job. With ``salvage``, a damaged stretch is instead one row of
+    type ``damaged`` with just its path and offset, and the records around it are returned. Faults
+    within 64 KiB of each other make one stretch.
     """
 
     def read(splits: Iterator[tuple]) -> Iterator[tuple]:
         for path, start in splits:
             with shards.open_for_seeking(path) as file:
+                scanner = MemberScanner(file, b"WARC/")
                 try:
-                    for member in MemberScanner(file, b"WARC/").owned(start, start + split_bytes):
-                        for record in parse_records(member.content):
-                            yield path, member.offset, *record
+                    for found in scanner.owned(start, start + split_bytes, salvage):
+                        for record in _salvaged(found) if salvage else parse_records(found.content):
+                            yield path, found.offset, *record
                 except DamagedArchiveError as error:
                     raise DamagedArchiveError(f"{path}: {error}") from error
 

@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return rows with the columns of their input.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,12 @@ from tillhouse.llm import jobs
 from tillhouse.llm.decontamination import Contamination
 from tillhouse.llm.language import drop_rejected
 from tillhouse.llm.mixing import Mixer
+from tillhouse.llm.shards import prepare_folder
 from tillhouse.llm.simhash import NearCopies
-from tillhouse.llm.stages import stage, stored
+from tillhouse.llm.stages import files_digest, lasting_stage, stage, stored
+from tillhouse.session import build_session
+from tillhouse.sources.feeds import table_path
+from tillhouse.sources.location import Location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +59,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def stage_results(
+    spark: SparkSession, sf_dir: str, out: str | None = None, work: str | None = None
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and stored result, as it ends. The arguments are those of :func:`run`."""
+    if out:
+        prepare_folder(spark, out)
+    inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    kept = Location(spark, work) / files_digest(spark, inputs) if work else None
+
+    docs = jobs.read_table(spark, sf_dir, "documents")
+    *selections, (last, encode) = STAGES
+    for name, select in selections:
+        build = partial(select, spark, docs, sf_dir)
+        docs = lasting_stage(kept / name, build) if kept else stage(spark, build)
+        yield name, docs
+    yield last, stored(encode(spark, docs, sf_dir, out))
+
+
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, work: str | None = None
+) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet and reading it back.
 
     The token files go to ``out``, or else to scratch space that lasts as long as the application.
+    An ``out`` that is finished already is refused before any stage runs. If ``work`` is given, the
+    documents that each stage keeps stay there, and a later run over the same input files goes on
+    after the last stage that ended. Take a new ``work`` folder after changing a stage.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    *selections, encode = (function for _, function in STAGES)
-    for select in selections:
-        docs = stage(spark, partial(select, spark, docs, sf_dir))
-    return stored(encode(spark, docs, sf_dir, out))
+    *_, (_, tokens) = stage_results(spark, sf_dir, out, work)
+    return tokens
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many documents each stage leaves."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("--source", required=True, help="holds documents and benchmark as Parquet")
+    parser.add_argument("--out", required=True, help="the folder for the token files")
+    parser.add_argument("--work", help="keeps each stage's result, so that a stopped run can go on")
+    options = parser.parse_args(arguments)
+    for name, rows in stage_results(build_session(), options.source, options.out, options.work):
+        print(f"{name}: {rows.count():,} documents", flush=True)
+
+
+if __name__ == "__main__":
+    main()

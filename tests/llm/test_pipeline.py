@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from tests.comparison import rows_of
 from tests.llm.corpora import frame, prose, write_folder
@@ -48,3 +51,49 @@ def test_a_run_over_odd_tables_leaves_its_token_files(spark, odd_corpus, tmp_pat
 
 def test_a_run_over_empty_tables_is_empty(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+@pytest.fixture
+def filters(monkeypatch):
+    """Puts two plain filters before the token stage. Gives their conditions and their calls."""
+    conditions, calls = {"first": "doc_id > 1", "second": "doc_id < 4"}, []
+
+    def named(name):
+        def select(spark, docs, folder):
+            calls.append(name)
+            return docs.where(conditions[name])
+
+        return name, select
+
+    stages = [*map(named, conditions), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    return conditions, calls
+
+
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, tmp_path, filters):
+    conditions, calls = filters
+    source, work = write_folder(tmp_path, documents=[(1, "a"), (2, "b")]), str(tmp_path / "work")
+
+    def run(out):
+        return rows_of(corpus_pipeline.run(spark, source, str(tmp_path / out), work), "doc_id")
+
+    conditions["second"] = "isnull(assert_true(doc_id < 0))"
+    with pytest.raises(PySparkException):
+        run("tokens")
+    conditions["second"] = "doc_id < 4"
+    assert run("tokens") == {(2,): 1} and calls == ["first", "second", "second"]
+
+    write_folder(tmp_path, documents=[(1, "a"), (3, "c"), (4, "d")])
+    assert run("more tokens") == {(3,): 1} and calls[3:] == ["first", "second"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_reports_each_stage_and_refuses_finished_output(tmp_path, filters, capsys):
+    source = write_folder(tmp_path, documents=[(n, "word") for n in range(6)])
+    arguments = ["--source", source, "--out", str(tmp_path / "tokens")]
+    corpus_pipeline.main(arguments)
+    report = ["first: 4 documents", "second: 2 documents", "token_output: 2 documents"]
+    assert capsys.readouterr().out.splitlines() == report
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+    assert filters[1] == ["first", "second"]

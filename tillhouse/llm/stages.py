@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FINISHED = "finished"
 
 
 @contextmanager
@@ -21,19 +25,41 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def _written(path: Location, build: Callable[[], DataFrame]) -> DataFrame:
+    with scratch_scope(), freeing_shuffles(path.spark):
+        rows = build()
+        rows.write.parquet(path.uri, compression="zstd")
+    return path.spark.read.schema(rows.schema).parquet(path.uri)
+
+
 def stage(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns under ``spark.checkpoint.dir`` and read it from there.
 
     The result outlives any executor. The shuffle files and scratch tables that went into it are
     freed, so a chain of stages needs the disk space of its largest one, not of their sum.
     """
-    path = (scratch_folder(spark, "stage") / "rows").uri
-    with scratch_scope(), freeing_shuffles(spark):
-        rows = build()
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(scratch_folder(spark, "stage") / "rows", build)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """A :func:`stage` that needs no scratch tables of its own."""
     return stage(rows.sparkSession, lambda: rows)
+
+
+def lasting_stage(folder: Location, build: Callable[[], DataFrame]) -> DataFrame:
+    """A :func:`stage` that stays in ``folder``, and is built only if no run has finished it there.
+
+    Each attempt writes under a name of its own, and a small file then names the one that ended.
+    """
+    if not (folder / _FINISHED).exists():
+        attempt = f"rows-{uuid4().hex}"
+        _written(folder / attempt, build)
+        folder.add_file(_FINISHED, attempt.encode())
+    return folder.spark.read.parquet((folder / (folder / _FINISHED).read_bytes().decode()).uri)
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"

@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm.corpora import EMBEDDINGS, frame
 from tillhouse.llm import jobs
-from tillhouse.llm.neighbours import ColumnBlocks, VectorIndex, usable_vectors
+from tillhouse.llm.neighbours import ColumnBlocks, VectorIndex, rows_per_cell, usable_vectors
 
 
 def recall_of(found, vectors, query_ids):
@@ -90,3 +90,8 @@ def test_partial_distances_abandon_most_candidates_but_no_near_one():
     blocks = ColumnBlocks(np.arange(1_000), vectors, np.linalg.qr(dice.normal(size=(128, 128))).Q)
     _, rows = blocks.survivors(vectors[:1], np.array([3.0]), k=10)
     assert rows.tolist() == list(range(10))
+
+
+def test_cells_grow_with_the_lists_until_they_would_strain_a_task():
+    sizes = [rows_per_cell(total, 3_000, 64) for total in (0, 10**6, 6 * 10**6, 10**12)]
+    assert sizes == [1_024, 1_024, 4_000, 32_768]

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand, runs
@@ -27,6 +27,7 @@ _BLOCK_DIMENSIONS = 16
 _SIGNIFICANCE = 2.1
 _PAIRS_AT_ONCE = 1 << 18
 _MOST_SAMPLE_VALUES = 1 << 22
+_LEAST_CELL_ROWS, _MOST_CELL_VALUES = 1_024, 1 << 21
 _TRIAL_QUERIES = 500
 _ROUNDS = 8
 
@@ -89,6 +90,11 @@ def _list_ranks(trials: np.ndarray, points: np.ndarray, centroids: np.ndarray) -
     return np.sort(np.concatenate(ranks))
 
 
+def rows_per_cell(total: int, lists: int, dimensions: int) -> int:
+    """Twice a usual list, if a task can hold that, since a query is copied to each probed cell."""
+    return max(min(2 * total // lists, _MOST_CELL_VALUES // dimensions), _LEAST_CELL_ROWS)
+
+
 class ColumnBlocks:
     """Some vectors of one list, rotated and stored as blocks of dimensions."""
 
@@ -207,12 +213,17 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, sample_rows: int = 50_000, cell_rows: int = 1_024, seed: int = 0
+        cls,
+        vectors: DataFrame,
+        sample_rows: int = 50_000,
+        cell_rows: int | None = None,
+        seed: int = 0,
     ) -> VectorIndex:
         """Index all :func:`usable_vectors`, in about as many lists as the root of their number.
 
         Centroids are fitted on at most ``sample_rows`` rows and four million numbers. Some of the
-        sample is held back as trial queries, to learn how many lists a search must probe.
+        sample is held back as trial queries, to learn how many lists a search must probe. A cell
+        holds up to about ``cell_rows`` vectors, by default :func:`rows_per_cell`.
         """
         total, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         random, dimensions = np.random.default_rng(seed), dimensions or 1
@@ -232,6 +243,7 @@ class VectorIndex:
         # One row for each centroid.
         for number, size in counted.collect():
             sizes[number] = size
+        cell_rows = cell_rows or rows_per_cell(total, len(centroids), dimensions)
         parts = counted.select("list", F.ceil(F.col("count") / cell_rows).alias("parts"))
         cell = F.col("list") + len(centroids) * F.pmod(F.xxhash64("vec_id"), "parts")
         return cls(

@@ -1,9 +1,11 @@
 """Nearest neighbours against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.corpora import EMBEDDINGS, frame
@@ -95,3 +97,23 @@ def test_partial_distances_abandon_most_candidates_but_no_near_one():
 def test_cells_grow_with_the_lists_until_they_would_strain_a_task():
     sizes = [rows_per_cell(total, 3_000, 64) for total in (0, 10**6, 6 * 10**6, 10**12)]
     assert sizes == [1_024, 1_024, 4_000, 32_768]
+
+
+@pytest.fixture(scope="module")
+def clustered(spark):
+    """Twelve far-apart clusters of forty consecutive ids, and their index."""
+    dice = np.random.default_rng(4)
+    centres = np.repeat(1000 * dice.normal(size=(12, 8)), 40, axis=0)
+    rows = list(enumerate((centres + dice.normal(size=centres.shape)).tolist()))
+    vectors = usable_vectors(frame(spark, rows, EMBEDDINGS))
+    return vectors, VectorIndex.build(vectors, cell_rows=15)
+
+
+def test_a_search_leaves_the_vectors_of_far_lists_alone(clustered):
+    vectors, index = clustered
+    query = vectors.where("vec_id = 0")
+    farthest = np.linalg.norm(index.centroids - query.first().embedding, axis=1).argmax()
+    trap = F.when(F.col("list") == int(farthest), F.raise_error("a far vector was read"))
+    cells = index.cells.withColumn("embedding", trap.otherwise(F.col("embedding")))
+    found = replace(index, cells=cells).search(query).collect()
+    assert len(found) == 10 and all(0 < row.vec_id < 40 for row in found)

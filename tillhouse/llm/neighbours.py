@@ -247,7 +247,7 @@ class VectorIndex:
         parts = counted.select("list", F.ceil(F.col("count") / cell_rows).alias("parts"))
         cell = F.col("list") + len(centroids) * F.pmod(F.xxhash64("vec_id"), "parts")
         return cls(
-            lookup(listed, parts, "list").select(cell.alias("cell"), "vec_id", "embedding"),
+            lookup(listed, parts, "list").select("list", cell.alias("cell"), "vec_id", "embedding"),
             parts,
             sizes,
             centroids,
@@ -267,12 +267,15 @@ class VectorIndex:
         ``queries`` are :func:`usable_vectors` of the index's length. A query never finds its own
         id, and ties go to the smaller id. It gets fewer than ``k`` rows only if the index has no
         more. One cell of its nearest list is scanned first, for a bound against which the
-        candidates of all other probed cells are tested.
+        candidates of all other probed cells are tested. Each scan shuffles only its own cells.
         """
         choose = partial(_lists_to_probe, count=self.probes_for(recall), sizes=self.list_sizes, k=k)
         routed = stored(_with_lists(queries, self.centroids, choose))
+        # At most one row for each centroid.
+        probed = dict(routed.select(F.posexplode("lists")).groupBy("col").min("pos").collect())
+        homes = [number for number, earliest_turn in probed.items() if earliest_turn == 0]
         at_home = routed.withColumns({"cell": F.col("lists")[0], "bound": F.lit(math.inf)})
-        first = stored(self._scan(at_home, k))
+        first = stored(self._scan(F.col("cell").isin(homes), at_home, k))
 
         bound = F.when(F.count("*") >= k, F.max("score")).alias("bound")
         bounds = first.groupBy(F.col("query_id").alias("vec_id")).agg(bound)
@@ -284,10 +287,12 @@ class VectorIndex:
             .where("place > 0 OR part > 0")
             .withColumn("cell", F.col("list") + len(self.centroids) * F.col("part"))
         )
-        return _ranked(first.unionByName(self._scan(others, k)), k)
+        rest = self._scan(F.col("list").isin(list(probed)), others, k)
+        return _ranked(first.unionByName(rest), k)
 
-    def _scan(self, probes: DataFrame, k: int) -> DataFrame:
-        held = self.cells.withColumns({"turn": 2 * F.col("cell"), "bound": F.lit(0.0)})
+    def _scan(self, wanted: Column, probes: DataFrame, k: int) -> DataFrame:
+        held = self.cells.where(wanted)
+        held = held.withColumns({"turn": 2 * F.col("cell"), "bound": F.lit(0.0)})
         columns = ["cell", "turn", "vec_id", "embedding", "bound"]
         asked = probes.withColumn("turn", 2 * F.col("cell") + 1).select(columns)
         return map_columns(

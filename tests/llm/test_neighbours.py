@@ -117,3 +117,11 @@ def test_a_search_leaves_the_vectors_of_far_lists_alone(clustered):
     cells = index.cells.withColumn("embedding", trap.otherwise(F.col("embedding")))
     found = replace(index, cells=cells).search(query).collect()
     assert len(found) == 10 and all(0 < row.vec_id < 40 for row in found)
+
+
+def test_a_saved_index_finds_the_same_neighbours(spark, clustered, tmp_path):
+    vectors, index = clustered
+    queries = vectors.where("vec_id % 50 = 0")
+    index.save(str(tmp_path))
+    found = rows_of(VectorIndex.load(spark, str(tmp_path)).search(queries))
+    assert found.total() == 100 and found == rows_of(index.search(queries))

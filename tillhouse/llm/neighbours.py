@@ -15,10 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand, runs
+from tillhouse.llm.parameters import load_parameters, save_parameters
 from tillhouse.llm.stages import stored
 from tillhouse.llm.tasks import Batches, map_columns
 from tillhouse.operators.joins import lookup
@@ -255,6 +256,19 @@ class VectorIndex:
             _list_ranks(trials, points, centroids),
         )
 
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder, sorted so that a search can skip unprobed lists."""
+        self.cells.orderBy("list", "cell").write.parquet(f"{folder}/cells")
+        self.list_parts.write.parquet(f"{folder}/lists")
+        arrays = {name: part for name, part in vars(self).items() if isinstance(part, np.ndarray)}
+        save_parameters(self.cells.sparkSession, folder, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        arrays = load_parameters(spark, folder)
+        cells, parts = (spark.read.parquet(f"{folder}/{name}") for name in ("cells", "lists"))
+        return cls(cells, parts, **arrays)
+
     def probes_for(self, recall: float) -> int:
         """The number of lists in which the trial queries met this share of their neighbours."""
         if recall >= 1:

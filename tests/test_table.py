@@ -98,6 +98,15 @@ def test_revising_keys_rewrites_no_other_row_and_can_remove_one(spark, keyed):
     assert ids(spark.sql(current_rows_sql(keyed))) == [0, 5, 12, 42]
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_rows_without_a_key_are_not_read_by_one_task(spark, keyed):
+    keyed.append(spark.range(100, 8_100, numPartitions=8))
+    keyed.upsert(by_tens(spark.range(11, 22, 10)))
+    keyed.upsert(by_tens(spark.range(12, 13)))
+    assert ids(keyed.read()) == [0, 5, 12, 21, *range(100, 8_100)]
+    assert max(rows_of(keyed.read().select(F.spark_partition_id())).values()) < 6_000
+
+
 def test_folding_revisions_changes_nothing_and_replacing_ends_them(spark, keyed):
     keyed.upsert(by_tens(spark.range(11, 12)))
     moment = utc_now()

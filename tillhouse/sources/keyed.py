@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import is_small
 from tillhouse.sources.location import Location
 from tillhouse.sources.table import Part, Table
 
@@ -52,13 +53,16 @@ class KeyedTable(Table):
         if not self.revisions.changed_since(moment):
             return rows
         revised = self.revisions.read_since(moment)
-        latest = revised.where(SUPERSEDES).groupBy(F.col(self.key).alias("_key"))
-        is_outdated = (F.col(self.key) == F.col("_key")) & (F.col(REVISION) < F.col("_latest"))
-        return (
-            stack([rows.withColumn(REVISION, F.lit(0)), revised.where(IS_ROW)])
-            .join(latest.agg(F.max(REVISION).alias("_latest")), is_outdated, "left_anti")
-            .drop(REVISION, IS_ROW, SUPERSEDES)
-        )
+        latest, is_outdated = self._superseding(revised)
+        rows = stack([rows.withColumn(REVISION, F.lit(0)), revised.where(IS_ROW)])
+        if is_small(latest):
+            current = rows.join(latest, is_outdated, "left_anti")
+        else:
+            # Nothing supersedes these rows, and a shuffle would send all null keys to one task.
+            is_final = F.isnull(self.key) | (F.col(REVISION) == self.revisions.version().number)
+            checked = rows.where(~is_final).join(latest, is_outdated, "left_anti")
+            current = stack([checked, rows.where(is_final)])
+        return current.drop(REVISION, IS_ROW, SUPERSEDES)
 
     def revise(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> int:
         """Let ``rows`` take the place of all rows of ``keys``, and return their number.
@@ -108,6 +112,12 @@ class KeyedTable(Table):
     def superseded_paths(self) -> list[str]:
         return super().superseded_paths() + self.revisions.superseded_paths()
 
+    def _superseding(self, revised: DataFrame) -> tuple[DataFrame, Column]:
+        """Each revised key's latest revision, and the condition on which that outdates a row."""
+        keys = revised.where(SUPERSEDES).groupBy(F.col(self.key).alias("_key"))
+        is_outdated = (F.col(self.key) == F.col("_key")) & (F.col(REVISION) < F.col("_latest"))
+        return keys.agg(F.max(REVISION).alias("_latest")), is_outdated
+
     def _add_revision(self, change: DataFrame, label: str | None = None) -> int:
         if self.revisions.schema.names and not self.pending_parts():
             self.revisions.clear()

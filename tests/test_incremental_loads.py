@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.exports import EXPORTS, write_exports
+from tests.shuffles import shuffled_columns
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.layout import CUSTOMER_STATS, DAILY_SALES, EXTRACT, GOLD_AMOUNTS, SALES_WIDE
 from tillhouse.periods import LAST_HALF_YEAR, LAST_QUARTER
@@ -114,6 +115,27 @@ def test_repeating_a_refresh_changes_no_figure(warehouse, tmp_path):
     assert [batches[(stamp.batch_id,)] for batches in stamps] == [1, 4, 1]
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_refresh_of_many_orders_rebuilds_exactly_those(spark, warehouse):
+    rows = spark.range(900).selectExpr("string(id) AS order_id", "string(id % 7) AS member")
+    customers = spark.range(7).selectExpr("string(id) AS customer_id")
+    orders, lines = rows.toDF("order_id", "customer_id"), rows.toDF("order_id", "product_id")
+    star = marts.Star(customers, customers.toDF("product_id"), orders, lines, rows)
+    gold.publish(warehouse, SALES_WIDE, marts.sales_wide(star))
+
+    touched, stamp = gold.ids_in("order_id", orders.where("customer_id = '3'")), Stamp()
+    gold.refresh_sales_wide(warehouse, star, touched, stamp)
+    wide = warehouse.gold[SALES_WIDE].read()
+    found = rows_of(wide.selectExpr("order_id", f"batch_id = '{stamp.batch_id}'"))
+    assert found == Counter((str(number), number % 7 == 3) for number in range(900))
+
+
+def test_a_small_catalogue_is_not_shuffled_with_the_lines(warehouse, tmp_path):
+    run_full_load(warehouse, write_exports(tmp_path))
+    wide = marts.sales_wide(marts.Star.from_warehouse(warehouse))
+    assert shuffled_columns(wide) & {"line_total", "product_name"} == {"line_total"}
+
+
 def test_a_killed_step_stays_started_and_keeps_its_watermark(warehouse):
     def killed():
         raise KeyboardInterrupt

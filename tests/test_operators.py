@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tests.shuffles import shuffled_columns
 from tillhouse.operators.baskets import frequent_sets, top_partners
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import (
     counted_profile,
     join_many,
     key_profiles,
+    key_sieve,
     lookup,
     within_key_ranges,
 )
@@ -112,6 +114,12 @@ def test_a_search_for_keys_skips_most_of_a_sorted_table(spark, tmp_path, count):
     assert scan.metrics().apply("numOutputRows").value() < 50_000
 
 
+def test_a_sieve_keeps_all_wanted_keys_and_few_others_without_a_shuffle(spark):
+    kept = key_sieve(spark.range(0, 20_000, 10), "id")(spark.range(20_000))
+    assert kept.where("id % 10 = 0").count() == 2_000
+    assert kept.count() < 3_500 and not shuffled_columns(kept)
+
+
 def test_running_figures_spread_a_hot_key_over_the_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "32")
     running = with_running(half_under_one_key(spark), ["key"], ["id"], sum=running_sum("id"))

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tests.shuffles import shuffled_columns
 from tillhouse.audit.trail import AuditTrail
 from tillhouse.functions.times import utc_now
 from tillhouse.layout import STEPS
@@ -118,6 +119,20 @@ def test_folding_revisions_changes_nothing_and_replacing_ends_them(spark, keyed)
     assert ids(keyed.read()) == [13]
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("stored", [0, 70_000])
+def test_folding_many_revisions_shuffles_only_keys(spark, keyed, monkeypatch, stored):
+    keyed.replace(by_tens(spark.range(stored, numPartitions=2)))
+    keyed.revise(by_tens(spark.range(0, 70_000, 70)), spark.range(-3, 0), "without keys")
+    for step in (30, 50):
+        keyed.upsert(by_tens(spark.range(step // 10, 80_000, step)))
+    before, written, write = rows_of(keyed.read()), [], keyed._write
+    monkeypatch.setattr(keyed, "_write", lambda rows: written.append(rows) or write(rows))
+    keyed.fold()
+    assert (rows_of(keyed.read()), len(keyed.parts)) == (before, 1)
+    assert shuffled_columns(*written) & {"key", "id"} == {"key"}
+
+
 def test_replacing_rows_rewrites_only_the_parts_that_hold_them(spark, table):
     table.append(spark.range(3))
     table.append(spark.sql("VALUES (5L), (6L), (NULL) AS t(id)"))

@@ -9,7 +9,7 @@ nothing, as in SQL.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
+from tillhouse.sources.scratch import materialize
 
 _MOST_HOT_KEYS = 500
 _SKETCH_SIZE = 20_000
 _FEW_ROWS = 1_000
 _MOST_RANGES = 32
 _HASH_OF_NULL = 42
+_KEYS_PER_MASK = 4
+_MOST_MASKS = 2**20
 
 # Pieces land on tasks by hash, so it takes several per task to fill the tasks evenly.
 _PIECES_PER_TASK = 4
@@ -201,6 +204,21 @@ def within_key_ranges(keys: DataFrame, key: str) -> Column:
     return F.lit(True)
 
 
+def key_sieve(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for ``keys`` too many to broadcast. It keeps all their rows, and shuffles none.
+
+    Each key sets one bit, by its hash, in a table of bounded size. So some other rows pass too: one
+    in sixteen, and more beyond four million keys. The rows' key must have the same type.
+    """
+    size = min(keys.count() // _KEYS_PER_MASK + 1, _MOST_MASKS)
+    slot = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(size))
+    place = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = materialize(keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_mask")))
+    is_marked = (slot == F.col("_slot")) & (F.getbit("_mask", place) == 1)
+    return lambda rows: rows.join(F.broadcast(masks), is_marked, "left_semi")
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The stored ``rows`` whose ``key`` is among the distinct ``keys``, skipping what it can."""
     near = rows if is_small(rows) else rows.where(within_key_ranges(keys, key))

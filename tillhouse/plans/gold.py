@@ -24,7 +24,7 @@ from tillhouse.layout import (
 )
 from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.frames import select_existing, stack
-from tillhouse.operators.joins import is_small, lookup, within_key_ranges
+from tillhouse.operators.joins import is_small, key_sieve, lookup, within_key_ranges
 from tillhouse.operators.merge import CHANGE_TYPE
 from tillhouse.plans.lineage import TRAITS_CHANGED_AT, Stamp
 from tillhouse.plans.marts import (
@@ -96,12 +96,18 @@ def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, sta
     if touched.isEmpty():
         return 0
     in_range = within_key_ranges(touched, "order_id")
+    needed = with_join_keys(WIDE_COLUMNS)
+    near = [select_existing(facts, needed).where(in_range) for facts in star.facts]
 
     def narrowed(facts: DataFrame) -> DataFrame:
-        needed = select_existing(facts, with_join_keys(WIDE_COLUMNS)).where(in_range)
-        return materialize(lookup(needed, touched, "order_id", "left_semi"))
+        return materialize(lookup(facts, touched, "order_id", "left_semi"))
 
-    facts = concurrently(warehouse.spark, (partial(narrowed, facts) for facts in star.facts))
+    if is_small(touched):
+        facts = concurrently(warehouse.spark, (partial(narrowed, facts) for facts in near))
+    else:
+        # Lines and payments that pass the sieve by chance find no order, and drop out in the joins.
+        orders, lines, payments = map(key_sieve(touched, "order_id"), near)
+        facts = [narrowed(orders), lines, payments]
     rebuilt = sales_wide(Star(star.customers, star.products, *facts))
     return warehouse.gold[SALES_WIDE].revise(touched, stamp.gold(rebuilt))
 

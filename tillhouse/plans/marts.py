@@ -14,7 +14,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.layout import DIMENSIONS, FACTS, SOURCES
 from tillhouse.operators.dedup import first_rows
 from tillhouse.operators.frames import require_columns, select_existing
-from tillhouse.operators.joins import join_many, key_profiles, lookup, suffix_clashes
+from tillhouse.operators.joins import is_small, join_many, key_profiles, lookup, suffix_clashes
 from tillhouse.plans.lineage import source_order
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import read_source
@@ -149,9 +149,15 @@ def sales_wide(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
     profiles = concurrently(orders.sparkSession, passes)
     (of_orders, of_buyers), (of_lines, of_products), (of_payments,) = profiles
 
-    # The join that multiplies rows comes last, so that its result is not joined again.
+    # The join that multiplies rows comes last, so that its result is not shuffled again.
     placed = lookup(orders, customers, "customer_id", profile=of_buyers)
     paid = join_many(placed, payments, "order_id", "left", profiles=(of_orders, of_payments))
-    items = lookup(lines, products, "product_id", profile=of_products)
-    wide = join_many(items, paid, "order_id", profiles=(of_lines, of_orders.joined(of_payments)))
+    of_sales = of_lines, of_orders.joined(of_payments)
+    if is_small(products):
+        # A broadcast can follow it, which spares each line carrying its product through a shuffle.
+        sold = join_many(lines, paid, "order_id", profiles=of_sales)
+        wide = sold.join(products, "product_id")
+    else:
+        items = lookup(lines, products, "product_id", profile=of_products)
+        wide = join_many(items, paid, "order_id", profiles=of_sales)
     return select_existing(wide, columns)

@@ -22,11 +22,27 @@ from tillhouse.sources.table import Part, Table
 # A revision's number, and whether an entry is a row, ends its key's earlier rows, or both.
 REVISION, IS_ROW, SUPERSEDES = "_revision", "_is_row", "_supersedes"
 
+# The bits of one of Spark's bitmaps, and the most rows for which a bit each is broadcast (128 MB).
+_BLOCK_ROWS = 32_768
+_MOST_MARKED_ROWS = 2**30
+
 
 def _flagged(rows: DataFrame, is_row: bool, supersedes: bool) -> DataFrame:
     return rows.withColumns({IS_ROW: F.lit(is_row), SUPERSEDES: F.lit(supersedes)})
 
 
+def _with_places(scan: DataFrame) -> DataFrame:
+    """Where each row is stored: a block of one file, and its place in that."""
+    index = F.col("_metadata.row_index")
+    block = F.xxhash64("_metadata.file_path", F.floor(index / _BLOCK_ROWS))
+    return scan.withColumns({"_block": block, "_place": (index % _BLOCK_ROWS).cast("int")})
+
+
+def _is_set(bitmap: str, place: str) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(place, 3) + 1, 1)), 16, 10)
+    return F.getbit(byte.cast("int"), F.col(place) % 8).eqNullSafe(1)
+
+
 class KeyedTable(Table):
     """A table in which all rows of a key can be exchanged. A null key is never revised.
 
@@ -98,12 +114,12 @@ class KeyedTable(Table):
         super().compact(only)
 
     def fold(self) -> None:
-        """Rewrite the table with its revisions applied, and in key order so that scans can skip.
+        """Rewrite the table with its revisions applied.
 
         A stop before they are cleared does no harm: applying them again gives the same rows.
         """
         if self.pending_parts():
-            rows = self.read().sortWithinPartitions(self.key)
+            rows = self._folded()
             last_write = max(part.written_at for part in self.parts)
             base = self._widened_by(rows)
             self._exchange(base, base.parts, self._write(rows)._replace(written_at=last_write))
@@ -118,6 +134,32 @@ class KeyedTable(Table):
         is_outdated = (F.col(self.key) == F.col("_key")) & (F.col(REVISION) < F.col("_latest"))
         return keys.agg(F.max(REVISION).alias("_latest")), is_outdated
 
+    def _folded(self) -> DataFrame:
+        """The current rows, in key order or in their stored order, so that scans can skip.
+
+        When the revised keys are too many to broadcast, only keys and places are shuffled. The
+        outdated rows are then dropped in the scan, by one bit for each.
+        """
+        revised = self.revisions.read_since(self._replaced_at())
+        latest, is_outdated = self._superseding(revised)
+        if is_small(latest) or sum(part.rows for part in self.parts) > _MOST_MARKED_ROWS:
+            return self.read().sortWithinPartitions(self.key)
+        stored = super().read_since(datetime.min)
+        stored = _with_places(stored) if super().parts else stored
+        rows = stack([stored.withColumn(REVISION, F.lit(0)), _with_places(revised).where(IS_ROW)])
+        outdated = (
+            rows.where(F.col(REVISION) < self.revisions.version().number)
+            .join(latest, is_outdated, "left_semi")
+            .repartition("_block")
+            .groupBy("_block")
+            .agg(F.bitmap_construct_agg("_place").alias("_outdated"))
+        )
+        return (
+            rows.join(F.broadcast(outdated), "_block", "left")
+            .where(~_is_set("_outdated", "_place"))
+            .drop("_block", "_place", "_outdated", REVISION, IS_ROW, SUPERSEDES)
+        )
+
     def _add_revision(self, change: DataFrame, label: str | None = None) -> int:
         if self.revisions.schema.names and not self.pending_parts():
             self.revisions.clear()

@@ -188,7 +188,8 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str | None = None) -> Part:
         folder, counted = f"rows-{uuid4().hex}", Observation()
-        rows.observe(counted, F.count("*").alias("n")).write.parquet((self.location / folder).uri)
+        rows = rows.observe(counted, F.count("*").alias("n"))
+        rows.write.parquet((self.location / folder).uri, compression="zstd")
         return Part(folder, utc_now().isoformat(), counted.get["n"], label)
 
     def _exchange(self, base: Version, gone: Collection[Part], written: Part) -> int:

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,13 @@ def test_a_large_export_is_read_in_pieces_that_keep_its_order(spark, tmp_path, c
     assert [row.n for row in rows.orderBy(FILE_POSITION).collect()] == numbers
 
 
+def test_the_working_copy_of_an_export_is_under_half_its_size(spark, tmp_path):
+    lines = (f"ORD{n:09d},{n**3 % 99_991},{n**5 % 999_983}" for n in range(50_000))
+    path = csv_file(tmp_path, "\n".join(["id,a,b", *lines]))
+    copies = [Path(uri.removeprefix("file://")) for uri in read_csv(spark, path, {}).inputFiles()]
+    assert sum(copy.stat().st_size for copy in copies) < Path(path).stat().st_size / 2
+
+
 def test_one_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "4k")
     notes = ["plain", "a\nb", '"\r\n\n"', "n,note,more\n" * 400] * 8

@@ -115,7 +115,8 @@ def read_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
 
     Lines end in a line feed, with or without a carriage return. Blank lines are skipped.
     """
-    lines = materialize(_numbered_lines(spark, path))
+    # Whole lines gain nothing from Parquet's encodings, so their size is left to the codec.
+    lines = materialize(_numbered_lines(spark, path), compression="zstd")
     blocks = materialize(_block_summaries(lines))
     tops = blocks.select(F.col("header").alias("line"), "ends_open").dropna()
     text = _without_line_end(F.col("text")).alias("text")

@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     This cuts the lineage like a checkpoint. As Parquet, the result also has a true size for the
@@ -52,5 +52,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "stage") / "rows").uri
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,7 @@ from tillhouse.layout import EXTRACT, GOLD_AMOUNTS, LOAD_FACTS, SALES_WIDE
 from tillhouse.periods import LAST_MONTH
 from tillhouse.plans import repairs
 from tillhouse.plans.extract import extract_arrivals
+from tillhouse.plans.facts import append_facts
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.lineage import Stamp
 from tillhouse.plans.loads import run_incremental_load
@@ -160,3 +161,31 @@ def test_a_withdrawn_batch_is_gone_for_good(warehouse, feeds, deliver, first):
     wide = warehouse.gold[SALES_WIDE].read()
     assert rows_of(wide, "order_id", "city").keys() == {("O1", None), ("O2", None)}
     assert warehouse.raw["orders"].read().count() == 2
+
+
+def test_withdrawing_one_of_two_extractions_leaves_the_other_unwritten(warehouse, feeds, deliver):
+    extract_arrivals(LoadRun(warehouse), feeds)
+    deliver(**sale("O3", 8))
+    extract_arrivals(bad := LoadRun(warehouse), feeds)
+    for _ in range(2):
+        bad.audit.set_watermark(LOAD_FACTS, None)
+        append_facts(LoadRun(warehouse))
+    run_incremental_load(warehouse, feeds)
+    payments = warehouse.curated["fact_payments"]
+    kept, _ = payments.parts
+    repairs.withdraw_batch(warehouse, bad.batch_id)
+    assert payments.parts == [kept]
+    assert rows_of(payments.read(), "order_id") == {("O1",): 1, ("O2",): 1}
+
+
+def test_a_withdrawal_rewrites_only_the_orders_it_affects(warehouse, feeds, deliver):
+    other = {name: [row | {"product_id": "P2"}] for name, (row,) in sale("O3", 4).items()}
+    deliver(src_products=edit(2, product_id="P2"), **other)
+    first = run_incremental_load(warehouse, feeds)
+    deliver(product_updates=edit(6, product_id="P2", brand="Bad"), **sale("O4", 8))
+    deliver(src_payments=sale("O2", 7)["src_payments"])
+    run = repairs.withdraw_batch(warehouse, run_incremental_load(warehouse, feeds).batch_id)
+
+    assert_gold_equals_a_rebuild(warehouse)
+    stamps = dict(rows_of(warehouse.gold[SALES_WIDE].read(), "order_id", "batch_id").keys())
+    assert stamps == {"O1": first.batch_id, "O2": run.batch_id, "O3": run.batch_id}

@@ -20,6 +20,8 @@ from tillhouse.sources.warehouse import Warehouse
 ORDERS_WITHOUT_ID = "orders_without_id"
 ARRIVAL_ORDER = ("arrived_at", "row_no")
 
+_MOST_SEPARATE_WRITES = 8
+
 
 def fact_rows(raw: DataFrame, source: Source, time_format: str | None = None) -> DataFrame:
     """Every raw row in the declared types. An unreadable value fails the job."""
@@ -68,6 +70,18 @@ def _take_back_reprocessed(table: Table, step: StepRun) -> None:
         table.replace_where(again)
 
 
+def _append_all(warehouse: Warehouse, source: Source, raw: DataFrame, step: StepRun) -> int:
+    """Unless there are many, each extraction is written apart: withdrawing it rewrites no other."""
+    table = curated_table(warehouse, source)
+    _take_back_reprocessed(table, step)
+    is_new = F.col("ingestion_timestamp") > time_literal(step.since)
+    writes = [rows.where(is_new) for rows in warehouse.raw[source.name].appends_since(step.since)]
+    if len(writes) > _MOST_SEPARATE_WRITES:
+        writes = [raw]
+    *earlier, last = (step.stamp.curated(fact_rows(rows, source)) for rows in writes)
+    return sum(map(table.append, earlier)) + table.append(last, step.label)
+
+
 def append_facts(run: LoadRun) -> None:
     """Add what is new in raw to the facts: orders under unseen ids, and all lines and payments."""
     warehouse = run.warehouse
@@ -77,10 +91,9 @@ def append_facts(run: LoadRun) -> None:
         raw = new_raw_rows(warehouse, step, source.name)
         if raw is None:
             return 0
-        rows = fact_rows(raw, source)
         if source is not ORDERS:
-            _take_back_reprocessed(table, step)
-            return table.append(step.stamp.curated(rows), step.label)
+            return _append_all(warehouse, source, raw, step)
+        rows = fact_rows(raw, source)
         quarantine_orders_without_id(warehouse, rows, step.label)
         return append_new_orders(warehouse, rows, step.stamp, source_order(rows))
 

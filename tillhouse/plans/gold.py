@@ -4,23 +4,26 @@ A refresh writes only the rows of the touched days, customers or orders. It equa
 and can be repeated, while untouched rows keep the stamp of the run that made them.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.functions.times import day_of, time_literal
+from tillhouse.functions.times import day_of, time_literal, utc_now
 from tillhouse.layout import (
     AGGREGATE_GOLD,
     BEGINNING,
     CUSTOMER_STATS,
     DAILY_SALES,
+    DIMENSIONS,
+    FACTS,
     GOLD_AMOUNTS,
     SALES_WIDE,
     SOURCES,
+    Source,
 )
 from tillhouse.operators.dedup import distinct_ids
 from tillhouse.operators.frames import select_existing, stack
@@ -113,7 +116,7 @@ def refresh_sales_wide(warehouse: Warehouse, star: Star, touched: DataFrame, sta
 
 
 def rebuilds(warehouse: Warehouse, star: Star, stamp: Stamp) -> list[Callable[[], int]]:
-    """The three independent writes that replace the gold tables."""
+    """The three independent writes that replace the gold tables, the wide one first."""
 
     def replace(name: str, build: Callable[..., DataFrame], *inputs) -> int:
         return warehouse.gold[name].replace(stamp.gold(build(*inputs)))
@@ -163,6 +166,10 @@ def _only_grew(tables: Iterable[Table], new: Star, since: datetime) -> bool:
     return not was_merged or new.orders.where(F.col(CHANGE_TYPE) == "updated").isEmpty()
 
 
+def _is_built(warehouse: Warehouse, since: datetime) -> bool:
+    return since > BEGINNING and all(warehouse.gold[name].exists() for name in GOLD_AMOUNTS)
+
+
 def refresh_gold(run: LoadRun) -> None:
     """Bring gold up to date with the curated rows written since it last succeeded.
 
@@ -173,8 +180,53 @@ def refresh_gold(run: LoadRun) -> None:
         star = Star.from_warehouse(warehouse)
         tables = [warehouse.curated[source.curated] for source in SOURCES]
         new = Star(*(step.unprocessed(table, "transformation_timestamp") for table in tables))
-        is_built = step.since > BEGINNING and all(warehouse.gold[n].exists() for n in GOLD_AMOUNTS)
-        if not (is_built and _only_grew(tables, new, step.since)):
+        if not (_is_built(warehouse, step.since) and _only_grew(tables, new, step.since)):
             step.store(rebuilds(warehouse, star, step.stamp))
         elif any(table.changed_since(step.since) for table in tables):
             step.store(_refreshes(warehouse, star, new, step))
+
+
+def star_behind_gold(run: LoadRun) -> Star | None:
+    """The curated tables as they are now, if gold is up to date with them."""
+    warehouse, since = run.warehouse, run.audit.watermark(AGGREGATE_GOLD)
+    tables = (warehouse.curated[source.curated] for source in SOURCES)
+    is_behind = any(table.changed_since(since) or table.lost_rows_since(since) for table in tables)
+    is_current = _is_built(warehouse, since) and since <= utc_now() and not is_behind
+    return Star.from_warehouse(warehouse) if is_current else None
+
+
+def _with_other_traits(before: DataFrame, after: DataFrame, source: Source) -> DataFrame:
+    """The ids of the members that came, went or look different in the wide table."""
+    both = stack(select_existing(rows, [source.key, *source.traits]) for rows in (before, after))
+    return distinct_ids(both.groupBy(both.columns).count().where("count = 1"), source.key)
+
+
+def repair_gold(run: LoadRun, before: Star | None, removed: Mapping[Source, Column]) -> None:
+    """Bring gold up to date after facts were exchanged and dimension rows restored.
+
+    ``before`` is :func:`star_behind_gold` as of the start, and ``removed`` tells which of its facts
+    were taken out. Of the wide table, only the affected orders are written. Without ``before``, as
+    after a stopped repair, those are unknown and it is rebuilt.
+    """
+    if before is None:
+        return aggregate_to_gold(run)
+    warehouse = run.warehouse
+
+    def wide() -> int:
+        affected = []
+        for source, rows in zip(FACTS, before.facts):
+            if source in removed:
+                table = warehouse.curated[source.curated]
+                affected.append(rows.where(removed[source]))
+                affected.append(step.unprocessed(table, "transformation_timestamp"))
+        for source, old, new, facts in zip(DIMENSIONS, before, star, (star.orders, star.lines)):
+            if warehouse.curated[source.curated].changed_since(step.since):
+                ids = materialize(_with_other_traits(old, new, source))
+                affected.append(lookup(facts, ids, source.key, "left_semi"))
+        touched = ids_in("order_id", star.orders.limit(0), *affected)
+        return refresh_sales_wide(warehouse, star, touched, step.stamp)
+
+    with run.step(AGGREGATE_GOLD) as step:
+        star = Star.from_warehouse(warehouse)
+        _, *summaries = rebuilds(warehouse, star, step.stamp)
+        step.store([wide, *summaries])

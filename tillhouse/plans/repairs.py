@@ -3,6 +3,7 @@
 Each repair is logged under a batch id of its own, and can be run again if it is stopped.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +20,7 @@ from tillhouse.plans.curated import curated_table
 from tillhouse.plans.dimensions import restore_members
 from tillhouse.plans.extract import as_stored_in
 from tillhouse.plans.facts import fact_rows
-from tillhouse.plans.gold import aggregate_to_gold, refresh_gold
+from tillhouse.plans.gold import refresh_gold, repair_gold, star_behind_gold
 from tillhouse.plans.lineage import Stamp, source_order
 from tillhouse.plans.run import LoadRun
 from tillhouse.session import concurrently
@@ -82,19 +83,26 @@ def _withdraw_orders(warehouse: Warehouse, is_withdrawn: Column, stamp: Stamp) -
     table.replace_where(is_withdrawn, stamp.curated(first))
 
 
-def _withdraw_source(warehouse: Warehouse, source: Source, batch_id: str, stamp: Stamp) -> int:
+def _ingested_at(moments: Iterable[datetime]) -> Column:
     """Curated rows carry a later batch id than their raw rows, but the same time of ingestion."""
+    return F.col("ingestion_timestamp").isin(*map(time_literal, moments))
+
+
+def _withdraw_source(
+    warehouse: Warehouse, source: Source, batch_id: str, stamp: Stamp
+) -> dict[datetime, int]:
+    """Returns the number of the batch's raw rows by their time of ingestion."""
     tables = [warehouse.raw[name] for name in source.raw_tables if warehouse.raw[name].exists()]
     if not tables or "ingestion_timestamp" not in curated_table(warehouse, source).read().columns:
-        return 0
+        return {}
     rows = stack(
         table.read().where(F.col("batch_id") == batch_id).select(source.key, "ingestion_timestamp")
         for table in tables
     )
     if not (counts := dict(rows.groupBy("ingestion_timestamp").count().collect())):
-        return 0
+        return {}
 
-    is_withdrawn = F.col("ingestion_timestamp").isin(*map(time_literal, counts))
+    is_withdrawn = _ingested_at(counts)
     if source in DIMENSIONS:
         ids = materialize(distinct_ids(rows, source.key))
         restore_members(warehouse, source, ids, ~is_withdrawn, stamp)
@@ -102,7 +110,7 @@ def _withdraw_source(warehouse: Warehouse, source: Source, batch_id: str, stamp:
         _withdraw_orders(warehouse, is_withdrawn, stamp)
     else:
         curated_table(warehouse, source).replace_where(is_withdrawn)
-    return sum(counts.values())
+    return counts
 
 
 def withdraw_batch(warehouse: Warehouse, batch_id: str) -> LoadRun:
@@ -112,11 +120,17 @@ def withdraw_batch(warehouse: Warehouse, batch_id: str) -> LoadRun:
     loaded again. Raw gives them up last, so a stopped withdrawal can still tell what they were.
     """
     run = LoadRun(warehouse)
+    before, removed = star_behind_gold(run), {}
+
+    def undo(source: Source) -> int:
+        if counts := _withdraw_source(warehouse, source, batch_id, step.stamp):
+            removed[source] = _ingested_at(counts)
+        return sum(counts.values())
+
     with run.step(WITHDRAW_CURATED) as step:
-        undo = partial(_withdraw_source, warehouse, batch_id=batch_id, stamp=step.stamp)
         step.store(partial(undo, source) for source in SOURCES)
     if withdrawn := step.rows:
-        aggregate_to_gold(run)
+        repair_gold(run, before, removed)
 
     with run.step(WITHDRAW_RAW) as step:
         tables = (warehouse.raw[name] for name in RAW_TABLES if warehouse.raw[name].exists())

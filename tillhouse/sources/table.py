@@ -94,6 +94,11 @@ class Table:
             raise MissingTableError(f"no such table: {self.location.uri}")
         return self._scan(version.schema, [p for p in version.parts if p.is_newer_than(moment)])
 
+    def appends_since(self, moment: datetime) -> list[DataFrame]:
+        """The rows of each write after ``moment`` on their own, for a table without revisions."""
+        version = self.version()
+        return [self._scan(version.schema, [p]) for p in version.parts if p.is_newer_than(moment)]
+
     def changed_since(self, moment: datetime) -> bool:
         return any(part.is_newer_than(moment) for part in self.parts)
 

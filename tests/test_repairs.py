@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -146,6 +147,26 @@ def test_the_load_after_a_reload_neither_doubles_nor_skips(warehouse, feeds, del
     assert_gold_equals_a_rebuild(warehouse)
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_reload_drops_lost_orders_and_rebuilds_others_only_after_a_stop(
+    warehouse, feeds, deliver, first, monkeypatch, is_stopped
+):
+    def stop(*_):
+        raise OSError("disk full")
+
+    deliver(**sale("O3", 4))
+    without_o2 = {name: partial(feed().where, "order_id <> 'O2'") for name, feed in feeds.items()}
+    if is_stopped:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr("tillhouse.plans.gold.sales_wide", stop)
+            repairs.reload_period(warehouse, without_o2, march(2))
+    run = repairs.reload_period(warehouse, without_o2, march(2))
+
+    assert_gold_equals_a_rebuild(warehouse)
+    stamps = dict(rows_of(warehouse.gold[SALES_WIDE].read(), "order_id", "batch_id").keys())
+    assert stamps == {"O1": (run if is_stopped else first).batch_id, "O3": run.batch_id}
+
+
 def test_a_withdrawn_batch_is_gone_for_good(warehouse, feeds, deliver, first):
     deliver(customer_updates=edit(6, customer_id="C1", city="Bad") + edit(7, customer_id="C2"))
     deliver(**sale("O3", 8))

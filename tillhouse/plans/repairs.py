@@ -20,7 +20,7 @@ from tillhouse.plans.curated import curated_table
 from tillhouse.plans.dimensions import restore_members
 from tillhouse.plans.extract import as_stored_in
 from tillhouse.plans.facts import fact_rows
-from tillhouse.plans.gold import refresh_gold, repair_gold, star_behind_gold
+from tillhouse.plans.gold import repair_gold, star_behind_gold
 from tillhouse.plans.lineage import Stamp, source_order
 from tillhouse.plans.run import LoadRun
 from tillhouse.session import concurrently
@@ -54,6 +54,7 @@ def reload_period(
     All their rows are taken, repeats and null ids included. Without ``until`` the end is open.
     """
     run, period = LoadRun(warehouse), arrived_within(after, until)
+    before = star_behind_gold(run)
 
     def reload(source: Source) -> int:
         raw = warehouse.raw[source.name]
@@ -70,7 +71,7 @@ def reload_period(
         if behind := {name: moment for name, moment in reached.items() if moment < after}:
             marks.save(behind, by_hand=True)
         step.store(partial(reload, source) for source in FACTS)
-    refresh_gold(run)
+    repair_gold(run, before, dict.fromkeys(FACTS, period))
     return run
 
 

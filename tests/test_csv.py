@@ -93,6 +93,15 @@ def test_text_survives_an_export(spark, tmp_path, configure, split_bytes):
     assert rows_of(back, "a", "b") == rows_of(rows)
 
 
+def test_a_compressed_export_is_cut_into_parts_and_read_back_in_order(spark, tmp_path):
+    note = F.when(F.col("id") % 50_000 == 0, 'a\n"b"').otherwise("plain")
+    rows = spark.range(260_000, numPartitions=1).withColumn("note", note)
+    write_csv(rows, str(tmp_path / "out"), compression="gzip")
+    assert len(list((tmp_path / "out").glob("*.csv.gz"))) == 2
+    back = read_csv(spark, str(tmp_path / "out"), {"id": "bigint"})
+    assert back.orderBy(FILE_POSITION).drop(FILE_POSITION).collect() == rows.collect()
+
+
 def test_a_large_export_is_read_in_pieces_that_keep_its_order(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "8k")
     numbers = list(range(20_000, 0, -1))

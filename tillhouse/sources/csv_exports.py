@@ -19,6 +19,9 @@ from tillhouse.sources.csv_records import POSITION, MalformedCsvError, fail, rea
 
 FILE_POSITION = "file_position"
 
+# A compressed part is read by one task, however large it is.
+_ROWS_PER_COMPRESSED_PART = 250_000
+
 
 def _columns(spark: SparkSession, header: str) -> list[str]:
     """The columns that the names in a header line stand for."""
@@ -61,10 +64,17 @@ def read_csv(
     return with_types(rows, types, strict=not coerce)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export rows to a new folder of CSV parts, from which :func:`read_csv` gets them back."""
-    rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Export rows to a new folder of CSV parts, from which :func:`read_csv` gets them back.
+
+    ``compression`` is one of Spark's codecs for text, such as ``gzip``.
+    """
+    writer = rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if compression:
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_COMPRESSED_PART)
+    writer.csv(
         path,
+        compression=compression,
         header=True,
         escape='"',
         quoteAll=True,

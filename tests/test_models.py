@@ -152,6 +152,16 @@ def test_offers_are_the_best_scores_even_for_those_who_own_nearly_everything(spa
     assert {customer: found[customer] for customer in owned} == expected
 
 
+def test_offers_are_ranked_by_more_tasks_as_the_candidates_grow(spark, monkeypatch):
+    bought = spark.range(600).selectExpr("id div 3 AS customer_id", "id % 41 AS product_id")
+    ranges = spark.range(41).selectExpr("id AS product_id", "0 AS category", "0 AS sub_category")
+    expected, settings = rows_of(offers(bought, ranges)), spark.conf.getAll
+    monkeypatch.setattr("tillhouse.session._ROWS_PER_TASK", 200)
+    offered = offers(bought, ranges)
+    assert rows_of(offered) == expected and spark.conf.getAll == settings
+    assert max(rows_of(offered.select(F.input_file_name())).values()) <= 200
+
+
 def test_clusters_are_tighter_than_spend_bands(spark, warehouse, retail_folder):
     clustered = jobs.customer_clusters(spark, retail_folder, warehouse.root.uri)
     found = clustered.orderBy("total_spend", "customer_id").toPandas()

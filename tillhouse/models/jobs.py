@@ -18,6 +18,7 @@ from tillhouse.models.registry import save_model
 from tillhouse.periods import LAST_HALF_YEAR, LAST_QUARTER
 from tillhouse.plans.marts import Star, order_headers
 from tillhouse.reports.products import category_revenue
+from tillhouse.session import tasks_sized_for
 from tillhouse.sources.feeds import read_source
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -69,4 +70,5 @@ def product_recommendations(
     """Offer each customer ten products that they have not bought yet."""
     star = Star.from_tables(spark, folder)
     headers = order_headers(star.orders, "customer_id", "order_date")
-    return offers(past_purchases(star.lines, headers, cutoff), star.products)
+    with tasks_sized_for(spark, star.lines.count()):
+        return offers(past_purchases(star.lines, headers, cutoff), star.products)

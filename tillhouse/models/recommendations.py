@@ -19,6 +19,7 @@ from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import Span, running_count, running_sum, with_running
+from tillhouse.session import tasks_sized_for
 from tillhouse.sources.scratch import materialize
 
 # The shop's shelf weighs as much as this many purchases from one range.
@@ -26,6 +27,7 @@ _SHOP_WEIGHT = 4
 _SHOP_SHELF = 0
 _PAGE_SIZE = 64
 _OWNER = ["customer_id", "shelf"]
+_SPOT = ["shelf", "place"]
 
 
 def past_purchases(lines: DataFrame, headers: DataFrame, cutoff: datetime) -> DataFrame:
@@ -110,16 +112,11 @@ def _free_places(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFr
     )
 
 
-def offers(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer who has bought a known product, the best that only others have bought."""
-    if count > _PAGE_SIZE:
-        raise ValueError(f"at most {_PAGE_SIZE} offers per customer can be asked for")
-    purchases = materialize(purchases)
-    shelves = materialize(_shelves(purchases, products))
-    places = materialize(_free_places(purchases, shelves, count))
-
+def _best_offers(places: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
     shop_pull = ratio(F.lit(_SHOP_WEIGHT), shelves.agg(F.max("shelf_purchases")).scalar())
-    scored = lookup(places, shelves, ["shelf", "place"]).select(
+    # Few places are ever offered, so these are usually small enough for Spark to broadcast.
+    offered = materialize(shelves.join(places.select(_SPOT).distinct(), _SPOT, "left_semi"))
+    scored = lookup(places, offered, _SPOT).select(
         "customer_id", "product_id", (F.col("buyers") * (F.col("pull") + shop_pull)).alias("score")
     )
     best = partial(
@@ -132,3 +129,14 @@ def offers(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFr
     distinct = best(scored, k=2 * count).groupBy("customer_id", "product_id").max("score")
     chosen = best(distinct.withColumnRenamed("max(score)", "score"), k=count)
     return chosen.select("customer_id", "offer_rank", "product_id", "score")
+
+
+def offers(purchases: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
+    """For each customer who has bought a known product, the best that only others have bought."""
+    if count > _PAGE_SIZE:
+        raise ValueError(f"at most {_PAGE_SIZE} offers per customer can be asked for")
+    purchases = materialize(purchases)
+    shelves = materialize(_shelves(purchases, products))
+    places = materialize(_free_places(purchases, shelves, count))
+    with tasks_sized_for(places.sparkSession, places.count()):
+        return materialize(_best_offers(places, shelves, count))

@@ -1,7 +1,9 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_ROWS_PER_TASK = 500_000
+
 # No result depends on these settings.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +35,31 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the scans and shuffles of the actions inside as many tasks as ``rows`` call for.
+
+    Spark sizes tasks by compressed bytes. Rows of a few ids compress so well that a task gets
+    millions of them to sort or hash. The settings are the session's, and are put back on leaving.
+    """
+    tasks, settings = math.ceil(rows / _ROWS_PER_TASK), {}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks > min(spark.sparkContext.defaultParallelism, partitions):
+        settings = {
+            "spark.sql.shuffle.partitions": str(max(tasks, partitions)),
+            "spark.sql.files.minPartitionNum": str(max(tasks, partitions)),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's last tasks do not idle the cluster.
 

@@ -258,3 +258,15 @@ def test_top_partners_are_counted_exactly(spark, baskets):
         expected += [(item, rank, other, -n) for rank, (n, other) in enumerate(best[:3], start=1)]
     found = top_partners(as_lines(spark, baskets), "basket", "item", support=3, k=3, giant_size=5)
     assert rows_of(found, "item", "rank", "other", "together") == Counter(expected)
+
+
+def test_pairs_are_counted_by_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.session._ROWS_PER_TASK", 100)
+    lines = as_lines(spark, [range(start, start + 2) for start in range(0, 2_000, 2)])
+    found = frequent_sets(lines, "basket", "item", support=1)
+    per_task = rows_of(found.select(F.input_file_name()))
+    assert per_task.total() == 1_000 and max(per_task.values()) <= 100
+
+    partners = top_partners(lines, "basket", "item", support=1, k=1)
+    assert rows_of(partners, "item", "other") == Counter((n, n ^ 1) for n in range(2_000))
+    assert len(partners.inputFiles()) > 30

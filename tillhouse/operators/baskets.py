@@ -15,6 +15,7 @@ from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import counted_profile, lookup
 from tillhouse.operators.pairs import TILE_SIZE, TILES, tile_count, tiled_join
+from tillhouse.session import tasks_sized_for
 from tillhouse.sources.scratch import materialize
 
 # The bits of one bigint. Large baskets beyond these are expanded like any other, but in tiles.
@@ -26,10 +27,14 @@ _SET = ["prefix", "item"]
 
 @dataclass(frozen=True)
 class _Baskets:
-    """``items`` are the frequent ones; ``occurrences`` are theirs outside the giant baskets."""
+    """``items`` are the frequent ones; ``occurrences`` are theirs outside the giant baskets.
+
+    ``pairing_rows`` bounds the occurrences and their pairs together.
+    """
 
     basket_count: int
     giant_count: int
+    pairing_rows: int
     items: DataFrame
     occurrences: DataFrame
 
@@ -38,11 +43,12 @@ def _prepare(
     rows: DataFrame, basket: str, item: str, support: int, most_giants: int, giant_size: int
 ) -> _Baskets:
     named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    members = materialize(named.dropna().distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     # Large baskets keep their names; the others are only counted by size.
     name_if_large = F.when(F.col("size") > giant_size, F.col("basket")).alias("basket")
-    census = materialize(sizes.groupBy(name_if_large, "size").count())
+    with tasks_sized_for(rows.sparkSession, rows.count()):
+        members = materialize(named.dropna().distinct())
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        census = materialize(sizes.groupBy(name_if_large, "size").count())
     large = census.dropna(subset="basket")
     giants = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(most_giants)]
 
@@ -61,8 +67,9 @@ def _prepare(
         .fillna({TILES: 1})
         .withColumn("prefix", no_items)
     )
-    basket_count = census.agg(F.sum("count")).first()[0] or 0
-    return _Baskets(basket_count, len(giants), items, occurrences)
+    paired = F.when(bit == 0, F.col("count") * F.col("size") * (F.col("size") + 1) / 2)
+    basket_count, pairing_rows = census.agg(F.sum("count"), F.sum(paired)).first()
+    return _Baskets(basket_count or 0, len(giants), int(pairing_rows or 0), items, occurrences)
 
 
 def _extended(occurrences: DataFrame) -> DataFrame:
@@ -106,15 +113,17 @@ def frequent_sets(
     Fewer than ``support`` baskets are taken for giants, so each such set is found in another one.
     """
     most_giants = min(support - 1, _MOST_GIANTS)
-    occurrences = _prepare(rows, basket, item, support, most_giants, giant_size).occurrences
-    levels = []
+    baskets = _prepare(rows, basket, item, support, most_giants, giant_size)
+    occurrences, work, levels = baskets.occurrences, baskets.pairing_rows, []
     while True:
-        level = materialize(_frequent(_extended(occurrences), support))
-        levels.append(level)
-        extensible = level.groupBy("prefix").count().where(F.col("count") > 1)
-        if extensible.isEmpty():
-            break
-        occurrences = materialize(_occurrences_of(level, occurrences))
+        with tasks_sized_for(rows.sparkSession, work):
+            level = materialize(_frequent(_extended(occurrences), support))
+            levels.append(level)
+            extensible = level.groupBy("prefix").count().where(F.col("count") > 1)
+            if extensible.isEmpty():
+                break
+            occurrences = materialize(_occurrences_of(level, occurrences))
+        work = occurrences.count()
     return stack(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "support")
 
 
@@ -172,7 +181,8 @@ def top_partners(
     if baskets.giant_count >= support:
         pairs = pairs.unionByName(_partners_in_giants(baskets, support, k))
         pairs = pairs.groupBy("item", "other").agg(F.max("together").alias("together"))
-    best = materialize(top_per_key(pairs, ["item"], [F.desc("together"), "other"], k, "rank"))
+    with tasks_sized_for(rows.sparkSession, baskets.pairing_rows):
+        best = materialize(top_per_key(pairs, ["item"], [F.desc("together"), "other"], k, "rank"))
 
     supports = baskets.items.select("item", "support")
     confidence = F.col("together") / F.col("support")
